@@ -5,8 +5,8 @@ order, each slice is sorted on its own, and one summary row per slice carries th
 cuts. The cuts follow from the values alone, so they need no sampling, come out the same after a
 retry, and their number does not grow with the number of rows.
 
-The functions that take ``cells`` expect pre-aggregated input with one row per group and position,
-which is also what keeps a flood of identical rows out of any single slice.
+No cut can separate identical rows. Where there may be a flood of them, they are counted into one
+weighted row first; that is what the ``cells`` in this module are.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.operators.skew import BusyKeys, shuffle_partitions
+from riskmill.operators.skew import BusyKeys, lookup, shuffle_partitions
 
-# Bands per factor of e in the last order column: the values of one band lie within 1.6%.
-_BANDS = 64
+# Bands per factor of e in the last order column. The values of a fine band lie within 1.6% of each
+# other; coarse bands do where an earlier order column has already cut the group up.
+_FINE_BANDS, _COARSE_BANDS = 64, 4
 # The most copies of one row that a single task produces at a time.
 _COPIES_PER_CHUNK = 100_000
 
@@ -28,7 +29,7 @@ _SLICE = ["_band", "_slice"]
 def _sliced(cells: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the slice keys. Neither is ever null, so a plain join can share the window's shuffle."""
     value = F.col(order[-1])
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * (_COARSE_BANDS if order[:-1] else _FINE_BANDS))
     banded = cells.withColumn("_band", F.coalesce(band, F.lit(-(2**63))))
     return banded.withColumn("_slice", F.struct(*group, *order[:-1], "_band"))
 
@@ -80,19 +81,33 @@ def repeat_rows(cells: DataFrame, copies: str, copy_number: str) -> DataFrame:
     )
 
 
+class _SplitRows:
+    """Rows divided into those of ``ordinary`` keys and the ``cells`` of busy ones, if there are any."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.busy, self._floods = BusyKeys.find_each(rows, [key], rows.columns)
+        is_busy = self.busy.contain([key])
+        self.ordinary = rows.where(~is_busy)
+        if self._floods:
+            self.cells = rows.where(is_busy).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        else:
+            self.cells = rows.where(is_busy).withColumn("_copies", F.lit(1))
+
+    def as_rows(self, cells: DataFrame) -> DataFrame:
+        """Turn the cells back into rows, each with the number of its ``_copy``."""
+        return repeat_rows(cells, "_copies", "_copy") if self._floods else cells.withColumn("_copy", F.lit(1))
+
+
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """``key``, ``order`` and each row's position from 1 within its key, ascending with nulls first."""
-    rows = rows.select(key, *order)
-    busy = BusyKeys.find(rows, [key])
-    is_busy = busy.contain([key])
+    split = _SplitRows(rows.select(key, *order), key)
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
-    ordinary = rows.where(~is_busy).withColumn(name, position)
-    if not busy:
+    ordinary = split.ordinary.withColumn(name, position)
+    if not split.busy:
         return ordinary
-    cells = rows.where(is_busy).groupBy(key, *order).agg(F.count("*").alias("_copies"))
-    counted = running_totals(cells, [key], order, {"_through": "_copies"})
-    position = F.col("_through") - F.col("_copies") + F.col("_copy")
-    return ordinary.unionByName(repeat_rows(counted, "_copies", "_copy").select(key, *order, position.alias(name)))
+    counted = running_totals(split.cells, [key], order, {"_through": "_copies"})
+    position = F.expr("_through - _copies + _copy")
+    return ordinary.unionByName(split.as_rows(counted).select(key, *order, position.alias(name)))
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], tie_break: Sequence[str], name: str) -> DataFrame:
@@ -102,13 +117,11 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], tie_break: Se
     """
     sort = [*order, *tie_break]
     own = F.struct(*sort)
-    rows = rows.select(key, *sort)
-    busy = BusyKeys.find(rows, [key])
-    is_busy = busy.contain([key])
-    ordinary = rows.where(~is_busy).withColumn(name, F.lag(own).over(Window.partitionBy(key).orderBy(*sort)))
-    if not busy:
+    split = _SplitRows(rows.select(key, *sort), key)
+    ordinary = split.ordinary.withColumn(name, F.lag(own).over(Window.partitionBy(key).orderBy(*sort)))
+    if not split.busy:
         return ordinary
-    cells = _sliced(rows.where(is_busy).groupBy(key, *sort).agg(F.count("*").alias("_copies")), [key], order)
+    cells = _sliced(split.cells, [key], order)
     carried = (
         cells.groupBy(key, *_SLICE)
         .agg(F.max(own).alias("_last"))
@@ -117,7 +130,7 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], tie_break: Se
     cell_before = F.coalesce(F.lag(own).over(Window.partitionBy(*_SLICE).orderBy(*sort)), "_carried")
     linked = cells.join(carried, _SLICE).select(key, *sort, "_copies", cell_before.alias(name))
     row_before = F.when(F.col("_copy") == 1, F.col(name)).otherwise(own)
-    return ordinary.unionByName(repeat_rows(linked, "_copies", "_copy").select(key, *sort, row_before.alias(name)))
+    return ordinary.unionByName(split.as_rows(linked).select(key, *sort, row_before.alias(name)))
 
 
 @dataclass(frozen=True)
@@ -135,6 +148,7 @@ def with_trailing(rows: DataFrame, keys: Sequence[str], time: str, measures: dic
 
     Ordinary keys take one shuffle and a window. A busy key is first reduced to one row per time
     step, so its window is as long as the time span however many rows it has, and then joined back.
+    Keys and times must not be null.
     """
     timeline = Window.partitionBy(*keys).orderBy(time)
 
@@ -143,11 +157,11 @@ def with_trailing(rows: DataFrame, keys: Sequence[str], time: str, measures: dic
             {name: m.combine(name).over(timeline.rangeBetween(m.start, m.end)) for name, m in measures.items()}
         )
 
-    busy = BusyKeys.find(rows, keys)
+    busy, busy_steps = BusyKeys.find_each(rows, keys, [*keys, time])
     is_busy = busy.contain(keys)
     ordinary = over_frames(rows.where(~is_busy).withColumns({name: m.value for name, m in measures.items()}))
     if not busy:
         return ordinary
     crowded = rows.where(is_busy)
     steps = crowded.groupBy(*keys, time).agg(*[m.combine(m.value).alias(name) for name, m in measures.items()])
-    return ordinary.unionByName(lookup(crowded, over_frames(steps), [*keys, time]))
+    return ordinary.unionByName(lookup(crowded, over_frames(steps), [*keys, time], busy=busy_steps))

@@ -38,11 +38,20 @@ class BusyKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> BusyKeys:
         """Look for busy keys in a thin sample of the key columns."""
+        return cls.find_each(rows, keys)[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[BusyKeys]:
+        """The same for several choices of key, from a single sample."""
         sightings = min(_SIGHTINGS, BUSY_ROWS)
-        sample = rows.select(*keys).sample(sightings / BUSY_ROWS, seed=0)
-        counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= sightings)
-        busiest = counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).collect()
-        return cls(tuple(sorted(row[0] for row in busiest)), shuffle_partitions(rows))
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_set", "hash")
+        sample = rows.select(*sorted(set().union(*key_sets))).sample(sightings / BUSY_ROWS, seed=0)
+        counts = sample.select(hashes).groupBy("key_set", "hash").count().where(F.col("count") >= sightings)
+        busiest = counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS * len(key_sets)).collect()
+        return [
+            cls(tuple(row.hash for row in busiest if row.key_set == index)[:MAX_BUSY_KEYS], shuffle_partitions(rows))
+            for index in range(len(key_sets))
+        ]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -9,6 +9,8 @@ from riskmill.operators.sampling import LEGITIMATE_FRACTION, sample_keep_positiv
 from riskmill.sinks.table import Table
 from riskmill.sources.deliveries import read_lines
 
+_LOAD_LOG = "file_name string, total_lines long, skipped long, quarantined long, stored long, in_scope long"
+
 
 class LandingZone:
     """The tables under one target folder that delivered files are loaded into."""
@@ -16,7 +18,7 @@ class LandingZone:
     def __init__(self, spark: SparkSession, target: str):
         self.raw = Table(spark, f"{target}/raw_transactions")
         self.quarantine = Table(spark, f"{target}/quarantined_lines")
-        self.log = Table(spark, f"{target}/load_log")
+        self.log = Table(spark, f"{target}/load_log", schema=_LOAD_LOG)
 
 
 def land_files(spark: SparkSession, folder: str, target: str) -> DataFrame:

@@ -50,12 +50,16 @@ class Version:
 
 
 class Table:
-    """A stored table at ``path``, with one folder per value of the ``partition_by`` columns."""
+    """A stored table at ``path``, with one folder per value of the ``partition_by`` columns.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    A table that declares its ``schema`` reads as empty, rather than as missing, before its first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
+        self.schema = schema
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
@@ -71,9 +75,11 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.version()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._scan(StructType.fromJson(version.schema), version.folders)
+        if version.number:
+            return self._scan(StructType.fromJson(version.schema), version.folders)
+        if self.schema:
+            return self._scan(StructType.fromDDL(self.schema), [])
+        raise FileNotFoundError(f"no table has been published at {self.path}")
 
     def replace(
         self,
@@ -163,9 +169,14 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], max_pending: int = 0
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        max_pending: int = 0,
+        schema: str | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, schema=schema)
         self.combine = combine
         self.max_pending = max_pending
 
@@ -196,4 +207,4 @@ def publish_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make the rows available to SQL under a name, without storing them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -15,6 +15,11 @@ from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
 BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 64
 
+_ALERTS = """message_id long, step_hour long, origin_account string, amount double, risk_score long, route string,
+             prior_transactions long, prior_flagged long"""
+_STATUS = """message_id long, arrival_hour long, risk_score long, timely_reviews long, hours_to_review long,
+             overdue boolean"""
+
 
 def _alerts(feed: DataFrame, screen: Screen, *columns: str) -> DataFrame:
     """The suspicious messages, each once. Only their ids enter the state, not those of all payments."""
@@ -31,7 +36,7 @@ class ScoreAlerts(StreamJob):
         self.records = accounts.selectExpr(
             "origin_account", "total_transactions AS prior_transactions", "flagged_transactions AS prior_flagged"
         )
-        self.alerts = Table(spark, f"{target}/alerts")
+        self.table = Table(spark, f"{target}/alerts", schema=_ALERTS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         alerts = _alerts(feed, self.screen, "step_hour", "origin_account", "amount", "risk_score")
@@ -44,10 +49,7 @@ class ScoreAlerts(StreamJob):
         senders = F.broadcast(senders) if size <= BROADCAST_BYTES else senders.distinct()
         records = self.records.join(senders, "origin_account", "left_semi")
         prior = [F.coalesce(name, F.lit(0)).alias(name) for name in ("prior_transactions", "prior_flagged")]
-        self.alerts.append(lookup(batch, records, ["origin_account"], "left").select(*batch.columns, *prior), load)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+        self.table.append(lookup(batch, records, ["origin_account"], "left").select(*batch.columns, *prior), load)
 
 
 class ReviewOutcomes(StreamJob):
@@ -61,7 +63,7 @@ class ReviewOutcomes(StreamJob):
         super().__init__(spark, target)
         self.screen = screen
         self.deadline_hours = deadline_hours
-        self.status = KeyedTable(spark, f"{target}/alert_status", _combine_status, MAX_PENDING_BATCHES)
+        self.table = KeyedTable(spark, f"{target}/alert_status", _combine_status, MAX_PENDING_BATCHES, _STATUS)
 
     def transform(self, feed: DataFrame, reviews: DataFrame) -> DataFrame:
         """One event when an alert is raised and one for each timely review, both in the form of a status."""
@@ -75,10 +77,7 @@ class ReviewOutcomes(StreamJob):
         return reviewed.unionByName(alerts.withColumn("timely_reviews", F.lit(0)), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.status.merge(_combine_status(batch), load)
-
-    def read(self) -> DataFrame:
-        return self.status.read()
+        self.table.merge(_combine_status(batch), load)
 
 
 def _combine_status(events: DataFrame) -> DataFrame:

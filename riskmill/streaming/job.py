@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmill.sinks.table import Load
+from riskmill.sinks.table import Load, Table
 
 # State goes to RocksDB, which spills to disk and uploads only each batch's changes. A session that
 # has its own values for these settings keeps them.
@@ -30,6 +30,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    table: Table
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -43,9 +44,9 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, load: Load) -> None:
         """Write one batch of the plan's output."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
-        """The stored result so far."""
+        """The job's main result as stored so far."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else catch up with the input and stop."""

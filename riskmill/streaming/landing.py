@@ -12,11 +12,13 @@ class FileLanding(StreamJob):
     """Append each new file's payments to the raw table, set its malformed lines aside and log the outcome.
 
     Takes the lines of ``sources.deliveries.stream_lines``. The payments themselves are never shuffled.
+    The job's main result is the load log, with one row per file.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.zone = LandingZone(spark, target)
+        self.table = self.zone.log
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -27,7 +29,3 @@ class FileLanding(StreamJob):
         self.zone.quarantine.append(parsing.quarantined_lines(lines), load)
         # Last, so that a file in the log is a file that has fully landed.
         self.zone.log.append(parsing.load_log(lines).coalesce(1), load)
-
-    def read(self) -> DataFrame:
-        """The load log, one row per file."""
-        return self.zone.log.read()

@@ -1,5 +1,7 @@
 """Live hourly series. Their tables have one row per hour, so each batch simply rewrites them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from riskmill.streaming.job import StreamJob
 _ENVELOPE = ("message_id", "arrival_hour")
 
 
-def _hourly_table(spark: SparkSession, path: str, hour: str) -> KeyedTable:
+def _hourly_table(spark: SparkSession, path: str, hour: str, counts: Sequence[str]) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(hour).agg(*[F.sum(name).alias(name) for name in rows.columns if name != hour]).coalesce(1)
+        return rows.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]).coalesce(1)
 
-    return KeyedTable(spark, path, add_up)
+    return KeyedTable(spark, path, add_up, schema=", ".join(f"{name} long" for name in (hour, *counts)))
 
 
 class HourlyActivity(StreamJob):
@@ -34,7 +36,8 @@ class HourlyActivity(StreamJob):
         super().__init__(spark, target)
         self.screen = screen
         self.open_hours = open_hours
-        self.hours = _hourly_table(spark, f"{target}/hourly_activity", "step_hour")
+        counts = ("txns", "frauds", "flagged", "late_txns")
+        self.table = _hourly_table(spark, f"{target}/hourly_activity", "step_hour", counts)
         self.late = Table(spark, f"{target}/late_payments")
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -50,10 +53,7 @@ class HourlyActivity(StreamJob):
             "bigint(NOT late AND is_suspicious) AS flagged",
             "bigint(late) AS late_txns",
         )
-        self.hours.merge(self.hours.combine(counts), load)
-
-    def read(self) -> DataFrame:
-        return self.hours.read()
+        self.table.merge(self.table.combine(counts), load)
 
 
 class QualityMonitor(StreamJob):
@@ -61,7 +61,8 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.report = _hourly_table(spark, f"{target}/feed_quality", "arrival_hour")
+        counts = ("deliveries", "messages", *quality.STAGING_TESTS, "failing")
+        self.table = _hourly_table(spark, f"{target}/feed_quality", "arrival_hour", counts)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """A row of 0/1 counters for each new message, and another for each delivery."""
@@ -73,7 +74,4 @@ class QualityMonitor(StreamJob):
         return deliveries.unionByName(messages.drop("message_id"), allowMissingColumns=True).fillna(0)
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.report.merge(self.report.combine(batch), load)
-
-    def read(self) -> DataFrame:
-        return self.report.read()
+        self.table.merge(self.table.combine(batch), load)

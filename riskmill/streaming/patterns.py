@@ -15,15 +15,19 @@ from riskmill.sinks.table import KeyedTable, Load, Table
 from riskmill.sources.feed import each_message_once
 from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
 
+_CASES = "origin_account string, sub_threshold_transfers long, total_amount double, first_step long, last_step long"
+_WINDOWS = "origin_account string, window_start long, txns long, total_amount double, max_amount double"
+_PAIRS = "transfer_id long, cash_out_id long, via_account string, amount double, hours_between long"
 
-def _latest_state_table(spark: SparkSession, path: str, *keys: str) -> KeyedTable:
+
+def _latest_state_table(spark: SparkSession, path: str, schema: str, *keys: str) -> KeyedTable:
     """The first column after the keys must be a count that every update raises; it tells which is latest."""
 
     def keep_latest(rows: DataFrame) -> DataFrame:
         state = F.struct(*rows.columns[len(keys) :])
         return rows.groupBy(*keys).agg(F.max(state).alias("latest")).select(*keys, "latest.*")
 
-    return KeyedTable(spark, path, keep_latest, MAX_PENDING_BATCHES)
+    return KeyedTable(spark, path, keep_latest, MAX_PENDING_BATCHES, schema)
 
 
 def _new_payments(staged: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ class StructuringCases(StreamJob):
         super().__init__(spark, target)
         self.band = band
         self.min_count = min_count
-        self.cases = _latest_state_table(spark, f"{target}/structuring_cases", "origin_account")
+        self.table = _latest_state_table(spark, f"{target}/structuring_cases", _CASES, "origin_account")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
@@ -56,10 +60,7 @@ class StructuringCases(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.cases.merge(batch, load)
-
-    def read(self) -> DataFrame:
-        return self.cases.read()
+        self.table.merge(batch, load)
 
 
 class VelocityWindows(StreamJob):
@@ -70,7 +71,8 @@ class VelocityWindows(StreamJob):
     def __init__(self, spark: SparkSession, target: str, hours: int = HOURS_PER_DAY, slide: int = 6):
         super().__init__(spark, target)
         self.starts = window_starts("step_hour", hours, slide)
-        self.windows = _latest_state_table(spark, f"{target}/velocity_windows", "origin_account", "window_start")
+        keys = ("origin_account", "window_start")
+        self.table = _latest_state_table(spark, f"{target}/velocity_windows", _WINDOWS, *keys)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
@@ -82,10 +84,7 @@ class VelocityWindows(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.windows.merge(batch, load)
-
-    def read(self) -> DataFrame:
-        return self.windows.read()
+        self.table.merge(batch, load)
 
 
 class TransferCashOuts(StreamJob):
@@ -98,7 +97,7 @@ class TransferCashOuts(StreamJob):
     def __init__(self, spark: SparkSession, target: str, hours: int = HOURS_PER_DAY):
         super().__init__(spark, target)
         self.hours = hours
-        self.pairs = Table(spark, f"{target}/transfer_cash_outs")
+        self.table = Table(spark, f"{target}/transfer_cash_outs", schema=_PAIRS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         legs = money_legs(stg_transactions(feed, keep=["message_id"]), keep=("message_id",))
@@ -120,7 +119,4 @@ class TransferCashOuts(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.pairs.append(batch, load)
-
-    def read(self) -> DataFrame:
-        return self.pairs.read()
+        self.table.append(batch, load)
