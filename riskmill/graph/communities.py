@@ -6,41 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions import ratio
-from riskmill.graph.components import connected_components
-from riskmill.graph.links import Adjacency, NumberedGraph, both_ways, edge_hubs, hubs, transfer_links
+from riskmill.graph.links import NumberedGraph, both_ways, contract, edge_hubs, follow_merges, hubs, transfer_links
 from riskmill.operators.ordering import running_totals
 from riskmill.operators.skew import BusyKeys, lookup
 from riskmill.sinks.scratch import Saved, Scratch
 
-MAX_SWEEPS = 12
-# Sweeps end once no more than this share of the accounts would rather be elsewhere.
-_SETTLED = 0.002
 
-
-def modularity_communities(edges: Saved, scratch: Scratch, weight: str, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
+def modularity_communities(edges: Saved, scratch: Scratch, weight: str) -> DataFrame:
     """A (node, label) row for every node, chosen to raise the modularity of the undirected graph.
 
-    In each sweep a node joins the neighbouring community to which it is tied most beyond what that
-    community's size would explain (Barber and Clark, 2009). Unlike plain label propagation, this
-    keeps a hub from swallowing the groups it touches. All nodes move at once, so sweeps alternate
-    between moves to lower and to higher labels; otherwise neighbours would trade places for ever.
+    Greedy merging (Clauset, Newman and Moore, 2004), with many merges in each pass. A cluster is a
+    struct of its ``volume``, the weight of all its edge ends, and the ``id`` of one of its nodes, so
+    the edges between clusters carry all that a pass needs. A cluster that no merge would improve is
+    final and leaves the graph. Merges follow edges, so every community is connected.
     """
-    busy = edge_hubs(edges)
-    pairs = both_ways(edges.rows, weight).groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
-    # A node with a single neighbour always belongs with it, so it starts there.
-    profile = pairs.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("degree"), F.expr("if(count(*) = 1, min(dst), min(src)) AS label")
-    )
-    state = scratch.save(profile, volume=F.sum("degree"))
-    volume, ties = state.totals["volume"], scratch.save(pairs)
-
-    with Adjacency(ties) as adjacency:
-        for sweep in range(max_sweeps):
-            moved = _move(state, adjacency, volume, downwards=sweep % 2 == 0)
-            state = scratch.advance(state, moved, restless=F.count_if("restless"))
-            if state.totals["restless"] <= _SETTLED * state.count:
-                break
-    return _connected_parts(edges.rows, state.rows.select("node", "label"), busy, scratch)
+    degrees = both_ways(edges.rows, weight).groupBy("src").agg(F.sum(weight).alias("volume"))
+    singletons = degrees.selectExpr("src AS node", "struct(volume, src AS id) AS leader")
+    leaders = scratch.save(singletons, volume=F.sum("leader.volume"))
+    total_volume, busy = leaders.totals["volume"], edge_hubs(edges)
+    ties, merges = None, []
+    while True:
+        merges.append((leaders.rows, hubs(leaders.rows, "leader", leaders.count)))
+        crossing = contract((ties or edges).rows.select("src", "dst", weight), leaders.rows, busy)
+        ties = scratch.advance(ties, crossing.groupBy("src", "dst").agg(F.sum(weight).alias(weight)))
+        if not ties.count:
+            return follow_merges(merges).selectExpr("node", "label.id AS label")
+        busy = edge_hubs(ties)
+        leaders = scratch.save(_merge_clusters(ties.rows, weight, total_volume, busy))
 
 
 def account_communities(scored: DataFrame) -> DataFrame:
@@ -50,7 +42,8 @@ def account_communities(scored: DataFrame) -> DataFrame:
     Rank 1 is the highest share; among equal shares, the community with more transfers comes first.
     """
     scratch = Scratch(scored.sparkSession, "communities")
-    graph = NumberedGraph.of(transfer_links(scored), scratch, transfers=F.count("*"), flagged=F.count_if("is_suspicious"))
+    links = transfer_links(scored)
+    graph = NumberedGraph.of(links, scratch, transfers=F.count("*"), flagged=F.count_if("is_suspicious"))
     found = graph.describe(modularity_communities(graph.edges, scratch, weight="transfers"))
     communities = scratch.save(found.groups.withColumn("share", F.coalesce(ratio("flagged", "transfers"), F.lit(0.0))))
     return (
@@ -68,35 +61,28 @@ def account_communities(scored: DataFrame) -> DataFrame:
     )
 
 
-def _move(state: Saved, adjacency: Adjacency, volume: int, downwards: bool) -> DataFrame:
-    """One sweep: every node's label after its best allowed move, and whether it wanted to move at all."""
-    offers = adjacency.send(state.rows.select("node", "label")).selectExpr("dst AS node", "label", "weight")
-    options = (
-        offers.unionByName(state.rows.selectExpr("node", "label", "0L AS weight"))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("tie"))
+def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyKeys) -> DataFrame:
+    """One pass: for every cluster that could still gain from a merge, the cluster it becomes part of.
+
+    A cluster's partner is the neighbour to which it is tied most beyond what their volumes explain.
+    It joins that partner if the partner is larger, unless others are waiting to join it. So nobody
+    joins a cluster that is moving away, and a hub cannot swallow a group that is still forming.
+    """
+    gain = F.col(weight) - F.expr("double(src.volume) * dst.volume") / total_volume
+    partners = (
+        both_ways(ties, weight)
+        .where(gain > 0)
+        .groupBy("src")
+        .agg(F.max(F.struct(gain, "dst"))["dst"].alias("partner"))
+        .withColumn("target", F.greatest("src", "partner"))
     )
-    sizes = state.rows.groupBy("label").agg(F.sum("degree").alias("size"))
-    options = lookup(options, sizes, ["label"], busy=hubs(offers, "label", volume or 0))
-    options = lookup(options, state.rows.selectExpr("node", "degree", "label AS own"), ["node"], busy=adjacency.hubs)
-    others = F.expr("double(size - if(label = own, degree, 0))")
-    gain = F.col("tie") - F.col("degree") * others / F.lit(volume)
-    # Equal gains are settled in favour of staying, then of the lowest label.
-    choice = F.struct((-gain).alias("loss"), F.expr("label != own AS moves"), "label")
-    allowed = F.expr("label <= own" if downwards else "label >= own")
-    best = F.min(choice)
-    return options.groupBy("node", "degree", "own").agg(
-        F.when(best == F.min(F.when(allowed, choice)), best["label"]).otherwise(F.col("own")).alias("label"),
-        best["moves"].alias("restless"),
+    moves = (
+        partners.selectExpr("stack(2, src, target, target, target) AS (node, target)")
+        .groupBy("node")
+        .agg(F.min("target").alias("target"))
     )
-
-
-def _connected_parts(edges: DataFrame, labels: DataFrame, busy: BusyKeys, scratch: Scratch) -> DataFrame:
-    """Split any community that fell apart when the account holding it together moved away."""
-    inside = lookup(edges, labels.toDF("src", "label"), ["src"], busy=busy)
-    inside = lookup(inside, labels.toDF("dst", "dst_label"), ["dst"], busy=busy).where("label = dst_label")
-    parts = connected_components(scratch.save(inside.select("src", "dst")), scratch)
-    return labels.select("node").join(parts, "node", "left").selectExpr("node", "coalesce(label, node) AS label")
+    merged = moves.groupBy("target").agg(F.expr("struct(sum(node.volume) AS volume, target.id AS id) AS leader"))
+    return lookup(moves, merged, ["target"], busy=busy).select("node", "leader")
 
 
 def _ranked(communities: DataFrame) -> DataFrame:

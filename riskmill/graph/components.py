@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, relabel, transfer_links
-from riskmill.operators.skew import lookup
+from riskmill.graph.links import NumberedGraph, both_ways, contract, edge_hubs, follow_merges, transfer_links
 from riskmill.sinks.scratch import Saved, Scratch
 
 
@@ -17,17 +16,12 @@ def connected_components(edges: Saved, scratch: Scratch) -> DataFrame:
     Each order is used twice, which lets a hub take in the neighbours that came before it.
     """
     merges = []
-    while edges.count:
+    while True:
         leaders, busy = _leaders(edges.rows, seed=len(merges) // 2), edge_hubs(edges)
         merges.append((leaders, busy))
-        crossing = relabel(edges.rows.select("src", "dst"), leaders, busy).where("src != dst")
-        edges = scratch.save(crossing.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct())
-
-    labels = edges.rows.selectExpr("src AS node", "dst AS label").limit(0)
-    for leaders, busy in reversed(merges):
-        followed = lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left", busy)
-        labels = followed.selectExpr("node", "coalesce(label, leader) AS label")
-    return labels
+        edges = scratch.save(contract(edges.rows.select("src", "dst"), leaders, busy).distinct())
+        if not edges.count:
+            return follow_merges(merges)
 
 
 def suspicious_networks(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,24 @@ def relabel(edges: DataFrame, labels: DataFrame, busy: BusyKeys) -> DataFrame:
     return edges
 
 
+def contract(edges: DataFrame, leaders: DataFrame, busy: BusyKeys) -> DataFrame:
+    """The undirected edges that are left when every node is merged into its leader, smaller end first."""
+    crossing = relabel(edges, leaders, busy).where("src != dst")
+    return crossing.withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
+
+
+def follow_merges(merges: Sequence[tuple[DataFrame, BusyKeys]]) -> DataFrame:
+    """Where each original ``node`` ended up, as its ``label``, given every pass's (node, leader) rows and busy leaders.
+
+    The passes are joined from the last to the first, so only the final join is of full size.
+    """
+    labels = merges[-1][0].toDF("node", "label")
+    for leaders, busy in reversed(merges[:-1]):
+        followed = lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left", busy)
+        labels = followed.selectExpr("node", "coalesce(label, leader) AS label")
+    return labels
+
+
 class Adjacency:
     """Edges laid out once by source, so that each pass of an iteration shuffles only node values.
 
