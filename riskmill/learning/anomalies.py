@@ -12,27 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions import account_type, hour_of_day
-from riskmill.functions.money import HALF_CENT
+from riskmill.learning.features import direction, magnitude
 
 
 def _traits() -> dict[str, Column]:
     """Each trait has a fixed, small set of values, so the model has under 2,000 rows for any data."""
 
-    def magnitude(value: str) -> str:
-        return f"int(signum({value}) * least(ceil(log10(1 + abs({value})) * 2), 30))"
+    def state(balance: str) -> Column:
+        return F.when(F.isnull(balance), "missing").when(F.col(balance) == 0, "empty").otherwise("funded")
 
-    def state(column: str) -> str:
-        return f"CASE WHEN {column} IS NULL THEN 'missing' WHEN {column} = 0 THEN 'empty' ELSE 'funded' END"
-
-    def books(side: str, error: str) -> str:
-        gap = f"CASE WHEN abs({error}) < {HALF_CENT} THEN 'even' WHEN {error} > 0 THEN 'over' WHEN {error} < 0 THEN 'under' END"
-        return f"concat_ws(' ', {state(f'{side}_balance_before')}, {state(f'{side}_balance_after')}, {gap})"
+    def books(side: str, error: str) -> Column:
+        gap = F.get(F.lit(["under", "even", "over"]), direction(F.col(error)) + 1)
+        return F.concat_ws(" ", state(f"{side}_balance_before"), state(f"{side}_balance_after"), gap)
 
     return {
-        "amount": F.expr(magnitude("amount")),
+        "amount": magnitude(F.col("amount")),
         "hour_of_day": hour_of_day("step_hour"),
-        "sender_books": F.expr(books("origin", "error_balance_orig")),
-        "receiver_books": F.expr(books("dest", "error_balance_dest")),
+        "sender_books": books("origin", "error_balance_orig"),
+        "receiver_books": books("dest", "error_balance_dest"),
         "parties": F.concat_ws(" to ", account_type("origin_account"), account_type("dest_account")),
     }
 

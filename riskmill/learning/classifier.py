@@ -1,6 +1,8 @@
 """A random forest that challenges the three rules.
 
 It sees only what is known when a payment arrives: never a label, the payment system's own flag or an id.
+Each of its traits has a few values, so any number of payments reduces to a bounded table of weighted
+examples. Training scans the payments once, and every one of them counts.
 """
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -8,43 +10,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions import hour_of_day
-from riskmill.learning.features import feature_vector
+from riskmill.learning.features import direction, feature_vector, magnitude
 from riskmill.operators.evaluation import labelled
 from riskmill.operators.scoring import BALANCE_ERRORS, BALANCES, FLAGS
 from riskmill.operators.signals import area_under_roc
+from riskmill.sinks.scratch import Scratch
 
-# Stands in for a missing value. It lies below all real ones, so a tree can split it off.
-_MISSING = -1e18
+# Stands in for a missing trait. It lies below all real values, so a tree can split it off.
+_MISSING = -100
+# No leaf rests on fewer payments than this.
+_SMALLEST_LEAF = 10
 
 
 class NoExamplesError(ValueError):
     """Raised when there is not a single labelled payment to learn from."""
 
 
-def train_classifier(mart: DataFrame, path: str, trees: int = 20, depth: int = 7, seed: int = 0) -> None:
+def train_classifier(mart: DataFrame, path: str, trees: int = 20, depth: int = 6, seed: int = 0) -> None:
     """Fit the model to the labelled payments and store it at a path that is still free.
 
-    A forest grows all its trees together, in one pass over the data per level, where boosting would
-    take that many passes per tree. Its trees regress on the 0/1 label, which chooses the same splits
-    as the Gini index and makes the prediction a probability even if only one label occurs.
+    The trees regress on the examples' fraud rates. That chooses the same splits as the Gini index would
+    on single payments, and makes the prediction a probability even if only one label occurs. An example
+    may stand for millions of payments, so the trees differ in the traits they try, not in the rows they see.
     """
-    examples = labelled(mart).select(_features(), "is_fraud")
-    if examples.isEmpty():
+    scratch, traits = Scratch(mart.sparkSession, "training-examples"), _traits()
+    alike = labelled(mart).groupBy(*[value.alias(name) for name, value in traits.items()])
+    examples = scratch.save(alike.agg(F.expr("count(*) AS txns"), F.expr("avg(is_fraud) AS rate")), txns=F.sum("txns"))
+    if not examples.count:
         raise NoExamplesError("no scored payment has a label of 0 or 1")
     forest = RandomForestRegressor(
-        labelCol="is_fraud",
+        labelCol="rate",
+        weightCol="txns",
         predictionCol="fraud_probability",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=10,
+        minWeightFractionPerNode=min(_SMALLEST_LEAF / examples.totals["txns"], 0.25),
+        bootstrap=False,
         seed=seed,
     )
-    forest.fit(examples).save(path)
+    forest.fit(examples.rows.select(feature_vector([F.col(name) for name in traits]), "rate", "txns")).save(path)
+    scratch.discard(examples)
 
 
 def apply_classifier(mart: DataFrame, path: str) -> DataFrame:
     """Add the stored model's ``fraud_probability`` to every payment, incomplete ones included."""
-    return RandomForestRegressionModel.load(path).transform(mart.select("*", _features())).drop("features")
+    features = feature_vector(list(_traits().values()))
+    return RandomForestRegressionModel.load(path).transform(mart.select("*", features)).drop("features")
 
 
 def compare_with_rules(predictions: DataFrame) -> DataFrame:
@@ -52,12 +63,13 @@ def compare_with_rules(predictions: DataFrame) -> DataFrame:
     return area_under_roc(predictions, {name: F.col(name) for name in ("fraud_probability", "risk_score")})
 
 
-def _features() -> Column:
-    values = [
-        *map(F.col, ("amount", *BALANCES, *FLAGS, "risk_score")),
-        *[F.rint(F.col(error) * 100) for error in BALANCE_ERRORS],
-        F.expr("int(transaction_type = 'TRANSFER')"),
-        F.expr("abs(amount - origin_balance_before)"),
-        hour_of_day("step_hour"),
-    ]
-    return feature_vector([F.coalesce(value, F.lit(_MISSING)) for value in values])
+def _traits() -> dict[str, Column]:
+    traits = {
+        **{name: F.col(name) for name in (*FLAGS, "risk_score")},
+        **{name: direction(F.col(name)) for name in (*BALANCES, *BALANCE_ERRORS)},
+        "transfer": F.expr("int(transaction_type = 'TRANSFER')"),
+        "amount": magnitude(F.col("amount")),
+        "amount_against_funds": direction(F.expr("amount - origin_balance_before")),
+        "time_of_day": F.floor(hour_of_day("step_hour") / 2),
+    }
+    return {name: F.coalesce(value, F.lit(_MISSING)) for name, value in traits.items()}

@@ -1,18 +1,32 @@
-"""Training rows and feature vectors."""
+"""Training rows, coarse traits of money, and feature vectors."""
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.functions.money import HALF_CENT
 from riskmill.operators.evaluation import labelled
 from riskmill.operators.scoring import BALANCES
 
+_LARGEST_MAGNITUDE = 30
+
 
 def complete_examples(features: DataFrame) -> DataFrame:
     """The labelled payments whose amount and four balances are all known."""
     return labelled(features).dropna(subset=["amount", *BALANCES])
 
 
+def magnitude(money: Column) -> Column:
+    """The signed size of a sum of money in half powers of ten, from -30 to 30; null if it is missing."""
+    size = F.least(F.ceil(F.log10(1 + F.abs(money)) * 2), F.lit(_LARGEST_MAGNITUDE))
+    return (F.signum(money) * size).cast("int")
+
+
+def direction(money: Column) -> Column:
+    """-1, 0 or 1 for a sum of money that is negative, nothing to the cent, or positive; null if it is missing."""
+    return (money >= HALF_CENT).cast("int") - (money <= -HALF_CENT).cast("int")
+
+
 def feature_vector(values: list[Column]) -> Column:
     """The values as the ``features`` column that Spark's learners expect."""
     return array_to_vector(F.array(*values).cast("array<double>")).alias("features")
