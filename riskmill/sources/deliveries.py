@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.functions.paths import unescape
 from riskmill.sources.feed import watch
 
 
@@ -17,6 +18,4 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI: percent-escaped, but with "+" standing for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    return text.select(unescape("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))

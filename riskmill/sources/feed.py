@@ -5,6 +5,7 @@ included, and may come at any later time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
@@ -12,14 +13,23 @@ from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
 # A stream that starts on a backlog works through it in batches of this size.
 BYTES_PER_BATCH = 8 * 2**30
 
+# The arrival hour as the timestamp that a watermark needs. Only a stream with a horizon has it.
+_ARRIVAL_TIME = "arrival_time"
 
-def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop redeliveries, in a table or a stream.
 
-    Filter first, because whatever is passed in gets shuffled. A stream remembers every id it has let
-    through: a watermark would trim that state, but would also lose late payments.
+def envelope(messages: DataFrame) -> list[str]:
+    """Those of the columns that come from the queue rather than from the payment."""
+    return [name for name in ("message_id", "arrival_hour", _ARRIVAL_TIME) if name in messages.columns]
+
+
+def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
+    """Drop redeliveries, in a table or a stream, keeping the id and ``columns``, or else all columns.
+
+    Filter first and name the columns, because whatever is left gets shuffled.
     """
-    return feed.dropDuplicates(["message_id"])
+    identity = [name for name in envelope(messages) if name != "arrival_hour"]
+    needed = messages.select(*identity, *columns) if columns else messages
+    return needed.dropDuplicates(identity).drop(_ARRIVAL_TIME)
 
 
 def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -29,9 +39,21 @@ def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStream
     return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's Parquet files as a stream."""
-    return watch(spark, files_per_batch).schema(TRANSACTION_FEED).parquet(folder)
+def stream_feed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, horizon_hours: int | None = None
+) -> DataFrame:
+    """The feed's Parquet files as a stream.
+
+    By default a job remembers every id it has let through, so files may appear in any order. If first
+    deliveries appear in order of arrival to within ``horizon_hours``, anything older is a redelivery:
+    it is dropped unseen, and its id can be forgotten. A job must keep one choice for its whole life.
+    """
+    feed = watch(spark, files_per_batch).schema(TRANSACTION_FEED).parquet(folder)
+    if horizon_hours is None:
+        return feed
+    timed = feed.withColumn(_ARRIVAL_TIME, F.timestamp_seconds(F.col("arrival_hour") * 3600))
+    # Spark also drops what lies exactly on the watermark.
+    return timed.withWatermark(_ARRIVAL_TIME, f"{horizon_hours + 1} hours")
 
 
 def stream_reviews(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

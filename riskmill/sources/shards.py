@@ -1,9 +1,12 @@
 """Families of date-named tables: ``<prefix>20170801``, ``<prefix>20170802`` and so on."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskmill.functions.paths import unescape
 from riskmill.sinks.files import Location
 from riskmill.sources.schemas import SESSION_SHARD
 
@@ -24,7 +27,8 @@ def scan_shards(spark: SparkSession, prefix: str, lo: str, hi: str, schema: Stru
     day without a shard is simply absent.
     """
     folder, stem = prefix.rsplit("/", 1)
-    names = [name for name in Location(spark, folder).names(f"{stem}*") if lo <= name.removeprefix(stem) <= hi]
-    shards = spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in names])
-    shard_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return shards.select(*schema.names, F.substr(shard_name, F.lit(len(stem) + 1)).alias("day"))
+    names = Location(spark, folder).names(f"{stem}*")
+    wanted = [f"{folder}/{name}" for name in names if lo <= unquote(name.removeprefix(stem)) <= hi]
+    shard_name = unescape(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    suffix = unescape(F.substr(shard_name, F.lit(len(stem) + 1)))
+    return spark.read.schema(schema).parquet(*wanted).select(*schema.names, suffix.alias("day"))

@@ -8,7 +8,7 @@ from riskmill.operators.scoring import score_payments
 from riskmill.operators.skew import lookup
 from riskmill.operators.triage import route
 from riskmill.sinks.table import KeyedTable, Load, Table
-from riskmill.sources.feed import each_message_once
+from riskmill.sources.feed import each_message_once, envelope
 from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
 
 # The senders of a batch are broadcast only if they are measured to need less memory than this.
@@ -21,10 +21,9 @@ _STATUS = """message_id long, arrival_hour long, risk_score long, timely_reviews
              overdue boolean"""
 
 
-def _alerts(feed: DataFrame, screen: Screen, *columns: str) -> DataFrame:
-    """The suspicious messages, each once. Only their ids enter the state, not those of all payments."""
-    scored = score_payments(feed, screen, keep=["message_id", "arrival_hour"])
-    return each_message_once(scored.where("is_suspicious").select("message_id", *columns))
+def _suspicious(feed: DataFrame, screen: Screen) -> DataFrame:
+    """Filtering comes before dropping redeliveries, so only the ids of alerts enter the state."""
+    return score_payments(feed, screen, keep=envelope(feed)).where("is_suspicious")
 
 
 class ScoreAlerts(StreamJob):
@@ -39,8 +38,8 @@ class ScoreAlerts(StreamJob):
         self.table = Table(spark, f"{target}/alerts", schema=_ALERTS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        alerts = _alerts(feed, self.screen, "step_hour", "origin_account", "amount", "risk_score")
-        return alerts.withColumn("route", route())
+        columns = ("step_hour", "origin_account", "amount", "risk_score")
+        return each_message_once(_suspicious(feed, self.screen), *columns).withColumn("route", route())
 
     def store(self, batch: DataFrame, load: Load) -> None:
         """The dimension is far larger than a batch, so it is cut down to the batch's senders as it is scanned."""
@@ -66,15 +65,17 @@ class ReviewOutcomes(StreamJob):
         self.table = KeyedTable(spark, f"{target}/alert_status", _combine_status, MAX_PENDING_BATCHES, _STATUS)
 
     def transform(self, feed: DataFrame, reviews: DataFrame) -> DataFrame:
-        """One event when an alert is raised and one for each timely review, both in the form of a status."""
-        alerts = _alerts(feed, self.screen, "arrival_hour", "risk_score")
+        """A status for each timely review, and an empty one, harmless if repeated, for each delivery of an alert."""
+        deliveries = _suspicious(feed, self.screen)
+        alerts = each_message_once(deliveries, "arrival_hour", "risk_score")
         wait = F.expr("review_hour - arrival_hour")
         reviewed = (
             alerts.join(reviews.select("message_id", "review_hour"), "message_id")
             .where(wait.between(0, self.deadline_hours))
             .select(*alerts.columns, F.lit(1).alias("timely_reviews"), wait.alias("hours_to_review"))
         )
-        return reviewed.unionByName(alerts.withColumn("timely_reviews", F.lit(0)), allowMissingColumns=True)
+        raised = deliveries.select(*alerts.columns, F.lit(0).alias("timely_reviews"))
+        return reviewed.unionByName(raised, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, load: Load) -> None:
         self.table.merge(_combine_status(batch), load)

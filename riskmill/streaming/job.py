@@ -1,5 +1,6 @@
 """What all streaming jobs share: where state is kept, and how a batch reaches its tables exactly once."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,17 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskmill.sinks.table import Load, Table
 
-# State goes to RocksDB, which spills to disk and uploads only each batch's changes. A session that
-# has its own values for these settings keeps them.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Unless the session names a state store of its own, state goes to RocksDB, which spills to disk. It
+# uploads only each batch's changes, writes without first reading, and needs one store per join, not four.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # How many batches of changes a large keyed table collects before it is rewritten.
 MAX_PENDING_BATCHES = 32
+# A small batch is written by few tasks, so that it does not leave a tiny file per state partition.
+_ROWS_PER_WRITER = 100_000
 
 
 class StreamJob(ABC):
@@ -52,15 +57,15 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "1 minute", or else catch up with the input and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.target}/_checkpoint").foreachBatch(self._deliver).start()
+        with _defaults(self.spark, {} if self.spark.conf.get(_STATE_STORE, None) else STATE_SETTINGS):
+            return writer.foreachBatch(self._deliver).start(checkpointLocation=f"{self.target}/_checkpoint")
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # State is committed only when the whole batch is computed, even if no table needs it.
-            batch.write.format("noop").mode("append").save()
-            self.store(batch, Load("stream", batch_id))
+            # Counting computes the whole batch, which commits its state even if no table needs the rows.
+            if size := batch.count():
+                self.store(batch.coalesce(math.ceil(size / _ROWS_PER_WRITER)), Load("stream", batch_id))
         finally:
             batch.unpersist()
 

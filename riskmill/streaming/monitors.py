@@ -10,11 +10,9 @@ from riskmill.functions import HOURS_PER_DAY, indicator
 from riskmill.operators import quality
 from riskmill.operators.scoring import score_payments, stg_transactions
 from riskmill.sinks.table import KeyedTable, Load, Table
-from riskmill.sources.feed import each_message_once
+from riskmill.sources.feed import each_message_once, envelope
 from riskmill.streaming.job import StreamJob
 
-_ENVELOPE = ("message_id", "arrival_hour")
-
 
 def _hourly_table(spark: SparkSession, path: str, hour: str, counts: Sequence[str]) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ class HourlyActivity(StreamJob):
         self.late = Table(spark, f"{target}/late_payments")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        scored = score_payments(feed, self.screen, keep=_ENVELOPE).dropna(subset=["step_hour"])
+        scored = score_payments(feed, self.screen, keep=envelope(feed)).dropna(subset=["step_hour"])
         return each_message_once(scored).withColumn("late", F.expr("arrival_hour - step_hour") > self.open_hours)
 
     def store(self, batch: DataFrame, load: Load) -> None:
@@ -66,10 +64,10 @@ class QualityMonitor(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         """A row of 0/1 counters for each new message, and another for each delivery."""
-        staged = stg_transactions(feed, keep=_ENVELOPE)
+        staged = stg_transactions(feed, keep=envelope(feed))
         defects = [indicator(test.broken()).alias(defect) for defect, test in quality.STAGING_TESTS.items()]
         failing = indicator(quality.breaks_a_staging_test()).alias("failing")
-        messages = each_message_once(staged.select(*_ENVELOPE, F.lit(1).alias("messages"), *defects, failing))
+        messages = each_message_once(staged.select(*envelope(feed), F.lit(1).alias("messages"), *defects, failing))
         deliveries = staged.select("arrival_hour", F.lit(1).alias("deliveries"))
         return deliveries.unionByName(messages.drop("message_id"), allowMissingColumns=True).fillna(0)
 

@@ -12,7 +12,7 @@ from riskmill.functions import HOURS_PER_DAY, money_sum, window_starts
 from riskmill.operators.behaviour import money_legs, sub_threshold_transfers
 from riskmill.operators.scoring import stg_transactions
 from riskmill.sinks.table import KeyedTable, Load, Table
-from riskmill.sources.feed import each_message_once
+from riskmill.sources.feed import each_message_once, envelope
 from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
 
 _CASES = "origin_account string, sub_threshold_transfers long, total_amount double, first_step long, last_step long"
@@ -30,9 +30,12 @@ def _latest_state_table(spark: SparkSession, path: str, schema: str, *keys: str)
     return KeyedTable(spark, path, keep_latest, MAX_PENDING_BATCHES, schema)
 
 
+def _staged(feed: DataFrame) -> DataFrame:
+    return stg_transactions(feed, keep=envelope(feed))
+
+
 def _new_payments(staged: DataFrame) -> DataFrame:
-    known_sender = staged.dropna(subset=["origin_account"])
-    return each_message_once(known_sender.select("message_id", "origin_account", "step_hour", "amount"))
+    return each_message_once(staged.dropna(subset=["origin_account"]), "origin_account", "step_hour", "amount")
 
 
 class StructuringCases(StreamJob):
@@ -40,7 +43,9 @@ class StructuringCases(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str, band: tuple[float, float] = STRUCTURING_BAND, min_count: int = 2):
+    def __init__(
+        self, spark: SparkSession, target: str, band: tuple[float, float] = STRUCTURING_BAND, min_count: int = 2
+    ):
         super().__init__(spark, target)
         self.band = band
         self.min_count = min_count
@@ -48,7 +53,7 @@ class StructuringCases(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            _new_payments(sub_threshold_transfers(stg_transactions(feed, keep=["message_id"]), self.band))
+            _new_payments(sub_threshold_transfers(_staged(feed), self.band))
             .groupBy("origin_account")
             .agg(
                 F.count("*").alias("sub_threshold_transfers"),
@@ -76,10 +81,14 @@ class VelocityWindows(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
-            _new_payments(stg_transactions(feed, keep=["message_id"]).dropna(subset=["step_hour"]))
+            _new_payments(_staged(feed).dropna(subset=["step_hour"]))
             .withColumn("window_start", F.explode(self.starts))
             .groupBy("origin_account", "window_start")
-            .agg(F.count("*").alias("txns"), money_sum("amount").alias("total_amount"), F.max("amount").alias("max_amount"))
+            .agg(
+                F.count("*").alias("txns"),
+                money_sum("amount").alias("total_amount"),
+                F.max("amount").alias("max_amount"),
+            )
             .where("txns > 1")
         )
 
@@ -100,10 +109,10 @@ class TransferCashOuts(StreamJob):
         self.table = Table(spark, f"{target}/transfer_cash_outs", schema=_PAIRS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        legs = money_legs(stg_transactions(feed, keep=["message_id"]), keep=("message_id",))
+        legs = money_legs(_staged(feed), keep=envelope(feed))
 
         def side(condition: str, name: str) -> DataFrame:
-            rows = each_message_once(legs.where(condition).select("message_id", "step_hour", "via_account", "amount"))
+            rows = each_message_once(legs.where(condition), "step_hour", "via_account", "amount")
             return rows.withColumnsRenamed({"message_id": f"{name}_id", "step_hour": f"{name}_step"})
 
         def period(step: str) -> Column:
@@ -114,8 +123,9 @@ class TransferCashOuts(StreamJob):
         cash_outs = side("NOT incoming", "cash_out").withColumn("period", period("cash_out_step"))
         return (
             transfers.join(cash_outs, ["via_account", "amount", "period"])
-            .selectExpr("transfer_id", "cash_out_id", "via_account", "amount", "cash_out_step - transfer_step AS hours_between")
+            .withColumn("hours_between", F.expr("cash_out_step - transfer_step"))
             .where(F.col("hours_between").between(0, self.hours))
+            .select("transfer_id", "cash_out_id", "via_account", "amount", "hours_between")
         )
 
     def store(self, batch: DataFrame, load: Load) -> None:

@@ -16,7 +16,7 @@ from riskmill.sources import schemas
 from riskmill.sources.dataset import raw_transactions, web_sessions
 from riskmill.sources.shards import scan_shards, write_shards
 from riskmill.sources.transactions import FORMATS, fingerprint, scan_transactions
-from tests.support import bag, rows, write_parquet
+from tests.support import bag, frame, rows, write_parquet
 
 GOOD_LINE = "1,TRANSFER,2.5E6,C1,3e6,500000.00,C2,0,2500000,1,0"
 GOOD_ROW = (1, "TRANSFER", 2.5e6, "C1", 3e6, 5e5, "C2", 0.0, 2.5e6, 1, 0)
@@ -121,5 +121,13 @@ def test_shards_outside_the_range_are_never_opened(spark, tmp_path):
     for day in ("20170731", "20170808"):
         deliver(tmp_path / f"visits_{day}", {"a.parquet": ["reading this would fail"]})
     prefix = f"{tmp_path}/visits_"
-    assert rows(sessions_per_shard(scan_shards(spark, prefix, "20170801", "20170807"))) == [("20170801", 2), ("20170807", 1)]
+    week = scan_shards(spark, prefix, "20170801", "20170807")
+    assert rows(sessions_per_shard(week)) == [("20170801", 2), ("20170807", 1)]
     assert rows(sessions_per_shard(scan_shards(spark, prefix, "20170802", "20170806"))) == []
+
+
+def test_a_suffix_that_a_path_must_escape_comes_back_as_it_was(spark, tmp_path):
+    days = ["2017/08/01", "20170801 ", "20170801+1", "20170801%41", "20170801é"]
+    sessions = frame(spark, [{"session_id": 1, "shard_day": day} for day in days], schemas.WEB_SESSIONS)
+    shards = scan_shards(spark, write_shards(sessions, str(tmp_path / "shards")), "2017/", "2018")
+    assert sorted(rows(shards, "day")) == [(day,) for day in sorted(days)]

@@ -20,6 +20,7 @@ class Queue:
         self.inbox = folder / "feed"
         self.inbox.mkdir()
         self.target = str(folder / "target")
+        self.horizon_hours = None
 
     def deliver(self, *messages):
         write_parquet(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", messages, TRANSACTION_FEED)
@@ -29,7 +30,9 @@ class Queue:
         if messages:
             self.deliver(*messages)
         declared = job.read().dtypes
-        job.start(stream_feed(self.spark, str(self.inbox), files_per_batch=1)).awaitTermination()
+        feed = stream_feed(self.spark, str(self.inbox), files_per_batch=1, horizon_hours=self.horizon_hours)
+        self.last_run = job.start(feed)
+        self.last_run.awaitTermination()
         assert job.read().dtypes == declared
         return sorted(rows(job.read()))
 
@@ -77,7 +80,18 @@ def test_a_batch_that_failed_midway_is_repeated_without_doubling(spark, queue, a
     assert sorted(rows(job.late.read(), "message_id")) == [(2,), (5,)]
 
 
-def test_a_case_opens_with_the_second_transfer_and_stays_current(spark, queue):
+def test_ids_behind_the_horizon_are_forgotten_and_their_redeliveries_still_dropped(spark, queue):
+    queue.horizon_hours = 10
+    job = streaming.HourlyActivity(spark, queue.target)
+    queue.catch_up(job, message(1, 744), message(2, 800))
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in queue.last_run.recentProgress) == 1
+    hours = queue.catch_up(job, message(1, 744), message(2, 800), message(3, 790), message(4, 800, step=5))
+    assert hours == [(5, 0, 0, 0, 1), (744, 1, 0, 0, 0), (790, 1, 0, 0, 0), (800, 1, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("horizon_hours", [None, 0])
+def test_a_case_opens_with_the_second_transfer_and_stays_current(spark, queue, horizon_hours):
+    queue.horizon_hours = horizon_hours
     job = streaming.StructuringCases(spark, queue.target)
     first = message(1, amount=9000, step=None)
     assert queue.catch_up(job, first, first, message(2, amount=10000.01)) == []
@@ -94,10 +108,12 @@ def test_a_very_late_payment_still_joins_its_windows(spark, queue):
     ]
 
 
-def test_transfer_and_cash_out_meet_in_either_order(spark, queue):
+@pytest.mark.parametrize("horizon_hours", [None, 0])
+def test_transfer_and_cash_out_meet_in_either_order(spark, queue, horizon_hours):
     def cash_out(message_id, step, **changes):
         return message(message_id, step=step, type="CASH_OUT", nameOrig="C2", **changes)
 
+    queue.horizon_hours = horizon_hours
     job = streaming.TransferCashOuts(spark, queue.target)
     assert queue.catch_up(job, cash_out(1, 124), cash_out(2, 125), cash_out(3, 99), cash_out(4, 100, amount=99)) == []
     queue.deliver(message(10, step=100))
@@ -105,7 +121,9 @@ def test_transfer_and_cash_out_meet_in_either_order(spark, queue):
     assert pairs == [(10, 1, "C2", 100.0, 24), (10, 5, "C2", 100.0, 0)]
 
 
-def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue):
+@pytest.mark.parametrize("horizon_hours", [None, 0])
+def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue, horizon_hours):
+    queue.horizon_hours = horizon_hours
     job = streaming.QualityMonitor(spark, queue.target)
     broken = message(1, amount=None, type="REFUND")
     queue.catch_up(job, broken, message(2, 745, type=None, nameOrig=None, isFraud=2), message(3, 745, isFraud=None))
@@ -118,7 +136,8 @@ def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path)
     def catch_up(name, messages, reviews):
         queue.deliver(*messages)
         write_parquet(tmp_path / "reviews" / name, reviews, LABEL_REVIEWS)
-        job.start(stream_feed(spark, str(queue.inbox)), stream_reviews(spark, str(tmp_path / "reviews"))).awaitTermination()
+        verdicts = stream_reviews(spark, str(tmp_path / "reviews"))
+        job.start(stream_feed(spark, str(queue.inbox)), verdicts).awaitTermination()
         return sorted(rows(job.read()))
 
     one, two, three = (message(message_id, **SUSPICIOUS) for message_id in (1, 2, 3))
