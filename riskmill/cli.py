@@ -17,7 +17,7 @@ from riskmill.operators.star import dim_accounts
 from riskmill.plans import extracts, incremental, landing
 from riskmill.plans.build import Warehouse, build_and_check
 from riskmill.session import create_session
-from riskmill.sinks.table import publish_table
+from riskmill.sinks.table import publish_table, publish_view
 from riskmill.sources.deliveries import stream_lines
 from riskmill.sources.feed import stream_feed, stream_reviews
 from riskmill.sources.schemas import TRANSACTION_FEED
@@ -43,8 +43,8 @@ def land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a working sample with all fraud and a fraction of the other payments."""
-    rows = landing.store_sample(scan_transactions(spark, args.source, args.format), args.target, args.fraction, args.seed)
-    print(f"kept {rows.count()} payments")
+    raw = scan_transactions(spark, args.source, args.format)
+    print(f"kept {landing.store_sample(raw, args.target, args.fraction, args.seed).count()} payments")
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,27 +76,20 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a growing folder, resuming from wherever it last stopped."""
-    inputs = [stream_lines(spark, args.source) if args.job == "files" else stream_feed(spark, args.source)]
-    if args.job == "files":
-        job = streaming.FileLanding(spark, args.target)
-    elif args.job == "alerts":
-        accounts = publish_table(dim_accounts(Warehouse(spark, args.star).fact.read()), f"{args.target}/accounts")
-        job = streaming.ScoreAlerts(spark, args.target, accounts)
-    elif args.job == "reviews":
-        job = streaming.ReviewOutcomes(spark, args.target)
-        inputs.append(stream_reviews(spark, args.reviews))
-    else:
-        job = _FEED_JOBS[args.job](spark, args.target)
+    job, *inputs = _job_and_inputs(spark, args)
     job.start(*inputs, interval=args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
-    rows = ready_made_queries()[args.name](spark, args.data_dir)
-    if args.target:
-        publish_table(rows, args.target)
-    else:
-        rows.show(args.rows, truncate=False)
+    _show_or_store(ready_made_queries()[args.name](spark, args.data_dir), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on raw_transactions and the seven models of a built star, and show or store its result."""
+    raw = publish_view(scan_transactions(spark, args.source, args.format), "raw_transactions")
+    Warehouse(spark, args.star).open(raw)
+    _show_or_store(spark.sql(args.statement), args)
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -121,17 +114,20 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         sub.set_defaults(run=run)
         for name, meaning in paths.items():
             sub.add_argument(name, help=meaning)
+        if run in (sample, build, sql):
+            sub.add_argument("--format", choices=FORMATS, default="parquet", help="how the raw table is stored")
+        if run in (query, sql):
+            sub.add_argument("--target", help="store the result here instead of showing it")
+            sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
         return sub
 
     command(land, source="folder of delivered files", target="folder for the raw table and the quarantine")
 
     sub = command(sample, source="the raw table", target="where to store the sample")
-    sub.add_argument("--format", choices=FORMATS, default="parquet")
     sub.add_argument("--fraction", type=float, default=LEGITIMATE_FRACTION)
     sub.add_argument("--seed", type=int, default=0)
 
     sub = command(build, source="the raw table", target="folder for the star")
-    sub.add_argument("--format", choices=FORMATS, default="parquet")
     sub.add_argument("--large-amount", type=float, default=DEFAULT_SCREEN.large_amount)
     sub.add_argument("--threshold", type=int, default=DEFAULT_SCREEN.threshold)
     sub.add_argument("--on-defects", choices=("report", "stop", "quarantine"), default="report")
@@ -147,15 +143,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     sub.add_argument("--star", help="for alerts: folder of the star with the senders' records")
     sub.add_argument("--reviews", help="for reviews: folder in which they arrive")
     sub.add_argument("--interval", help='such as "1 minute"; without it, the job catches up and stops')
+    sub.add_argument("--horizon-hours", type=int, help="take messages this far behind the newest for redeliveries")
 
     known = ready_made_queries()
     sub = command(query)
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in sorted(known.items()))
+    sub.epilog = "\n".join(f"{name}\n    {known[name].__doc__.splitlines()[0]}" for name in sorted(known))
     sub.add_argument("name", choices=known, metavar="name", help="one of the queries below")
     sub.add_argument("data_dir", help="folder with the input tables")
-    sub.add_argument("--target", help="store the result here instead of showing it")
-    sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    command(sql, source="the raw table", star="folder of the star", statement="the query")
 
     args = parser.parse_args(argv)
     if args.run is build and args.resume and args.on_defects != "report":
@@ -177,6 +174,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _job_and_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    if args.job == "files":
+        return streaming.FileLanding(spark, args.target), stream_lines(spark, args.source)
+    feed = stream_feed(spark, args.source, horizon_hours=args.horizon_hours)
+    if args.job == "alerts":
+        accounts = publish_table(dim_accounts(Warehouse(spark, args.star).fact.read()), f"{args.target}/accounts")
+        return streaming.ScoreAlerts(spark, args.target, accounts), feed
+    if args.job == "reviews":
+        return streaming.ReviewOutcomes(spark, args.target), feed, stream_reviews(spark, args.reviews)
+    return _FEED_JOBS[args.job](spark, args.target), feed
+
+
+def _show_or_store(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.target:
+        publish_table(rows, args.target)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
 def _show_and_require(report: DataFrame, condition: str) -> None:
     report.show(truncate=False)
     if not report.where(f"NOT ({condition})").isEmpty():

@@ -8,8 +8,9 @@ TRANSACTION_TYPES = ("PAYMENT", "TRANSFER", "CASH_OUT", "CASH_IN", "DEBIT")
 FRAUD_TYPES = ("TRANSFER", "CASH_OUT")
 # The valid labels: legitimate and fraud.
 LABELS = (0, 1)
-# Amounts at or just under the reporting limit, both ends included.
-STRUCTURING_BAND = (9_000, 10_000)
+# The amount above which a payment must be reported, and the amounts at or just under it.
+REPORTING_LIMIT = 10_000
+STRUCTURING_BAND = (9_000, REPORTING_LIMIT)
 # The rules of the screen. Each one is a 0/1 column named flag_<rule>.
 RULES = ("zero_dest_balance", "origin_emptied", "large_amount")
 MAX_SCORE = len(RULES)

@@ -89,7 +89,8 @@ def _measure(examples: DataFrame, candidates: Sequence[Sequence[str]]) -> list[l
 
     met = examples.select("is_fraud", F.posexplode(F.array(*map(first_met, candidates))).alias("candidate", "rule"))
     measured: list[list[Rule]] = [[] for _ in candidates]
-    for candidate, rule, txns, frauds in met.groupBy("candidate", "rule").agg(F.count("*"), F.sum("is_fraud")).collect():
+    coverage = met.groupBy("candidate", "rule").agg(F.count("*"), F.sum("is_fraud"))
+    for candidate, rule, txns, frauds in coverage.collect():
         measured[candidate].append(Rule(candidates[candidate][rule], txns, frauds))
     return measured
 

@@ -1,5 +1,7 @@
 """Patterns in what an account does over time. All take staged or scored payments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +109,7 @@ def balance_continuity_gaps(staged: DataFrame) -> DataFrame:
     )
 
 
-def money_legs(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def money_legs(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Transfers into an account and cash-outs from it, both keyed by that ``via_account``."""
     return (
         staged.where("transaction_type IN ('TRANSFER', 'CASH_OUT') AND amount > 0")
@@ -130,10 +132,10 @@ def transfer_then_cash_out(staged: DataFrame, hours: int = HOURS_PER_DAY) -> Dat
     Each comes with its latest such transfer and the number of them. Both kinds of payment share one
     timeline per account and amount, so the matches are counted without ever being paired.
     """
-    transfer = F.expr("if(incoming, struct(-step_hour AS recency, counterparty IS NULL AS anonymous, counterparty), NULL)")
+    preference = F.expr("struct(-step_hour AS recency, counterparty IS NULL AS anonymous, counterparty)")
     transfers = {
         "candidates": Trailing(F.sum, F.expr("bigint(incoming)"), start=-hours),
-        "latest": Trailing(F.min, transfer, start=-hours),
+        "latest": Trailing(F.min, F.when(F.col("incoming"), preference), start=-hours),
     }
     return (
         with_trailing(money_legs(staged), ["via_account", "amount"], "step_hour", transfers)

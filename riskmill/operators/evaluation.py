@@ -31,10 +31,11 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     return _counts(scored, "is_suspicious", "is_fraud").orderBy("is_suspicious", "is_fraud")
 
 
-def precision_recall(scored: DataFrame) -> DataFrame:
-    """One row with the four confusion cells, the payments that fit none, recall and precision."""
+def precision_recall(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four confusion cells, the payments that fit none, recall and precision: in all, or per group."""
     unlabelled = total_where(~F.col("is_fraud").isin(*LABELS).eqNullSafe(True), "txns").alias("unlabelled")
-    return _with_rates(scored.withColumn("txns", F.lit(1)).agg(*_cells(F.col("is_suspicious")), unlabelled))
+    groups = scored.withColumn("txns", F.lit(1)).groupBy(*by)
+    return _with_rates(groups.agg(*_cells(F.col("is_suspicious")), unlabelled))
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:

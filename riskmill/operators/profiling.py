@@ -89,6 +89,13 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that two versions of a keyless table hold a different number of times, with both counts."""
+    both = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    copies = F.expr("count_if(NOT _after) AS copies_before"), F.expr("count_if(_after) AS copies_after")
+    return both.groupBy(*before.columns).agg(*copies).where("copies_before != copies_after")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, exact distinct values, the commonest value's count and the range of every column.
 

@@ -44,10 +44,10 @@ def daily_page_traffic(sessions: DataFrame) -> DataFrame:
     """Views, distinct sessions and distinct visitors of every page on every day, and its share of the day.
 
     The distinct counts are shuffled by session and by visitor, which spreads a popular page. The day
-    totals, one number per export, reach every task as a map, so the pages are not regrouped by day.
+    totals are joined on, because a window would put all pages of a day into one task.
     """
     views = page_views(sessions, "shard_day AS day", "session_id", "visitor_id")
-    day_totals = views.groupBy("day").count().agg(F.expr("map_from_entries(collect_list(struct(day, count)))"))
+    day_totals = views.groupBy("day").agg(F.count("*").alias("day_hits"))
     return (
         views.groupBy("day", "page")
         .agg(
@@ -55,5 +55,6 @@ def daily_page_traffic(sessions: DataFrame) -> DataFrame:
             F.count_distinct("session_id").alias("sessions"),
             F.count_distinct("visitor_id").alias("visitors"),
         )
-        .withColumn("day_share", F.col("hits") / day_totals.scalar()[F.col("day")])
+        .join(day_totals, "day")
+        .selectExpr("day", "page", "hits", "sessions", "visitors", "hits / day_hits AS day_share")
     )

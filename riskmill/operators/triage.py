@@ -1,10 +1,10 @@
-"""What happens to an alert: where it is routed and how soon it is handled."""
+"""What happens to an alert: where it is routed, how soon it is handled, and in which case."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.domain import MAX_SCORE
-from riskmill.functions import day_number
+from riskmill.functions import HOURS_PER_DAY, day_number, from_cents, indicator, to_cents
 from riskmill.operators.ordering import running_totals
 from riskmill.operators.skew import lookup
 
@@ -30,3 +30,36 @@ def triage_queue(scored: DataFrame) -> DataFrame:
     return lookup(alerts, priorities, ["amount", "queue"], "left").select(
         "queue.*", "priority", "step_hour", "origin_account", "dest_account", "amount"
     )
+
+
+def alert_cases(scored: DataFrame, quiet_hours: int = HOURS_PER_DAY) -> DataFrame:
+    """Fold each sender's alerts into cases, so that a run of them is investigated once.
+
+    A new case opens when more than ``quiet_hours`` have passed since the sender's last alert. Alerts
+    are reduced to hours first, so even the busiest sender's window has one row per hour.
+    """
+    by_hour = (
+        scored.where("is_suspicious AND origin_account IS NOT NULL AND step_hour IS NOT NULL")
+        .groupBy("origin_account", "step_hour")
+        .agg(
+            F.count("*").alias("alerts"),
+            F.sum(to_cents("amount")).alias("cents"),
+            F.max("risk_score").alias("top_score"),
+            F.expr("count_if(is_fraud = 1) AS frauds"),
+        )
+    )
+    timeline = Window.partitionBy("origin_account").orderBy("step_hour")
+    continues = F.col("step_hour") - F.lag("step_hour").over(timeline) <= quiet_hours
+    return (
+        by_hour.withColumn("opens", 1 - indicator(continues))
+        .withColumn("case_number", F.sum("opens").over(timeline))
+        .groupBy("origin_account", "case_number")
+        .agg(
+            F.min("step_hour").alias("first_step"),
+            F.max("step_hour").alias("last_step"),
+            F.sum("alerts").alias("alerts"),
+            from_cents(F.sum("cents")).alias("total_amount"),
+            F.max("top_score").alias("top_score"),
+            F.sum("frauds").alias("frauds"),
+        )
+    )

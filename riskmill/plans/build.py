@@ -37,9 +37,8 @@ class Star:
         """Complete a mart and a fact with the models that are views."""
         staged = scoring.stg_transactions(raw)
         features = scoring.int_transactions_features(staged)
-        return cls(
-            staged, features, mart, fact, star.dim_time(staged), star.dim_accounts(fact), star.dim_transaction_types(staged)
-        )
+        dimensions = star.dim_time(staged), star.dim_accounts(fact), star.dim_transaction_types(staged)
+        return cls(staged, features, mart, fact, *dimensions)
 
     def models(self) -> dict[str, DataFrame]:
         """The models by name."""
@@ -105,9 +104,13 @@ class Warehouse:
 
     def open(self, raw: DataFrame) -> Star:
         """The last complete build, ignoring a newer mart whose fact was never finished."""
-        fact = self.fact.version()
-        rows = self.fact.read(fact)
-        return Star.around(raw, self.mart.read(self.mart.version(fact.notes["mart_version"])), rows).publish()
+        version = self.fact.version()
+        fact = self.fact.read(version)
+        if "mart_version" in version.notes:
+            mart = self.mart.read(self.mart.version(version.notes["mart_version"]))
+        else:
+            mart = scoring.score_payments(raw, Screen(**version.notes["screen"]))
+        return Star.around(raw, mart, fact).publish()
 
     def build_if_tests_pass(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
         """Test staging first, and leave the last good tables in place if it fails. Returns each model's status."""
@@ -136,6 +139,13 @@ class Warehouse:
         return reduce(DataFrame.unionByName, counts)
 
 
+def build_fact_and_dimensions(raw: DataFrame, target: str, screen: Screen = DEFAULT_SCREEN) -> Star:
+    """A lighter build for reporting, in which the mart stays a view and only the fact is written."""
+    mart = scoring.score_payments(raw, screen)
+    fact = Warehouse(raw.sparkSession, target).fact.replace(star.fct_transactions(mart), {"screen": asdict(screen)})
+    return Star.around(raw, mart, fact).publish()
+
+
 def build_and_check(
     spark: SparkSession,
     source: str,

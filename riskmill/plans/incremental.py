@@ -16,14 +16,14 @@ from riskmill.functions import HOURS_PER_DAY, day_number
 from riskmill.operators import star
 from riskmill.operators.scoring import score_payments
 from riskmill.sinks.table import KeyedTable, Load, Table
-from riskmill.sources.feed import each_message_once
+from riskmill.sources.feed import each_message_once, envelope
 
 FEED = "transaction_feed"
 
 
 def score_feed(feed: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """The scoring mart of the feed's messages, each once, with its id and arrival hour."""
-    return each_message_once(score_payments(feed, screen, keep=["message_id", "arrival_hour"]))
+    return each_message_once(score_payments(feed, screen, keep=envelope(feed)))
 
 
 def load_boundaries(rows: DataFrame, hour: str, loads: int) -> list[int]:
@@ -44,14 +44,14 @@ def append_feed(fact: Table, feed: DataFrame, through_hour: int) -> bool:
     return fact.append(star.fct_transactions(_pending(fact, feed, through_hour)), Load(FEED, through_hour))
 
 
-def account_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The account dimension as a stored table."""
-    return KeyedTable(spark, path, star.combine_accounts)
+def account_table(spark: SparkSession, path: str, max_pending: int = 0) -> KeyedTable:
+    """The account dimension as a stored table that is rewritten once more than ``max_pending`` loads wait."""
+    return KeyedTable(spark, path, star.combine_accounts, max_pending)
 
 
-def store_accounts(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN) -> KeyedTable:
+def store_accounts(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN, max_pending: int = 0) -> KeyedTable:
     """Store the account dimension of the raw table, as the base that feed loads are merged into."""
-    accounts = account_table(raw.sparkSession, path)
+    accounts = account_table(raw.sparkSession, path, max_pending)
     accounts.replace(star.dim_accounts(score_payments(raw, screen)), {"screen": asdict(screen)})
     return accounts
 
@@ -80,7 +80,8 @@ class DailySummary:
 
     def build(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> None:
         """Summarise the raw table, replacing an earlier summary."""
-        self.table.replace(_summarise_days(_by_day(score_payments(raw, screen), added=False)), {"screen": asdict(screen)})
+        payments = _by_day(score_payments(raw, screen), added=False)
+        self.table.replace(_summarise_days(payments), {"screen": asdict(screen)})
 
     def backfill(self, raw: DataFrame, feed: DataFrame) -> list[int]:
         """Restate the days for which ``feed``, all of it so far, has more payments than the summary.
@@ -93,7 +94,8 @@ class DailySummary:
         screen = Screen(**version.notes["screen"])
         late = _by_day(score_feed(feed, screen), added=True)
         balance = late.selectExpr("day_number", "1L AS missing").unionByName(known).groupBy("day_number")
-        days = sorted(row.day_number for row in balance.agg(F.sum("missing").alias("missing")).where("missing > 0").collect())
+        behind = balance.agg(F.sum("missing").alias("missing")).where("missing > 0")
+        days = sorted(row.day_number for row in behind.collect())
         if days:
             # A plain range on the stored column lets the scan skip files that a computed day would not.
             nearby = raw.where(F.col("step").between((days[0] - 2) * HOURS_PER_DAY, days[-1] * HOURS_PER_DAY))

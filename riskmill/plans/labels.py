@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.domain import DEFAULT_SCREEN, LABELS, Screen
+from riskmill.domain import DEFAULT_SCREEN, Screen
+from riskmill.operators.reviews import decided_review
 from riskmill.operators.skew import lookup
 from riskmill.plans.incremental import score_feed
 from riskmill.sinks.scratch import Scratch
@@ -43,11 +44,10 @@ class LabelStore:
         checked = scratch.save(lookup(reviews, known, ["message_id"], "left"))
         # The merge goes last, because its record is what marks the whole load as done.
         self.unmatched.append(checked.rows.where("matched IS NULL").select(reviews.columns), load)
-        decisive = F.when(F.col("verdict").isin(*LABELS), F.struct("review_hour", "review_id", "verdict"))
         changes = checked.rows.where("matched").select(
             "message_id",
             *[F.lit(None).cast("long").alias(name) for name in ("risk_score", "original_label")],
-            decisive.alias("deciding"),
+            decided_review().alias("deciding"),
             F.lit(1).alias("reviews"),
         )
         self.messages.merge(_combine(changes), load)
@@ -67,6 +67,5 @@ class LabelStore:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    """The latest decided review wins, then the highest id. A review without an hour counts as earliest."""
     greatest = [F.max(name).alias(name) for name in ("risk_score", "original_label", "deciding")]
     return rows.groupBy("message_id").agg(*greatest, F.sum("reviews").alias("reviews"))

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskmill.domain import Screen
+from riskmill.operators.profiling import changed_rows
 from riskmill.operators.reports import score_summary
-from riskmill.plans.build import Warehouse, build_and_check, control_totals
+from riskmill.plans.build import Warehouse, build_and_check, build_fact_and_dimensions, control_totals
 from riskmill.plans.extracts import inspect_star
+from riskmill.plans.incremental import store_fact
 from riskmill.queries.inputs import MONEY, WITH_LAYERS, rounded_sql
+from riskmill.queries.models import FCT_TRANSACTIONS_SQL
 from riskmill.queries.quality import BAD_LABEL, BAD_TYPE, DEFECTIVE
 from riskmill.sinks.scratch import fresh_folder
 from riskmill.sinks.table import publish_table
@@ -70,7 +74,7 @@ FROM scored GROUP BY ALL"""
 def verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, store an inspection of each dimension, and join the fact back to the type dimension."""
     target = fresh_folder(spark, "star")
-    return inspect_star(Warehouse(spark, target).build(raw_transactions(spark, data_dir)), f"{target}/inspections")
+    return inspect_star(build_fact_and_dimensions(raw_transactions(spark, data_dir), target), f"{target}/inspections")
 
 
 VERIFY_STAR_SQL = f"""{WITH_LAYERS}
@@ -95,3 +99,20 @@ totals(layer, txns, frauds, money) AS (
 SELECT layer, txns, frauds::BIGINT AS frauds, if(layer = 'dim_transaction_types', NULL, money) AS total_amount,
        (SELECT count(*) FROM staged) - txns AS out_of_scope
 FROM totals"""
+
+
+def compare_builds(spark: SparkSession, data_dir: str, large_amount: float = 250_000) -> DataFrame:
+    """Store the fact as it ships and with another large-amount limit, and list every row that differs."""
+    raw, target = raw_transactions(spark, data_dir), fresh_folder(spark, "fct_transactions")
+    shipped = store_fact(raw, target).read()
+    return changed_rows(shipped, store_fact(raw, target, Screen(large_amount)).read())
+
+
+COMPARE_BUILDS_SQL = f"""
+WITH affected AS (SELECT *, count(*) AS copies FROM ({FCT_TRANSACTIONS_SQL})
+                  WHERE amount >= 200000 AND amount < 250000 GROUP BY ALL)
+SELECT * RENAME (copies AS copies_before), 0::BIGINT AS copies_after FROM affected
+UNION ALL
+SELECT * REPLACE (0 AS flag_large_amount, risk_score - 1 AS risk_score, risk_score > 2 AS is_suspicious, 0 AS copies),
+       copies
+FROM affected"""

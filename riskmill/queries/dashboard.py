@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.operators import reports, star
 from riskmill.plans import extracts
-from riskmill.plans.build import Warehouse
+from riskmill.plans.build import build_fact_and_dimensions
 from riskmill.queries import inputs
 from riskmill.queries.builds import VERIFY_STAR_SQL
 from riskmill.queries.inputs import ACCOUNT_TYPE, DAY, MONEY, WITH_LAYERS
@@ -19,7 +19,7 @@ _ACTIVITY = f"{_VOLUME}, count(*) FILTER (is_suspicious) AS flagged"
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and refresh all five tiles from that one version, so that their figures agree."""
     target = fresh_folder(spark, "star")
-    built = Warehouse(spark, target).build(raw_transactions(spark, data_dir))
+    built = build_fact_and_dimensions(raw_transactions(spark, data_dir), target)
     tiles = extracts.refresh_dashboard(built.fct_transactions, f"{target}/dashboard")
     return tiles.select("tile", "label", *reports.ACTIVITY)
 

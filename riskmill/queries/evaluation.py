@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.operators import confidence, evaluation, signals
+from riskmill.operators import confidence, counterparties, evaluation, reviews, signals
 from riskmill.queries import inputs
 from riskmill.queries.inputs import DAY, EXACT_AMOUNT, WITH_LAYERS
+from riskmill.sources.dataset import label_reviews
 
 _CELLS = """
        count(*) FILTER (flagged AND is_fraud = 1) AS tp, count(*) FILTER (flagged AND is_fraud = 0) AS fp,
@@ -165,3 +166,31 @@ FROM (SELECT *, if(error >= 0.005, error, NULL) AS gap FROM sides) GROUP BY ALL"
 def screen_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for precision and recall that allow for one sender's payments being related."""
     return confidence.confidence_intervals(inputs.scored(spark, data_dir))
+
+
+def performance_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen's results on the feed before and after the analysts' verdicts correct its labels."""
+    return reviews.performance_after_review(inputs.scored_feed(spark, data_dir), label_reviews(spark, data_dir))
+
+
+PERFORMANCE_AFTER_REVIEW_SQL = f"""{WITH_LAYERS},
+deciding AS (SELECT DISTINCT ON (message_id) * FROM label_reviews WHERE verdict IN (0, 1)
+             ORDER BY message_id, review_hour DESC NULLS LAST, review_id DESC),
+trials(labels, flagged, is_fraud) AS (
+    SELECT 'original', is_suspicious, is_fraud FROM feed_scored UNION ALL
+    SELECT 'reviewed', is_suspicious, coalesce(verdict, is_fraud)
+    FROM feed_scored LEFT JOIN deciding USING (message_id))
+SELECT labels, {_CELLS}, count(*) - tp - fp - fn - tn AS unlabelled, {_RATES} FROM trials GROUP BY labels"""
+
+
+def new_payee_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a sender's first payments to a receiver are riskier than later ones, as a candidate fourth rule."""
+    return counterparties.new_payee_risk(inputs.scored(spark, data_dir))
+
+
+NEW_PAYEE_RISK_SQL = f"""{WITH_LAYERS},
+pairs AS (SELECT origin_account, dest_account, min(step_hour) AS first_step FROM scored GROUP BY ALL)
+SELECT transaction_type, step_hour = first_step AS new_payee, count(*) AS txns,
+       count(*) FILTER (is_suspicious) AS flagged, count(*) FILTER (is_fraud = 1) AS frauds,
+       count(*) FILTER (is_fraud = 0) AS legitimate, avg(is_fraud) FILTER (is_fraud IN (0, 1)) AS fraud_rate
+FROM scored JOIN pairs USING (origin_account, dest_account) WHERE step_hour IS NOT NULL GROUP BY ALL"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.operators import scoring
-from riskmill.sources.dataset import raw_transactions
+from riskmill.plans.incremental import score_feed
+from riskmill.sources.dataset import raw_transactions, transaction_feed
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.mart_suspicious_activity(features(spark, data_dir))
 
 
+def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring mart of the feed's messages, each once."""
+    return score_feed(transaction_feed(spark, data_dir))
+
+
 def _layers(prefix: str, source: str) -> str:
     return f"""
 {prefix}staged AS (

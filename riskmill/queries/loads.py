@@ -26,9 +26,12 @@ APPEND_FEED_TO_FACT_SQL = f"{WITH_LAYERS} SELECT {FACT_COLUMNS} FROM {_BOTH}"
 
 
 def upsert_dim_accounts(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """Store the account dimension, then merge the feed into it in several loads by arrival hour."""
-    accounts = incremental.store_accounts(raw_transactions(spark, data_dir), fresh_folder(spark, "dim_accounts"))
-    feed = transaction_feed(spark, data_dir)
+    """Store the account dimension, then merge the feed into it in several loads by arrival hour.
+
+    Readers see each load at once, but only the last one pays for rewriting the table.
+    """
+    raw, feed = raw_transactions(spark, data_dir), transaction_feed(spark, data_dir)
+    accounts = incremental.store_accounts(raw, fresh_folder(spark, "dim_accounts"), max_pending=loads - 1)
     for through_hour in incremental.load_boundaries(feed, "arrival_hour", loads):
         incremental.upsert_accounts(accounts, feed, through_hour)
     return accounts.read()

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.operators import behaviour
+from riskmill.operators import behaviour, counterparties, reviews, triage
 from riskmill.plans.extracts import publish_triage_queues
 from riskmill.queries import inputs
 from riskmill.queries.inputs import DAY, EXACT_AMOUNT, MONEY, WITH_LAYERS
 from riskmill.sinks.scratch import fresh_folder
+from riskmill.sources.dataset import label_reviews
 
 
 def alert_triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,41 @@ SELECT if(risk_score = 3, 'auto_action', 'review') AS route, {DAY} AS day_number
 FROM scored WHERE is_suspicious"""
 
 
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's alerts folded into cases that end after a quiet day, so that a run is investigated once."""
+    return triage.alert_cases(inputs.scored(spark, data_dir))
+
+
+ALERT_CASES_SQL = f"""{WITH_LAYERS},
+alerts AS (SELECT * FROM scored WHERE is_suspicious AND origin_account IS NOT NULL AND step_hour IS NOT NULL),
+hours AS (SELECT DISTINCT origin_account, step_hour FROM alerts),
+cases AS (
+    SELECT *, row_number() OVER (PARTITION BY origin_account ORDER BY step_hour) AS case_number
+    FROM hours h ANTI JOIN hours e
+      ON e.origin_account = h.origin_account AND h.step_hour - e.step_hour BETWEEN 1 AND 24)
+SELECT origin_account, case_number, min(step_hour) AS first_step, max(step_hour) AS last_step, count(*) AS alerts,
+       {MONEY} AS total_amount, max(risk_score) AS top_score, count(*) FILTER (is_fraud = 1) AS frauds
+FROM alerts ASOF JOIN cases USING (origin_account, step_hour) GROUP BY ALL"""
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's alerts, and how much money, are waiting for a first review, hour by hour."""
+    return reviews.review_backlog(inputs.scored_feed(spark, data_dir), label_reviews(spark, data_dir))
+
+
+REVIEW_BACKLOG_SQL = f"""{WITH_LAYERS},
+alerts AS (
+    SELECT arrival_hour, amount, (SELECT min(greatest(review_hour, arrival_hour)) FROM label_reviews r
+                                  WHERE r.message_id = m.message_id AND review_hour IS NOT NULL) AS closed_at
+    FROM feed_scored m WHERE is_suspicious),
+hours AS (SELECT DISTINCT unnest([arrival_hour, closed_at]) AS hour FROM alerts)
+SELECT hour, count(*) FILTER (arrival_hour = hour) AS raised, count(*) FILTER (closed_at = hour) AS reviewed,
+       count(*) FILTER (waiting) AS open_alerts,
+       coalesce(sum({EXACT_AMOUNT}) FILTER (waiting), 0)::DOUBLE AS open_amount
+FROM (SELECT *, (closed_at <= hour) IS NOT TRUE AS waiting FROM hours JOIN alerts ON arrival_hour <= hour)
+GROUP BY hour"""
+
+
 def account_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every payment, how many payments and how much money its sender moved in the last 24 hours."""
     return behaviour.account_velocity(inputs.staged(spark, data_dir))
@@ -108,3 +144,39 @@ SELECT dest_account, count(*) AS txns, count(*) FILTER (is_suspicious) AS flagge
        coalesce({MONEY}, 0) AS amount_received,
        coalesce((SELECT {MONEY} FROM scored s WHERE s.origin_account = r.dest_account), 0) AS amount_sent
 FROM scored r WHERE dest_account IS NOT NULL GROUP BY dest_account"""
+
+
+def pass_through_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an account has sent on, to within 10%, the 10,000 or more it was transferred in the last 24 hours."""
+    return counterparties.pass_through_hours(inputs.staged(spark, data_dir))
+
+
+PASS_THROUGH_HOURS_SQL = f"""{WITH_LAYERS},
+used AS (SELECT * FROM features WHERE amount > 0 AND origin_account IS DISTINCT FROM dest_account),
+sent AS (SELECT origin_account AS account, step_hour, sum({EXACT_AMOUNT}) AS money FROM used GROUP BY ALL),
+received AS (SELECT dest_account AS account, step_hour, sum({EXACT_AMOUNT}) AS money FROM used
+             WHERE transaction_type = 'TRANSFER' GROUP BY ALL),
+totals AS (
+    SELECT account, step_hour,
+           (SELECT sum(money) FROM received
+            WHERE account = s.account AND s.step_hour - step_hour BETWEEN 0 AND 23) AS money_in,
+           (SELECT sum(money) FROM sent
+            WHERE account = s.account AND s.step_hour - step_hour BETWEEN 0 AND 23) AS money_out
+    FROM sent s)
+SELECT account, step_hour, money_in::DOUBLE AS amount_in, money_out::DOUBLE AS amount_out
+FROM totals WHERE money_in >= 10000 AND 10 * abs(money_out - money_in) <= money_in"""
+
+
+def fan_in_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that collect transfers from three or more senders within 24 hours, with their peak."""
+    return counterparties.fan_in_bursts(inputs.staged(spark, data_dir))
+
+
+FAN_IN_BURSTS_SQL = f"""{WITH_LAYERS},
+used AS (SELECT * FROM staged WHERE transaction_type = 'TRANSFER' AND origin_account <> dest_account),
+windows AS (
+    SELECT dest_account, count(DISTINCT origin_account) AS peak_senders, peak_step
+    FROM (SELECT DISTINCT dest_account, step_hour AS peak_step FROM used) JOIN used USING (dest_account)
+    WHERE peak_step - step_hour BETWEEN 0 AND 23 GROUP BY ALL)
+SELECT DISTINCT ON (dest_account) * FROM windows WHERE peak_senders >= 3
+ORDER BY dest_account, peak_senders DESC, peak_step"""

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.operators import evaluation, parsing, profiling, quality
+from riskmill.operators import completeness, evaluation, parsing, profiling, quality
 from riskmill.plans.build import Star
-from riskmill.plans.incremental import score_feed
 from riskmill.queries import inputs
-from riskmill.queries.inputs import WITH_LAYERS
+from riskmill.queries.inputs import DAY, WITH_LAYERS
 from riskmill.sources.dataset import landing_lines, raw_transactions, transaction_feed
+from riskmill.sources.feed import each_message_once
 from riskmill.sources.schemas import RAW_TRANSACTIONS
 
 BAD_TYPE = "transaction_type NOT IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'CASH_IN', 'DEBIT')"
@@ -45,7 +45,7 @@ def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of newly arrived fact rows that the dimensions of the raw table do not know."""
     mart = inputs.scored(spark, data_dir)
     dimensions = Star.around(raw_transactions(spark, data_dir), mart, fact=mart).dimensions()
-    return quality.relationship_orphans(score_feed(transaction_feed(spark, data_dir)), dimensions)
+    return quality.relationship_orphans(inputs.scored_feed(spark, data_dir), dimensions)
 
 
 RELATIONSHIP_ORPHANS_SQL = f"""{WITH_LAYERS},
@@ -111,7 +111,7 @@ REPEATED_ROWS_AUDIT_SQL = "SELECT *, count(*) AS copies FROM raw_transactions GR
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new payments still have the mix of types and scores on which the threshold was tuned."""
-    return evaluation.score_drift(inputs.scored(spark, data_dir), score_feed(transaction_feed(spark, data_dir)))
+    return evaluation.score_drift(inputs.scored(spark, data_dir), inputs.scored_feed(spark, data_dir))
 
 
 FEED_DRIFT_SQL = f"""{WITH_LAYERS},
@@ -125,3 +125,30 @@ shares AS (
     FROM cells LEFT JOIN base USING (transaction_type, risk_score) LEFT JOIN feed USING (transaction_type, risk_score))
 SELECT *, (feed_share - base_share) * ln(feed_share / base_share) AS drift, sum(drift) OVER () AS total_drift
 FROM shares"""
+
+
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed's payments arrive, to choose how long an hour stays open."""
+    return completeness.arrival_delays(each_message_once(transaction_feed(spark, data_dir)))
+
+
+FEED_ARRIVAL_DELAYS_SQL = f"""{WITH_LAYERS}
+SELECT DISTINCT arrival_hour - step_hour AS delay_hours, count(*) OVER (PARTITION BY delay_hours) AS messages,
+       cume_dist() OVER (ORDER BY delay_hours) AS share_arrived
+FROM feed_staged WHERE step_hour IS NOT NULL"""
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or fewer payments than usual at that time of day, the sign of a doubled or lost load."""
+    return completeness.unusual_hours(inputs.staged(spark, data_dir))
+
+
+UNUSUAL_HOURS_SQL = f"""{WITH_LAYERS},
+used AS (SELECT step_hour FROM staged WHERE step_hour >= 1),
+span AS (SELECT unnest(range(min(step_hour), max(step_hour) + 1)) AS step_hour FROM used),
+hours AS (
+    SELECT step_hour, (step_hour - 1) % 24 AS hour_of_day, count(used.step_hour) AS txns
+    FROM span LEFT JOIN used USING (step_hour) WHERE {DAY} IN (SELECT {DAY} FROM used) GROUP BY step_hour)
+SELECT *, median(txns) OVER (PARTITION BY hour_of_day) AS usual_txns FROM hours
+QUALIFY (txns >= 2 * usual_txns AND txns - usual_txns > 4 * sqrt(txns))
+     OR (usual_txns >= 2 * txns AND usual_txns - txns > 4 * sqrt(usual_txns))"""

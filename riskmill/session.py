@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one session there is nothing to isolate, and tasks compile without asking for its classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,7 +42,8 @@ def tables(seed=0):
         for place in (0, 2, 9, choose(range(11))):
             fields[place] = choose([fields[place], choose(_NUMBERS)])
         line = ",".join(fields)
-        return choose([line] * 12 + ["", "   ", "\t", HEADER, f" {HEADER}", f"{line},", line[:9], "," * 10, f'"{line}"'])
+        odd_lines = ["", "   ", "\t", HEADER, f" {HEADER}", f"{line},", line[:9], "," * 10, f'"{line}"']
+        return choose([line] * 12 + odd_lines)
 
     def any_hit(number):
         page = choose([None, *[{"pagePath": path, "pageTitle": "Title"} for path in _PATHS]])
@@ -57,13 +58,16 @@ def tables(seed=0):
             "hits": choose([None, [], *[[any_hit(number) for number in range(length)] for length in (1, 3, 8)]]),
         }
 
-    messages = [any_payment() | {"message_id": n, "arrival_hour": choose([24, 25, 30, 49, 50, 767])} for n in range(400)]
+    arrivals = [24, 25, 30, 49, 50, 767]
+    messages = [any_payment() | {"message_id": n, "arrival_hour": choose(arrivals)} for n in range(400)]
     hours = [None, 23, 24, 25, 72, 73, 98, 99]
     files = ["drop_1.csv", "drop_2.csv", "drop_3.csv"]
     return {
         "raw_transactions": [any_payment() for _ in range(700)] + BOUNDARY_PAYMENTS + [payment(**SUSPICIOUS)] * 60,
         "transaction_feed": messages + [choose(messages) for _ in range(120)],
-        "label_reviews": [review(n * 37 % 601, choose([3, *range(420)]), choose(hours), choose([0, 1, None])) for n in range(600)],
+        "label_reviews": [
+            review(n * 37 % 601, choose([3, *range(420)]), choose(hours), choose([0, 1, None])) for n in range(600)
+        ],
         "landing_lines": [
             {"line_id": n, "file_name": choose(files), "line_no": n + 1, "line_text": any_line()} for n in range(400)
         ],

@@ -7,10 +7,20 @@ from riskmill import Screen
 from riskmill.operators import scoring, star
 from riskmill.operators.quality import DataQualityError
 from riskmill.plans import extracts, incremental
-from riskmill.plans.build import Warehouse, build_and_check
+from riskmill.plans.build import Warehouse, build_and_check, build_fact_and_dimensions
 from riskmill.sinks.table import Table
 from riskmill.sources.schemas import RAW_TRANSACTIONS
-from tests.support import BOUNDARY_PAYMENTS, bag, data_files, feed_frame, message, payment, raw_frame, rows, write_parquet
+from tests.support import (
+    BOUNDARY_PAYMENTS,
+    bag,
+    data_files,
+    feed_frame,
+    message,
+    payment,
+    raw_frame,
+    rows,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -82,6 +92,14 @@ def test_readers_get_the_last_complete_build(boundary, warehouse):
     assert opened.fct_transactions.where("is_suspicious").count() == 2
 
 
+def test_a_build_for_reporting_stores_only_the_fact(boundary, target, warehouse):
+    build_fact_and_dimensions(boundary, str(target), Screen(threshold=3))
+    opened = warehouse.open(boundary)
+    assert not warehouse.mart.exists()
+    assert opened.fct_transactions.where("is_suspicious").count() == 1
+    assert bag(opened.fct_transactions) == bag(star.fct_transactions(opened.mart_suspicious_activity))
+
+
 def test_failed_staging_tests_leave_the_last_good_tables(spark, boundary, target, warehouse):
     dirty = raw_frame(spark, [payment(amount=None), payment(amount=None, isFraud=2)])
     outcome = ("status", "failed_tests", "stored_rows")
@@ -105,7 +123,9 @@ def test_required_tests_name_what_failed(spark, warehouse):
         warehouse.build(raw_frame(spark, [payment(amount=None)])).require_tests()
 
 
-def test_the_dashboard_follows_the_fact_and_refuses_tiles_that_disagree(spark, boundary, tmp_path, warehouse, monkeypatch):
+def test_the_dashboard_follows_the_fact_and_refuses_tiles_that_disagree(
+    spark, boundary, tmp_path, warehouse, monkeypatch
+):
     dashboard = Table(spark, str(tmp_path / "dashboard"))
     extracts.refresh_dashboard(warehouse.build(boundary).fct_transactions, dashboard.path)
     incremental.append_feed(warehouse.fact, feed_frame(spark, [message(1)]), 744)

@@ -31,6 +31,11 @@ def test_files_are_landed_built_kept_current_and_reported(spark, tmp_path):
     scorecards = Table(spark, f"{tmp_path}/dashboard").read().where("tile = 'scorecards'")
     assert rows(scorecards, "txns", "frauds", "flagged") == [(2, 1, 2)]
 
+    unscored = "SELECT type FROM raw_transactions EXCEPT SELECT transaction_type FROM fct_transactions"
+    star = [f"{tmp_path}/landed/raw_transactions", f"{tmp_path}/star"]
+    assert main(["sql", *star, unscored, "--format", "landed", "--target", f"{tmp_path}/answer"]) == 0
+    assert rows(Table(spark, f"{tmp_path}/answer").read()) == [("REFUND",)]
+
 
 def test_a_query_is_run_by_name(spark, small_dir, capsys):
     assert main(["query", "load_totals", small_dir]) == 0

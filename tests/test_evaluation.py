@@ -20,7 +20,8 @@ def tuned(spark):
 
 def test_the_tuning_table_is_reproduced(tuned):
     assert rows(reports.scorecards(tuned)) == [(117103, 8213, 52580)]
-    assert rows(evaluation.confusion_matrix(tuned)) == [(False, 0, 63130), (False, 1, 1393), (True, 0, 45760), (True, 1, 6820)]
+    cells = rows(evaluation.confusion_matrix(tuned))
+    assert cells == [(False, 0, 63130), (False, 1, 1393), (True, 0, 45760), (True, 1, 6820)]
     first_line, auto_action = sorted(rows(evaluation.threshold_sweep(tuned)))
     assert first_line == pytest.approx((2, 6820, 45760, 1393, 63130, 0.83, 0.13), abs=0.001)
     assert auto_action == pytest.approx((3, 2562, 16, 5651, 108874, 0.312, 0.994), abs=0.001)

@@ -108,7 +108,8 @@ def test_a_long_trail_is_followed_by_shortcuts_but_never_back_in_time(spark, pas
 
 
 def test_risk_is_split_by_amount_and_returns_to_the_sources(spark):
-    edges = [("victim", "mule", {"isFraud": 1}), ("mule", "a", {"amount": 30}), ("mule", "b", {"amount": 10}), ("a", "b")]
+    edges = [("victim", "mule", {"isFraud": 1}), ("mule", "a", {"amount": 30}), ("mule", "b", {"amount": 10})]
+    edges += [("a", "b")]
     risks = dict(rows(propagation.propagate_risk(transfers(spark, edges), passes=2, damping=0.8), "account", "risk"))
     assert risks == pytest.approx({"victim": 0, "mule": 0.36, "a": 0.12, "b": 0.52})
 
@@ -138,7 +139,8 @@ def test_planted_communities_survive_a_hub_and_are_ranked_by_suspicion(spark):
 
 def test_communities_cover_the_network_are_connected_and_have_high_modularity(spark, small_dir):
     scored = inputs.scored(spark, small_dir)
-    edges = rows(scored.where("transaction_type = 'TRANSFER' AND origin_account != dest_account"), "origin_account", "dest_account")
+    links = scored.where("transaction_type = 'TRANSFER' AND origin_account != dest_account")
+    edges = rows(links, "origin_account", "dest_account")
     members = rows(communities.account_communities(scored), "account", "community")
     community = dict(members)
     assert sorted(account for account, _ in members) == sorted({node for edge in edges for node in edge})

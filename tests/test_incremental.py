@@ -59,7 +59,8 @@ def test_accounts_are_updated_and_inserted_once(spark, tmp_path):
     raw = raw_frame(spark, [payment(amount=0.1), payment(nameOrig=None, amount=None, isFraud=None)])
     accounts = incremental.store_accounts(raw, str(tmp_path))
     before = bag(accounts.read())
-    messages = [message(1, amount=0.2, **SUSPICIOUS), message(2, nameOrig=None, isFraud=None), message(3, nameOrig="M9")]
+    known = message(1, amount=0.2, **SUSPICIOUS)
+    messages = [known, message(2, nameOrig=None, isFraud=None), message(3, nameOrig="M9")]
     feed = feed_frame(spark, messages * 2)
 
     with stopping_before_publishing(accounts):
@@ -94,14 +95,15 @@ def test_a_backfill_touches_only_the_days_with_new_payments(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("order", permutations(["monday", "tuesday"]))
+@pytest.mark.parametrize("order", list(permutations(["monday", "tuesday"])))
 def test_reviews_merge_to_the_same_labels_in_any_order(spark, tmp_path, order):
     loads = {
         "monday": [review(9, 1, 750, 0), review(3, 1, 760, 0), review(8, 2, None, 1), review(20, 99, 750, 1)],
         "tuesday": [review(4, 1, 760, 1), review(5, 1, 770, None), review(1, 2, 1, 0), review(21, 4, 750, 1)],
     }
     store = LabelStore(spark, str(tmp_path))
-    store.store_messages(feed_frame(spark, [message(1), message(1), message(2), message(3, isFraud=2), message(4, type="DEBIT")]))
+    messages = [message(1), message(1), message(2), message(3, isFraud=2), message(4, type="DEBIT")]
+    store.store_messages(feed_frame(spark, messages))
     for name in order:
         reviews = frame(spark, loads[name], LABEL_REVIEWS)
         with stopping_before_publishing(store.messages):

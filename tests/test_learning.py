@@ -44,7 +44,8 @@ def test_weights_need_both_labels(spark):
 
 
 def test_rules_can_be_audited_in_sql_and_beat_the_hand_written_split(spark, data_dir):
-    used = f"FROM ({RAW_BALANCE_ERRORS_SQL}) WHERE isFraud IN (0, 1) AND error_balance_orig + error_balance_dest IS NOT NULL"
+    complete = "error_balance_orig + error_balance_dest IS NOT NULL"
+    used = f"FROM ({RAW_BALANCE_ERRORS_SQL}) WHERE isFraud IN (0, 1) AND {complete}"
     rules = learned.learn_readable_rules(spark, data_dir).collect()
     assert [rule.rule_id for rule in rules] == list(range(1, len(rules) + 1)) and len(rules) <= 16
     comparison = r"\w+ (<=|>) -?\d+(\.\d+)?"
@@ -54,7 +55,9 @@ def test_rules_can_be_audited_in_sql_and_beat_the_hand_written_split(spark, data
     times_met = " + ".join(f"({rule.condition})::INT" for rule in rules)
     assert run_sql(data_dir, f"SELECT DISTINCT {times_met} {used}")[1] == [(1,)]
 
-    _, split = run_sql(data_dir, f"SELECT sum(isFraud) * (1 - avg(isFraud)) {used} GROUP BY amount > 200000, newbalanceOrig > 0")
+    _, split = run_sql(
+        data_dir, f"SELECT sum(isFraud) * (1 - avg(isFraud)) {used} GROUP BY amount > 200000, newbalanceOrig > 0"
+    )
     assert sum(rule.frauds * (1 - rule.fraud_rate) for rule in rules) < sum(impurity for (impurity,) in split)
 
 
@@ -100,7 +103,8 @@ def test_senders_that_differ_only_in_amount_use_as_many_segments_as_they_can(spa
 def test_the_classifier_beats_the_rules_on_the_feed_without_seeing_its_labels(spark, medium_dir, tmp_path):
     feed = transaction_feed(spark, medium_dir)
     predictions = challengers.challenge_rules(raw_transactions(spark, medium_dir), feed, str(tmp_path))
-    assert bag(predictions.where("fraud_probability BETWEEN 0 AND 1"), "message_id") == bag(score_feed(feed), "message_id")
+    rated = predictions.where("fraud_probability BETWEEN 0 AND 1")
+    assert bag(rated, "message_id") == bag(score_feed(feed), "message_id")
     areas = dict(rows(Table(spark, f"{tmp_path}/comparison").read(), "signal", "auc"))
     assert areas["fraud_probability"] > areas["risk_score"] + 0.03
 

@@ -26,7 +26,8 @@ def test_a_narrow_scan_leaves_other_columns_unread(spark, small_dir):
 
 
 def test_a_report_reads_only_what_it_needs_through_all_layers(spark, small_dir):
-    assert read_schemas(dashboard.hourly_activity(spark, small_dir)) == ["struct<step:bigint,type:string,isFraud:bigint>"]
+    report = dashboard.hourly_activity(spark, small_dir)
+    assert read_schemas(report) == ["struct<step:bigint,type:string,isFraud:bigint>"]
 
 
 def test_page_reports_leave_other_nested_fields_unread(spark, small_dir):

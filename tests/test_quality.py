@@ -8,7 +8,8 @@ from tests.support import BOUNDARY_PAYMENTS, bag, payment, raw_frame, rows
 
 
 def failures(report):
-    return {(column, test): count for column, test, count in rows(report.where("NOT passed"), "column_name", "test", "failures")}
+    failed = rows(report.where("NOT passed"), "column_name", "test", "failures")
+    return {(column, test): count for column, test, count in failed}
 
 
 @pytest.mark.parametrize(
@@ -29,7 +30,8 @@ def test_one_defect_fails_one_staging_test(spark, change, expected):
 
 
 @pytest.mark.parametrize(
-    ("key", "removed", "orphans"), [("transaction_type", "CASH_OUT", 3), ("origin_account", "C1", 2), ("step_hour", 25, 3)]
+    ("key", "removed", "orphans"),
+    [("transaction_type", "CASH_OUT", 3), ("origin_account", "C1", 2), ("step_hour", 25, 3)],
 )
 def test_a_missing_dimension_row_leaves_orphans(boundary, busy_from, key, removed, orphans):
     busy_from(2)

@@ -28,7 +28,8 @@ def staged(request, spark, awkward_dir):
 
 def test_distinct_accounts(staged):
     days = defaultdict(list)
-    for step, sender, receiver in rows(staged.dropna(subset=["step_hour"]), "step_hour", "origin_account", "dest_account"):
+    dated = staged.dropna(subset=["step_hour"])
+    for step, sender, receiver in rows(dated, "step_hour", "origin_account", "dest_account"):
         days[int((step - 1) / 24) + 1].append((sender, receiver))
 
     def distinct(side, first, last):
@@ -43,7 +44,8 @@ def test_distinct_accounts(staged):
 
 def test_amount_quantiles(staged):
     groups = defaultdict(list)
-    for *group, amount in rows(staged.where("is_fraud IN (0, 1) AND amount IS NOT NULL"), "transaction_type", "is_fraud", "amount"):
+    used = staged.where("is_fraud IN (0, 1) AND amount IS NOT NULL")
+    for *group, amount in rows(used, "transaction_type", "is_fraud", "amount"):
         groups[tuple(group)].append(amount)
     estimates = rows(sketches.amount_quantiles(staged))
     assert len(estimates) == 5 * len(groups)

@@ -73,7 +73,10 @@ def test_running_totals_equal_a_plain_window(events, descending):
 def test_trailing_aggregates_equal_a_plain_window(events):
     known = events.dropna(subset=["key", "time"])
     timeline = Window.partitionBy("key").orderBy("time")
-    measures = {"n": ordering.Trailing(F.sum, F.lit(1), start=-2), "top": ordering.Trailing(F.max, F.col("value"), end=-1)}
+    measures = {
+        "n": ordering.Trailing(F.sum, F.lit(1), start=-2),
+        "top": ordering.Trailing(F.max, F.col("value"), end=-1),
+    }
     plain = known.select(
         "*",
         F.count("*").over(timeline.rangeBetween(-2, 0)),
