@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions import ratio
-from riskmill.graph.links import NumberedGraph, both_ways, contract, edge_hubs, follow_merges, hubs, transfer_links
+from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, follow_merges, hubs, merge_nodes, transfer_links
 from riskmill.operators.ordering import running_totals
 from riskmill.operators.skew import BusyKeys, lookup
 from riskmill.sinks.scratch import Saved, Scratch
@@ -27,7 +27,7 @@ def modularity_communities(edges: Saved, scratch: Scratch, weight: str) -> DataF
     ties, merges = None, []
     while True:
         merges.append((leaders.rows, hubs(leaders.rows, "leader", leaders.count)))
-        crossing = contract((ties or edges).rows.select("src", "dst", weight), leaders.rows, busy)
+        crossing = merge_nodes((ties or edges).rows.select("src", "dst", weight), leaders.rows, busy)
         ties = scratch.advance(ties, crossing.groupBy("src", "dst").agg(F.sum(weight).alias(weight)))
         if not ties.count:
             return follow_merges(merges).selectExpr("node", "label.id AS label")
@@ -65,8 +65,8 @@ def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyK
     """One pass: for every cluster that could still gain from a merge, the cluster it becomes part of.
 
     A cluster's partner is the neighbour to which it is tied most beyond what their volumes explain.
-    It joins that partner if the partner is larger, unless others are waiting to join it. So nobody
-    joins a cluster that is moving away, and a hub cannot swallow a group that is still forming.
+    It joins that partner unless others want to join it; of two that want only each other, the smaller
+    moves. So nobody joins a cluster that is moving away, and no group is swallowed while it still forms.
     """
     gain = F.col(weight) - F.expr("double(src.volume) * dst.volume") / total_volume
     partners = (
@@ -74,12 +74,13 @@ def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyK
         .where(gain > 0)
         .groupBy("src")
         .agg(F.max(F.struct(gain, "dst"))["dst"].alias("partner"))
-        .withColumn("target", F.greatest("src", "partner"))
     )
+    smaller_of_pair = F.expr("count(joiner) = 1 AND max(joiner) = max(partner) AND node < max(partner)")
+    free_to_move = (F.count("joiner") == 0) | smaller_of_pair
     moves = (
-        partners.selectExpr("stack(2, src, target, target, target) AS (node, target)")
+        partners.selectExpr("stack(2, src, partner, NULL, partner, NULL, src) AS (node, partner, joiner)")
         .groupBy("node")
-        .agg(F.min("target").alias("target"))
+        .agg(F.when(free_to_move, F.max("partner")).otherwise(F.col("node")).alias("target"))
     )
     merged = moves.groupBy("target").agg(F.expr("struct(sum(node.volume) AS volume, target.id AS id) AS leader"))
     return lookup(moves, merged, ["target"], busy=busy).select("node", "leader")

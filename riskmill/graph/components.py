@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.graph.links import NumberedGraph, both_ways, contract, edge_hubs, follow_merges, transfer_links
+from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, follow_merges, merge_nodes, transfer_links
 from riskmill.sinks.scratch import Saved, Scratch
 
 
@@ -19,7 +19,7 @@ def connected_components(edges: Saved, scratch: Scratch) -> DataFrame:
     while True:
         leaders, busy = _leaders(edges.rows, seed=len(merges) // 2), edge_hubs(edges)
         merges.append((leaders, busy))
-        edges = scratch.save(contract(edges.rows.select("src", "dst"), leaders, busy).distinct())
+        edges = scratch.save(merge_nodes(edges.rows.select("src", "dst"), leaders, busy).distinct())
         if not edges.count:
             return follow_merges(merges)
 

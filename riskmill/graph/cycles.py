@@ -1,4 +1,4 @@
-"""Strongly connected components, and the groups in which money goes round in circles."""
+"""Strongly connected components, and the groups in which money moves in circles."""
 
 from functools import reduce
 

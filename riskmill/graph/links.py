@@ -41,7 +41,7 @@ def relabel(edges: DataFrame, labels: DataFrame, busy: BusyKeys) -> DataFrame:
     return edges
 
 
-def contract(edges: DataFrame, leaders: DataFrame, busy: BusyKeys) -> DataFrame:
+def merge_nodes(edges: DataFrame, leaders: DataFrame, busy: BusyKeys) -> DataFrame:
     """The undirected edges that are left when every node is merged into its leader, smaller end first."""
     crossing = relabel(edges, leaders, busy).where("src != dst")
     return crossing.withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})

@@ -79,7 +79,7 @@ class _Shortcuts:
         self._longest = transfers.rows.selectExpr("src", "dst", "step_hour AS departure", "step_hour AS arrival")
         self._longest_count = transfers.count
         self._all, self._count = self._longest.limit(0), 0
-        # Chains could go round a loop for ever, but no trail is longer than the number of transfers.
+        # Chains could follow a loop for ever, but no trail is longer than the number of transfers.
         self._doublings_left = transfers.count.bit_length()
 
     def double(self) -> None:

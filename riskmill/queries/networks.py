@@ -31,7 +31,7 @@ FROM members JOIN totals USING (network)"""
 
 
 def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts among which large transfers go round in circles."""
+    """Groups of accounts among which large transfers move in circles."""
     return cycles.circular_flow_groups(inputs.staged(spark, data_dir))
 
 
