@@ -24,6 +24,8 @@ class LabelStore:
 
     def store_messages(self, feed: DataFrame, screen: Screen = DEFAULT_SCREEN) -> None:
         """Start afresh with the feed's scored messages, none of them reviewed."""
+        if self.unmatched.exists():
+            self.unmatched.replace(self.unmatched.read().limit(0))
         self.messages.replace(
             score_feed(feed, screen).selectExpr(
                 "message_id",

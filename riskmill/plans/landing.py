@@ -33,7 +33,8 @@ def land_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     labelled = lines.withColumn("isFraud", F.when(well_formed, parsing.typed_field("isFraud"))).drop("fields")
     delivered = Observation()
     measured = labelled.observe(delivered, F.count_if(well_formed).alias("row_count"), _label_total())
-    zone.quarantine.replace(parsing.quarantined_lines(measured).hint("rebalance"))
+    # No shuffle may follow: tasks before one are counted again when a lost executor's output is rebuilt.
+    zone.quarantine.replace(parsing.quarantined_lines(measured))
 
     def audit(stored: DataFrame) -> None:
         found = stored.agg(F.count("*").alias("row_count"), _label_total()).first().asDict()

@@ -4,7 +4,6 @@ Iterative jobs write each pass here. That cuts their lineage, so a lost executor
 one pass rather than the whole job, and it gives the optimizer true sizes to plan the next pass with.
 """
 
-import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskmill-"))
     return context.getCheckpointDir()

@@ -111,3 +111,12 @@ def test_reviews_merge_to_the_same_labels_in_any_order(spark, tmp_path, order):
         assert [store.merge_reviews(reviews, name) for _ in range(2)] == [True, False]
     assert sorted(rows(store.read())) == [(1, 0, 0, 1, 4, 4), (2, 0, 0, 0, 1, 2), (3, 0, 2, 2, None, 0)]
     assert sorted(rows(store.unmatched.read(), "review_id")) == [(20,), (21,)]
+
+
+def test_starting_afresh_gives_unmatched_reviews_another_chance(spark, tmp_path):
+    store, reviews = LabelStore(spark, str(tmp_path)), frame(spark, [review(7, 2, 750, 1)], LABEL_REVIEWS)
+    for messages, unmatched in (([message(1)], [(7,)]), ([message(1), message(2)], [])):
+        store.store_messages(feed_frame(spark, messages))
+        assert store.merge_reviews(reviews, "monday")
+        assert rows(store.unmatched.read(), "review_id") == unmatched
+    assert sorted(rows(store.read(), "message_id", "is_fraud")) == [(1, 0), (2, 1)]
