@@ -1,33 +1,58 @@
 """Run the payment-risk jobs from a shell or a scheduler. The exit status is 1 when data fails its checks."""
 
 import argparse
-import importlib
-import inspect
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill import queries, streaming
+from riskmill import streaming
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.operators.quality import DataQualityError
 from riskmill.operators.sampling import LEGITIMATE_FRACTION
 from riskmill.operators.star import dim_accounts
 from riskmill.plans import extracts, incremental, landing
 from riskmill.plans.build import Warehouse, build_and_check
+from riskmill.plans.labels import LabelStore
+from riskmill.queries.catalog import ready_made_queries
 from riskmill.session import create_session
 from riskmill.sinks.table import publish_table, publish_view
 from riskmill.sources.deliveries import stream_lines
-from riskmill.sources.feed import stream_feed, stream_reviews
-from riskmill.sources.schemas import TRANSACTION_FEED
+from riskmill.sources.feed import read_feed, read_reviews, stream_feed, stream_reviews
 from riskmill.sources.transactions import FORMATS, scan_transactions
 
-Query = Callable[[SparkSession, str], DataFrame]
+Argument = tuple[str, dict[str, Any]]
+
+_COMMANDS: dict[Callable, Sequence[Argument]] = {}
+
+
+def _argument(name: str, meaning: str, **options: Any) -> Argument:
+    return name, {"help": meaning, **options}
+
+
+def _command(*arguments: Argument) -> Callable[[Callable], Callable]:
+    """Offer a function as a command. It is called with the session and the parsed arguments."""
+
+    def register(run: Callable) -> Callable:
+        _COMMANDS[run] = arguments
+        return run
+
+    return register
+
+
+_RAW = _argument("raw", "the raw table"), _argument("--format", "how it is stored", choices=FORMATS, default="parquet")
+_FEED = _argument("feed", "the feed's Parquet files")
+_STAR = _argument("star", "folder of the star")
+_TARGET = _argument("target", "where the result is stored")
+_THROUGH_HOUR = _argument("--through-hour", "the last arrival hour that is complete", type=int, required=True)
+_OUTPUT = (
+    _argument("--target", "store the result here instead of showing it"),
+    _argument("--rows", "how many rows to show", type=int, default=50),
+)
 
 # The streaming jobs that need nothing but the feed.
-_FEED_JOBS = {
-    "hourly-activity": streaming.HourlyActivity,
+_PLAIN_JOBS = {
     "quality": streaming.QualityMonitor,
     "structuring": streaming.StructuringCases,
     "velocity": streaming.VelocityWindows,
@@ -35,131 +60,150 @@ _FEED_JOBS = {
 }
 
 
+@_command(_argument("inbox", "folder of delivered files"), _TARGET)
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of comma-separated payment files as the raw table."""
-    rows = landing.land_files(spark, args.source, args.target)
-    print(f"landed {rows.count()} payments")
+    print(f"landed {landing.land_files(spark, args.inbox, args.target).count()} payments")
 
 
+@_command(
+    *_RAW,
+    _TARGET,
+    _argument("--fraction", "the share of other payments to keep", type=float, default=LEGITIMATE_FRACTION),
+    _argument("--seed", "chooses the sample", type=int, default=0),
+)
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a working sample with all fraud and a fraction of the other payments."""
-    raw = scan_transactions(spark, args.source, args.format)
-    print(f"kept {landing.store_sample(raw, args.target, args.fraction, args.seed).count()} payments")
+    print(f"kept {landing.store_sample(_raw(spark, args), args.target, args.fraction, args.seed).count()} payments")
 
 
+@_command(
+    *_RAW,
+    _STAR,
+    _argument("--large-amount", "the limit of the large-amount rule", type=float, default=DEFAULT_SCREEN.large_amount),
+    _argument("--threshold", "the score that is suspicious", type=int, default=DEFAULT_SCREEN.threshold),
+    _argument("--on-defects", "what a failed test does", choices=("report", "stop", "quarantine"), default="report"),
+    _argument("--resume", "keep stored models whose source and settings are unchanged", action="store_true"),
+)
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star schema from the raw table and run its data tests."""
-    if args.on_defects == "report":
-        settings = (args.large_amount, args.threshold, args.format, args.resume)
-        report = build_and_check(spark, args.source, args.target, *settings)
-        _show_and_require(publish_table(report, f"{args.target}/test_report"), "passed")
-        return
-    warehouse, screen = Warehouse(spark, args.target), Screen(args.large_amount, args.threshold)
-    raw = scan_transactions(spark, args.source, args.format)
+    warehouse, screen = Warehouse(spark, args.star), Screen(args.large_amount, args.threshold)
     if args.on_defects == "stop":
-        _show_and_require(warehouse.build_if_tests_pass(raw, screen), "failed_tests = 0")
+        _show_and_require(warehouse.build_if_tests_pass(_raw(spark, args), screen), "failed_tests = 0")
+    elif args.on_defects == "quarantine":
+        warehouse.build_with_quarantine(_raw(spark, args), screen).show(truncate=False)
     else:
-        warehouse.build_with_quarantine(raw, screen).show(truncate=False)
+        settings = (args.large_amount, args.threshold, args.format, args.resume)
+        _show_and_require(build_and_check(spark, args.raw, args.star, *settings), "passed")
 
 
+@_command(_FEED, _STAR, _THROUGH_HOUR)
 def load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the feed's new payments to the fact of a built star."""
-    feed = spark.read.schema(TRANSACTION_FEED).parquet(args.source)
-    loaded = incremental.append_feed(Warehouse(spark, args.target).fact, feed, args.through_hour)
-    print(f"loaded through hour {args.through_hour}" if loaded else "the fact already holds that hour")
-
-
+    fact = Warehouse(spark, args.star).fact
+    _report_load(incremental.append_feed(fact, read_feed(spark, args.feed), args.through_hour))
+
+
+@_command(
+    *_RAW,
+    _FEED,
+    _TARGET,
+    _THROUGH_HOUR,
+    _argument("--max-pending", "how many loads may wait before the table is rewritten", type=int, default=0),
+)
+def load_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the feed's new payments into a stored account dimension. Only the first run reads the raw table."""
+    accounts = incremental.account_table(spark, args.target, args.max_pending)
+    if not accounts.exists():
+        incremental.store_accounts(_raw(spark, args), args.target)
+    _report_load(incremental.upsert_accounts(accounts, read_feed(spark, args.feed), args.through_hour))
+
+
+@_command(*_RAW, _FEED, _TARGET)
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restate the days of a stored daily summary to which the feed has added payments. The first run builds it."""
+    summary, raw = incremental.DailySummary(spark, args.target), _raw(spark, args)
+    if not summary.table.exists():
+        summary.build(raw)
+    print(f"restated days: {summary.backfill(raw, read_feed(spark, args.feed))}")
+
+
+@_command(_FEED, _argument("reviews", "Parquet files with one load of reviews; the path identifies the load"), _TARGET)
+def merge_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge analysts' verdicts into the labels of the feed's messages, which the first run stores."""
+    store = LabelStore(spark, args.target)
+    if not store.messages.exists():
+        store.store_messages(read_feed(spark, args.feed))
+    _report_load(store.merge_reviews(read_reviews(spark, args.reviews), args.reviews.rstrip("/")))
+
+
+@_command(_STAR, _TARGET)
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's extracts from a built star."""
-    extracts.refresh_dashboard(Warehouse(spark, args.source).fact.read(), args.target)
+    extracts.refresh_dashboard(Warehouse(spark, args.star).fact.read(), args.target)
+
 
+@_command(_STAR, _TARGET)
+def triage(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the alerts of a built star as daily queues for automatic action and for analysts."""
+    extracts.publish_triage_queues(Warehouse(spark, args.star).fact.read(), args.target)
 
+
+@_command(
+    _argument("inbox", "folder in which files arrive"),
+    _argument("target", "folder for the tables and the checkpoint"),
+    _argument("--job", "what to run", choices=("files", "alerts", "reviews", "hourly", *_PLAIN_JOBS), required=True),
+    _argument("--star", "folder of the star whose settings, and for alerts whose senders' records, are used"),
+    _argument("--reviews", "for reviews: folder in which they arrive"),
+    _argument("--interval", 'such as "1 minute"; without it, the job catches up and stops'),
+    _argument("--horizon-hours", "take messages further behind the newest than this for redeliveries", type=int),
+)
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a growing folder, resuming from wherever it last stopped."""
     job, *inputs = _job_and_inputs(spark, args)
     job.start(*inputs, interval=args.interval).awaitTermination()
 
 
+@_command(
+    _argument("name", "one of the queries below", choices=ready_made_queries(), metavar="name"),
+    _argument("data_dir", "folder with the input tables"),
+    *_OUTPUT,
+)
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
     _show_or_store(ready_made_queries()[args.name](spark, args.data_dir), args)
 
 
+@_command(*_RAW, _STAR, _argument("statement", "the query"), *_OUTPUT)
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on raw_transactions and the seven models of a built star, and show or store its result."""
-    raw = publish_view(scan_transactions(spark, args.source, args.format), "raw_transactions")
-    Warehouse(spark, args.star).open(raw)
+    Warehouse(spark, args.star).open(publish_view(_raw(spark, args), "raw_transactions"))
     _show_or_store(spark.sql(args.statement), args)
 
 
-def ready_made_queries() -> dict[str, Query]:
-    """Every public function of ``riskmill.queries`` that takes a session and a data folder, by name."""
-    names = [module.name for module in pkgutil.iter_modules(queries.__path__) if module.name != "inputs"]
-    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in names]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
-    }
-
-
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """Read and check the command line."""
     parser = argparse.ArgumentParser(prog="riskmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable, **paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        for name, meaning in paths.items():
-            sub.add_argument(name, help=meaning)
-        if run in (sample, build, sql):
-            sub.add_argument("--format", choices=FORMATS, default="parquet", help="how the raw table is stored")
-        if run in (query, sql):
-            sub.add_argument("--target", help="store the result here instead of showing it")
-            sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
-        return sub
-
-    command(land, source="folder of delivered files", target="folder for the raw table and the quarantine")
-
-    sub = command(sample, source="the raw table", target="where to store the sample")
-    sub.add_argument("--fraction", type=float, default=LEGITIMATE_FRACTION)
-    sub.add_argument("--seed", type=int, default=0)
-
-    sub = command(build, source="the raw table", target="folder for the star")
-    sub.add_argument("--large-amount", type=float, default=DEFAULT_SCREEN.large_amount)
-    sub.add_argument("--threshold", type=int, default=DEFAULT_SCREEN.threshold)
-    sub.add_argument("--on-defects", choices=("report", "stop", "quarantine"), default="report")
-    sub.add_argument("--resume", action="store_true", help="keep stored models whose source and settings are unchanged")
-
-    sub = command(load_feed, source="the feed's Parquet files", target="folder of the star")
-    sub.add_argument("--through-hour", type=int, required=True, help="the last arrival hour that is complete")
-
-    command(dashboard, source="folder of the star", target="where to store the extracts")
-
-    sub = command(stream, source="folder in which files arrive", target="folder for the tables and the checkpoint")
-    sub.add_argument("--job", choices=("files", "alerts", "reviews", *_FEED_JOBS), required=True)
-    sub.add_argument("--star", help="for alerts: folder of the star with the senders' records")
-    sub.add_argument("--reviews", help="for reviews: folder in which they arrive")
-    sub.add_argument("--interval", help='such as "1 minute"; without it, the job catches up and stops')
-    sub.add_argument("--horizon-hours", type=int, help="take messages this far behind the newest for redeliveries")
-
-    known = ready_made_queries()
-    sub = command(query)
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {known[name].__doc__.splitlines()[0]}" for name in sorted(known))
-    sub.add_argument("name", choices=known, metavar="name", help="one of the queries below")
-    sub.add_argument("data_dir", help="folder with the input tables")
-
-    command(sql, source="the raw table", star="folder of the star", statement="the query")
+    summaries = [f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in sorted(ready_made_queries().items())]
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog="\n".join(summaries) if run is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        for name, options in arguments:
+            command.add_argument(name, **options)
 
     args = parser.parse_args(argv)
     if args.run is build and args.resume and args.on_defects != "report":
         parser.error("--resume works only with --on-defects report")
-    if args.run is stream and (needed := {"alerts": "star", "reviews": "reviews"}.get(args.job)):
-        if not getattr(args, needed):
-            parser.error(f"--job {args.job} needs --{needed}")
+    needed = args.run is stream and {"alerts": "star", "reviews": "reviews"}.get(args.job)
+    if needed and not getattr(args, needed):
+        parser.error(f"--job {args.job} needs --{needed}")
     return args
 
 
@@ -174,16 +218,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return scan_transactions(spark, args.raw, args.format)
+
+
 def _job_and_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     if args.job == "files":
-        return streaming.FileLanding(spark, args.target), stream_lines(spark, args.source)
-    feed = stream_feed(spark, args.source, horizon_hours=args.horizon_hours)
-    if args.job == "alerts":
-        accounts = publish_table(dim_accounts(Warehouse(spark, args.star).fact.read()), f"{args.target}/accounts")
-        return streaming.ScoreAlerts(spark, args.target, accounts), feed
+        return streaming.FileLanding(spark, args.target), stream_lines(spark, args.inbox)
+    feed = stream_feed(spark, args.inbox, horizon_hours=args.horizon_hours)
+    if args.job in _PLAIN_JOBS:
+        return _PLAIN_JOBS[args.job](spark, args.target), feed
+    screen = Warehouse(spark, args.star).screen() if args.star else DEFAULT_SCREEN
+    if args.job == "hourly":
+        return streaming.HourlyActivity(spark, args.target, screen), feed
     if args.job == "reviews":
-        return streaming.ReviewOutcomes(spark, args.target), feed, stream_reviews(spark, args.reviews)
-    return _FEED_JOBS[args.job](spark, args.target), feed
+        return streaming.ReviewOutcomes(spark, args.target, screen), feed, stream_reviews(spark, args.reviews)
+    accounts = publish_table(dim_accounts(Warehouse(spark, args.star).fact.read()), f"{args.target}/accounts")
+    return streaming.ScoreAlerts(spark, args.target, accounts, screen), feed
+
+
+def _report_load(loaded: bool) -> None:
+    print("loaded" if loaded else "the table already holds that load")
 
 
 def _show_or_store(rows: DataFrame, args: argparse.Namespace) -> None:

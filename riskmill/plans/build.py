@@ -77,6 +77,7 @@ class Warehouse:
         self.mart = Table(spark, f"{target}/mart_suspicious_activity")
         self.fact = Table(spark, f"{target}/fct_transactions")
         self.quarantine = Table(spark, f"{target}/quarantine")
+        self.test_report = Table(spark, f"{target}/test_report")
 
     def store_mart(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN, source_state: str | None = None) -> DataFrame:
         """Store the scoring mart, replacing an earlier one.
@@ -102,6 +103,17 @@ class Warehouse:
         mart = self.store_mart(raw, screen, source_state)
         return Star.around(raw, mart, self.store_fact()).publish()
 
+    def store_test_report(self, built: Star) -> DataFrame:
+        """Run the tests on the current build and keep their outcome, unless that has been done."""
+        notes, stored = {"fact_version": self.fact.version().number}, self.test_report.version()
+        if stored.notes == notes:
+            return self.test_report.read(stored)
+        return self.test_report.replace(built.test_report(), notes)
+
+    def screen(self) -> Screen:
+        """The settings of the last complete build, for jobs that must score new payments in the same way."""
+        return Screen(**self.fact.version().notes["screen"])
+
     def open(self, raw: DataFrame) -> Star:
         """The last complete build, ignoring a newer mart whose fact was never finished."""
         version = self.fact.version()
@@ -155,14 +167,15 @@ def build_and_check(
     format: str = "parquet",
     resume: bool = False,
 ) -> DataFrame:
-    """Build the star from a source and report the eight data tests. A failed test stops nothing.
+    """Build the star from a source, and store and return the report of its eight tests. A failed test stops nothing.
 
     A build replaces the one before it. With ``resume``, it keeps the stored models that an earlier
     such build completed from the same source and settings, so a stopped build continues where it was.
     """
     source_state = fingerprint(spark, source, format) if resume else None
-    raw = scan_transactions(spark, source, format)
-    return Warehouse(spark, target).build(raw, Screen(large_amount, threshold), source_state).test_report()
+    warehouse = Warehouse(spark, target)
+    built = warehouse.build(scan_transactions(spark, source, format), Screen(large_amount, threshold), source_state)
+    return warehouse.store_test_report(built)
 
 
 def control_totals(raw: DataFrame, built: Star) -> DataFrame:

@@ -12,7 +12,6 @@ from riskmill.queries.inputs import MONEY, WITH_LAYERS, rounded_sql
 from riskmill.queries.models import FCT_TRANSACTIONS_SQL
 from riskmill.queries.quality import BAD_LABEL, BAD_TYPE, DEFECTIVE
 from riskmill.sinks.scratch import fresh_folder
-from riskmill.sinks.table import publish_table
 from riskmill.sources.dataset import raw_path, raw_transactions
 from riskmill.sources.transactions import fingerprint
 
@@ -61,7 +60,7 @@ def build_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, target = raw_path(data_dir), fresh_folder(spark, "star")
     Warehouse(spark, target).store_mart(raw_transactions(spark, data_dir), source_state=fingerprint(spark, source))
-    publish_table(build_and_check(spark, source, target, resume=True), f"{target}/test_report")
+    build_and_check(spark, source, target, resume=True)
     return score_summary(Warehouse(spark, target).fact.read())
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.sources import schemas
+from riskmill.sources.feed import read_feed, read_reviews
 from riskmill.sources.transactions import scan_transactions
 
 
@@ -18,12 +19,12 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """New payments as the message queue delivered them, redeliveries included."""
-    return spark.read.schema(schemas.TRANSACTION_FEED).parquet(f"{data_dir}/transaction_feed.parquet")
+    return read_feed(spark, f"{data_dir}/transaction_feed.parquet")
 
 
 def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysts' verdicts on payments of the feed."""
-    return spark.read.schema(schemas.LABEL_REVIEWS).parquet(f"{data_dir}/label_reviews.parquet")
+    return read_reviews(spark, f"{data_dir}/label_reviews.parquet")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

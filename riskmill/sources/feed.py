@@ -17,6 +17,16 @@ BYTES_PER_BATCH = 8 * 2**30
 _ARRIVAL_TIME = "arrival_time"
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The feed's Parquet files as a table, redeliveries included."""
+    return spark.read.schema(TRANSACTION_FEED).parquet(path)
+
+
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The reviews' Parquet files as a table."""
+    return spark.read.schema(LABEL_REVIEWS).parquet(path)
+
+
 def envelope(messages: DataFrame) -> list[str]:
     """Those of the columns that come from the queue rather than from the payment."""
     return [name for name in ("message_id", "arrival_hour", _ARRIVAL_TIME) if name in messages.columns]

@@ -3,9 +3,10 @@
 import pytest
 
 from riskmill.cli import main
+from riskmill.plans.labels import LabelStore
 from riskmill.sinks.table import Table
-from riskmill.sources.schemas import TRANSACTION_FEED
-from tests.support import SUSPICIOUS, message, rows, write_parquet
+from riskmill.sources.schemas import LABEL_REVIEWS, RAW_TRANSACTIONS, TRANSACTION_FEED
+from tests.support import SUSPICIOUS, message, payment, review, rows, write_parquet
 
 
 def test_files_are_landed_built_kept_current_and_reported(spark, tmp_path):
@@ -37,6 +38,29 @@ def test_files_are_landed_built_kept_current_and_reported(spark, tmp_path):
     assert rows(Table(spark, f"{tmp_path}/answer").read()) == [("REFUND",)]
 
 
+def test_stored_tables_are_created_by_the_first_run_and_unchanged_by_a_second(spark, tmp_path):
+    raw = write_parquet(tmp_path / "raw.parquet", [payment()], RAW_TRANSACTIONS)
+    feed = write_parquet(tmp_path / "feed.parquet", [message(1, step=2)] * 2, TRANSACTION_FEED)
+    reviews = write_parquet(tmp_path / "reviews.parquet", [review(9, 1, 750, 1)], LABEL_REVIEWS)
+    for _ in range(2):
+        assert main(["load-accounts", raw, feed, f"{tmp_path}/accounts", "--through-hour", "744"]) == 0
+        assert main(["backfill", raw, feed, f"{tmp_path}/days"]) == 0
+        assert main(["merge-reviews", feed, reviews, f"{tmp_path}/labels"]) == 0
+    assert rows(Table(spark, f"{tmp_path}/accounts").read(), "origin_account", "total_transactions") == [("C1", 2)]
+    assert rows(Table(spark, f"{tmp_path}/days").read(), "day_number", "txns", "added_txns") == [(1, 2, 1)]
+    assert rows(LabelStore(spark, f"{tmp_path}/labels").read(), "is_fraud", "reviews") == [(1, 1)]
+
+
+def test_later_jobs_follow_the_settings_of_the_star(spark, tmp_path):
+    raw, star = write_parquet(tmp_path / "raw.parquet", [payment()], RAW_TRANSACTIONS), f"{tmp_path}/star"
+    write_parquet(tmp_path / "feed" / "a.parquet", [message(1)], TRANSACTION_FEED)
+    assert main(["build", raw, star, "--large-amount", "100", "--threshold", "1", "--on-defects", "stop"]) == 0
+    assert main(["triage", star, f"{tmp_path}/queues"]) == 0
+    assert main(["stream", f"{tmp_path}/feed", f"{tmp_path}/live", "--job", "hourly", "--star", star]) == 0
+    assert rows(Table(spark, f"{tmp_path}/queues").read(), "route") == [("review",)]
+    assert rows(Table(spark, f"{tmp_path}/live/hourly_activity").read(), "flagged") == [(1,)]
+
+
 def test_a_query_is_run_by_name(spark, small_dir, capsys):
     assert main(["query", "load_totals", small_dir]) == 0
     assert "row_count" in capsys.readouterr().out

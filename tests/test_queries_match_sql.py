@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from riskmill.cli import ready_made_queries
 from riskmill.operators import skew
+from riskmill.queries.catalog import ready_made_queries
 from tests.support import assert_same_rows, rows, run_sql
 
 STATED = {
