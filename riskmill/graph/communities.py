@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions import ratio
-from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, follow_merges, hubs, merge_nodes, transfer_links
+from riskmill.graph.links import (
+    Grouping,
+    both_ways,
+    edge_hubs,
+    follow_merges,
+    hubs,
+    merge_nodes,
+    save_edges,
+    transfer_links,
+)
 from riskmill.operators.ordering import running_totals
 from riskmill.operators.skew import BusyKeys, lookup
 from riskmill.sinks.scratch import Saved, Scratch
@@ -16,21 +25,20 @@ def modularity_communities(edges: Saved, scratch: Scratch, weight: str) -> DataF
     """A (node, label) row for every node, chosen to raise the modularity of the undirected graph.
 
     Greedy merging (Clauset, Newman and Moore, 2004), with many merges in each pass. A cluster is a
-    struct of its ``volume``, the weight of all its edge ends, and the ``id`` of one of its nodes, so
+    struct of its ``volume``, the weight of all its edge ends, and its ``founder``, one of its nodes, so
     the edges between clusters carry all that a pass needs. A cluster that no merge would improve is
     final and leaves the graph. Merges follow edges, so every community is connected.
     """
-    degrees = both_ways(edges.rows, weight).groupBy("src").agg(F.sum(weight).alias("volume"))
-    singletons = degrees.selectExpr("src AS node", "struct(volume, src AS id) AS leader")
-    leaders = scratch.save(singletons, volume=F.sum("leader.volume"))
-    total_volume, busy = leaders.totals["volume"], edge_hubs(edges)
-    ties, merges = None, []
+    busy = edge_hubs(edges)
+    leaders = scratch.save(_first_clusters(edges.rows, weight, busy), volume=F.sum("volume"))
+    total_volume, ties, merges = leaders.totals["volume"], None, []
     while True:
-        merges.append((leaders.rows, hubs(leaders.rows, "leader", leaders.count)))
-        crossing = merge_nodes((ties or edges).rows.select("src", "dst", weight), leaders.rows, busy)
+        merged = leaders.rows.select("node", "leader")
+        merges.append((merged, hubs(merged, "leader", leaders.count)))
+        crossing = merge_nodes((ties or edges).rows.select("src", "dst", weight), merged, busy)
         ties = scratch.advance(ties, crossing.groupBy("src", "dst").agg(F.sum(weight).alias(weight)))
         if not ties.count:
-            return follow_merges(merges).selectExpr("node", "label.id AS label")
+            return follow_merges(merges).selectExpr("node", "label.founder AS label")
         busy = edge_hubs(ties)
         leaders = scratch.save(_merge_clusters(ties.rows, weight, total_volume, busy))
 
@@ -42,9 +50,8 @@ def account_communities(scored: DataFrame) -> DataFrame:
     Rank 1 is the highest share; among equal shares, the community with more transfers comes first.
     """
     scratch = Scratch(scored.sparkSession, "communities")
-    links = transfer_links(scored)
-    graph = NumberedGraph.of(links, scratch, transfers=F.count("*"), flagged=F.count_if("is_suspicious"))
-    found = graph.describe(modularity_communities(graph.edges, scratch, weight="transfers"))
+    edges = save_edges(transfer_links(scored), scratch, transfers=F.count("*"), flagged=F.count_if("is_suspicious"))
+    found = Grouping.of(modularity_communities(edges, scratch, weight="transfers"), edges, scratch)
     communities = scratch.save(found.groups.withColumn("share", F.coalesce(ratio("flagged", "transfers"), F.lit(0.0))))
     return (
         replace(found, groups=_ranked(communities.rows))
@@ -61,19 +68,29 @@ def account_communities(scored: DataFrame) -> DataFrame:
     )
 
 
+def _first_clusters(edges: DataFrame, weight: str, busy: BusyKeys) -> DataFrame:
+    """Every node's own volume and first cluster. Most nodes have a single neighbour, and always belong with it."""
+    target = F.expr("if(min(dst) = max(dst), min(dst), node) AS target")
+    ends = both_ways(edges, weight).withColumnRenamed("src", "node")
+    moves = ends.groupBy("node").agg(F.sum(weight).alias("volume"), target)
+    clusters = moves.groupBy("target").agg(F.expr("struct(sum(volume) AS volume, target AS founder) AS leader"))
+    return lookup(moves, clusters, ["target"], busy=busy).select("node", "volume", "leader")
+
+
 def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyKeys) -> DataFrame:
     """One pass: for every cluster that could still gain from a merge, the cluster it becomes part of.
 
     A cluster's partner is the neighbour to which it is tied most beyond what their volumes explain.
     It joins that partner unless others want to join it; of two that want only each other, the smaller
     moves. So nobody joins a cluster that is moving away, and no group is swallowed while it still forms.
+    A hash breaks ties, because by name a chain of consecutive accounts would merge only at one end.
     """
     gain = F.col(weight) - F.expr("double(src.volume) * dst.volume") / total_volume
     partners = (
         both_ways(ties, weight)
         .where(gain > 0)
         .groupBy("src")
-        .agg(F.max(F.struct(gain, "dst"))["dst"].alias("partner"))
+        .agg(F.max(F.struct(gain, F.xxhash64("dst"), "dst"))["dst"].alias("partner"))
     )
     smaller_of_pair = F.expr("count(joiner) = 1 AND max(joiner) = max(partner) AND node < max(partner)")
     free_to_move = (F.count("joiner") == 0) | smaller_of_pair
@@ -82,7 +99,7 @@ def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyK
         .groupBy("node")
         .agg(F.when(free_to_move, F.max("partner")).otherwise(F.col("node")).alias("target"))
     )
-    merged = moves.groupBy("target").agg(F.expr("struct(sum(node.volume) AS volume, target.id AS id) AS leader"))
+    merged = moves.groupBy("target").agg(F.expr("struct(sum(node.volume) AS volume, target.founder) AS leader"))
     return lookup(moves, merged, ["target"], busy=busy).select("node", "leader")
 
 

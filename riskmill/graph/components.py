@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, follow_merges, merge_nodes, transfer_links
+from riskmill.graph.links import Grouping, both_ways, edge_hubs, follow_merges, merge_nodes, save_edges, transfer_links
 from riskmill.sinks.scratch import Saved, Scratch
 
 
@@ -28,8 +28,8 @@ def suspicious_networks(scored: DataFrame) -> DataFrame:
     """Group the accounts that suspicious transfers link, so that related alerts become one case."""
     scratch = Scratch(scored.sparkSession, "suspicious-networks")
     links = transfer_links(scored).where("is_suspicious")
-    graph = NumberedGraph.of(links, scratch, transfers=F.count("*"), frauds=F.expr("count_if(is_fraud = 1)"))
-    networks = graph.describe(connected_components(graph.edges, scratch))
+    edges = save_edges(links, scratch, transfers=F.count("*"), frauds=F.expr("count_if(is_fraud = 1)"))
+    networks = Grouping.of(connected_components(edges, scratch), edges, scratch)
     return networks.by_account().selectExpr(
         "account",
         "name AS network",

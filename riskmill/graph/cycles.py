@@ -1,14 +1,15 @@
 """Strongly connected components, and the groups in which money moves in circles."""
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.domain import DEFAULT_SCREEN
 from riskmill.functions import from_cents, to_cents
-from riskmill.graph.links import NumberedGraph, both_ways, edge_hubs, hubs, transfer_links
-from riskmill.operators.skew import BusyKeys, lookup
+from riskmill.graph.links import Grouping, both_ways, edge_hubs, hubs, save_edges, transfer_links
+from riskmill.operators.skew import lookup
 from riskmill.sinks.scratch import Saved, Scratch
 
 # Trimming goes on for as long as a pass leaves no more than this share of the edges.
@@ -25,16 +26,13 @@ def strong_components(edges: Saved, scratch: Scratch) -> DataFrame:
     """
     busy = edge_hubs(edges)
     found = [edges.rows.selectExpr("src AS node", "dst AS label").limit(0)]
-    edges = _trim(edges.rows.select("src", "dst"), edges.count, busy, scratch)
     while edges.count:
         reach = _smallest_relatives(edges, scratch)
         found.append(reach.where("ancestor = descendant").selectExpr("node", "ancestor AS label"))
         pieces = reach.where("ancestor != descendant").select("node", F.struct("ancestor", "descendant"))
         inside = lookup(edges.rows, pieces.toDF("src", "piece"), ["src"], busy=busy)
         inside = lookup(inside, pieces.toDF("dst", "dst_piece"), ["dst"], busy=busy).where("piece = dst_piece")
-        edges = scratch.advance(edges, inside.select("src", "dst"))
-        if edges.count:
-            edges = _trim(edges.rows, edges.count, busy, scratch)
+        edges = _trim(scratch.save(inside.select("src", "dst")), scratch)
     return reduce(DataFrame.unionByName, found)
 
 
@@ -42,8 +40,8 @@ def circular_flow_groups(staged: DataFrame, min_amount: float = DEFAULT_SCREEN.l
     """The accounts of every group within which large transfers lead from each member to each other."""
     scratch = Scratch(staged.sparkSession, "circular-flows")
     links = transfer_links(staged).where(F.col("amount") >= min_amount)
-    graph = NumberedGraph.of(links, scratch, transfers=F.count("*"), cents=F.sum(to_cents("amount")))
-    accounts = graph.describe(strong_components(graph.edges, scratch)).by_account()
+    edges = _trim(save_edges(links, scratch, transfers=F.count("*"), cents=F.sum(to_cents("amount"))), scratch)
+    accounts = Grouping.of(strong_components(edges, scratch), edges, scratch).by_account()
     return accounts.where("size > 1").select(
         "account",
         F.col("name").alias("flow_group"),
@@ -53,29 +51,26 @@ def circular_flow_groups(staged: DataFrame, min_amount: float = DEFAULT_SCREEN.l
     )
 
 
-def _trim(edges: DataFrame, count: int, busy: BusyKeys, scratch: Scratch) -> Saved:
-    """Drop the edges of nodes that only send or only receive. In a payment network that is most of them."""
-
-    def between_relays(rows: DataFrame) -> DataFrame:
-        relays = both_ways(rows).groupBy("src").agg(F.expr("min(forward) != max(forward) AS relays")).where("relays")
+def _trim(edges: Saved, scratch: Scratch) -> Saved:
+    """Replace the edges by those between nodes that both send and receive. In a payment network few are left."""
+    busy, before = edge_hubs(edges), math.inf
+    while 0 < edges.count <= _WORTH_TRIMMING * before:
+        kept = edges.rows
+        relays = both_ways(kept).groupBy("src").agg(F.expr("min(forward) != max(forward) AS relays")).where("relays")
         for end in ("src", "dst"):
-            rows = lookup(rows, relays.select(F.col("src").alias(end)), [end], "left_semi", busy)
-        return rows
-
-    trimmed = scratch.save(between_relays(edges))
-    while 0 < trimmed.count <= _WORTH_TRIMMING * count:
-        count, trimmed = trimmed.count, scratch.advance(trimmed, between_relays(trimmed.rows))
-    return trimmed
+            kept = lookup(kept, relays.select(F.col("src").alias(end)), [end], "left_semi", busy)
+        before, edges = edges.count, scratch.advance(edges, kept)
+    return edges
 
 
 def _smallest_relatives(edges: Saved, scratch: Scratch) -> DataFrame:
-    """Each node's smallest ``ancestor`` and ``descendant``, itself included.
+    """Each node's smallest ``ancestor`` and ``descendant`` in a shuffled order, itself included.
 
     Besides following the edges, a node asks the relatives it knows for theirs, and reports its news
     to those it knew a pass earlier. With these shortcuts a chain of n accounts takes about 2 log2(n)
     passes instead of n.
     """
-    along_edges = both_ways(edges.rows)
+    along_edges = both_ways(edges.rows.select(*[_shuffled(end).alias(end) for end in ("src", "dst")]))
     changed = F.expr("count_if(ancestor != old_ancestor OR descendant != old_descendant)")
     neighbours = along_edges.groupBy(F.col("dst").alias("node")).agg(
         F.expr("min(least(dst, if(forward, src, NULL))) AS ancestor"),
@@ -94,4 +89,12 @@ def _smallest_relatives(edges: Saved, scratch: Scratch) -> DataFrame:
         news = kept.unionByName(heard.union(reported), allowMissingColumns=True)
         smallest = news.groupBy("node").agg(*[F.min(name).alias(name) for name in kept.columns[1:]])
         state = scratch.advance(state, smallest, changed=changed)
-    return state.rows
+    return state.rows.selectExpr(*[f"{role}.name AS {role}" for role in ("node", "ancestor", "descendant")])
+
+
+def _shuffled(account: str) -> Column:
+    """An account as a struct that keeps its ``name`` but sorts in an order unrelated to it, the same in every run.
+
+    Accounts opened one after another would otherwise be the worst case for any search for the smallest node.
+    """
+    return F.struct(F.xxhash64(account).alias("place"), F.col(account).alias("name"))

@@ -19,6 +19,11 @@ def transfer_links(staged: DataFrame) -> DataFrame:
     return transfers.withColumnsRenamed({"origin_account": "src", "dest_account": "dst"})
 
 
+def save_edges(links: DataFrame, scratch: Scratch, **measures: Column) -> Saved:
+    """Merge parallel links into distinct edges that carry the given additive aggregates."""
+    return scratch.save(links.groupBy("src", "dst").agg(*[value.alias(name) for name, value in measures.items()]))
+
+
 def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     """Every edge in its own direction, marked ``forward``, and reversed."""
     return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)", *keep)
@@ -82,37 +87,6 @@ class Adjacency:
         return self._edges.join(self.hubs.replicate(values.withColumnRenamed("node", "src"), ["src"]), ["src", LANE])
 
 
-@dataclass(frozen=True)
-class NumberedGraph:
-    """Distinct edges between accounts that have been given numbers, which are cheaper to iterate on than names."""
-
-    accounts: Saved
-    edges: Saved
-    scratch: Scratch
-
-    @classmethod
-    def of(cls, links: DataFrame, scratch: Scratch, **measures: Column) -> NumberedGraph:
-        """Merge parallel links into edges that carry the given additive aggregates."""
-        named = scratch.save(links.groupBy("src", "dst").agg(*[value.alias(name) for name, value in measures.items()]))
-        names = both_ways(named.rows).select(F.col("src").alias("account")).distinct()
-        # Hashing a single long is one-to-one, so the numbers stay unique while their order becomes random.
-        accounts = scratch.save(names.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
-        return cls(accounts, scratch.advance(named, relabel(named.rows, accounts.rows, edge_hubs(named))), scratch)
-
-    def describe(self, labels: DataFrame) -> Grouping:
-        """Name and measure the groups that (node, label) rows define, adding up the edges inside each."""
-        members = self.scratch.save(self.accounts.rows.join(labels, "node"))
-        measures = [name for name in self.edges.rows.columns if name not in ("src", "dst")]
-        inner = (
-            relabel(self.edges.rows, members.rows.select("node", "label"), edge_hubs(self.edges))
-            .where("src = dst")
-            .groupBy(F.col("src").alias("label"))
-            .agg(*[F.sum(name).alias(name) for name in measures])
-        )
-        groups = members.rows.groupBy("label").agg(F.min("account").alias("name"), F.count("*").alias("size"))
-        return Grouping(members, groups.join(inner, "label", "left").fillna(0, measures))
-
-
 @dataclass(frozen=True)
 class Grouping:
     """Accounts by group label, and one row per group with its ``name``, ``size`` and inner measures."""
@@ -120,6 +94,17 @@ class Grouping:
     members: Saved
     groups: DataFrame
 
+    @classmethod
+    def of(cls, labels: DataFrame, edges: Saved, scratch: Scratch) -> Grouping:
+        """Name each group of (node, label) rows after its smallest account, and add up the edges inside it."""
+        members = scratch.save(labels.toDF("account", "label"))
+        measures = [name for name in edges.rows.columns if name not in ("src", "dst")]
+        inner = relabel(edges.rows, members.rows, edge_hubs(edges)).where("src = dst")
+        parts = members.rows.unionByName(inner.selectExpr("src AS label", *measures), allowMissingColumns=True)
+        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
+        identity = F.min("account").alias("name"), F.count("account").alias("size")
+        return cls(members, parts.groupBy("label").agg(*identity, *totals))
+
     def by_account(self) -> DataFrame:
         """Every account with the columns of its group. One giant group is the usual case."""
         giants = hubs(self.members.rows, "label", self.members.count)

@@ -10,7 +10,7 @@ from riskmill.graph import communities, components, cycles, propagation, tracing
 from riskmill.operators.scoring import score_payments
 from riskmill.queries import inputs
 from riskmill.sinks.scratch import Scratch
-from tests.support import SUSPICIOUS, payment, raw_frame, rows
+from tests.support import SUSPICIOUS, bag, payment, raw_frame, rows
 
 
 def transfers(spark, edges):
@@ -150,3 +150,8 @@ def test_communities_cover_the_network_are_connected_and_have_high_modularity(sp
     assert all(name == min(reach.get(account, {account})) for account, name in members)
     volumes = Counter(community[node] for edge in edges for node in edge)
     assert len(inner) / len(edges) - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values()) > 0.75
+
+
+def test_communities_do_not_depend_on_how_the_payments_are_split(spark):
+    scored = transfers(spark, random_edges(30, 45))
+    assert bag(communities.account_communities(scored.repartition(5))) == bag(communities.account_communities(scored))
