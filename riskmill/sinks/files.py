@@ -1,10 +1,17 @@
-"""Small metadata operations on any file system that Spark can read (HDFS, object stores, local)."""
+"""Parquet files and small metadata operations, on any file system that Spark can read (HDFS, object stores, local)."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a path that is still free. Money rarely repeats, so no time is spent on dictionaries for it."""
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(path)
 
 
 class Location:

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.sinks.files import write_parquet
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -56,7 +58,7 @@ class Scratch:
         self._written.append(path)
         seen = Observation()
         measures = [total.alias(name) for name, total in totals.items()]
-        rows.observe(seen, F.count("*").alias("count"), *measures).write.parquet(path)
+        write_parquet(rows.observe(seen, F.count("*").alias("count"), *measures), path)
         measured = dict(seen.get)
         return Saved(self.spark.read.schema(rows.schema).parquet(path), measured.pop("count"), measured, path)
 

@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskmill.sinks.files import Location
+from riskmill.sinks.files import Location, write_parquet
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,17 @@ class Load:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the table before its first write."""
+    """One published state of a table. Number 0 is the table before its first write.
+
+    ``pending`` counts the loads of a keyed table that have yet to be combined with its other rows.
+    """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    pending: int = 0
 
     def holds(self, load: Load) -> bool:
         """Whether this version already contains the load."""
@@ -75,8 +79,10 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.version()
+        if version.pending:
+            return self._with_pending_loads(version)
         if version.number:
-            return self._scan(StructType.fromJson(version.schema), version.folders)
+            return self._stored_rows(version)
         if self.schema:
             return self._scan(StructType.fromDDL(self.schema), [])
         raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -131,9 +137,15 @@ class Table:
             if name not in used and int(name.removeprefix("write=").split("-")[0]) <= current.number
         ]
 
+    def _stored_rows(self, version: Version) -> DataFrame:
+        return self._scan(StructType.fromJson(version.schema), version.folders)
+
+    def _with_pending_loads(self, version: Version) -> DataFrame:
+        raise ValueError(f"{self.path} has {version.pending} unmerged loads; read it through the job that keeps it")
+
     def _write(self, rows: DataFrame, base: Version) -> list[str]:
         folder = f"write={base.number + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        write_parquet(rows, f"{self.path}/{folder}", self.partition_by)
         if not self.partition_by:
             return [folder]
         partitions = Location(self.spark, f"{self.path}/{folder}").names(f"{self.partition_by[0]}=*")
@@ -146,11 +158,13 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def _amend(self, base: Version, rows: DataFrame, folders: list[str], load: Load | None = None) -> None:
+    def _amend(
+        self, base: Version, rows: DataFrame, folders: list[str], load: Load | None = None, pending: int = 0
+    ) -> None:
         if base.number and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.path}")
         loads = base.loads | ({load.source: load.position} if load else {})
-        self._publish(Version(base.number + 1, rows.schema.jsonValue(), folders, loads, base.notes))
+        self._publish(Version(base.number + 1, rows.schema.jsonValue(), folders, loads, base.notes, pending))
 
     def _publish(self, version: Version) -> None:
         self._record(version.number).create_text(json.dumps(asdict(version)))
@@ -180,24 +194,21 @@ class KeyedTable(Table):
         self.combine = combine
         self.max_pending = max_pending
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """One row per key, with pending loads merged in."""
-        version = version or self.version()
-        rows = super().read(version)
-        return self.combine(rows) if len(version.folders) > 1 else rows
-
     def merge(self, changes: DataFrame, load: Load) -> bool:
         """Merge a load that has one row per key. Returns False if the table already holds it."""
         base = self.version()
         if base.holds(load):
             return False
         if len(base.folders) <= self.max_pending:
-            self._amend(base, changes, base.folders + self._write(changes, base), load)
+            self._amend(base, changes, base.folders + self._write(changes, base), load, pending=len(base.folders))
         else:
-            merged = self.combine(super().read(base).unionByName(changes))
+            merged = self.combine(self._stored_rows(base).unionByName(changes))
             self._amend(base, merged, self._write(merged, base), load)
         return True
 
+    def _with_pending_loads(self, version: Version) -> DataFrame:
+        return self.combine(self._stored_rows(version))
+
 
 def publish_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows in full, replacing an earlier table, and return them as stored."""

@@ -1,6 +1,7 @@
 """What all streaming jobs share: where state is kept, and how a batch reaches its tables exactly once."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ MAX_PENDING_BATCHES = 32
 # A small batch is written by few tasks, so that it does not leave a tiny file per state partition.
 _ROWS_PER_WRITER = 100_000
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose batches are written to tables under ``target``.
@@ -57,7 +60,7 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "1 minute", or else catch up with the input and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, {} if self.spark.conf.get(_STATE_STORE, None) else STATE_SETTINGS):
+        with _state_settings(self.spark):
             return writer.foreachBatch(self._deliver).start(checkpointLocation=f"{self.target}/_checkpoint")
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
@@ -71,13 +74,15 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are only needed for that moment."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        borrowed = unset if _STATE_STORE in unset else []
+        for key in borrowed:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)

@@ -105,6 +105,16 @@ def test_merges_give_the_same_rows_whenever_they_are_folded_in(spark, tmp_path,
         assert len(table.version().folders) <= max_pending + 1
 
 
+def test_pending_loads_are_never_read_unmerged(spark, table):
+    keyed = KeyedTable(spark, table.path, lambda parts: parts.distinct(), max_pending=5)
+    for position in (1, 2):
+        keyed.merge(spark.range(position), Load("queue", position))
+    with pytest.raises(ValueError, match="unmerged"):
+        table.read()
+    keyed.compact()
+    assert ids(table.read()) == [0, 1]
+
+
 def test_a_clustered_copy_keeps_odd_types_and_separates_the_known_ones(spark, awkward_dir, tmp_path):
     raw = raw_transactions(spark, awkward_dir)
     assert bag(write_clustered(raw, str(tmp_path))) == bag(raw)
