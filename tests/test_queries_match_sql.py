@@ -1,5 +1,6 @@
 """Every ready-made query that has an SQL statement returns what DuckDB returns for it."""
 
+import re
 import sys
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,7 +8,7 @@ import pytest
 
 from riskmill.operators import skew
 from riskmill.queries.catalog import ready_made_queries
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql
 
 STATED = {
     name: (query, sql)
@@ -26,7 +27,7 @@ def outcomes(request, spark):
 
     def run(query):
         result = query(spark, data_dir)
-        return result.columns, rows(result)
+        return result, rows(result)
 
     with pytest.MonkeyPatch.context() as patch:
         if request.param == "awkward_dir":
@@ -38,7 +39,13 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(name, outcomes):
     data_dir, results = outcomes
-    columns, actual = results[name].result()
+    result, actual = results[name].result()
     expected_columns, expected = run_sql(data_dir, STATED[name][1])
-    assert columns == expected_columns
+    assert result.columns == expected_columns
     assert_same_rows(actual, expected)
+
+
+def test_no_query_pairs_all_rows_or_hands_them_to_python(outcomes):
+    _, results = outcomes
+    slow = re.compile("Cartesian|NestedLoop|EvalPython")
+    assert [name for name, outcome in results.items() if slow.search(plan_of(outcome.result()[0]))] == []
