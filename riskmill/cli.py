@@ -128,12 +128,14 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"restated days: {summary.backfill(raw, read_feed(spark, args.feed))}")
 
 
-@_command(_FEED, _argument("reviews", "Parquet files with one load of reviews; the path identifies the load"), _TARGET)
+@_command(_FEED, _argument("reviews", "Parquet files of one load, which is known by this path"), _TARGET, _THROUGH_HOUR)
 def merge_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge analysts' verdicts into the labels of the feed's messages, which the first run stores."""
-    store = LabelStore(spark, args.target)
-    if not store.messages.exists():
-        store.store_messages(read_feed(spark, args.feed))
+    """Bring the stored messages up to date with the feed, and merge analysts' verdicts into their labels."""
+    store, feed = LabelStore(spark, args.target, max_pending=1), read_feed(spark, args.feed)
+    if store.messages.exists():
+        store.add_messages(feed, args.through_hour)
+    else:
+        store.store_messages(feed)
     _report_load(store.merge_reviews(read_reviews(spark, args.reviews), args.reviews.rstrip("/")))
 
 
@@ -212,9 +214,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_arguments(argv)
     try:
         args.run(SparkSession.getActiveSession() or create_session(), args)
-    except DataQualityError as error:
+    except (DataQualityError, FileNotFoundError) as error:
         print(f"riskmill: {error}", file=sys.stderr)
-        return 1
+        return 1 if isinstance(error, DataQualityError) else 2
     return 0
 
 

@@ -96,8 +96,12 @@ class Grouping:
 
     @classmethod
     def of(cls, labels: DataFrame, edges: Saved, scratch: Scratch) -> Grouping:
-        """Name each group of (node, label) rows after its smallest account, and add up the edges inside it."""
+        """Name each group of (node, label) rows after its smallest account, and add up the edges inside it.
+
+        This ends the search for the labels, so the tables of its passes are freed.
+        """
         members = scratch.save(labels.toDF("account", "label"))
+        scratch.keep_only(members, edges)
         measures = [name for name in edges.rows.columns if name not in ("src", "dst")]
         inner = relabel(edges.rows, members.rows, edge_hubs(edges)).where("src = dst")
         parts = members.rows.unionByName(inner.selectExpr("src AS label", *measures), allowMissingColumns=True)

@@ -16,8 +16,9 @@ from riskmill.functions import ratio
 from riskmill.operators.evaluation import THRESHOLDS, labelled
 from riskmill.sinks.scratch import Scratch
 
-# The profiles are resampled in this many independent blocks.
+# The profiles are resampled in this many independent blocks. Small blocks share a task.
 _BLOCKS = 16
+_PROFILES_PER_TASK = 100
 
 
 def confidence_intervals(
@@ -48,7 +49,7 @@ def confidence_intervals(
 
     resample = _block_resampler(list(tallies), list(saved.totals["block_sizes"]), resamples, seed)
     totals = (
-        saved.rows.repartition(_BLOCKS, "block")
+        saved.rows.repartition(min(_BLOCKS, 1 + saved.count // _PROFILES_PER_TASK), "block")
         .groupBy("block")
         .applyInPandas(resample, ", ".join(f"{name} long" for name in ("resample", *tallies)))
         .groupBy("resample")

@@ -92,7 +92,7 @@ class Warehouse:
 
     def store_fact(self) -> DataFrame:
         """Store the fact of the current mart, unless that has been done."""
-        mart, stored = self.mart.version(), self.fact.version()
+        mart, stored = self.mart.published(), self.fact.version()
         notes = {"screen": mart.notes.get("screen"), "mart_version": mart.number}
         if stored.notes == notes:
             return self.fact.read(stored)
@@ -112,11 +112,11 @@ class Warehouse:
 
     def screen(self) -> Screen:
         """The settings of the last complete build, for jobs that must score new payments in the same way."""
-        return Screen(**self.fact.version().notes["screen"])
+        return Screen(**self.fact.published().notes["screen"])
 
     def open(self, raw: DataFrame) -> Star:
         """The last complete build, ignoring a newer mart whose fact was never finished."""
-        version = self.fact.version()
+        version = self.fact.published()
         fact = self.fact.read(version)
         if "mart_version" in version.notes:
             mart = self.mart.read(self.mart.version(version.notes["mart_version"]))

@@ -41,7 +41,7 @@ def store_fact(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN) -> Ta
 
 def append_feed(fact: Table, feed: DataFrame, through_hour: int) -> bool:
     """Add the payments that have arrived by an hour to the stored fact. Returns False if it holds them."""
-    return fact.append(star.fct_transactions(_pending(fact, feed, through_hour)), Load(FEED, through_hour))
+    return fact.append(star.fct_transactions(new_messages(fact, feed, through_hour)), Load(FEED, through_hour))
 
 
 def account_table(spark: SparkSession, path: str, max_pending: int = 0) -> KeyedTable:
@@ -58,14 +58,12 @@ def store_accounts(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN, m
 
 def upsert_accounts(accounts: KeyedTable, feed: DataFrame, through_hour: int) -> bool:
     """Update known senders and insert new ones. The figures are additive, so the raw table is not needed."""
-    return accounts.merge(star.dim_accounts(_pending(accounts, feed, through_hour)), Load(FEED, through_hour))
+    return accounts.merge(star.dim_accounts(new_messages(accounts, feed, through_hour)), Load(FEED, through_hour))
 
 
-def _pending(table: Table, feed: DataFrame, through_hour: int) -> DataFrame:
+def new_messages(table: Table, feed: DataFrame, through_hour: int) -> DataFrame:
     """The messages that the table still lacks, scored with the settings it was built with."""
-    version = table.version()
-    if not version.number:
-        raise FileNotFoundError(f"{table.path} must be built before the feed is loaded into it")
+    version = table.published()
     arrived = feed.where(F.col("arrival_hour") <= through_hour)
     if FEED in version.loads:
         arrived = arrived.where(F.col("arrival_hour") > version.loads[FEED])
@@ -89,7 +87,7 @@ class DailySummary:
         Distinct senders cannot be added up, so those days are computed afresh from both inputs.
         Returns the days, and leaves the table alone if there are none.
         """
-        version = self.table.version()
+        version = self.table.published()
         known = self.table.read(version).selectExpr("day_number", "-added_txns AS missing")
         screen = Screen(**version.notes["screen"])
         late = _by_day(score_feed(feed, screen), added=True)

@@ -1,12 +1,14 @@
 """Scored feed payments with their latest known label, kept current from the analysts' reviews."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.operators.reviews import decided_review
 from riskmill.operators.skew import lookup
-from riskmill.plans.incremental import score_feed
+from riskmill.plans.incremental import FEED, new_messages, score_feed
 from riskmill.sinks.scratch import Scratch
 from riskmill.sinks.table import KeyedTable, Load, Table
 
@@ -26,15 +28,12 @@ class LabelStore:
         """Start afresh with the feed's scored messages, none of them reviewed."""
         if self.unmatched.exists():
             self.unmatched.replace(self.unmatched.read().limit(0))
-        self.messages.replace(
-            score_feed(feed, screen).selectExpr(
-                "message_id",
-                "risk_score",
-                "is_fraud AS original_label",
-                "CAST(NULL AS struct<review_hour: bigint, review_id: bigint, verdict: bigint>) AS deciding",
-                "0L AS reviews",
-            )
-        )
+        self.messages.replace(_unreviewed(score_feed(feed, screen)), {"screen": asdict(screen)})
+
+    def add_messages(self, feed: DataFrame, through_hour: int) -> bool:
+        """Add the messages that have arrived by an hour. Do so before merging their reviews, or those are set aside."""
+        arrived = new_messages(self.messages, feed, through_hour)
+        return self.messages.merge(_unreviewed(arrived), Load(FEED, through_hour))
 
     def merge_reviews(self, reviews: DataFrame, load_name: str) -> bool:
         """Merge one load of reviews, each of which belongs to no other load. Returns False for a replay."""
@@ -68,6 +67,16 @@ class LabelStore:
         )
 
 
+def _unreviewed(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr(
+        "message_id",
+        "risk_score",
+        "is_fraud AS original_label",
+        "CAST(NULL AS struct<review_hour: bigint, review_id: bigint, verdict: bigint>) AS deciding",
+        "0L AS reviews",
+    )
+
+
 def _combine(rows: DataFrame) -> DataFrame:
     greatest = [F.max(name).alias(name) for name in ("risk_score", "original_label", "deciding")]
     return rows.groupBy("message_id").agg(*greatest, F.sum("reviews").alias("reviews"))

@@ -15,7 +15,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from spark-submit or from ``settings``."""
-    return SparkSession.builder.appName("riskmill").config(map=SETTINGS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("riskmill").config(map=SETTINGS | (settings or {})).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # Streams keep a state store per partition, and the default of 200 is far too many for one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -31,7 +31,7 @@ def read_cluster(spark: SparkSession, target: str, value: str | None) -> DataFra
     A plain filter on the copy gives the same rows; it skips the other files by their statistics.
     """
     table = Table(spark, target)
-    version = table.version()
+    version = table.published()
     by, values = version.notes["by"], version.notes["values"]
     cluster = values.index(value) + 1 if value in values else 0
     return table.read(version).where((F.col(_CLUSTER) == cluster) & F.col(by).eqNullSafe(value)).drop(_CLUSTER)

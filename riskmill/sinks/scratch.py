@@ -66,8 +66,12 @@ class Scratch:
         """Free a table that this run wrote and no longer needs."""
         if saved.path not in self._written:
             raise ValueError(f"{saved.path} was not written by this run")
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(saved.path)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._remove(saved.path)
+
+    def keep_only(self, *needed: Saved) -> None:
+        """Free every other table that this run wrote."""
+        for path in set(self._written) - {saved.path for saved in needed}:
+            self._remove(path)
 
     def advance(self, previous: Saved | None, rows: DataFrame, **totals: Column) -> Saved:
         """Save the next pass of an iteration and free the pass before it, if there is one."""
@@ -75,3 +79,7 @@ class Scratch:
         if previous:
             self.discard(previous)
         return saved
+
+    def _remove(self, written: str) -> None:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(written)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

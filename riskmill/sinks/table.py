@@ -72,20 +72,23 @@ class Table:
             number = int(newest.removesuffix(".json")) if newest else 0
         return Version(**json.loads(self._record(number).read_text())) if number else Version()
 
+    def published(self) -> Version:
+        """The current version of a table that has to exist."""
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return version
+
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self.version().number > 0
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
-        version = version or self.version()
-        if version.pending:
-            return self._with_pending_loads(version)
-        if version.number:
-            return self._stored_rows(version)
-        if self.schema:
+        version = version or (self.version() if self.schema else self.published())
+        if not version.number:
             return self._scan(StructType.fromDDL(self.schema), [])
-        raise FileNotFoundError(f"no table has been published at {self.path}")
+        return self._with_pending_loads(version) if version.pending else self._stored_rows(version)
 
     def replace(
         self,

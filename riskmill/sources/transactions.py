@@ -35,7 +35,7 @@ def fingerprint(spark: SparkSession, source: str, format: str = "parquet") -> st
     be anything, so its rows are hashed.
     """
     if format == "landed":
-        version = Table(spark, source).version()
+        version = Table(spark, source).published()
         return f"{version.number}:{version.folders[-1]}"
     if format == "table":
         evidence = scan_transactions(spark, source, format)

@@ -45,7 +45,7 @@ def test_stored_tables_are_created_by_the_first_run_and_unchanged_by_a_second(sp
     for _ in range(2):
         assert main(["load-accounts", raw, feed, f"{tmp_path}/accounts", "--through-hour", "744"]) == 0
         assert main(["backfill", raw, feed, f"{tmp_path}/days"]) == 0
-        assert main(["merge-reviews", feed, reviews, f"{tmp_path}/labels"]) == 0
+        assert main(["merge-reviews", feed, reviews, f"{tmp_path}/labels", "--through-hour", "744"]) == 0
     assert rows(Table(spark, f"{tmp_path}/accounts").read(), "origin_account", "total_transactions") == [("C1", 2)]
     assert rows(Table(spark, f"{tmp_path}/days").read(), "day_number", "txns", "added_txns") == [(1, 2, 1)]
     assert rows(LabelStore(spark, f"{tmp_path}/labels").read(), "is_fraud", "reviews") == [(1, 1)]
@@ -72,3 +72,12 @@ def test_a_query_is_run_by_name(spark, small_dir, capsys):
 def test_mistakes_are_reported_before_anything_runs(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["dashboard {0} {0}/out", "build {0} {0}/out --format landed --resume", "stream {0} {0} --job hourly --star {0}"],
+)
+def test_a_missing_table_is_named(spark, tmp_path, capsys, command):
+    assert main(command.format(tmp_path).split()) == 2
+    assert str(tmp_path) in capsys.readouterr().err

@@ -120,3 +120,11 @@ def test_starting_afresh_gives_unmatched_reviews_another_chance(spark, tmp_path)
         assert store.merge_reviews(reviews, "monday")
         assert rows(store.unmatched.read(), "review_id") == unmatched
     assert sorted(rows(store.read(), "message_id", "is_fraud")) == [(1, 0), (2, 1)]
+
+
+def test_new_messages_join_the_reviewed_ones_without_disturbing_them(spark, tmp_path):
+    store = LabelStore(spark, str(tmp_path))
+    store.store_messages(feed_frame(spark, [message(1)]))
+    store.merge_reviews(frame(spark, [review(7, 1, 750, 1)], LABEL_REVIEWS), "monday")
+    store.add_messages(feed_frame(spark, [message(1), message(2, 800), message(3, 801)]), 800)
+    assert sorted(rows(store.read(), "message_id", "is_fraud", "reviews")) == [(1, 1, 1), (2, 0, 0)]

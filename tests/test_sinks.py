@@ -134,6 +134,9 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_own_ones_are_freed(sp
     assert not Path(first.path).exists()
     with pytest.raises(ValueError):
         Scratch(spark, "trial").discard(second)
+    third = scratch.save(second.rows)
+    scratch.keep_only(second)
+    assert not Path(third.path).exists()
     assert ids(second.rows) == [2, 3]
 
 
