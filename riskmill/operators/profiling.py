@@ -12,6 +12,7 @@ from riskmill.operators.behaviour import sub_threshold_transfers
 from riskmill.operators.grids import with_every
 from riskmill.operators.ordering import number_rows
 from riskmill.operators.scoring import stg_transactions
+from riskmill.operators.skew import in_bounded_tasks
 
 # How many of the largest payments are looked at, per sender wanted, to find an amount worth filtering on.
 _SCOUTED_PER_SENDER = 50
@@ -73,7 +74,7 @@ def largest_txn_per_account(raw: DataFrame, limit: int | None = 20) -> DataFrame
     def leaders(rows: DataFrame) -> DataFrame:
         return _largest_per_sender(rows).orderBy(F.desc("amount"), "nameOrig").limit(limit)
 
-    scouted = leaders(payments.orderBy(F.desc("amount")).limit(limit * _SCOUTED_PER_SENDER)).collect()
+    scouted = leaders(in_bounded_tasks(payments).orderBy(F.desc("amount")).limit(limit * _SCOUTED_PER_SENDER)).collect()
     floor = scouted[-1].amount if scouted and len(scouted) == limit else None
     return leaders(payments if floor is None else payments.where(F.col("amount") >= floor))
 

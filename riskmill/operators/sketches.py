@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskmill.functions import day_number
 from riskmill.operators.evaluation import labelled
+from riskmill.operators.skew import in_bounded_tasks
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -27,7 +28,7 @@ def distinct_accounts_by_day(staged: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.isnotnull(account), F.xxhash64(account)), _HLL_BITS)
 
     days = (
-        staged.dropna(subset=["step_hour"])
+        in_bounded_tasks(staged.dropna(subset=["step_hour"]))
         .groupBy(day_number("step_hour").alias("day"))
         .agg(
             F.count("*").alias("txns"),
@@ -54,8 +55,7 @@ def amount_quantiles(
     """Percentiles of the amount by type and label, each within ``rank_error`` of its true rank."""
     amounts = F.percentile_approx("amount", [percentile / 100 for percentile in percentiles], round(1 / rank_error))
     return (
-        labelled(features)
-        .dropna(subset=["amount"])
+        in_bounded_tasks(labelled(features).dropna(subset=["amount"]))
         .groupBy("transaction_type", "is_fraud")
         .agg(F.count("*").alias("txns"), F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"))
         .selectExpr("*", "explode(amounts) AS (percentile, amount)")
@@ -72,7 +72,8 @@ def heavy_accounts(staged: DataFrame, share: float = 0.002) -> DataFrame:
     tracked, cut = round(20 / share), 0.75 * share
     sides = [F.col("origin_account").alias("sender"), F.col("dest_account").alias("receiver")]
     partial = (
-        staged.unpivot([], sides, "side", "account")
+        in_bounded_tasks(staged)
+        .unpivot([], sides, "side", "account")
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("side", "merge_group")
         .agg(F.count("*").alias("payments"), F.expr(f"approx_top_k_accumulate(account, {tracked}) AS sketch"))

@@ -7,11 +7,13 @@ own and everything else keeps the cheapest plan. Which keys count as busy affect
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 # A key with fewer rows than this is never worth splitting.
 BUSY_ROWS = 10_000
@@ -19,6 +21,8 @@ BUSY_ROWS = 10_000
 MAX_BUSY_KEYS = 1_000
 # How often a key of just BUSY_ROWS rows is expected in the sample that finds it.
 _SIGHTINGS = 20
+# Enough tasks for every core of a large cluster, yet far fewer than a large table has splits.
+MAX_SCAN_TASKS = 16_000
 
 LANE = "_lane"
 
@@ -28,6 +32,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, with the splits of a huge scan shared among at most ``MAX_SCAN_TASKS`` tasks. No shuffle.
+
+    Use it where every task leaves something behind: a summary for a single task to merge, or a small file.
+    """
+    return rows.coalesce(MAX_SCAN_TASKS)
+
+
 @dataclass(frozen=True)
 class BusyKeys:
     """The hashes of at most ``MAX_BUSY_KEYS`` keys, each to be spread over ``lanes`` tasks."""
@@ -94,3 +106,19 @@ def lookup(
     if not busy:
         return rows.join(table, list(keys), how)
     return busy.spread(rows, keys).join(busy.replicate(table, keys), [*keys, LANE], how).drop(LANE)
+
+
+def merge_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Reduce the identical rows among each few thousand to one, with its number of ``copies``, without a shuffle.
+
+    Spark combines rows before the shuffle of an aggregation, but not before a stream's de-duplication or
+    join. This stands in for that, so that a flood of one row does not all travel to the task with its state.
+    """
+    names = rows.columns
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*names, "count_all"]).rename_columns([*names, "copies"]).to_batches()
+
+    return rows.mapInArrow(merge, StructType([*rows.schema, StructField("copies", LongType())]))

@@ -16,6 +16,7 @@ from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.functions import money_sum
 from riskmill.operators import quality, scoring, star
 from riskmill.operators.grids import small_report
+from riskmill.operators.skew import in_bounded_tasks
 from riskmill.sinks.table import Table, publish_view
 from riskmill.sources.transactions import fingerprint, scan_transactions
 
@@ -141,7 +142,7 @@ class Warehouse:
     def build_with_quarantine(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
         """Set defective rows aside and build a star that passes every test. Returns each dataset's row count."""
         sound, defective = quality.split_by_staging_tests(raw)
-        quarantined = self.quarantine.replace(defective)
+        quarantined = self.quarantine.replace(in_bounded_tasks(defective))
         built = self.build(sound, screen)
         built.require_tests()
         counts = [

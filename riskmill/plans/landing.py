@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskmill.operators import parsing
 from riskmill.operators.quality import DataQualityError
 from riskmill.operators.sampling import LEGITIMATE_FRACTION, sample_keep_positives
+from riskmill.operators.skew import in_bounded_tasks
 from riskmill.sinks.table import Table
 from riskmill.sources.deliveries import read_lines
 
@@ -34,7 +35,7 @@ def land_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     delivered = Observation()
     measured = labelled.observe(delivered, F.count_if(well_formed).alias("row_count"), _label_total())
     # No shuffle may follow: tasks before one are counted again when a lost executor's output is rebuilt.
-    zone.quarantine.replace(parsing.quarantined_lines(measured))
+    zone.quarantine.replace(in_bounded_tasks(parsing.quarantined_lines(measured)))
 
     def audit(stored: DataFrame) -> None:
         found = stored.agg(F.count("*").alias("row_count"), _label_total()).first().asDict()
@@ -52,7 +53,7 @@ def store_sample(raw: DataFrame, target: str, fraction: float = LEGITIMATE_FRACT
         if found != expected:
             raise DataQualityError(f"the sample holds {found} of {expected} frauds")
 
-    sample = sample_keep_positives(raw, fraction, seed)
+    sample = in_bounded_tasks(sample_keep_positives(raw, fraction, seed))
     return Table(raw.sparkSession, target).replace(sample, {"fraction": fraction, "seed": seed}, audit)
 
 

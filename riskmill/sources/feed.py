@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from riskmill.operators.skew import merge_nearby_copies
 from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
 
 # A stream that starts on a backlog works through it in batches of this size.
@@ -39,6 +40,8 @@ def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
     """
     identity = [name for name in envelope(messages) if name != "arrival_hour"]
     needed = messages.select(*identity, *columns) if columns else messages
+    if needed.isStreaming:
+        needed = merge_nearby_copies(needed).drop("copies")
     return needed.dropDuplicates(identity).drop(_ARRIVAL_TIME)
 
 

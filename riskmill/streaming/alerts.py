@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.operators.scoring import score_payments
-from riskmill.operators.skew import lookup
+from riskmill.operators.skew import lookup, merge_nearby_copies
 from riskmill.operators.triage import route
 from riskmill.sinks.table import KeyedTable, Load, Table
 from riskmill.sources.feed import each_message_once, envelope
@@ -70,9 +70,9 @@ class ReviewOutcomes(StreamJob):
         alerts = each_message_once(deliveries, "arrival_hour", "risk_score")
         wait = F.expr("review_hour - arrival_hour")
         reviewed = (
-            alerts.join(reviews.select("message_id", "review_hour"), "message_id")
+            alerts.join(merge_nearby_copies(reviews.select("message_id", "review_hour")), "message_id")
             .where(wait.between(0, self.deadline_hours))
-            .select(*alerts.columns, F.lit(1).alias("timely_reviews"), wait.alias("hours_to_review"))
+            .select(*alerts.columns, F.col("copies").alias("timely_reviews"), wait.alias("hours_to_review"))
         )
         raised = deliveries.select(*alerts.columns, F.lit(0).alias("timely_reviews"))
         return reviewed.unionByName(raised, allowMissingColumns=True)

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from riskmill.operators import profiling, star
-from riskmill.queries import dashboard, evaluation, exploration, inputs, quality, web
+from riskmill.operators import profiling, skew, star
+from riskmill.plans.landing import store_sample
+from riskmill.queries import dashboard, estimates, evaluation, exploration, inputs, quality, web
 from riskmill.sinks.clustered import read_cluster, write_clustered
-from tests.support import plan_of
+from tests.support import data_files, plan_of
 
 
 def read_schemas(result):
@@ -68,3 +69,17 @@ def test_a_cluster_is_chosen_by_folder(spark, boundary, tmp_path):
     write_clustered(boundary, str(tmp_path))
     plan = plan_of(profiling.count_of_type(read_cluster(spark, str(tmp_path), "TRANSFER")))
     assert re.search(r"PartitionFilters: \[.*cluster_number#\d+L = 2", plan)
+
+
+def test_sketches_bound_their_tasks_and_still_read_only_their_columns(spark, small_dir):
+    quantiles = estimates.approx_amount_quantiles(spark, small_dir)
+    assert "Coalesce" in plan_of(quantiles)
+    assert read_schemas(quantiles) == ["struct<type:string,amount:double,isFraud:bigint>"]
+    heavy = estimates.approx_heavy_accounts(spark, small_dir)
+    assert read_schemas(heavy) == ["struct<nameOrig:string,nameDest:string>"]
+
+
+def test_a_selective_write_does_not_leave_a_file_per_split(boundary, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SCAN_TASKS", 2)
+    assert store_sample(boundary.repartition(6), str(tmp_path), fraction=1).count() == 12
+    assert len(data_files(tmp_path)) == 2

@@ -90,3 +90,10 @@ def test_a_huge_count_is_expanded_by_many_tasks(spark):
     per_task = copies.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copy")).collect()
     assert sum(row[2] for row in per_task) == 3_000_001 * 3_000_002 // 2
     assert max(row[1] for row in per_task) < 1_000_000
+
+
+def test_merging_nearby_copies_loses_none_and_tames_a_flood(spark):
+    flooded = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS key", "string(NULL) AS note")
+    merged = skew.merge_nearby_copies(flooded)
+    assert bag(merged.groupBy("key", "note").sum("copies")) == bag(flooded.groupBy("key", "note").count())
+    assert merged.where("key IS NULL").count() <= 10

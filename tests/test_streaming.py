@@ -130,14 +130,15 @@ def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue, horiz
     assert queue.catch_up(job, broken, broken) == [(744, 3, 1, 1, 0, 0, 1, 0, 1), (745, 2, 2, 0, 1, 1, 0, 1, 1)]
 
 
-def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path):
+@pytest.mark.parametrize("horizon_hours", [None, 0])
+def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path, horizon_hours):
     job = streaming.ReviewOutcomes(spark, queue.target)
 
     def catch_up(name, messages, reviews):
         queue.deliver(*messages)
         write_parquet(tmp_path / "reviews" / name, reviews, LABEL_REVIEWS)
         verdicts = stream_reviews(spark, str(tmp_path / "reviews"))
-        job.start(stream_feed(spark, str(queue.inbox)), verdicts).awaitTermination()
+        job.start(stream_feed(spark, str(queue.inbox), horizon_hours=horizon_hours), verdicts).awaitTermination()
         return sorted(rows(job.read()))
 
     one, two, three = (message(message_id, **SUSPICIOUS) for message_id in (1, 2, 3))
@@ -148,6 +149,8 @@ def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path)
         (2, 744, 2, 1, 48, False),
         (3, 744, 2, 0, None, True),
     ]
+    flood = [review(review_id, 3, 745, 1) for review_id in range(10, 510)]
+    assert catch_up("c.parquet", [three] * 500, flood)[-1] == (3, 744, 2, 500, 1, False)
 
 
 def test_files_land_once_while_the_job_runs_and_after_a_restart(spark, queue):
