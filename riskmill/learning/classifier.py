@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions import hour_of_day
-from riskmill.learning.features import direction, feature_vector, magnitude
+from riskmill.learning.features import direction, feature_vector, leaf_share, magnitude
 from riskmill.operators.evaluation import labelled
 from riskmill.operators.scoring import BALANCE_ERRORS, BALANCES, FLAGS
 from riskmill.operators.signals import area_under_roc
@@ -44,7 +44,7 @@ def train_classifier(mart: DataFrame, path: str, trees: int = 20, depth: int = 6
         predictionCol="fraud_probability",
         numTrees=trees,
         maxDepth=depth,
-        minWeightFractionPerNode=min(_SMALLEST_LEAF / examples.totals["txns"], 0.25),
+        minWeightFractionPerNode=leaf_share(_SMALLEST_LEAF, examples.totals["txns"]),
         bootstrap=False,
         seed=seed,
     )

@@ -27,6 +27,11 @@ def direction(money: Column) -> Column:
     return (money >= HALF_CENT).cast("int") - (money <= -HALF_CENT).cast("int")
 
 
+def leaf_share(smallest_leaf: int, payments: int) -> float:
+    """A smallest number of payments per leaf as the share of all weight that Spark's trees ask for."""
+    return min(smallest_leaf / payments, 0.25)
+
+
 def feature_vector(values: list[Column]) -> Column:
     """The values as the ``features`` column that Spark's learners expect."""
     return array_to_vector(F.array(*values).cast("array<double>")).alias("features")

@@ -1,23 +1,31 @@
-"""A few auditable rules learned from the labels: the leaves of a shallow decision tree."""
+"""A few auditable rules learned from the labels: the leaves of a shallow decision tree.
+
+Rules may only compare with round limits. That keeps them readable, and makes all payments between the
+same limits interchangeable: one scan reduces them to weighted examples, on which the rules are both
+learned and counted exactly.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.functions.money import HALF_CENT
-from riskmill.learning.features import complete_examples, feature_vector
+from riskmill.learning.features import complete_examples, feature_vector, leaf_share
 from riskmill.operators.grids import small_report
 from riskmill.operators.scoring import BALANCE_ERRORS, BALANCES, STAGED_NAMES
-from riskmill.sinks.scratch import fresh_folder
+from riskmill.sinks.scratch import Saved, Scratch, fresh_folder
 
 # Rules are written in the raw table's names, so that they can be run on the source as they stand.
 _RAW_NAMES = {staged: raw for raw, staged in STAGED_NAMES.items()}
+# Half a cent, then 1, 2, 5, 10, 20, 50 and so on.
+_ROUND_SUMS = (HALF_CENT, *[digit * 10.0**power for power in range(13) for digit in (1, 2, 5)])
+_SMALLEST_LEAF = 5
 
 
 @dataclass(frozen=True)
@@ -40,17 +48,22 @@ def learn_readable_rules(features: DataFrame, depth: int = 4, screen: Screen = D
     A tree is grown greedily and can miss signals that only work together. It is therefore measured
     against the hand-written split on amount and emptied sender, and proposed only if it is as pure.
     """
-    columns = ("amount", *BALANCES, *BALANCE_ERRORS)
-    names = [_RAW_NAMES.get(column, column) for column in columns]
-    examples = complete_examples(features).select(*columns, "is_fraud").toDF(*names, "is_fraud")
+    # The errors get no limit at 0, so that no rule can hinge on their floating-point residue.
+    shared = {sign * value for value in _ROUND_SUMS for sign in (-1, 1)}
+    limits = {_RAW_NAMES[name]: sorted(shared | {0.0, float(screen.large_amount)}) for name in ("amount", *BALANCES)}
+    limits |= dict.fromkeys(BALANCE_ERRORS, sorted(shared))
     hand_written = [
         f"amount {size} {_number(screen.large_amount)} AND newbalanceOrig {left} 0"
         for size in ("<=", ">")
         for left in ("<=", ">")
     ]
+    scratch = Scratch(features.sparkSession, "readable-rules")
+    payments = complete_examples(features).withColumnsRenamed(_RAW_NAMES)
+    examples = scratch.save(_between_limits(payments, limits), txns=F.sum("txns"))
     rules: list[Rule] = []
-    if not examples.isEmpty():
-        rules = min(_measure(examples, [_tree_conditions(examples, names, depth), hand_written]), key=_impurity)
+    if examples.count:
+        rules = min(_measure(examples.rows, [_tree_conditions(examples, limits, depth), hand_written]), key=_impurity)
+    scratch.discard(examples)
     rules.sort(key=lambda rule: (-rule.fraud_rate, -rule.txns, rule.condition))
     return small_report(
         features.sparkSession,
@@ -59,37 +72,53 @@ def learn_readable_rules(features: DataFrame, depth: int = 4, screen: Screen = D
     )
 
 
-def _tree_conditions(examples: DataFrame, names: Sequence[str], depth: int) -> list[str]:
+def _between_limits(payments: DataFrame, limits: dict[str, list[float]]) -> DataFrame:
+    """Count payments and frauds with every value raised to its next limit, which changes no comparison with one."""
+    # Buckets include their lower end and rules their upper one, so the values are bucketed negated.
+    negated = payments.select("isFraud", *[(0 - F.col(name)).alias(f"minus_{name}") for name in limits])
+    splits = [[-math.inf, *[0 - limit for limit in reversed(own)], math.inf] for own in limits.values()]
+    buckets = Bucketizer(splitsArray=splits, inputCols=negated.columns[1:], outputCols=list(limits)).transform(negated)
+
+    def upper_end(name: str) -> str:
+        ends = ", ".join(f"{end!r}D" for end in (2 * limits[name][-1], *reversed(limits[name])))
+        return f"array({ends})[int({name})] AS {name}"
+
+    counts = buckets.groupBy(*limits).agg(F.count("*").alias("txns"), F.sum("isFraud").alias("frauds"))
+    return counts.selectExpr(*map(upper_end, limits), "txns", "frauds")
+
+
+def _tree_conditions(examples: Saved, limits: dict[str, list[float]], depth: int) -> list[str]:
     """Grow a tree and spell out its leaves. A regression tree keeps the splits that only change a rate."""
-    spark = examples.sparkSession
-    learner = DecisionTreeRegressor(labelCol="is_fraud", maxDepth=depth, maxBins=256, minInstancesPerNode=5, seed=0)
+    spark, names = examples.rows.sparkSession, list(limits)
+    smallest = leaf_share(_SMALLEST_LEAF, examples.totals["txns"])
+    learner = DecisionTreeRegressor(weightCol="txns", maxDepth=depth, maxBins=128, minWeightFractionPerNode=smallest)
+    vectors = examples.rows.select(feature_vector(list(map(F.col, names))), F.expr("frauds / txns AS label"), "txns")
     path = fresh_folder(spark, "rule-tree")
-    # In whole cents, so that no rule can hinge on the floating-point residue of a balance error.
-    cents = feature_vector([F.rint(F.col(name) * 100) + 0.0 for name in names])
-    learner.fit(examples.select(cents, "is_fraud")).save(path)
+    learner.setSeed(0).fit(vectors).save(path)
     nodes = {node.id: node for node in spark.read.parquet(f"{path}/data").collect()}
 
-    def leaves(node: Row, comparisons: tuple[str, ...]) -> Iterator[str]:
+    def leaves(node: Row, bounds: dict[str, str]) -> Iterator[str]:
+        """A deeper bound on the same side of a column is the tighter one, and replaces the earlier."""
         if node.leftChild < 0:
-            yield " AND ".join(comparisons) or "TRUE"
+            yield " AND ".join(f"{side} {limit}" for side, limit in bounds.items()) or "TRUE"
             return
-        name = names[node.split.featureIndex]
-        limit = _number(math.floor(node.split.leftCategoriesOrThreshold[0]) / 100 + HALF_CENT)
-        yield from leaves(nodes[node.leftChild], (*comparisons, f"{name} <= {limit}"))
-        yield from leaves(nodes[node.rightChild], (*comparisons, f"{name} > {limit}"))
+        name, cut = names[node.split.featureIndex], node.split.leftCategoriesOrThreshold[0]
+        limit = _number(max(limit for limit in limits[name] if limit <= cut))
+        yield from leaves(nodes[node.leftChild], bounds | {f"{name} <=": limit})
+        yield from leaves(nodes[node.rightChild], bounds | {f"{name} >": limit})
 
-    return list(leaves(nodes[0], ()))
+    return list(leaves(nodes[0], {}))
 
 
 def _measure(examples: DataFrame, candidates: Sequence[Sequence[str]]) -> list[list[Rule]]:
-    """Count what every condition of every candidate covers, in one scan. Unmet conditions are dropped."""
+    """Count what every condition of every candidate covers. Unmet conditions are dropped."""
 
     def first_met(conditions: Sequence[str]) -> Column:
         return F.coalesce(*[F.when(F.expr(condition), index) for index, condition in enumerate(conditions)])
 
-    met = examples.select("is_fraud", F.posexplode(F.array(*map(first_met, candidates))).alias("candidate", "rule"))
+    met = examples.select("*", F.posexplode(F.array(*map(first_met, candidates))).alias("candidate", "rule"))
+    coverage = met.groupBy("candidate", "rule").agg(F.sum("txns"), F.sum("frauds"))
     measured: list[list[Rule]] = [[] for _ in candidates]
-    coverage = met.groupBy("candidate", "rule").agg(F.count("*"), F.sum("is_fraud"))
     for candidate, rule, txns, frauds in coverage.collect():
         measured[candidate].append(Rule(candidates[candidate][rule], txns, frauds))
     return measured
@@ -99,6 +128,5 @@ def _impurity(rules: Sequence[Rule]) -> float:
     return sum(rule.frauds * (1 - rule.fraud_rate) for rule in rules)
 
 
-def _number(value: float) -> str:
-    """A limit as plain decimal text, to a tenth of a cent."""
-    return f"{Decimal(f'{value:.3f}').normalize():f}"
+def _number(limit: float) -> str:
+    return repr(float(limit)).removesuffix(".0")

@@ -24,7 +24,8 @@ def learn_rule_weights(mart: DataFrame, penalty: float = 0.0005) -> DataFrame:
     of them count, and the weights move by less than a thousandth.
     """
     errors = [(F.rint(F.log1p(F.abs(error)) * _STEPS) / _STEPS).alias(error) for error in BALANCE_ERRORS]
-    examples = Scratch(mart.sparkSession, "rule-weights").save(
+    scratch = Scratch(mart.sparkSession, "rule-weights")
+    examples = scratch.save(
         complete_examples(mart).groupBy(*FLAGS, *errors, "is_fraud").agg(F.count("*").alias("txns")),
         txns=F.expr("coalesce(sum(txns), 0)"),
         both_labels=F.expr("min(is_fraud) < max(is_fraud)"),
@@ -38,5 +39,6 @@ def learn_rule_weights(mart: DataFrame, penalty: float = 0.0005) -> DataFrame:
         vector = feature_vector([F.col(name) for name in (*FLAGS, *BALANCE_ERRORS)])
         model = learner.fit(examples.rows.select(vector, "is_fraud", "txns"))
         weights = [model.intercept, *model.coefficients.toArray().tolist()]
+    scratch.discard(examples)
     rows = [(term, weight, examples.totals["txns"]) for term, weight in zip(TERMS, weights)]
     return small_report(mart.sparkSession, rows, "term string, weight double, train_rows long")
