@@ -7,8 +7,9 @@ own and everything else keeps the cheapest plan. Which keys count as busy affect
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ BUSY_ROWS = 10_000
 MAX_BUSY_KEYS = 1_000
 # How often a key of just BUSY_ROWS rows is expected in the sample that finds it.
 _SIGHTINGS = 20
+# Lanes are smaller than a task's fair share, because a task may be dealt several.
+_LANES_PER_TASK = 4
 # Enough tasks for every core of a large cluster, yet far fewer than a large table has splits.
 MAX_SCAN_TASKS = 16_000
 
@@ -42,10 +45,12 @@ def in_bounded_tasks(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The hashes of at most ``MAX_BUSY_KEYS`` keys, each to be spread over ``lanes`` tasks."""
+    """The hashes of at most ``MAX_BUSY_KEYS`` keys, busiest first, each with the ``lanes`` to spread it over.
 
-    hashes: tuple[int, ...] = ()
-    lanes: int = 1
+    A key's lanes follow its share of the rows, so all lanes together are a few times the number of tasks.
+    """
+
+    lanes: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> BusyKeys:
@@ -55,18 +60,28 @@ class BusyKeys:
     @classmethod
     def find_each(cls, rows: DataFrame, *key_sets: Sequence[str]) -> list[BusyKeys]:
         """The same for several choices of key, from a single sample."""
-        sightings = min(_SIGHTINGS, BUSY_ROWS)
-        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_set", "hash")
+        sightings, tasks = min(_SIGHTINGS, BUSY_ROWS), shuffle_partitions(rows)
+        # The last key is the same for all rows, so its count, the largest, is the size of the sample.
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets], F.lit(0))).alias("key_set", "hash")
         sample = rows.select(*sorted(set().union(*key_sets))).sample(sightings / BUSY_ROWS, seed=0)
-        counts = sample.select(hashes).groupBy("key_set", "hash").count().where(F.col("count") >= sightings)
-        busiest = counts.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS * len(key_sets)).collect()
-        return [
-            cls(tuple(row.hash for row in busiest if row.key_set == index)[:MAX_BUSY_KEYS], shuffle_partitions(rows))
-            for index in range(len(key_sets))
-        ]
+        counts = sample.select(hashes).groupBy("key_set", "hash").agg(F.count("*").alias("seen"))
+        frequent = counts.where(F.col("seen") >= sightings).orderBy(F.desc("seen"))
+        busiest = frequent.limit(MAX_BUSY_KEYS * len(key_sets) + 1).collect()
+
+        def lanes(key_set: int) -> dict[int, int]:
+            own = [row for row in busiest if row.key_set == key_set][:MAX_BUSY_KEYS]
+            shares = {row.hash: row.seen / busiest[0].seen for row in own}
+            return {value: min(tasks, math.ceil(share * tasks * _LANES_PER_TASK)) for value, share in shares.items()}
+
+        return [cls(lanes(key_set)) for key_set in range(len(key_sets))]
+
+    @property
+    def hashes(self) -> tuple[int, ...]:
+        """The hashes of the busy keys."""
+        return tuple(self.lanes)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.lanes)
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is busy. Never null, because null is a key like any other."""
@@ -81,14 +96,17 @@ class BusyKeys:
         Unlike a random salt, a partition number is the same when a lost task is run again. Unlike a
         hash of the row, it also separates identical copies.
         """
-        return rows.withColumn(LANE, F.when(self.contain(keys), F.spark_partition_id() % self.lanes).otherwise(0))
+        return rows.withColumn(LANE, F.spark_partition_id() % self._lanes_of(keys))
 
     def replicate(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The other side of ``spread``: rows of busy keys once per lane, other rows in lane 0."""
+        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._lanes_of(keys) - 1)))
+
+    def _lanes_of(self, keys: Sequence[str]) -> Column:
         if not self:
-            return table.withColumn(LANE, F.lit(0))
-        last_lane = F.when(self.contain(keys), self.lanes - 1).otherwise(0)
-        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+            return F.lit(1)
+        by_hash = F.expr(f"map({', '.join(f'{value}L, {lanes}' for value, lanes in self.lanes.items())})")
+        return F.when(self.contain(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
 
 
 def lookup(

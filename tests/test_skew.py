@@ -30,6 +30,12 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread_evenly(spark):
     assert rows(busy.spread(keyed, ["key"]).groupBy("key", LANE).count().agg(F.max("count"))) == [(10_000,)]
 
 
+def test_a_key_gets_lanes_in_proportion_to_its_rows(spark):
+    keyed = spark.range(2_000_000).selectExpr("if(id % 3 = 0, -1, if(id % 40 = 1, -2, id)) AS key")
+    copies = BusyKeys.find(keyed, ["key"]).replicate(spark.range(-2, 1).toDF("key"), ["key"])
+    assert bag(copies, "key") == {(-1,): 8, (-2,): 1, (0,): 1}
+
+
 def test_no_key_is_busy_in_even_data(spark):
     assert not BusyKeys.find(spark.range(200_000), ["id"])
 
