@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or sessions."""
+"""Transformations from DataFrames to DataFrames. They publish nothing and change no settings."""

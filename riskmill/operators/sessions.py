@@ -1,5 +1,7 @@
 """Web sessions, each of which holds its hits as an array of nested records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +13,13 @@ def explode_hits(sessions: DataFrame, array: str = "hits") -> DataFrame:
 
 def flatten_hits(sessions: DataFrame) -> DataFrame:
     """A flat table of all hits, each with its session and day."""
-    return explode_hits(sessions).selectExpr(
-        "session_id",
-        "shard_day",
-        "hit.hitNumber AS hit_number",
-        "hit.type AS hit_type",
-        "hit.page.pagePath AS page_path",
-    )
+    fields = {"hit_number": "hitNumber", "hit_type": "type", "page_path": "page.pagePath"}
+    return _hit_fields(sessions, ["session_id", "shard_day"], fields)
 
 
 def page_views(sessions: DataFrame, *keep: str) -> DataFrame:
-    """One row per viewed ``page``, after the session columns named in ``keep``.
-
-    Exploding whole hits would read all their fields. Zipping the two needed ones reads only those.
-    """
-    hits = sessions.selectExpr(*keep, "inline(arrays_zip(hits.type, hits.page.pagePath)) AS (hit_type, page)")
+    """One row per viewed ``page``, after the session columns named in ``keep``."""
+    hits = _hit_fields(sessions, keep, {"hit_type": "type", "page": "page.pagePath"})
     return hits.where("hit_type = 'PAGE'").drop("hit_type")
 
 
@@ -58,3 +52,9 @@ def daily_page_traffic(sessions: DataFrame) -> DataFrame:
         .join(day_totals, "day")
         .selectExpr("day", "page", "hits", "sessions", "visitors", "hits / day_hits AS day_share")
     )
+
+
+def _hit_fields(sessions: DataFrame, keep: Sequence[str], fields: dict[str, str]) -> DataFrame:
+    """Exploding whole hits would read all their fields. Zipping the needed ones first reads only those."""
+    zipped = F.arrays_zip(*[F.col(f"hits.{field}").alias(name) for name, field in fields.items()])
+    return explode_hits(sessions.withColumn("hits", zipped)).selectExpr(*keep, "hit.*")

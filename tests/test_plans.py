@@ -35,6 +35,7 @@ def test_page_reports_leave_other_nested_fields_unread(spark, small_dir):
     (schema,) = read_schemas(web.top_pages(spark, small_dir))
     assert "pagePath" in schema
     assert not re.search("pageTitle|hitNumber|visitor_id", schema)
+    assert "pageTitle" not in read_schemas(web.flatten_session_hits(spark, small_dir))[0]
 
 
 @pytest.mark.parametrize("query", [dashboard.top_accounts_by_flags, exploration.repeat_accounts, web.top_pages])
