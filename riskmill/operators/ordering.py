@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.operators.skew import BusyKeys, lookup, shuffle_partitions
+from riskmill.sinks.scratch import Scratch
 
 # Bands per factor of e in the last order column. The values of a fine band lie within 1.6% of each
 # other; coarse bands do where an earlier order column has already cut the group up.
@@ -23,15 +24,24 @@ _FINE_BANDS, _COARSE_BANDS = 64, 4
 # The most copies of one row that a single task produces at a time.
 _COPIES_PER_CHUNK = 100_000
 
-_SLICE = ["_band", "_slice"]
+# The hash adds nothing to the key, but lets a sort tell slices apart without comparing structs.
+_SLICE = ["_slice_hash", "_slice"]
 
 
 def _sliced(cells: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the slice keys. Neither is ever null, so a plain join can share the window's shuffle."""
     value = F.col(order[-1])
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * (_COARSE_BANDS if order[:-1] else _FINE_BANDS))
-    banded = cells.withColumn("_band", F.coalesce(band, F.lit(-(2**63))))
-    return banded.withColumn("_slice", F.struct(*group, *order[:-1], "_band"))
+    key = F.struct(*group, *order[:-1], F.coalesce(band, F.lit(-(2**63))).alias("_band"))
+    return cells.withColumn("_slice", key).withColumn("_slice_hash", F.xxhash64("_slice"))
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame) -> DataFrame:
+    """Give every cell its slice's summary row.
+
+    The number of tasks is fixed, because one group's rows compress so well that Spark would merge them again.
+    """
+    return sliced.repartition(shuffle_partitions(sliced), *_SLICE).join(carried, _SLICE)
 
 
 def running_totals(
@@ -54,7 +64,7 @@ def running_totals(
     earlier = whole_group.orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*_SLICE).orderBy(direction(order[-1])).rowsBetween(Window.unboundedPreceding, 0)
     carried = (
-        sliced.groupBy(*group, *_SLICE)
+        sliced.groupBy(*_SLICE, *group)
         .agg(*[F.sum(column).alias(name) for name, column in (totals | overall).items()])
         .select(
             *_SLICE,
@@ -63,7 +73,7 @@ def running_totals(
         )
     )
     return (
-        sliced.join(carried, _SLICE)
+        _with_carried(sliced, carried)
         .withColumns({name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()})
         .drop(*_SLICE)
     )
@@ -123,12 +133,12 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], tie_break: Se
         return ordinary
     cells = _sliced(split.cells, [key], order)
     carried = (
-        cells.groupBy(key, *_SLICE)
+        cells.groupBy(*_SLICE, key)
         .agg(F.max(own).alias("_last"))
         .select(*_SLICE, F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carried"))
     )
     cell_before = F.coalesce(F.lag(own).over(Window.partitionBy(*_SLICE).orderBy(*sort)), "_carried")
-    linked = cells.join(carried, _SLICE).select(key, *sort, "_copies", cell_before.alias(name))
+    linked = _with_carried(cells, carried).select(key, *sort, "_copies", cell_before.alias(name))
     row_before = F.when(F.col("_copy") == 1, F.col(name)).otherwise(own)
     return ordinary.unionByName(split.as_rows(linked).select(key, *sort, row_before.alias(name)))
 
@@ -164,4 +174,6 @@ def with_trailing(rows: DataFrame, keys: Sequence[str], time: str, measures: dic
         return ordinary
     crowded = rows.where(is_busy)
     steps = crowded.groupBy(*keys, time).agg(*[m.combine(m.value).alias(name) for name, m in measures.items()])
-    return ordinary.unionByName(lookup(crowded, over_frames(steps), [*keys, time], busy=busy_steps))
+    # Once stored, the steps have a known size. If that is small, Spark joins them without shuffling the rows.
+    totals = Scratch(rows.sparkSession, "busy-steps").save(over_frames(steps))
+    return ordinary.unionByName(lookup(crowded, totals.rows, [*keys, time], busy=busy_steps))

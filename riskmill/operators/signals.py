@@ -1,7 +1,8 @@
 """Exact rank statistics of the fraud signals: curves, areas under them, and medians.
 
 Each counts the payments per distinct value first and then accumulates those counts in slices, so
-no group is ever sorted or held in one task.
+no group is ever sorted or held in one task. The slices and their summaries use the same counts,
+which lets Spark compute them from one scan.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,21 +33,21 @@ def area_under_roc(scored: DataFrame, signals: dict[str, Column]) -> DataFrame:
     """
     values = (
         labelled(scored)
-        .unpivot("is_fraud", [value.cast("double").alias(name) for name, value in signals.items()], "signal", "value")
+        .select("is_fraud", _stacked(signals).alias("signal", "value"))
         .dropna(subset=["value"])
         .groupBy("signal", "value")
         .agg(*_label_counts())
     )
-    ranked = running_totals(values, ["signal"], ["value"], {"legitimate_up_to": "legitimate"})
+    ranked = running_totals(values, ["signal"], ["value"], {"legitimate_up_to": "legitimate"}, {"in_all": "frauds"})
     # The number of pairs outgrows 64 bits long before the number of rows does.
     pairs_won = F.expr("sum(frauds * (legitimate_up_to - legitimate / 2))")
     return (
         with_every(ranked, signal=list(signals))
         .groupBy("signal")
         .agg(
-            F.expr("coalesce(sum(frauds), 0) AS frauds"),
+            F.expr("coalesce(max(in_all), 0) AS frauds"),
             F.expr("coalesce(sum(legitimate), 0) AS legitimate"),
-            ratio(pairs_won, F.expr("double(sum(frauds)) * sum(legitimate)")).alias("auc"),
+            ratio(pairs_won, F.expr("double(max(in_all)) * sum(legitimate)")).alias("auc"),
         )
     )
 
@@ -61,13 +62,14 @@ def signal_ranking(scored: DataFrame) -> DataFrame:
 def balance_error_by_label(features: DataFrame) -> DataFrame:
     """How often and how far each side's balances fail to reconcile, by type and label."""
     group = ["transaction_type", "is_fraud", "side"]
-    sides = [F.abs(error).alias(side) for side, error in zip(("origin", "dest"), BALANCE_ERRORS)]
+    sides = {side: F.abs(error) for side, error in zip(("origin", "dest"), BALANCE_ERRORS)}
     gaps = (
         labelled(features)
-        .unpivot(group[:2], sides, "side", "error")
-        .groupBy(*group, F.when(F.col("error") >= HALF_CENT, F.col("error")).alias("gap"))
-        .agg(F.count("*").alias("txns"), F.count_if(F.isnull("error")).alias("missing"))
-        .withColumn("unreconciled", F.expr("if(gap IS NULL, 0, txns)"))
+        .select("transaction_type", "is_fraud", _stacked(sides).alias("side", "error"))
+        .withColumns({"unknown": F.isnull("error"), "gap": F.when(F.col("error") >= HALF_CENT, F.col("error"))})
+        .groupBy(*group, "unknown", "gap")
+        .agg(F.count("*").alias("txns"))
+        .selectExpr(*group, "gap", "txns", "if(unknown, txns, 0) AS missing", "nvl2(gap, txns, 0) AS unreconciled")
     )
     ranked = running_totals(gaps, group, ["gap"], {"up_to": "unreconciled"}, overall={"in_all": "unreconciled"})
     # The gaps whose run of ranks touches the halfway mark: one value, or the two on either side of it.
@@ -79,5 +81,11 @@ def balance_error_by_label(features: DataFrame) -> DataFrame:
     )
 
 
+def _stacked(values: dict[str, Column]) -> Column:
+    """A row for each named value. Spark would not see that two uses of an ``unpivot`` are the same scan."""
+    pairs = [part for name, value in values.items() for part in (F.lit(name), value.cast("double"))]
+    return F.stack(F.lit(len(values)), *pairs)
+
+
 def _label_counts() -> list[Column]:
     return [F.expr("count_if(is_fraud = 1) AS frauds"), F.expr("count_if(is_fraud = 0) AS legitimate")]

@@ -84,3 +84,13 @@ def test_a_selective_write_does_not_leave_a_file_per_split(boundary, tmp_path, m
     monkeypatch.setattr(skew, "MAX_SCAN_TASKS", 2)
     assert store_sample(boundary.repartition(6), str(tmp_path), fraction=1).count() == 12
     assert len(data_files(tmp_path)) == 2
+
+
+@pytest.mark.parametrize(
+    "query", [evaluation.amount_cutoff_curve, evaluation.signal_ranking, evaluation.balance_error_by_label]
+)
+def test_rank_statistics_reuse_their_one_scan(spark, small_dir, query):
+    result = query(spark, small_dir)
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
