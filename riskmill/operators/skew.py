@@ -28,11 +28,18 @@ _LANES_PER_TASK = 4
 MAX_SCAN_TASKS = 16_000
 
 LANE = "_lane"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle that Spark will not resize: the session's setting.
+
+    A local session without one gets a task per core, because the default of 200 is far too many there.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskmill.operators.skew import PARTITIONS_SETTING, shuffle_partitions
 from riskmill.sinks.table import Load, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -59,8 +60,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as "1 minute", or else catch up with the input and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _state_settings(self.spark):
+        plan = self.transform(*streams)
+        writer = plan.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with _state_settings(plan):
             return writer.foreachBatch(self._deliver).start(checkpointLocation=f"{self.target}/_checkpoint")
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,15 +76,17 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are only needed for that moment."""
+def _state_settings(plan: DataFrame) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so those it lacks are added only for that moment."""
+    conf = plan.sparkSession.conf
     with _STARTING:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        borrowed = unset if _STATE_STORE in unset else []
-        for key in borrowed:
-            spark.conf.set(key, STATE_SETTINGS[key])
+        store = {} if conf.get(_STATE_STORE, None) else STATE_SETTINGS
+        wanted = store | {PARTITIONS_SETTING: str(shuffle_partitions(plan))}
+        lacking = [key for key in wanted if conf.get(key, None) is None]
+        for key in lacking:
+            conf.set(key, wanted[key])
         try:
             yield
         finally:
-            for key in borrowed:
-                spark.conf.unset(key)
+            for key in lacking:
+                conf.unset(key)

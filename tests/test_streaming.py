@@ -89,6 +89,19 @@ def test_ids_behind_the_horizon_are_forgotten_and_their_redeliveries_still_dropp
     assert hours == [(5, 0, 0, 0, 1), (744, 1, 0, 0, 0), (790, 1, 0, 0, 0), (800, 1, 0, 0, 0)]
 
 
+def test_a_session_keeps_its_own_state_store_and_gets_a_partition_per_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(store, session.conf.get(store))
+    queue = Queue(session, tmp_path)
+    queue.catch_up(streaming.HourlyActivity(session, queue.target), message(1))
+    (state,) = queue.last_run.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert not any("rocksdb" in metric for metric in state.customMetrics)
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 @pytest.mark.parametrize("horizon_hours", [None, 0])
 def test_a_case_opens_with_the_second_transfer_and_stays_current(spark, queue, horizon_hours):
     queue.horizon_hours = horizon_hours
