@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.llm.byte_pairs import round_trip
+from riskmill.llm.chat_template import parse_turns, texts_under
+from riskmill.llm.decontamination import flag_contamination
 from riskmill.llm.documents import text_or_empty
+from riskmill.llm.language_model import score_documents
+from riskmill.llm.near_duplicates import group_near_duplicates
+from riskmill.llm.quality_classifier import QualityClassifier
 from riskmill.llm.quality_rules import judge_quality
+from riskmill.llm.reply_trees import format_reply_trees, turns_as_messages
 from riskmill.llm.secret_scan import KNOWN_SHAPES, scan_secrets
 from riskmill.llm.sharding import write_shards
+from riskmill.llm.site_templates import extract_main_text
+from riskmill.llm.superminhash import Similarity
 from riskmill.sinks.scratch import fresh_folder
 
 SHARDS = 40
@@ -23,6 +31,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a passage of the benchmark, with or without changed words."""
+    return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where near copies share 85% of their three-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=85))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+), sets AS MATERIALIZED (
+    SELECT n, doc_id, list_distinct(
+        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0]
+    ) AS shingles FROM texts
+), held AS (
+    SELECT n, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.n, b.n AS other FROM held a JOIN held b ON a.shingle = b.shingle AND a.n != b.n
+    GROUP BY a.n, b.n, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached(n, doc_id) AS (
+    SELECT n, doc_id FROM sets UNION SELECT other, doc_id FROM reached JOIN links USING (n)
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM sets JOIN (SELECT n, min(doc_id) AS component_id FROM reached GROUP BY n) USING (n)
+"""
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its site's template and other furniture."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the voting rules keep, with the main counts behind the verdict."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -51,6 +97,25 @@ FROM texts LEFT JOIN covered USING (n)
 """
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of turns as conversations, then read the turns and the trained text back and digest them."""
+    formatted = format_reply_trees(turns_as_messages(turns)).select(
+        "conv_id",
+        "text",
+        parse_turns(F.col("text")).alias("turns"),
+        F.array_join(texts_under(F.col("text"), F.col("loss_spans")), "").alias("trained"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to shuffled shards of equal row counts, and list what each slot holds."""
     shards = write_shards(read_table(spark, data_dir, "documents"), fresh_folder(spark, "shards"), SHARDS)
@@ -66,6 +131,12 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the quality classifier on weak labels, and score every document with it."""
+    documents = read_table(spark, data_dir, "documents")
+    return QualityClassifier.train(documents).score(documents).select("doc_id", "quality", "kept")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of the ids and of the bytes that came back."""
     return round_trip(read_table(spark, data_dir, "documents")).selectExpr(
@@ -92,3 +163,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listing(of_kinds(*known)), 256).alias("base_sha256"),
         listing(F.col("secrets")).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of four fifths of them. A document without an id is among those."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
