@@ -90,51 +90,69 @@ class Block:
 
 def parse_blocks(html: str) -> Block:
     """The tree of a page. Any text is accepted: stray end tags are ignored, and missing ones are implied."""
-    open_blocks, open_tags = [Block("")], Counter()
-    run: list[str] = []
-    in_link = False
-
-    def end_run() -> None:
-        if text := " ".join("".join(run).split()):
-            open_blocks[-1].parts.append(text)
-            open_blocks[-1].chars += len(text)
-        run.clear()
-
-    def close() -> str:
-        block = open_blocks.pop()
-        open_tags[block.tag] -= 1
-        if block.parts:
-            _attach(block, open_blocks[-1])
-        return block.tag
-
     pieces = _MARKUP.split(html)
-    run.append(unescape(pieces[0].lstrip("\ufeff")))
+    tree = _OpenTree()
+    tree.add_text(pieces[0].lstrip("\ufeff"))
     for closes, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
         tag = name and name.lower()
-        if tag in BLOCK_TAGS:
-            if run:
-                end_run()
-            if not closes:
-                while open_blocks[-1].tag in _ENDED_BY.get(tag, ("p",)):
-                    close()
-                open_blocks.append(_open(tag, attributes))
-                open_tags[tag] += 1
-            elif open_tags[tag]:
-                in_link = False
-                while close() != tag:
-                    pass
+        if tag in BLOCK_TAGS and closes:
+            tree.end(tag)
+        elif tag in BLOCK_TAGS and not (tag == "svg" and attributes.endswith("/")):
+            tree.begin(_open(tag, attributes))
         elif tag == "a":
-            in_link = not closes and "href" in attributes.lower()
+            tree.in_link = not closes and "href" in attributes.lower()
         elif tag in ("br", "hr"):
-            run.append(" ")
+            tree.add_text(" ")
         if text:
-            run.append(unescape(text))
-            if in_link:
-                open_blocks[-1].link_chars += len(run[-1].strip())
-    end_run()
-    while len(open_blocks) > 1:
-        close()
-    return open_blocks[0]
+            tree.add_text(text)
+    return tree.finish()
+
+
+class _OpenTree:
+    """The blocks that have begun but not ended, and the run of text that is still growing in the innermost."""
+
+    def __init__(self):
+        self.in_link = False
+        self._blocks = [Block("")]
+        self._tags: Counter[str] = Counter()
+        self._run: list[str] = []
+
+    def add_text(self, source: str) -> None:
+        self._run.append(unescape(source))
+        if self.in_link:
+            self._blocks[-1].link_chars += len(self._run[-1].strip())
+
+    def begin(self, block: Block) -> None:
+        self._end_run()
+        while self._blocks[-1].tag in _ENDED_BY.get(block.tag, ("p",)):
+            self._close()
+        self._blocks.append(block)
+        self._tags[block.tag] += 1
+
+    def end(self, tag: str) -> None:
+        self._end_run()
+        self.in_link = False
+        remaining = max(self._tags[tag] - 1, 0)
+        while self._tags[tag] > remaining:
+            self._close()
+
+    def finish(self) -> Block:
+        self._end_run()
+        while len(self._blocks) > 1:
+            self._close()
+        return self._blocks[0]
+
+    def _end_run(self) -> None:
+        if self._run and (text := " ".join("".join(self._run).split())):
+            self._blocks[-1].parts.append(text)
+            self._blocks[-1].chars += len(text)
+        self._run.clear()
+
+    def _close(self) -> None:
+        block = self._blocks.pop()
+        self._tags[block.tag] -= 1
+        if block.parts:
+            _attach(block, self._blocks[-1])
 
 
 def _open(tag: str, attribute_text: str) -> Block:

@@ -115,21 +115,27 @@ def main_text(page: Block, around: Set[int] = frozenset(), inside: Set[int] = fr
     def in_article(block: Block) -> bool:
         return not is_furniture(block) and block.digest not in inside
 
-    if articles := _marked_articles(page, lambda block: not is_furniture(block) and block.tag != "header", around):
-        # An article that recurs as a whole is a copy under many addresses, not a template.
-        return _text(articles, in_article) or _text(articles, lambda block: not is_furniture(block))
-    return _text([_around_title(page, in_bare_page)], in_bare_page)
+    def is_content(block: Block) -> bool:
+        return not is_furniture(block)
 
+    if articles := _marked_articles(page, is_content, around):
+        text = _text(articles, in_article)
+    else:
+        text = _text([_around_title(page, in_bare_page)], in_bare_page)
+    # If the template takes a marked article whole, that is a copy under many addresses.
+    return text or _text(_marked_articles(page, is_content, frozenset()), is_content)
 
-def _marked_articles(page: Block, is_open: Keep, template: Set[int]) -> list[Block]:
+
+def _marked_articles(page: Block, is_content: Keep, template: Set[int]) -> list[Block]:
     """The page's own article elements, or else its main element."""
-    visible = [block for block in page.blocks(lambda b: is_open(b) and b.tag != "article") if is_open(block)]
+    reached = page.blocks(lambda block: is_content(block) and block.tag not in ("article", "header"))
+    visible = list(filter(is_content, reached))
     articles = [block for block in visible if block.tag == "article"]
     if titled := [article for article in articles if article.holds_title]:
         articles = titled
     elif any(block.tag == "h1" and block.digest not in template for block in visible):
         articles = [article for article in articles if article.chars >= _MIN_ARTICLE_SHARE * page.chars]
-    articles = [article for article in articles if article.digest not in template] or titled
+    articles = [article for article in articles if article.digest not in template]
     largest = max((article.chars for article in articles), default=0)
     innermost_main = [block for block in visible if block.holds_main][-1:]
     return [article for article in articles if article.chars >= _MIN_ARTICLE_SHARE * largest] or innermost_main
