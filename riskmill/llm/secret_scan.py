@@ -132,7 +132,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     def slide(before: Column, step: Column) -> Column:
         counts, enters, leaves = before["counts"], step["enters"], step["leaves"]
-        lost = F.coalesce(growth[counts[leaves] - 1], F.lit(0.0))
+        lost = F.coalesce(F.get(growth, F.get(counts, leaves) - 1), F.lit(0.0))
         total = before["total"] + growth[counts[enters]] - lost
         moved = F.transform(counts, lambda n, c: F.when(c == enters, n + 1).when(c == leaves, n - 1).otherwise(n))
         after = state(moved, total, F.least(before["lowest"], F.when(step["full"], total)))
