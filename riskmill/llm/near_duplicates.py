@@ -2,7 +2,7 @@
 
 1. Documents with the same shingle set become one *node*, so exact copies cost nothing further.
 2. Nodes that agree in a band of their signatures share a bucket. Each bucket's most central node is its
-   *pivot*, and the buckets of one pivot form a *circle*, so a text travels about once and not once per band.
+   *pivot*, and the buckets of one pivot form a *circle*, so a text travels a few times, not once per band.
 3. A circle is verified in *tiles* of bounded size, each with the pivot. A tile compares the full sets of its
    members and returns a spanning forest, never the pairs. Nearly every circle is a single tile.
 4. A larger circle that did not end in one group may still hide links between its tiles. Its nodes are put
@@ -198,7 +198,7 @@ def _rarest_shingles(sets: Saved, percent: int, scratch: Scratch) -> DataFrame:
     With all shingles ordered by frequency, the first that two near copies share comes early in both sets,
     or too few would be left to reach the limit. A passage that many texts quote comes last.
     """
-    held = sets.rows.selectExpr("node", "label", "long(size(shingles)) AS n_shingles", "explode(shingles) AS bucket")
+    held = sets.rows.selectExpr("node", "label", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS bucket")
     frequencies = held.groupBy("bucket").agg(F.count("*").alias("frequency")).where("frequency > 1")
     shared = lookup(held, frequencies, ["bucket"], busy=hubs(held, "bucket", sets.count))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
