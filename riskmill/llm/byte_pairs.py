@@ -177,7 +177,8 @@ class Codec:
         for rows in cuts(counts, _ROWS_PER_QUERY):
             document = np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), counts[rows])
             position = np.arange(len(document), dtype=np.int32)
-            joined = self._run(JOIN_TOKENS_SQL, "encoded", document=document, position=position, token=ids[rows].flatten())
+            token = ids[rows].flatten()
+            joined = self._run(JOIN_TOKENS_SQL, "encoded", document=document, position=position, token=token)
             for row in joined.to_pylist():
                 if row["known"] == counts[row["document"]]:
                     decoded[row["document"]] = row["decoded"]

@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.graph.links import hubs
 from riskmill.llm.batches import Words, combine, list_array, mix, sliced
 from riskmill.llm.documents import document_key, without
-from riskmill.graph.links import hubs
 from riskmill.operators.skew import lookup
 from riskmill.sinks.scratch import Scratch
 
@@ -67,7 +67,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """One row per document: ``doc_id``, ``contaminated``, ``n_items``, and the ``matched_words`` of its longest overlap.
+    """One row per document: ``doc_id``, ``contaminated``, ``n_items``, and its longest overlap's ``matched_words``.
 
     Null and empty texts overlap nothing, on either side, so an empty benchmark leaves all documents clean.
     Repeated rows get the same result, and null is an id like any other.
@@ -93,20 +93,23 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "decontamination")
     seeds = F.coalesce(F.sum(F.size("seeds")), F.lit(0))
-    items = scratch.save(_items(benchmark, rule).withColumn("item", F.monotonically_increasing_id()), seeds=seeds)
-    item_seeds = items.rows.selectExpr("item", "size(words) AS size", "inline(arrays_zip(seeds, places)) AS (seed, own)")
+    numbered = _items(benchmark, rule).withColumns({"item": F.monotonically_increasing_id(), "size": F.size("words")})
+    items = scratch.save(numbered, seeds=seeds)
+    with_places = F.inline(F.arrays_zip("seeds", "places"))
+    item_seeds = items.rows.select("item", "size", with_places.alias("seed", "own"))
     bloom = _bloom_filter(item_seeds, items.totals["seeds"])
 
     suspect = _regions(documents, rule, bloom).withColumn("region", F.monotonically_increasing_id())
     regions = scratch.save(suspect, seeds=seeds)
-    region_seeds = regions.rows.selectExpr("region", "inline(arrays_zip(seeds, places)) AS (seed, place)")
+    region_seeds = regions.rows.select("region", with_places.alias("seed", "place"))
     hits = lookup(region_seeds, item_seeds, ["seed"], busy=hubs(region_seeds, "seed", regions.totals["seeds"]))
     alignments = scratch.save(hits.selectExpr("region", "item", "size", "int(place - own) AS shift").distinct())
 
     kept = "doc_id", "key", "item", "size", "shift"
     under_item = [f"slice({name}, greatest(shift, 0) + 1, size) AS {name}" for name in ("found", "starts", "ends")]
     aligned = alignments.rows.join(regions.rows, "region").selectExpr(*kept, *under_item)
-    both = lookup(aligned, items.rows, ["item"], busy=hubs(alignments.rows, "item", alignments.count))
+    often_leaked = hubs(alignments.rows, "item", alignments.count)
+    both = lookup(aligned, items.rows.select("item", "item_id", "words"), ["item"], busy=often_leaked)
     wanted = F.expr("slice(words, greatest(-shift, 0) + 1, size(found)) AS wanted")
     return _verify(both.select("doc_id", "key", "item_id", "size", "found", "starts", "ends", wanted), rule)
 
@@ -132,7 +135,7 @@ def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
 
 def _regions(documents: DataFrame, rule: OverlapRule, bloom: np.ndarray) -> DataFrame:
-    """The stretches around seeds that pass the filter: the words ``found``, their ``starts`` and ``ends``, the seeds."""
+    """The stretches around seeds that pass the filter: the words ``found``, their ``starts`` and ``ends``."""
     shared_bloom = documents.sparkSession.sparkContext.broadcast(bloom)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +179,8 @@ def _verify(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
             owners = batch.select(["doc_id", "key", "item_id"]).take(rows)
             yield pa.record_batch([*owners.columns, *measures], [*owners.column_names, "start", "end", "matched_words"])
 
-    return alignments.mapInArrow(compare, "doc_id long, key string, item_id long, start long, end long, matched_words long")
+    schema = "doc_id long, key string, item_id long, start long, end long, matched_words long"
+    return alignments.mapInArrow(compare, schema)
 
 
 def _chains(agreeing: np.ndarray, needed: int, window: int) -> list[np.ndarray]:
@@ -192,7 +196,9 @@ def _normalised(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]", " "))
 
 
-def _seeds_within_texts(words: Words, rule: OverlapRule, bloom: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _seeds_within_texts(
+    words: Words, rule: OverlapRule, bloom: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The seeds that lie inside one text and pass the filter, if there is one, with their places in rising order."""
     found = []
     for seeds, reach in rule.seeds(words):
@@ -222,7 +228,8 @@ def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
     bits = min(_MAX_FILTER_BITS, 1 << max(count * _FILTER_BITS_PER_SEED, 64).bit_length())
     probes = [f"((seed & 4294967295) + {n} * shiftright(seed, 32)) & {bits - 1}" for n in range(_FILTER_PROBES)]
     set_bits = seeds.selectExpr(f"explode(array({', '.join(probes)})) AS bit")
-    blocks = set_bits.groupBy(F.expr("bit DIV 64 AS block")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS value"))
+    value = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS value")
+    blocks = set_bits.groupBy(F.expr("bit DIV 64 AS block")).agg(value)
     filled, bloom = blocks.toArrow(), np.zeros(bits // 64, np.int64)
     bloom[filled["block"].to_numpy()] = filled["value"].to_numpy()
     return bloom

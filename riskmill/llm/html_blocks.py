@@ -23,7 +23,9 @@ RAW_TAGS = "iframe noframes noscript script style textarea title".split()
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # What marks the furniture around an article: elements, roles, and words in a class or id.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """

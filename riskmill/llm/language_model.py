@@ -101,7 +101,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: Saved) -> Vocabulary:
-        """Take the tokens above the lowest count that leaves at most ``COMMON_TOKENS``, and give the first a unit each."""
+        """Take the tokens from the lowest count that leaves at most ``COMMON_TOKENS``. The first get a unit each."""
         short = counts.rows.where(F.length("token") <= _COMMON_TOKEN_BYTES)
         levels = short.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(COMMON_TOKENS).collect()
         fitting = [level for (level, _), n in zip(levels, accumulate(n for _, n in levels)) if n <= COMMON_TOKENS]
@@ -122,7 +122,8 @@ class Vocabulary:
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens of the texts, the number among them of every token, and where each text's tokens begin."""
     lowered = (text.translate(LOWER_CASE) for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-    lists = pc.ascii_split_whitespace(pa.array([(text + b" " + _END_TOKEN).lstrip() for text in lowered]).view(pa.string()))
+    ended = pa.array([(text + b" " + _END_TOKEN).lstrip() for text in lowered])
+    lists = pc.ascii_split_whitespace(ended.view(pa.string()))
     tokens = lists.values.view(pa.binary()).dictionary_encode()
     return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy()
 
@@ -145,7 +146,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as its ``units`` and its ``rare`` tokens. The others add their ``gain`` over an unseen token at once."""
+    """Each text as its ``units`` and its ``rare`` tokens. Common ones add their ``gain`` over an unseen one here."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary.tokens, vocabulary.counts, vocabulary.units))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +201,8 @@ def _train_wave(shards: DataFrame, weights: Weights, learning_rate: float) -> We
     mean = copies.groupBy("weight").agg(F.expr("float(sum(double(value) * tokens) / sum(tokens)) AS value")).toArrow()
     if not len(mean):
         return weights
-    parts = np.split(mean.sort_by("weight")["value"].to_numpy(), bounds_of([own.size for own in weights.values()])[1:-1])
+    borders = bounds_of([own.size for own in weights.values()])[1:-1]
+    parts = np.split(mean.sort_by("weight")["value"].to_numpy(), borders)
     return {name: part.reshape(own.shape) for (name, own), part in zip(weights.items(), parts)}
 
 
@@ -214,7 +216,8 @@ def _score_units(encoded: DataFrame, weights: Weights, unit_counts: np.ndarray)
             lengths = pc.binary_length(batch["units"]).to_numpy().astype(np.int64) // 2
             for rows in cuts(lengths, _TOKENS_IN_MEMORY):
                 sequences = [np.frombuffer(own, "<u2") for own in batch["units"][rows].to_pylist()]
-                scores = log_likelihoods(weights, sequences) / math.log(10) - [log_counts[own].sum() for own in sequences]
+                scores = log_likelihoods(weights, sequences) / math.log(10)
+                scores -= [log_counts[own].sum() for own in sequences]
                 columns = [*batch[rows].select(carried).columns, lengths[rows], scores]
                 yield pa.record_batch(columns, [*carried, "n_tokens", "per_count"])
 

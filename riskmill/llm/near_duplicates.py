@@ -42,8 +42,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     Repeated rows get the same result. A null id names a component only if it has no other, and is then kept.
     Other columns are ignored, and an empty table gives no rows.
     """
-    grouped = _with_keepers(documents, similarity)
-    return grouped.selectExpr("doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc_id <=> keeper.doc_id AS kept")
+    grouped = _with_keepers(documents, similarity).withColumn("component_id", F.col("keeper.doc_id"))
+    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -60,8 +60,8 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long"), document_key(), "text")
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
     sketches = scratch.save(_sketch(keyed, similarity)).rows
-    merged = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-    distinct = merged.agg(F.min(itself).alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
+    merged = F.min(itself).alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
+    distinct = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(*merged)
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     nodes = scratch.save(numbered, copies=F.coalesce(F.max("copies"), F.lit(0)))
     labels = _label_nodes(nodes, keyed, hubs(sketches, "key", nodes.totals["copies"]), similarity, scratch)

@@ -74,8 +74,8 @@ class QualityClassifier:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11)
         sample = texts.where(draw < share * 2**53).distinct()
         label = F.when(F.col("n_words") > 0, labels.probability(F.col("votes"))).otherwise(0.0)
-        labelled = with_votes(sample).select((draw % shards).alias("shard"), draw.alias("draw"), "text", label.alias("label"))
-        spread = labelled.repartition(shuffle_partitions(labelled), "shard")
+        labelled = with_votes(sample).select(draw.alias("draw"), "text", label.alias("label"))
+        spread = labelled.withColumn("shard", F.col("draw") % shards).repartition(shuffle_partitions(labelled), "shard")
         fitted = spread.groupBy("shard").applyInArrow(_fit_shard, "feature long, weight double")
         mean = fitted.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow()
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
@@ -121,7 +121,8 @@ class Features:
         entries = [(owner, hashes, share[owner]) for hashes in (words.hashes, mix(shapes.hashes))]
         inside = owner[1:] == owner[:-1]
         pairs = combine(words.hashes, range(2))[inside]
-        totals = 1, share * _repeats(words.hashes, owner, len(texts)), share * _repeats(pairs, owner[1:][inside], len(texts))
+        repeats = _repeats(words.hashes, owner, len(texts)), _repeats(pairs, owner[1:][inside], len(texts))
+        totals = 1, *(share * count for count in repeats)
         for name, total in zip(mix(np.arange(1, 4, dtype=np.uint64)), totals):
             entries.append((each, np.full(len(texts), name), np.broadcast_to(total, len(texts))))
         text, hashes, value = map(np.concatenate, zip(*entries))

@@ -83,7 +83,8 @@ WITH texts AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT n, unnest(range(1, len(words) - 3)) AS start, unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
+    SELECT n, unnest(range(1, len(words) - 3)) AS start,
+        unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
     FROM texts
 ), repeated AS (
     SELECT n, start FROM windows QUALIFY count(*) OVER (PARTITION BY n, run) > 1

@@ -77,7 +77,7 @@ def _node(id_column: str) -> Column:
 
 
 def _climb(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[Jump]]:
-    """The ``total`` score and ``length`` of the path from its root to each ``node``, and the jumps of 1, 2, 4 ... steps."""
+    """The ``total`` score and ``length`` of the path down to each ``node``, and the jumps of 1, 2, 4 ... steps."""
     climbing = F.count("above")
     state = scratch.save(links, climbing=climbing)
     arrived, jumps = [state.rows.where("above IS NULL")], []
@@ -123,4 +123,5 @@ def _render(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
     )
-    return conversations.selectExpr("leaf.conv_id", "branch", "leaf.id AS leaf_id", "score", "n_turns", "text", "loss_spans")
+    identity = "leaf.conv_id", "branch", "leaf.id AS leaf_id"
+    return conversations.selectExpr(*identity, "score", "n_turns", "text", "loss_spans")

@@ -29,7 +29,7 @@ Keep = Callable[[Block], bool]
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least ``pages`` of a host's different pages, and on more than ``share`` of them."""
+    """A subtree recurs if at least ``pages`` of a host's different pages have it, and over ``share`` of them."""
 
     pages: int
     share: float
@@ -76,7 +76,8 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trees = (parse_blocks(html.as_py()) for html in batch["html"])
-            subtrees = pa.array((sorted({block.digest for block in tree.blocks()}) for tree in trees), pa.list_(pa.int64()))
+            digests = (sorted({block.digest for block in tree.blocks()}) for tree in trees)
+            subtrees = pa.array(digests, pa.list_(pa.int64()))
             yield pa.record_batch({"host": batch["host"], "subtrees": subtrees})
 
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host != '' AND html != ''")
