@@ -39,7 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     masked = redact_secrets(docs.select(F.struct("*").alias("original"), "text"))
     original, length = F.col("original"), F.length("text").cast("long")
     n_chars = F.when(F.col("text") != original["text"], length).otherwise(original["n_chars"])
-    return masked.select(original.withField("text", F.col("text")).withField("n_chars", n_chars).alias("row")).select("row.*")
+    updated = original.withField("text", F.col("text")).withField("n_chars", n_chars)
+    return masked.select(updated.alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
