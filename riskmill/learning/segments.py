@@ -20,7 +20,6 @@ _AXES = {"frequency": "ln(txns)", "size": "ln(mean_amount)", "scope": "in_scope_
 _USUAL_GROUPS = "2 * int(txns > 1) + int(in_scope_share >= 0.5)"
 # The segments are final once no more than this share of the senders is nearer to another one's centre.
 _SETTLED = 0.01
-_MAX_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def learn_account_segments(staged: DataFrame, segments: int = 5) -> DataFrame:
 
     segment = F.expr(_USUAL_GROUPS)
     found = _summarise(points, segment, segment)
-    for _ in range(_MAX_STEPS if found else 0):
+    while found:
         centres = _centres(found, split=len(found) < segments)
         nearest = _nearest(centres)
         regrouped = _summarise(points, nearest, segment)
