@@ -40,7 +40,7 @@ def modularity_communities(edges: Saved, scratch: Scratch, weight: str) -> DataF
         if not ties.count:
             return follow_merges(merges).selectExpr("node", "label.founder AS label")
         busy = edge_hubs(ties)
-        leaders = scratch.save(_merge_clusters(ties.rows, weight, total_volume, busy))
+        leaders = scratch.save(_merge_clusters(ties.rows, weight, total_volume, busy, seed=len(merges)))
 
 
 def account_communities(scored: DataFrame) -> DataFrame:
@@ -77,13 +77,13 @@ def _first_clusters(edges: DataFrame, weight: str, busy: BusyKeys) -> DataFrame:
     return lookup(moves, clusters, ["target"], busy=busy).select("node", "volume", "leader")
 
 
-def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyKeys) -> DataFrame:
+def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyKeys, seed: int) -> DataFrame:
     """One pass: for every cluster that could still gain from a merge, the cluster it becomes part of.
 
     A cluster's partner is the neighbour to which it is tied most beyond what their volumes explain.
-    It joins that partner unless others want to join it; of two that want only each other, the smaller
-    moves. So nobody joins a cluster that is moving away, and no group is swallowed while it still forms.
-    A hash breaks ties, because by name a chain of consecutive accounts would merge only at one end.
+    It joins that partner if it ranks above the partner and above all that want to join it, so nobody joins
+    a cluster that is moving away. A cluster that nobody wants to join ranks highest. The others rank by a hash
+    that changes with every pass, so a constant share of even a long line of followers merges each time.
     """
     gain = F.col(weight) - F.expr("double(src.volume) * dst.volume") / total_volume
     partners = (
@@ -92,12 +92,17 @@ def _merge_clusters(ties: DataFrame, weight: str, total_volume: int, busy: BusyK
         .groupBy("src")
         .agg(F.max(F.struct(gain, F.xxhash64("dst"), "dst"))["dst"].alias("partner"))
     )
-    smaller_of_pair = F.expr("count(joiner) = 1 AND max(joiner) = max(partner) AND node < max(partner)")
-    free_to_move = (F.count("joiner") == 0) | smaller_of_pair
+    ranked = (
+        partners.selectExpr("stack(2, src, partner, false, partner, NULL, true) AS (node, partner, wanted)")
+        .groupBy("node")
+        .agg(F.max("partner").alias("partner"), F.expr(f"if(any(wanted), xxhash64(node, {seed}), {2**63 - 1}) AS rank"))
+    )
+    claims = "stack(2, node, partner, rank, NULL, partner, NULL, NULL, rank) AS (node, partner, rank, rival)"
+    outranks = f"max(rank) > greatest(max(rival), xxhash64(max(partner), {seed}))"
     moves = (
-        partners.selectExpr("stack(2, src, partner, NULL, partner, NULL, src) AS (node, partner, joiner)")
+        ranked.selectExpr(claims)
         .groupBy("node")
-        .agg(F.when(free_to_move, F.max("partner")).otherwise(F.col("node")).alias("target"))
+        .agg(F.expr(f"if({outranks}, max(partner), node) AS target"))
     )
     merged = moves.groupBy("target").agg(F.expr("struct(sum(node.volume) AS volume, target.founder) AS leader"))
     return lookup(moves, merged, ["target"], busy=busy).select("node", "leader")

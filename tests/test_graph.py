@@ -155,3 +155,16 @@ def test_communities_cover_the_network_are_connected_and_have_high_modularity(sp
 def test_communities_do_not_depend_on_how_the_payments_are_split(spark):
     scored = transfers(spark, random_edges(30, 45))
     assert bag(communities.account_communities(scored.repartition(5))) == bag(communities.account_communities(scored))
+
+
+def test_a_chain_of_ever_stronger_links_is_cut_into_blocks_in_few_passes(spark, monkeypatch):
+    passes, merge = Counter(), communities._merge_clusters
+    for length in (24, 200):
+        monkeypatch.setattr(communities, "_merge_clusters", lambda *a, **k: passes.update([length]) or merge(*a, **k))
+        scratch = Scratch(spark, "chain")
+        edges = scratch.save(spark.range(length).selectExpr("id AS src", "id + 1 AS dst", "id + 1 AS weight"))
+        community = dict(rows(communities.modularity_communities(edges, scratch, "weight")))
+        ends = [(community[link], community[link + 1]) for link in range(length) for _ in range(link + 1)]
+        chance = sum((volume / 2 / len(ends)) ** 2 for volume in Counter(end for pair in ends for end in pair).values())
+        assert sum(left == right for left, right in ends) / len(ends) - chance >= 0.55
+        assert passes[length] <= 2 * length.bit_length()
