@@ -21,6 +21,7 @@ from riskmill.sinks.scratch import Scratch
 # Bands per factor of e in the last order column. The values of a fine band lie within 1.6% of each
 # other; coarse bands do where an earlier order column has already cut the group up.
 _FINE_BANDS, _COARSE_BANDS = 64, 4
+_FINEST_BANDS = 2**16
 # The most copies of one row that a single task produces at a time.
 _COPIES_PER_CHUNK = 100_000
 
@@ -28,12 +29,21 @@ _COPIES_PER_CHUNK = 100_000
 _SLICE = ["_slice_hash", "_slice"]
 
 
-def _sliced(cells: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the slice keys. Neither is ever null, so a plain join can share the window's shuffle."""
+def _band(order: Sequence[str], per_factor: int | None = None) -> Column:
     value = F.col(order[-1])
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * (_COARSE_BANDS if order[:-1] else _FINE_BANDS))
-    key = F.struct(*group, *order[:-1], F.coalesce(band, F.lit(-(2**63))).alias("_band"))
-    return cells.withColumn("_slice", key).withColumn("_slice_hash", F.xxhash64("_slice"))
+    per_factor = per_factor or (_COARSE_BANDS if order[:-1] else _FINE_BANDS)
+    return F.coalesce(F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_factor), F.lit(-(2**63)))
+
+
+def _sliced(cells: DataFrame, group: Sequence[str], order: Sequence[str], crowded: BusyKeys = BusyKeys()) -> DataFrame:
+    """Add the slice keys. Neither is ever null, so a plain join can share the window's shuffle.
+
+    The slices that are ``crowded`` are cut again, into bands that are thousands of times narrower.
+    """
+    columns = [*group, *order[:-1], "_band"]
+    cuts = [F.when(crowded.contain(columns), _band(order, _FINEST_BANDS)).otherwise(0).alias("_cut")] if crowded else []
+    keyed = cells.withColumn("_band", _band(order)).withColumn("_slice", F.struct(*columns, *cuts))
+    return keyed.drop("_band").withColumn("_slice_hash", F.xxhash64("_slice"))
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame) -> DataFrame:
@@ -92,16 +102,22 @@ def repeat_rows(cells: DataFrame, copies: str, copy_number: str) -> DataFrame:
 
 
 class _SplitRows:
-    """Rows divided into those of ``ordinary`` keys and the ``cells`` of busy ones, if there are any."""
+    """Rows divided into those of ``ordinary`` keys and the sliced ``cells`` of busy ones, if there are any.
+
+    The cells are read once: their summaries are taken after the same shuffle that the rows themselves take.
+    """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self.busy, self._floods = BusyKeys.find_each(rows, [key], rows.columns)
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
+        slice_key = [key, *order[:-1], "_band"]
+        banded = rows.withColumn("_band", _band(order))
+        self.busy, crowded, self._floods = BusyKeys.find_each(banded, [key], slice_key, rows.columns)
         is_busy = self.busy.contain([key])
         self.ordinary = rows.where(~is_busy)
         if self._floods:
-            self.cells = rows.where(is_busy).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+            cells = rows.where(is_busy).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
         else:
-            self.cells = rows.where(is_busy).withColumn("_copies", F.lit(1))
+            cells = rows.where(is_busy).withColumn("_copies", F.lit(1))
+        self.cells = _sliced(cells, [key], order, crowded).repartition(shuffle_partitions(rows), *_SLICE)
 
     def as_rows(self, cells: DataFrame) -> DataFrame:
         """Turn the cells back into rows, each with the number of its ``_copy``."""
@@ -110,13 +126,17 @@ class _SplitRows:
 
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """``key``, ``order`` and each row's position from 1 within its key, ascending with nulls first."""
-    split = _SplitRows(rows.select(key, *order), key)
+    split = _SplitRows(rows.select(key, *order), key, order)
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long")
     ordinary = split.ordinary.withColumn(name, position)
     if not split.busy:
         return ordinary
-    counted = running_totals(split.cells, [key], order, {"_through": "_copies"})
-    position = F.expr("_through - _copies + _copy")
+    so_far = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = split.cells.withColumn("_through", F.sum("_copies").over(so_far))
+    earlier = F.sum("_rows").over(Window.partitionBy(key).orderBy("_slice")) - F.col("_rows")
+    sizes = within.groupBy(*_SLICE, key).agg(F.max("_through").alias("_rows"))
+    counted = within.join(sizes.select(*_SLICE, earlier.alias("_earlier")), _SLICE)
+    position = F.expr("_earlier + _through - _copies + _copy")
     return ordinary.unionByName(split.as_rows(counted).select(key, *order, position.alias(name)))
 
 
@@ -127,18 +147,17 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], tie_break: Se
     """
     sort = [*order, *tie_break]
     own = F.struct(*sort)
-    split = _SplitRows(rows.select(key, *sort), key)
+    split = _SplitRows(rows.select(key, *sort), key, order)
     ordinary = split.ordinary.withColumn(name, F.lag(own).over(Window.partitionBy(key).orderBy(*sort)))
     if not split.busy:
         return ordinary
-    cells = _sliced(split.cells, [key], order)
     carried = (
-        cells.groupBy(*_SLICE, key)
-        .agg(F.max(own).alias("_last"))
+        split.cells.groupBy(*_SLICE, key)
+        .agg(F.max(F.struct(*sort, "_copies")).dropFields("_copies").alias("_last"))
         .select(*_SLICE, F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carried"))
     )
     cell_before = F.coalesce(F.lag(own).over(Window.partitionBy(*_SLICE).orderBy(*sort)), "_carried")
-    linked = _with_carried(cells, carried).select(key, *sort, "_copies", cell_before.alias(name))
+    linked = split.cells.join(carried, _SLICE).select(key, *sort, "_copies", cell_before.alias(name))
     row_before = F.when(F.col("_copy") == 1, F.col(name)).otherwise(own)
     return ordinary.unionByName(split.as_rows(linked).select(key, *sort, row_before.alias(name)))
 

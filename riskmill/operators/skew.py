@@ -18,14 +18,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 # A key with fewer rows than this is never worth splitting.
 BUSY_ROWS = 10_000
-# Only the busiest keys are split; any other key holds under a thousandth of the rows.
-MAX_BUSY_KEYS = 1_000
 # How often a key of just BUSY_ROWS rows is expected in the sample that finds it.
 _SIGHTINGS = 20
 # Lanes are smaller than a task's fair share, because a task may be dealt several.
 _LANES_PER_TASK = 4
-# Enough tasks for every core of a large cluster, yet far fewer than a large table has splits.
-MAX_SCAN_TASKS = 16_000
+# Enough tasks to keep every core busy, yet far fewer than a large table has splits.
+_SCAN_TASKS_PER_PARTITION = 2
 
 LANE = "_lane"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -43,17 +41,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def in_bounded_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows, with the splits of a huge scan shared among at most ``MAX_SCAN_TASKS`` tasks. No shuffle.
+    """The same rows, with the splits of a huge scan shared among a few tasks per shuffle partition. No shuffle.
 
     Use it where every task leaves something behind: a summary for a single task to merge, or a small file.
     """
-    return rows.coalesce(MAX_SCAN_TASKS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(_SCAN_TASKS_PER_PARTITION * max(shuffle_partitions(rows), cores))
 
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The hashes of at most ``MAX_BUSY_KEYS`` keys, busiest first, each with the ``lanes`` to spread it over.
+    """The hashes of the busiest keys, busiest first, each with the ``lanes`` to spread it over.
 
+    There are at most a few per task, so a key that is left out holds a fraction of one task's fair share.
     A key's lanes follow its share of the rows, so all lanes together are a few times the number of tasks.
     """
 
@@ -73,10 +73,11 @@ class BusyKeys:
         sample = rows.select(*sorted(set().union(*key_sets))).sample(sightings / BUSY_ROWS, seed=0)
         counts = sample.select(hashes).groupBy("key_set", "hash").agg(F.count("*").alias("seen"))
         frequent = counts.where(F.col("seen") >= sightings).orderBy(F.desc("seen"))
-        busiest = frequent.limit(MAX_BUSY_KEYS * len(key_sets) + 1).collect()
+        most = tasks * _LANES_PER_TASK
+        busiest = frequent.limit(most * len(key_sets) + 1).collect()
 
         def lanes(key_set: int) -> dict[int, int]:
-            own = [row for row in busiest if row.key_set == key_set][:MAX_BUSY_KEYS]
+            own = [row for row in busiest if row.key_set == key_set][:most]
             shares = {row.hash: row.seen / busiest[0].seen for row in own}
             return {value: min(tasks, math.ceil(share * tasks * _LANES_PER_TASK)) for value, share in shares.items()}
 

@@ -1,6 +1,7 @@
 """Splitting busy keys changes how work is spread and never what comes out."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -40,9 +41,20 @@ def test_no_key_is_busy_in_even_data(spark):
     assert not BusyKeys.find(spark.range(200_000), ["id"])
 
 
-def test_the_list_of_busy_keys_is_bounded(events, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BUSY_KEYS", 1)
-    assert [len(busy.hashes) for busy in BusyKeys.find_each(events, ["key"], ["key"])] == [1, 1]
+def test_the_list_of_busy_keys_is_bounded_by_the_number_of_tasks(spark, busy_from):
+    busy_from(20)
+    keyed = spark.range(5000).selectExpr("id % 100 AS key")
+    assert len(BusyKeys.find(keyed, ["key"]).hashes) == 4 * skew.shuffle_partitions(keyed)
+
+
+def test_a_crowded_hour_of_nearly_equal_amounts_is_numbered_by_many_tasks(spark):
+    crowded = spark.range(100_000).selectExpr("'busy' AS key", "1L AS time", "9000 + id / 1000 AS value")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbered = ordering.number_rows(session.createDataFrame(crowded.toArrow()), "key", ["time", "value"], "n")
+    found = rows(numbered, "value", "n", F.spark_partition_id())
+    assert [n for _, n, _ in sorted(found)] == list(range(1, 100_001))
+    assert max(Counter(task for *_, task in found).values()) < 25_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
