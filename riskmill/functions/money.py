@@ -1,9 +1,10 @@
 """Sums of money that do not depend on the order of the rows.
 
 Adding doubles such as 0.1 gives slightly different totals from run to run, which is enough to
-reorder a top-k report. Whole numbers add exactly in a double, so money is added in cents. That is
-exact up to about 9e13 currency units and, unlike a decimal, neither overflows beyond that nor cuts
-off the odd amount that holds a fraction of a cent.
+reorder a top-k report. Whole numbers add exactly, so money is added in cents. One double holds those
+exactly up to about 9e13 currency units, which does for the figures of an hour or a case. ``money_sum``
+and ``money_parts`` add the high and the low digits apart, which is exact up to about 9e19. Unlike a decimal,
+neither overflows beyond that nor cuts off the odd amount that holds a fraction of a cent.
 """
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ from riskmill.functions.columns import ColumnOrName, as_column
 # Differences under half a cent are floating-point residue, not money.
 HALF_CENT = 0.005
 
+_LOW_CENTS = 2**20
+
 
 def to_cents(amount: ColumnOrName) -> Column:
     """The amount in cents, as a double that is a whole number whenever the amount is whole cents."""
@@ -28,6 +31,35 @@ def from_cents(cents: ColumnOrName) -> Column:
     return as_column(cents) / 100
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the total of the non-null amounts, null without any."""
-    return from_cents(F.sum(to_cents(amount)))
+def money_sum(amount: str) -> Column:
+    """Aggregate: the total of a column's non-null amounts, null without any."""
+    return F.expr(money_sum_sql(amount))
+
+
+def money_sum_sql(amount: str) -> str:
+    """``money_sum`` as SQL text, for the definition of a view."""
+    return _total(**_parts(amount))
+
+
+def money_parts(amount: str) -> Column:
+    """Aggregate: the same total as a struct that is not yet rounded to a double, for ``sum_of_parts``."""
+    return F.struct(*[F.sum(F.expr(part)).alias(name) for name, part in _parts(amount).items()])
+
+
+def sum_of_parts(parts: str) -> Column:
+    """Aggregate: the total of subtotals from ``money_parts``. It equals ``money_sum`` over their rows."""
+    return F.expr(_total(f"{parts}.high", f"{parts}.low", f"{parts}.fraction"))
+
+
+def _parts(amount: str) -> dict[str, str]:
+    whole = f"rint({amount} * 100)"
+    high = f"rint({whole} / {_LOW_CENTS}) * {_LOW_CENTS}"
+    return {
+        "high": high,
+        "low": f"bigint(nanvl({whole} - {high}, 0))",
+        "fraction": f"if({whole} / 100 = {amount}, 0, nanvl({amount} * 100 - {whole}, 0))",
+    }
+
+
+def _total(high: str, low: str, fraction: str) -> str:
+    return f"(sum({high}) + sum({low}) + sum({fraction})) / 100"

@@ -29,10 +29,11 @@ def dim_transaction_types(staged: DataFrame) -> DataFrame:
     )
 
 
-def dim_accounts(scored: DataFrame) -> DataFrame:
+def dim_accounts(scored: DataFrame, *more: Column) -> DataFrame:
     """Kind, volume, frauds and share of suspicious payments of every sender in the mart or the fact.
 
     Senders rarely repeat, so this is nearly as long as the fact and must never be broadcast.
+    ``more`` are further aggregates, over the columns that ``combine_accounts`` adds up.
     """
     return combine_accounts(
         scored.selectExpr(
@@ -41,11 +42,12 @@ def dim_accounts(scored: DataFrame) -> DataFrame:
             "amount AS total_amount_sent",
             "is_fraud AS fraud_transactions",
             "bigint(is_suspicious) AS flagged_transactions",
-        )
+        ),
+        *more,
     )
 
 
-def combine_accounts(parts: DataFrame) -> DataFrame:
+def combine_accounts(parts: DataFrame, *more: Column) -> DataFrame:
     """Add up partial rows of the account dimension, such as a stored one and that of a new load."""
     return (
         parts.groupBy("origin_account")
@@ -55,6 +57,7 @@ def combine_accounts(parts: DataFrame) -> DataFrame:
             money_sum("total_amount_sent").alias("total_amount_sent"),
             F.sum("fraud_transactions").alias("fraud_transactions"),
             F.sum("flagged_transactions").alias("flagged_transactions"),
+            *more,
         )
         .withColumn("suspicious_rate", _suspicious_rate())
     )
