@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions import HOURS_PER_DAY, hour_of_day
+from riskmill.sinks.scratch import Scratch
 
 
 def arrival_delays(messages: DataFrame) -> DataFrame:
@@ -22,21 +23,26 @@ def unusual_hours(staged: DataFrame, factor: float = 2, deviations: float = 4) -
 
     Usual is the median over the days that have payments, with their empty hours counted as 0. A volume
     is unusual if it is off by ``factor`` and by more than chance explains: ``deviations`` square roots
-    of the larger figure. Hours before the first payment and after the last are not judged.
+    of the larger figure. Every hour from the first payment to the last is judged, so a day that is lost whole shows.
     """
-    counts = staged.where("step_hour >= 1").groupBy(F.col("step_hour").alias("seen")).agg(F.count("*").alias("txns"))
-    day_start = F.col("seen") - hour_of_day("seen")
-    hours = (
-        counts.withColumn("step_hour", F.explode(F.sequence(day_start, day_start + (HOURS_PER_DAY - 1))))
-        .groupBy("step_hour")
-        .agg(hour_of_day("step_hour").alias("hour_of_day"), F.expr("sum(if(seen = step_hour, txns, 0)) AS txns"))
-    )
-    # All these windows see only one row per hour.
-    first, last = (end(F.expr("if(txns > 0, step_hour, NULL)")).over(Window.partitionBy()) for end in (F.min, F.max))
+    spark = staged.sparkSession
+    by_hour = staged.where("step_hour >= 1").groupBy("step_hour").agg(F.count("*").alias("txns"))
+    counts = Scratch(spark, "hour-counts").save(by_hour, first=F.min("step_hour"), last=F.max("step_hour"))
+    first, last = counts.totals["first"] or 1, counts.totals["last"] or 0
+    judged = F.col("step_hour").between(first, last)
+
+    def with_counts(hours: DataFrame) -> DataFrame:
+        known = hours.toDF("step_hour").join(counts.rows, "step_hour", "left").fillna(0)
+        return known.withColumn("hour_of_day", hour_of_day("step_hour"))
+
+    days = counts.rows.select((F.col("step_hour") - hour_of_day("step_hour")).alias("start")).distinct()
+    day_end = F.col("start") + (HOURS_PER_DAY - 1)
+    of_days = with_counts(days.select(F.explode(F.sequence("start", day_end)))).where(judged)
+    usual = of_days.groupBy("hour_of_day").agg(F.median("txns").alias("usual_txns"))
     smaller, larger = F.least("txns", "usual_txns"), F.greatest("txns", "usual_txns")
     return (
-        hours.withColumn("judged", F.col("step_hour").between(first, last))
-        .where("judged")
-        .select(*hours.columns, F.median("txns").over(Window.partitionBy("hour_of_day")).alias("usual_txns"))
+        with_counts(spark.range(first, last + 1))
+        .join(F.broadcast(usual), "hour_of_day")  # at most 24 rows
         .where((larger >= smaller * factor) & (larger - smaller > F.sqrt(larger) * deviations))
+        .select("step_hour", "hour_of_day", "txns", "usual_txns")
     )

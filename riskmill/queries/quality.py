@@ -147,8 +147,11 @@ UNUSUAL_HOURS_SQL = f"""{WITH_LAYERS},
 used AS (SELECT step_hour FROM staged WHERE step_hour >= 1),
 span AS (SELECT unnest(range(min(step_hour), max(step_hour) + 1)) AS step_hour FROM used),
 hours AS (
-    SELECT step_hour, (step_hour - 1) % 24 AS hour_of_day, count(used.step_hour) AS txns
-    FROM span LEFT JOIN used USING (step_hour) WHERE {DAY} IN (SELECT {DAY} FROM used) GROUP BY step_hour)
-SELECT *, median(txns) OVER (PARTITION BY hour_of_day) AS usual_txns FROM hours
+    SELECT step_hour, (step_hour - 1) % 24 AS hour_of_day, count(used.step_hour) AS txns,
+           {DAY} IN (SELECT {DAY} FROM used) AS day_has_payments
+    FROM span LEFT JOIN used USING (step_hour) GROUP BY step_hour)
+SELECT step_hour, hour_of_day, txns,
+       median(txns) FILTER (day_has_payments) OVER (PARTITION BY hour_of_day) AS usual_txns
+FROM hours
 QUALIFY (txns >= 2 * usual_txns AND txns - usual_txns > 4 * sqrt(txns))
      OR (usual_txns >= 2 * txns AND usual_txns - txns > 4 * sqrt(usual_txns))"""
