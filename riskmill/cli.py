@@ -11,13 +11,13 @@ from riskmill import streaming
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.operators.quality import DataQualityError
 from riskmill.operators.sampling import LEGITIMATE_FRACTION
-from riskmill.operators.star import dim_accounts
 from riskmill.plans import extracts, incremental, landing
-from riskmill.plans.build import Warehouse, build_and_check
+from riskmill.plans.build import ON_DEFECTS, QUARANTINE, REPORT, STOP, Warehouse, build_and_check
+from riskmill.plans.catalog import CATALOG_FORMATS, register_star
 from riskmill.plans.labels import LabelStore
 from riskmill.queries.catalog import ready_made_queries
 from riskmill.session import create_session
-from riskmill.sinks.table import publish_table, publish_view
+from riskmill.sinks.table import FOLD_SHARE, publish_table, publish_view
 from riskmill.sources.deliveries import stream_lines
 from riskmill.sources.feed import read_feed, read_reviews, stream_feed, stream_reviews
 from riskmill.sources.transactions import FORMATS, scan_transactions
@@ -82,15 +82,15 @@ def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     _STAR,
     _argument("--large-amount", "the limit of the large-amount rule", type=float, default=DEFAULT_SCREEN.large_amount),
     _argument("--threshold", "the score that is suspicious", type=int, default=DEFAULT_SCREEN.threshold),
-    _argument("--on-defects", "what a failed test does", choices=("report", "stop", "quarantine"), default="report"),
+    _argument("--on-defects", "what a failed test does", choices=ON_DEFECTS, default=REPORT),
     _argument("--resume", "keep stored models whose source and settings are unchanged", action="store_true"),
 )
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star schema from the raw table and run its data tests."""
     warehouse, screen = Warehouse(spark, args.star), Screen(args.large_amount, args.threshold)
-    if args.on_defects == "stop":
+    if args.on_defects == STOP:
         _show_and_require(warehouse.build_if_tests_pass(_raw(spark, args), screen), "failed_tests = 0")
-    elif args.on_defects == "quarantine":
+    elif args.on_defects == QUARANTINE:
         warehouse.build_with_quarantine(_raw(spark, args), screen).show(truncate=False)
     else:
         settings = (args.large_amount, args.threshold, args.format, args.resume)
@@ -99,9 +99,19 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command(_FEED, _STAR, _THROUGH_HOUR)
 def load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the feed's new payments to the fact of a built star."""
-    fact = Warehouse(spark, args.star).fact
-    _report_load(incremental.append_feed(fact, read_feed(spark, args.feed), args.through_hour))
+    """Add the feed's new payments to all models of a built star, and test them as its build did."""
+    _report_load(Warehouse(spark, args.star).load_feed(read_feed(spark, args.feed), args.through_hour))
+
+
+@_command(
+    _RAW[0],
+    _argument("--format", "how it is stored", choices=CATALOG_FORMATS, default="parquet"),
+    _STAR,
+    _argument("database", "the catalog's database for the names"),
+)
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point the names of the seven models in the catalog at the last finished build or load."""
+    register_star(Warehouse(spark, args.star), args.raw, args.database, args.format)
 
 
 @_command(
@@ -109,11 +119,11 @@ def load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     _FEED,
     _TARGET,
     _THROUGH_HOUR,
-    _argument("--max-pending", "how many loads may wait before the table is rewritten", type=int, default=0),
+    _argument("--fold-share", "rewrite the table once loads of this share of it wait", type=float, default=FOLD_SHARE),
 )
 def load_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed's new payments into a stored account dimension. Only the first run reads the raw table."""
-    accounts = incremental.account_table(spark, args.target, args.max_pending)
+    accounts = incremental.account_table(spark, args.target, args.fold_share)
     if not accounts.exists():
         incremental.store_accounts(_raw(spark, args), args.target)
     _report_load(incremental.upsert_accounts(accounts, read_feed(spark, args.feed), args.through_hour))
@@ -131,7 +141,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command(_FEED, _argument("reviews", "Parquet files of one load, which is known by this path"), _TARGET, _THROUGH_HOUR)
 def merge_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored messages up to date with the feed, and merge analysts' verdicts into their labels."""
-    store, feed = LabelStore(spark, args.target, max_pending=1), read_feed(spark, args.feed)
+    store, feed = LabelStore(spark, args.target), read_feed(spark, args.feed)
     if store.messages.exists():
         store.add_messages(feed, args.through_hour)
     else:
@@ -151,6 +161,13 @@ def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     extracts.publish_triage_queues(Warehouse(spark, args.star).fact.read(), args.target)
 
 
+@_command(*_RAW, _STAR, _TARGET)
+def evidence(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store, by account, all that an alerted account sent or received within a day of an alert."""
+    warehouse = Warehouse(spark, args.star)
+    extracts.export_alert_evidence(warehouse.open(_raw(spark, args)).stg_transactions, args.target, warehouse.screen())
+
+
 @_command(
     _argument("inbox", "folder in which files arrive"),
     _argument("target", "folder for the tables and the checkpoint"),
@@ -158,7 +175,6 @@ def triage(spark: SparkSession, args: argparse.Namespace) -> None:
     _argument("--star", "folder of the star whose settings, and for alerts whose senders' records, are used"),
     _argument("--reviews", "for reviews: folder in which they arrive"),
     _argument("--interval", 'such as "1 minute"; without it, the job catches up and stops'),
-    _argument("--horizon-hours", "take messages further behind the newest than this for redeliveries", type=int),
 )
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a growing folder, resuming from wherever it last stopped."""
@@ -201,7 +217,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             command.add_argument(name, **options)
 
     args = parser.parse_args(argv)
-    if args.run is build and args.resume and args.on_defects != "report":
+    if args.run is build and args.resume and args.on_defects != REPORT:
         parser.error("--resume works only with --on-defects report")
     needed = args.run is stream and {"alerts": "star", "reviews": "reviews"}.get(args.job)
     if needed and not getattr(args, needed):
@@ -227,7 +243,7 @@ def _raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _job_and_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
     if args.job == "files":
         return streaming.FileLanding(spark, args.target), stream_lines(spark, args.inbox)
-    feed = stream_feed(spark, args.inbox, horizon_hours=args.horizon_hours)
+    feed = stream_feed(spark, args.inbox)
     if args.job in _PLAIN_JOBS:
         return _PLAIN_JOBS[args.job](spark, args.target), feed
     screen = Warehouse(spark, args.star).screen() if args.star else DEFAULT_SCREEN
@@ -235,7 +251,7 @@ def _job_and_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple:
         return streaming.HourlyActivity(spark, args.target, screen), feed
     if args.job == "reviews":
         return streaming.ReviewOutcomes(spark, args.target, screen), feed, stream_reviews(spark, args.reviews)
-    accounts = publish_table(dim_accounts(Warehouse(spark, args.star).fact.read()), f"{args.target}/accounts")
+    accounts = streaming.store_sender_records(Warehouse(spark, args.star).fact.read(), f"{args.target}/accounts")
     return streaming.ScoreAlerts(spark, args.target, accounts, screen), feed
 
 

@@ -20,6 +20,8 @@ def pass_through_hours(
     """The hours in which an account sends money and has then sent on about all it was transferred in ``hours``.
 
     Totals are compared, so this also finds a go-between who splits or pools the money, or keeps a cut.
+    Money counts as sent on only up to what had arrived within those hours by the time it left. An account
+    that has sent clearly more than it got, since the first of it came, is spending funds of its own.
     """
     payments = filter_fraud_types(staged).where("amount > 0 AND NOT origin_account <=> dest_account")
     sides = payments.withColumn("cents", to_cents("amount")).selectExpr(
@@ -28,12 +30,22 @@ def pass_through_hours(
            AS (account, received, sent)""",
     )
     by_hour = sides.dropna().groupBy("account", "step_hour").agg(*[F.sum(s).alias(s) for s in ("received", "sent")])
-    recent = Window.partitionBy("account").orderBy("step_hour").rangeBetween(1 - hours, 0)
-    cents_in, cents_out = F.col("cents_in"), F.col("cents_out")
+    timeline = Window.partitionBy("account").orderBy("step_hour")
+    recent = timeline.rangeBetween(1 - hours, 0)
+    running = {"balance": F.sum(F.expr("received - sent")).over(timeline), "spent": F.sum("sent").over(timeline)}
+    in_window = {
+        "cents_in": F.sum("received").over(recent),
+        # What the account has gained since its lowest point has not been sent on.
+        "cents_held": F.col("balance") - F.min("balance").over(recent),
+        "cents_since": F.col("spent") - F.min(F.expr("if(received > 0, spent - sent, NULL)")).over(recent),
+    }
+    cents_in, cents_out = F.col("cents_in"), F.least("cents_since", F.expr("cents_in - cents_held"))
     return (
-        by_hour.withColumns({"cents_in": F.sum("received").over(recent), "cents_out": F.sum("sent").over(recent)})
+        by_hour.withColumns(running)
+        .withColumns(in_window)
         .where((F.col("sent") > 0) & (from_cents(cents_in) >= min_amount))
-        .where(F.abs(cents_out - cents_in) * 100 <= cents_in * tolerance_percent)
+        .where(cents_out * 100 >= cents_in * (100 - tolerance_percent))
+        .where(F.col("cents_since") * 100 <= cents_in * (100 + tolerance_percent))
         .withColumns({"amount_in": from_cents(cents_in), "amount_out": from_cents(cents_out)})
         .select("account", "step_hour", "amount_in", "amount_out")
     )

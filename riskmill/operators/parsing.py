@@ -26,13 +26,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Blank lines and headers are skipped wherever they stand. A line with the wrong number of fields
     is quarantined. There is no quoting.
     """
-    text = F.col("line_text")
-    outcome = (
-        F.when((F.trim(text) == "") | (text == HEADER), SKIPPED)
-        .when(F.size("fields") == len(RAW_TRANSACTIONS), STORED)
-        .otherwise(QUARANTINED)
-    )
-    return lines.withColumn("fields", F.split(text, ",")).withColumn("outcome", outcome)
+    has_all_fields = F.size("fields") == len(RAW_TRANSACTIONS)
+    outcome = F.when(_is_skipped(), SKIPPED).when(has_all_fields, STORED).otherwise(QUARANTINED)
+    return lines.withColumn("fields", F.split("line_text", ",")).withColumn("outcome", outcome)
 
 
 def typed_field(name: str) -> Column:
@@ -54,6 +50,16 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == QUARANTINED).select("file_name", "line_text")
 
 
+def sort_out_lines(classified: DataFrame) -> DataFrame:
+    """Both of the above in one pass. A row has the raw columns if it is ``well_formed``, and the other two if not."""
+    stored = F.col("outcome") == STORED
+    return classified.where(~_is_skipped()).select(
+        stored.alias("well_formed"),
+        *[F.when(stored, typed_field(name)).alias(name) for name in RAW_TRANSACTIONS.names],
+        *[F.when(~stored, F.col(name)).alias(name) for name in ("file_name", "line_text")],
+    )
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates that count the classified lines of each outcome."""
     return [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
@@ -94,5 +100,9 @@ def conversion_report(classified: DataFrame) -> DataFrame:
     )
 
 
+def _is_skipped() -> Column:
+    return (F.trim("line_text") == "") | (F.col("line_text") == HEADER)
+
+
 def _text(field: StructField) -> Column:
     return F.expr(f"get(fields, {RAW_TRANSACTIONS.names.index(field.name)})")

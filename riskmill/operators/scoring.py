@@ -28,6 +28,10 @@ STAGED_NAMES = {
 FLAGS = tuple(f"flag_{rule}" for rule in RULES)
 BALANCES = ("origin_balance_before", "origin_balance_after", "dest_balance_before", "dest_balance_after")
 BALANCE_ERRORS = ("error_balance_orig", "error_balance_dest")
+BALANCE_ERROR_SQL = (
+    "origin_balance_after + amount - origin_balance_before AS error_balance_orig",
+    "dest_balance_before + amount - dest_balance_after AS error_balance_dest",
+)
 
 
 def stg_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,11 +46,7 @@ def filter_fraud_types(staged: DataFrame, types: Sequence[str] = FRAUD_TYPES) ->
 
 def balance_errors(staged: DataFrame) -> DataFrame:
     """Add how far each side's balances fail to account for the amount: signed, and about 0 if they do."""
-    return staged.selectExpr(
-        "*",
-        "origin_balance_after + amount - origin_balance_before AS error_balance_orig",
-        "dest_balance_before + amount - dest_balance_after AS error_balance_dest",
-    )
+    return staged.selectExpr("*", *BALANCE_ERROR_SQL)
 
 
 def int_transactions_features(staged: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskmill.domain import MAX_SCORE
+from riskmill.domain import DEFAULT_SCREEN, FRAUD_TYPES, MAX_SCORE, Screen
 from riskmill.functions import HOURS_PER_DAY, day_number, from_cents, indicator, to_cents
 from riskmill.operators.ordering import running_totals
+from riskmill.operators.scoring import mart_suspicious_activity
 from riskmill.operators.skew import lookup
 
 
@@ -63,3 +64,39 @@ def alert_cases(scored: DataFrame, quiet_hours: int = HOURS_PER_DAY) -> DataFram
             F.sum("frauds").alias("frauds"),
         )
     )
+
+
+def alert_evidence(staged: DataFrame, screen: Screen = DEFAULT_SCREEN, hours: int = HOURS_PER_DAY) -> DataFrame:
+    """Every payment that an account sent or received within ``hours`` of one of its alerts, with the nearest alert.
+
+    Each hour with an alert claims the hours that are nearer to it than to the account's other alerts, the
+    earlier one winning a tie. The claims do not overlap, so a payment meets one however many alerts are near.
+    """
+    scored = mart_suspicious_activity(staged.dropna(subset=["step_hour"]), screen)
+    payments = scored.withColumn("is_alert", F.col("is_suspicious") & F.col("transaction_type").isin(*FRAUD_TYPES))
+    alerts = payments.where("is_alert").selectExpr("origin_account AS account", "step_hour AS alert_step").dropna()
+    step, in_order = F.col("alert_step"), Window.partitionBy("account").orderBy("alert_step")
+    claims = alerts.distinct().withColumns(
+        {
+            "first": F.greatest(step - hours, F.shiftright(F.lag(step).over(in_order) + step, 1) + 1),
+            "last": F.least(step + hours, F.shiftright(step + F.lead(step).over(in_order), 1)),
+        }
+    )
+    entries = payments.selectExpr(
+        "step_hour",
+        "transaction_type",
+        "amount",
+        """stack(2, origin_account, 'out', dest_account, is_alert <=> true, dest_account, 'in', origin_account, false)
+           AS (account, direction, counterparty, is_alert)""",
+    )
+
+    def period(hour: str) -> Column:
+        return F.floor(F.col(hour) / (2 * hours + 1))
+
+    dated = entries.dropna(subset=["account"]).withColumn("period", period("step_hour"))
+    by_period = claims.withColumn("period", F.explode(F.sequence(period("first"), period("last"))))
+    return (
+        lookup(dated, by_period, ["account", "period"])
+        .where("step_hour BETWEEN first AND last")
+        .select("account", "direction", "step_hour", "transaction_type", "amount", "counterparty", step, "is_alert")
+    )

@@ -2,24 +2,36 @@
 
 The scoring mart and the fact are stored, because reports read them again and again. Staging, the
 features and the dimensions are views. Storing takes no shuffle: it is a scan, a filter and a write.
+
+The fact is always published last, and its record names the versions of the other tables that belong with
+it. So whenever a job stops, readers get the whole of the last finished build or load.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass, field, fields
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmill.domain import DEFAULT_SCREEN, Screen
-from riskmill.functions import money_sum
+from riskmill.functions import money_parts, money_sum, sum_of_parts
 from riskmill.operators import quality, scoring, star
 from riskmill.operators.grids import small_report
 from riskmill.operators.skew import in_bounded_tasks
-from riskmill.sinks.table import Table, publish_view
+from riskmill.plans.incremental import FEED, not_yet_loaded
+from riskmill.sinks.table import Load, Table, Version, publish_view
+from riskmill.sources.feed import each_message_once
+from riskmill.sources.schemas import RAW_TRANSACTIONS
 from riskmill.sources.transactions import fingerprint, scan_transactions
 
+# What a build, and each load after it, does about failed tests.
+ON_DEFECTS = REPORT, STOP, QUARANTINE = ("report", "stop", "quarantine")
+
+_BUILD = "build"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -38,7 +50,7 @@ class Star:
         """Complete a mart and a fact with the models that are views."""
         staged = scoring.stg_transactions(raw)
         features = scoring.int_transactions_features(staged)
-        dimensions = star.dim_time(staged), star.dim_accounts(fact), star.dim_transaction_types(staged)
+        dimensions = star.dim_time(staged), star.dim_accounts(mart), star.dim_transaction_types(staged)
         return cls(staged, features, mart, fact, *dimensions)
 
     def models(self) -> dict[str, DataFrame]:
@@ -64,45 +76,62 @@ class Star:
 
     def require_tests(self) -> None:
         """Raise unless all eight tests pass."""
-        failed = self.test_report().where("NOT passed").collect()
-        if failed:
-            problems = [f"{row.test} of {row.model}.{row.column_name} ({row.failures} rows)" for row in failed]
-            raise quality.DataQualityError(f"failed tests: {', '.join(problems)}")
+        _require_passed(self.test_report())
+
+
+@dataclass(frozen=True)
+class StarVersions:
+    """The versions of the stored tables that make up one published star."""
+
+    arrivals: Version = field(default_factory=Version)
+    quarantine: Version = field(default_factory=Version)
+    mart: Version = field(default_factory=Version)
+    fact: Version = field(default_factory=Version)
 
 
 class Warehouse:
-    """The stored models under one target folder, and the ways of building them."""
+    """The stored models under one target folder, and the ways of building them and keeping them current.
+
+    ``arrivals`` has the payments that loads have added to the raw table. ``test_report`` has the outcome of the
+    last plain build, and ``test_log`` that of every gated build and every load, passed or failed.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
+        self.target = target
+        self.arrivals = Table(spark, f"{target}/arrived_transactions")
         self.mart = Table(spark, f"{target}/mart_suspicious_activity")
         self.fact = Table(spark, f"{target}/fct_transactions")
         self.quarantine = Table(spark, f"{target}/quarantine")
         self.test_report = Table(spark, f"{target}/test_report")
+        self.test_log = Table(spark, f"{target}/test_log")
 
-    def store_mart(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN, source_state: str | None = None) -> DataFrame:
-        """Store the scoring mart, replacing an earlier one.
+    def store_mart(
+        self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN, source_state: str | None = None, resume: bool = False
+    ) -> DataFrame:
+        """Store the scoring mart with the fingerprint of its source, replacing an earlier one.
 
-        Given the source's fingerprint, a mart built from the same source and settings is kept instead.
+        With ``resume``, a mart that has the same fingerprint and settings is kept instead.
         """
-        notes = {"screen": asdict(screen), "source_state": source_state}
+        notes = {"screen": asdict(screen), "on_defects": REPORT, "source_state": source_state}
         stored = self.mart.version()
-        if source_state is not None and stored.notes == notes:
+        if resume and source_state is not None and notes.items() <= stored.notes.items():
             return self.mart.read(stored)
         return self.mart.replace(scoring.score_payments(raw, screen), notes)
 
     def store_fact(self) -> DataFrame:
         """Store the fact of the current mart, unless that has been done."""
         mart, stored = self.mart.published(), self.fact.version()
-        notes = {"screen": mart.notes.get("screen"), "mart_version": mart.number}
-        if stored.notes == notes:
-            return self.fact.read(stored)
-        return self.fact.replace(star.fct_transactions(self.mart.read(mart)), notes)
-
-    def build(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN, source_state: str | None = None) -> Star:
+        notes = mart.notes | {"mart_version": mart.number}
+        if stored.notes != notes:
+            rows = star.fct_transactions(self.mart.read(mart))
+            stored = self.fact.draft(rows, Version(loads=mart.loads), notes=notes)
+            self.fact.publish(stored)
+        return self.fact.read(stored)
+
+    def build(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> Star:
         """Build and publish all models. No row is dropped for failing a test."""
-        mart = self.store_mart(raw, screen, source_state)
-        return Star.around(raw, mart, self.store_fact()).publish()
+        return Star.around(raw, self.store_mart(raw, screen), self.store_fact()).publish()
 
     def store_test_report(self, built: Star) -> DataFrame:
         """Run the tests on the current build and keep their outcome, unless that has been done."""
@@ -115,42 +144,121 @@ class Warehouse:
         """The settings of the last complete build, for jobs that must score new payments in the same way."""
         return Screen(**self.fact.published().notes["screen"])
 
+    def published(self) -> StarVersions:
+        """The last complete build or load, ignoring newer tables whose fact was never finished."""
+        fact = self.fact.published()
+        tables = {"arrivals": self.arrivals, "quarantine": self.quarantine, "mart": self.mart}
+        pinned = {name: table.version(fact.notes.get(f"{name}_version", 0)) for name, table in tables.items()}
+        return StarVersions(**pinned, fact=fact)
+
     def open(self, raw: DataFrame) -> Star:
-        """The last complete build, ignoring a newer mart whose fact was never finished."""
-        version = self.fact.published()
-        fact = self.fact.read(version)
-        if "mart_version" in version.notes:
-            mart = self.mart.read(self.mart.version(version.notes["mart_version"]))
-        else:
-            mart = scoring.score_payments(raw, Screen(**version.notes["screen"]))
-        return Star.around(raw, mart, fact).publish()
+        """The published star. Its staging has what the build accepted of ``raw``, and what loads have added since."""
+        versions = self.published()
+        if versions.fact.notes.get("on_defects") == QUARANTINE:
+            raw, _ = quality.split_by_staging_tests(raw)
+        if versions.arrivals.number:
+            raw = raw.unionByName(self.arrivals.read(versions.arrivals))
+        mart = self.mart.read(versions.mart) if versions.mart.number else scoring.score_payments(raw, self.screen())
+        return Star.around(raw, mart, self.fact.read(versions.fact)).publish()
 
     def build_if_tests_pass(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
-        """Test staging first, and leave the last good tables in place if it fails. Returns each model's status."""
-        failed_tests = len(quality.staging_report(scoring.stg_transactions(raw)).where("NOT passed").collect())
+        """Publish a build only if all eight tests pass, and else leave the last good one. Returns each model's status.
+
+        Staging is tested before anything is built from it, and the fact before anything is published.
+        """
+        failures = self._log_tests(quality.staging_report(scoring.stg_transactions(raw)), _BUILD)
+        failed_tests, failed_model = failures.count(), "stg_transactions"
         if not failed_tests:
-            self.build(raw, screen)
+            drafts, built = self._draft_models(raw, _fresh(screen, STOP))
+            failures = self._log_tests(quality.relationship_report(built.fct_transactions, built.dimensions()), _BUILD)
+            failed_tests, failed_model = failures.count(), "fct_transactions"
+            if not failed_tests:
+                _publish(drafts)
         tables = {"mart_suspicious_activity": self.mart, "fct_transactions": self.fact}
         stored_rows = {name: table.read().count() for name, table in tables.items() if table.exists()}
 
         def status(model: str) -> str:
-            return "built" if not failed_tests else "failed" if model == "stg_transactions" else "skipped"
+            return "built" if not failed_tests else "failed" if model == failed_model else "skipped"
 
         rows = [(model.name, status(model.name), failed_tests, stored_rows.get(model.name)) for model in fields(Star)]
         return small_report(self.spark, rows, "model string, status string, failed_tests long, stored_rows long")
 
     def build_with_quarantine(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
         """Set defective rows aside and build a star that passes every test. Returns each dataset's row count."""
-        sound, defective = quality.split_by_staging_tests(raw)
-        quarantined = self.quarantine.replace(in_bounded_tasks(defective))
-        built = self.build(sound, screen)
-        built.require_tests()
+        self._add(raw, _fresh(screen, QUARANTINE))
         counts = [
             rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-            for name, rows in {"quarantine": quarantined, **built.models()}.items()
+            for name, rows in {"quarantine": self.quarantine.read(), **self.open(raw).models()}.items()
         ]
         return reduce(DataFrame.unionByName, counts)
 
+    def load_feed(self, feed: DataFrame, through_hour: int) -> bool:
+        """Add the messages that have arrived by an hour to all models. Returns False if the star holds them.
+
+        Defects are dealt with as the build dealt with them. A load only adds rows, to the dimensions too, so
+        it cannot make earlier rows fail a test. The tests therefore read the load and not the whole star.
+        """
+        onto, load = self.published(), Load(FEED, through_hour)
+        if not onto.mart.number:
+            raise FileNotFoundError(f"no mart has been published at {self.mart.path}")
+        if onto.fact.holds(load):
+            return False
+        messages = each_message_once(not_yet_loaded(feed, onto.fact, through_hour))
+        self._add(messages.select(RAW_TRANSACTIONS.names), onto, load)
+        return True
+
+    def _add(self, payments: DataFrame, onto: StarVersions, load: Load | None = None) -> None:
+        """Write, test and then publish the payments of a load, or without one, those of the raw table."""
+        on_defects, name = onto.mart.notes["on_defects"], f"feed through hour {load.position}" if load else _BUILD
+        drafts, notes = {}, {}
+        if on_defects == QUARANTINE:
+            payments, defective = quality.split_by_staging_tests(payments)
+            set_aside = in_bounded_tasks(defective).withColumn("load", F.lit(name))
+            drafts[self.quarantine] = self.quarantine.draft(set_aside, onto.quarantine, load)
+            notes["quarantine_version"] = drafts[self.quarantine].number
+        if load:
+            drafts[self.arrivals] = self.arrivals.draft(payments, onto.arrivals, load)
+            notes["arrivals_version"] = drafts[self.arrivals].number
+            payments = self.arrivals.read(drafts[self.arrivals].newest_write())
+        models, added = self._draft_models(payments, onto, load, notes)
+        failures = self._log_tests(added.test_report(), name)
+        if on_defects != REPORT:
+            _require_passed(failures)
+        _publish(drafts | models)
+
+    def _draft_models(
+        self, payments: DataFrame, onto: StarVersions, load: Load | None = None, notes: dict[str, int] | None = None
+    ) -> tuple[dict[Table, Version], Star]:
+        """The next mart and fact, still unpublished, and the star of just these payments as they were written."""
+        screen = Screen(**onto.mart.notes["screen"])
+        mart = self.mart.draft(scoring.score_payments(payments, screen), onto.mart, load, notes)
+        scored = self.mart.read(mart.newest_write())
+        pinned = mart.notes | {"mart_version": mart.number}
+        fact = self.fact.draft(star.fct_transactions(scored), onto.fact, load, pinned)
+        return {self.mart: mart, self.fact: fact}, Star.around(payments, scored, self.fact.read(fact.newest_write()))
+
+    def _log_tests(self, report: DataFrame, load_name: str) -> DataFrame:
+        """Store a report, and return the rows of its failed tests."""
+        logged = self.test_log.draft(report.withColumn("load", F.lit(load_name)), self.test_log.version())
+        self.test_log.publish(logged)
+        return self.test_log.read(logged.newest_write()).where("NOT passed")
+
+
+def _fresh(screen: Screen, on_defects: str) -> StarVersions:
+    """A star with its settings but no rows yet."""
+    return StarVersions(mart=Version(notes={"screen": asdict(screen), "on_defects": on_defects}))
+
+
+def _publish(drafts: dict[Table, Version]) -> None:
+    for table, draft in drafts.items():
+        table.publish(draft)
+
+
+def _require_passed(report: DataFrame) -> None:
+    if failed := report.where("NOT passed").collect():
+        problems = [f"{row.test} of {row.model}.{row.column_name} ({row.failures} rows)" for row in failed]
+        raise quality.DataQualityError(f"failed tests: {', '.join(problems)}")
+
 
 def build_fact_and_dimensions(raw: DataFrame, target: str, screen: Screen = DEFAULT_SCREEN) -> Star:
     """A lighter build for reporting, in which the mart stays a view and only the fact is written."""
@@ -171,32 +279,53 @@ def build_and_check(
     """Build the star from a source, and store and return the report of its eight tests. A failed test stops nothing.
 
     A build replaces the one before it. With ``resume``, it keeps the stored models that an earlier
-    such build completed from the same source and settings, so a stopped build continues where it was.
+    build completed from the same source and settings, so a stopped build continues where it was.
+    """
+    *_, report = build_steps(spark, source, target, Screen(large_amount, threshold), format, resume)
+    return report
+
+
+def build_steps(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    screen: Screen = DEFAULT_SCREEN,
+    format: str = "parquet",
+    resume: bool = False,
+) -> Iterator[DataFrame]:
+    """The same build a step at a time. It yields the mart, the fact and the report, each once it is stored.
+
+    Files are fingerprinted on every build, which is cheap. A catalog table takes a scan, so only with ``resume``.
     """
-    source_state = fingerprint(spark, source, format) if resume else None
-    warehouse = Warehouse(spark, target)
-    built = warehouse.build(scan_transactions(spark, source, format), Screen(large_amount, threshold), source_state)
-    return warehouse.store_test_report(built)
+    source_state = fingerprint(spark, source, format) if resume or format != "table" else None
+    warehouse, raw = Warehouse(spark, target), scan_transactions(spark, source, format)
+    yield warehouse.store_mart(raw, screen, source_state, resume)
+    yield warehouse.store_fact()
+    yield warehouse.store_test_report(warehouse.open(raw))
 
 
 def control_totals(raw: DataFrame, built: Star) -> DataFrame:
-    """Payments, frauds and money as each layer itself reports them, to trace a figure back to its source."""
+    """Payments, frauds and money as each layer itself reports them, to trace a figure back to its source.
+
+    The account dimension hands on its money unrounded, so that layers agree to the last digit at any size.
+    """
 
-    def totals(layer: str, txns: Column, frauds: str, amount: str | None) -> DataFrame:
+    def totals(layer: str, txns: Column, frauds: str, money: Column) -> DataFrame:
         return layers[layer].agg(
             F.lit(layer).alias("layer"),
             F.coalesce(txns, F.lit(0)).alias("txns"),
             F.sum(frauds).alias("frauds"),
-            (money_sum(amount) if amount else F.lit(None).cast("double")).alias("total_amount"),
+            money.cast("double").alias("total_amount"),
         )
 
-    layers = {"raw_transactions": raw, **built.models()}
+    accounts = star.dim_accounts(built.mart_suspicious_activity, money_parts("total_amount_sent").alias("sent"))
+    layers = {"raw_transactions": raw, **built.models(), "dim_accounts": accounts}
     per_payment = [name for name in built.models() if not name.startswith("dim_")]
     rows = [
-        totals("raw_transactions", F.count("*"), "isFraud", "amount"),
-        *[totals(name, F.count("*"), "is_fraud", "amount") for name in per_payment],
-        totals("dim_accounts", F.sum("total_transactions"), "fraud_transactions", "total_amount_sent"),
-        totals("dim_transaction_types", F.sum("total_transactions"), "fraud_transactions", None),
+        totals("raw_transactions", F.count("*"), "isFraud", money_sum("amount")),
+        *[totals(name, F.count("*"), "is_fraud", money_sum("amount")) for name in per_payment],
+        totals("dim_accounts", F.sum("total_transactions"), "fraud_transactions", sum_of_parts("sent")),
+        totals("dim_transaction_types", F.sum("total_transactions"), "fraud_transactions", F.lit(None)),
     ]
     raw_txns = F.max(F.expr("if(layer = 'raw_transactions', txns, NULL)")).over(Window.partitionBy())
     return reduce(DataFrame.unionByName, rows).withColumn("out_of_scope", raw_txns - F.col("txns"))

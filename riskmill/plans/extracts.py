@@ -1,35 +1,51 @@
-"""Stored extracts for people: the dashboard's data, the inspection of a build and the alert queues."""
-
-from functools import reduce
+"""Stored extracts for people: the dashboard's data, the inspection of a build, alert queues and evidence."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.domain import DEFAULT_SCREEN, Screen
+from riskmill.functions import hour_of_day
 from riskmill.operators import reports, star
 from riskmill.operators.quality import DataQualityError
-from riskmill.operators.triage import triage_queue
+from riskmill.operators.triage import alert_evidence, triage_queue
 from riskmill.plans.build import Star
+from riskmill.sinks.bucketed import BucketedTable
 from riskmill.sinks.table import Table, publish_table
 
-# What the account dimension calls the measures that all tiles share.
-_ACCOUNT_MEASURES = {"total_transactions": "txns", "fraud_transactions": "frauds", "flagged_transactions": "flagged"}
+# What the account dimension calls the columns that all tiles share.
+_ACCOUNT_COLUMNS = {
+    "origin_account": "label",
+    "total_transactions": "txns",
+    "fraud_transactions": "frauds",
+    "flagged_transactions": "flagged",
+}
 
 
 def dashboard_tiles(fact: DataFrame) -> DataFrame:
-    """The rows of all five tiles: ``tile``, ``label``, the shared measures, and each tile's own figures."""
-    top_accounts = reports.most_flagged_accounts(star.dim_accounts(fact)).withColumnsRenamed(_ACCOUNT_MEASURES)
-    tiles = {
-        "scorecards": reports.activity(fact).fillna(0, ["flagged"]).select(F.lit("all"), "*"),
-        "by_type": reports.type_activity(fact),
-        "by_hour": reports.activity(fact, "step_hour"),
-        "by_hour_of_day": reports.hour_of_day_activity(fact, star.dim_time(fact)),
-        "top_accounts": top_accounts,
+    """The rows of all five tiles: ``tile``, ``label``, the shared measures, and each tile's own figures.
+
+    One aggregate of the fact by hour and type feeds four tiles, and one by sender the fifth.
+    """
+    cells = reports.activity(fact, "step_hour", "transaction_type", F.col("is_fraud").isNotNull().alias("labelled"))
+    labels = {
+        "scorecards": F.lit("all"),
+        "by_type": F.col("transaction_type"),
+        "by_hour": F.col("step_hour"),
+        "by_hour_of_day": hour_of_day("step_hour"),
     }
-    labelled = [
-        rows.select(F.lit(tile).alias("tile"), rows[0].cast("string").alias("label"), *rows.columns[1:])
-        for tile, rows in tiles.items()
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    named = [label.cast("string").alias(tile) for tile, label in labels.items()]
+    spread = cells.unpivot([*reports.ACTIVITY, "labelled"], named, "tile", "label")
+    # An empty fact still has its scorecards.
+    zero = fact.sparkSession.sql("SELECT 'scorecards' AS tile, 'all' AS label, 0L AS txns, 0L AS flagged")
+    fraud_rate = "if(tile = 'by_type', try_divide(sum(frauds), sum(if(labelled, txns, 0))), NULL) AS fraud_rate"
+    totals = (
+        spread.where("tile != 'by_hour_of_day' OR label IS NOT NULL")
+        .unionByName(zero, allowMissingColumns=True)
+        .groupBy("tile", "label")
+        .agg(*[F.sum(measure).alias(measure) for measure in reports.ACTIVITY], F.expr(fraud_rate))
+    )
+    top_accounts = reports.most_flagged_accounts(star.dim_accounts(fact)).withColumnsRenamed(_ACCOUNT_COLUMNS)
+    return totals.unionByName(top_accounts.withColumn("tile", F.lit("top_accounts")), allowMissingColumns=True)
 
 
 def refresh_dashboard(fact: DataFrame, target: str) -> DataFrame:
@@ -57,9 +73,8 @@ def inspect_star(built: Star, target: str) -> DataFrame:
         "top_accounts_by_rate": reports.top_accounts_by_rate(built.dim_accounts),
         "types_by_fraud_rate": reports.types_by_fraud_rate(built.dim_transaction_types),
     }
-    for name, report in inspections.items():
-        publish_table(report, f"{target}/{name}")
-    return reports.type_volume_with_rate(built.fct_transactions, built.dim_transaction_types)
+    stored = {name: publish_table(report, f"{target}/{name}") for name, report in inspections.items()}
+    return reports.type_volume_with_rate(built.fct_transactions, stored["types_by_fraud_rate"])
 
 
 def publish_triage_queues(scored: DataFrame, target: str) -> DataFrame:
@@ -70,3 +85,8 @@ def publish_triage_queues(scored: DataFrame, target: str) -> DataFrame:
     queues = ["route", "day_number"]
     alerts = triage_queue(scored).hint("rebalance", *queues).sortWithinPartitions(*queues, "priority")
     return publish_table(alerts, target, partition_by=queues)
+
+
+def export_alert_evidence(staged: DataFrame, target: str, screen: Screen = DEFAULT_SCREEN) -> BucketedTable:
+    """Store the payments around every alert so that one account's are quick to read, replacing an earlier export."""
+    return BucketedTable.write(alert_evidence(staged, screen), target, "account")

@@ -15,7 +15,7 @@ from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.functions import HOURS_PER_DAY, day_number
 from riskmill.operators import star
 from riskmill.operators.scoring import score_payments
-from riskmill.sinks.table import KeyedTable, Load, Table
+from riskmill.sinks.table import FOLD_SHARE, KeyedTable, Load, Table, Version
 from riskmill.sources.feed import each_message_once, envelope
 
 FEED = "transaction_feed"
@@ -33,7 +33,7 @@ def load_boundaries(rows: DataFrame, hour: str, loads: int) -> list[int]:
 
 
 def store_fact(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN) -> Table:
-    """Store the fact of the raw table on its own. The fact of a full build takes feed loads just as well."""
+    """Store the fact of the raw table on its own. A whole star takes its loads through ``Warehouse``."""
     fact = Table(raw.sparkSession, path)
     fact.replace(star.fct_transactions(score_payments(raw, screen)), {"screen": asdict(screen)})
     return fact
@@ -44,14 +44,14 @@ def append_feed(fact: Table, feed: DataFrame, through_hour: int) -> bool:
     return fact.append(star.fct_transactions(new_messages(fact, feed, through_hour)), Load(FEED, through_hour))
 
 
-def account_table(spark: SparkSession, path: str, max_pending: int = 0) -> KeyedTable:
-    """The account dimension as a stored table that is rewritten once more than ``max_pending`` loads wait."""
-    return KeyedTable(spark, path, star.combine_accounts, max_pending)
+def account_table(spark: SparkSession, path: str, fold_share: float = FOLD_SHARE) -> KeyedTable:
+    """The account dimension as a stored table that is rewritten once its waiting loads have that share of its size."""
+    return KeyedTable(spark, path, star.combine_accounts, fold_share)
 
 
-def store_accounts(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN, max_pending: int = 0) -> KeyedTable:
+def store_accounts(raw: DataFrame, path: str, screen: Screen = DEFAULT_SCREEN) -> KeyedTable:
     """Store the account dimension of the raw table, as the base that feed loads are merged into."""
-    accounts = account_table(raw.sparkSession, path, max_pending)
+    accounts = account_table(raw.sparkSession, path)
     accounts.replace(star.dim_accounts(score_payments(raw, screen)), {"screen": asdict(screen)})
     return accounts
 
@@ -64,10 +64,13 @@ def upsert_accounts(accounts: KeyedTable, feed: DataFrame, through_hour: int) ->
 def new_messages(table: Table, feed: DataFrame, through_hour: int) -> DataFrame:
     """The messages that the table still lacks, scored with the settings it was built with."""
     version = table.published()
+    return score_feed(not_yet_loaded(feed, version, through_hour), Screen(**version.notes["screen"]))
+
+
+def not_yet_loaded(feed: DataFrame, version: Version, through_hour: int) -> DataFrame:
+    """The deliveries that arrived after the last load of a table, and by an hour."""
     arrived = feed.where(F.col("arrival_hour") <= through_hour)
-    if FEED in version.loads:
-        arrived = arrived.where(F.col("arrival_hour") > version.loads[FEED])
-    return score_feed(arrived, Screen(**version.notes["screen"]))
+    return arrived.where(F.col("arrival_hour") > version.loads[FEED]) if FEED in version.loads else arrived
 
 
 class DailySummary:

@@ -10,7 +10,7 @@ from riskmill.operators.reviews import decided_review
 from riskmill.operators.skew import lookup
 from riskmill.plans.incremental import FEED, new_messages, score_feed
 from riskmill.sinks.scratch import Scratch
-from riskmill.sinks.table import KeyedTable, Load, Table
+from riskmill.sinks.table import FOLD_SHARE, KeyedTable, Load, Table
 
 
 class LabelStore:
@@ -20,8 +20,8 @@ class LabelStore:
     on order, so reviews may be merged in any order and in any number of loads.
     """
 
-    def __init__(self, spark: SparkSession, target: str, max_pending: int = 0):
-        self.messages = KeyedTable(spark, f"{target}/labelled_messages", _combine, max_pending)
+    def __init__(self, spark: SparkSession, target: str, fold_share: float = FOLD_SHARE):
+        self.messages = KeyedTable(spark, f"{target}/labelled_messages", _combine, fold_share)
         self.unmatched = Table(spark, f"{target}/unmatched_reviews")
 
     def store_messages(self, feed: DataFrame, screen: Screen = DEFAULT_SCREEN) -> None:
@@ -41,7 +41,10 @@ class LabelStore:
         if self.messages.version().holds(load):
             return False
         scratch = Scratch(reviews.sparkSession, "reviews")
-        known = self.messages.read().selectExpr("message_id", "true AS matched")
+        # Every stored row is that of a known message, so their ids serve without being combined.
+        stored = self.messages.stored_rows(self.messages.published())
+        reviewed = stored.select("message_id").join(reviews.select("message_id").distinct(), "message_id", "left_semi")
+        known = reviewed.distinct().withColumn("matched", F.lit(True))
         checked = scratch.save(lookup(reviews, known, ["message_id"], "left"))
         # The merge goes last, because its record is what marks the whole load as done.
         self.unmatched.append(checked.rows.where("matched IS NULL").select(reviews.columns), load)

@@ -1,5 +1,7 @@
 """Getting payments into a raw table: from delivered files, or as a working sample of a larger table."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from riskmill.operators.sampling import LEGITIMATE_FRACTION, sample_keep_positiv
 from riskmill.operators.skew import in_bounded_tasks
 from riskmill.sinks.table import Table
 from riskmill.sources.deliveries import read_lines
+from riskmill.sources.schemas import RAW_TRANSACTIONS
 
 _LOAD_LOG = "file_name string, total_lines long, skipped long, quarantined long, stored long, in_scope long"
 
@@ -22,27 +25,31 @@ class LandingZone:
         self.log = Table(spark, f"{target}/load_log", schema=_LOAD_LOG)
 
 
-def land_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def land_files(spark: SparkSession, folder: str, target: str, in_folders: bool = False) -> DataFrame:
     """Load a folder of payment files as the raw table, replacing an earlier load, and return its rows.
 
-    The pass that sets malformed lines aside also takes control totals from the text. The typed rows
-    are published only if, read back from storage, they have the same row count and sum of labels.
+    The text is read once. That pass writes payments and malformed lines to a folder each, and takes control
+    totals. Both tables are published only if the payments, read back from storage, have the same row count
+    and sum of labels. See ``read_lines`` for ``in_folders``.
     """
     zone = LandingZone(spark, target)
-    lines = parsing.classify_lines(read_lines(spark, folder))
-    well_formed = F.col("outcome") == parsing.STORED
-    labelled = lines.withColumn("isFraud", F.when(well_formed, parsing.typed_field("isFraud"))).drop("fields")
+    lines = parsing.sort_out_lines(parsing.classify_lines(read_lines(spark, folder, in_folders)))
     delivered = Observation()
-    measured = labelled.observe(delivered, F.count_if(well_formed).alias("row_count"), _label_total())
     # No shuffle may follow: tasks before one are counted again when a lost executor's output is rebuilt.
-    zone.quarantine.replace(in_bounded_tasks(parsing.quarantined_lines(measured)))
-
-    def audit(stored: DataFrame) -> None:
-        found = stored.agg(F.count("*").alias("row_count"), _label_total()).first().asDict()
-        if found != delivered.get:
-            raise DataQualityError(f"the files hold {delivered.get}, but the stored table holds {found}")
-
-    return zone.raw.replace(parsing.parse_payments(lines), audit=audit)
+    measured = lines.observe(delivered, F.count_if("well_formed").alias("row_count"), _label_total())
+    written = Table(spark, zone.raw.path, partition_by=["well_formed"]).draft(measured)
+    well_formed = {name: size for name, size in written.folders.items() if name.endswith("=true")}
+    payments = replace(written, schema=RAW_TRANSACTIONS.jsonValue(), folders=well_formed)
+    if not well_formed:
+        payments = zone.raw.draft(zone.raw.read(payments))
+
+    stored = zone.raw.read(payments)
+    found = stored.agg(F.count("*").alias("row_count"), _label_total()).first().asDict()
+    if found != delivered.get:
+        raise DataQualityError(f"the files hold {delivered.get}, but the stored table holds {found}")
+    zone.quarantine.replace(zone.raw.read(written).where("NOT well_formed").select("file_name", "line_text"))
+    zone.raw.publish(payments)
+    return stored
 
 
 def store_sample(raw: DataFrame, target: str, fraction: float = LEGITIMATE_FRACTION, seed: int = 0) -> DataFrame:

@@ -1,11 +1,24 @@
 """Whole builds of the star, and the checks made on them."""
 
+import uuid
+from dataclasses import fields
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.domain import Screen
+from riskmill.operators.grids import small_report
 from riskmill.operators.profiling import changed_rows
 from riskmill.operators.reports import score_summary
-from riskmill.plans.build import Warehouse, build_and_check, build_fact_and_dimensions, control_totals
+from riskmill.plans.build import (
+    Star,
+    Warehouse,
+    build_and_check,
+    build_fact_and_dimensions,
+    build_steps,
+    control_totals,
+)
+from riskmill.plans.catalog import register_star
 from riskmill.plans.extracts import inspect_star
 from riskmill.plans.incremental import store_fact
 from riskmill.queries.inputs import MONEY, WITH_LAYERS, rounded_sql
@@ -13,7 +26,6 @@ from riskmill.queries.models import FCT_TRANSACTIONS_SQL
 from riskmill.queries.quality import BAD_LABEL, BAD_TYPE, DEFECTIVE
 from riskmill.sinks.scratch import fresh_folder
 from riskmill.sources.dataset import raw_path, raw_transactions
-from riskmill.sources.transactions import fingerprint
 
 
 def build_and_test_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +71,7 @@ def build_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The second sitting knows nothing of the first except what it finds in the target folder.
     """
     source, target = raw_path(data_dir), fresh_folder(spark, "star")
-    Warehouse(spark, target).store_mart(raw_transactions(spark, data_dir), source_state=fingerprint(spark, source))
+    next(build_steps(spark, source, target))
     build_and_check(spark, source, target, resume=True)
     return score_summary(Warehouse(spark, target).fact.read())
 
@@ -70,6 +82,42 @@ SELECT transaction_type, risk_score, count(*) AS txns, count(*) FILTER (is_suspi
 FROM scored GROUP BY ALL"""
 
 
+def publish_star_by_name(spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (3, 2)) -> DataFrame:
+    """Publish one build after another under the same lasting names, and count what a new session reads by them."""
+    warehouse, database = Warehouse(spark, fresh_folder(spark, "star")), f"star_{uuid.uuid4().hex}"
+    found = []
+    for threshold in thresholds:
+        warehouse.build(raw_transactions(spark, data_dir), Screen(threshold=threshold))
+        register_star(warehouse, raw_path(data_dir), database)
+        found += [(threshold, *row) for row in _count_by_name(spark.newSession(), database).collect()]
+    return small_report(spark, found, "threshold long, model string, kind string, row_count long, flagged long")
+
+
+def _count_by_name(reader: SparkSession, database: str) -> DataFrame:
+    flagged = {"is_suspicious": "count_if(is_suspicious)", "flagged_transactions": "nvl(sum(flagged_transactions), 0)"}
+
+    def count(model: str) -> DataFrame:
+        rows = reader.table(f"{database}.{model}")
+        kind = "view" if reader.catalog.getTable(f"{database}.{model}").tableType == "VIEW" else "table"
+        total = next((total for column, total in flagged.items() if column in rows.columns), "NULL")
+        return rows.selectExpr(f"'{model}'", f"'{kind}'", "count(*)", total)
+
+    return reduce(DataFrame.union, [count(model.name) for model in fields(Star)])
+
+
+PUBLISH_STAR_BY_NAME_SQL = f"""{WITH_LAYERS},
+models(model, kind, row_count, has_flags) AS (
+              SELECT 'stg_transactions', 'view', count(*), false FROM staged
+    UNION ALL SELECT 'int_transactions_features', 'view', count(*), false FROM features
+    UNION ALL SELECT unnest(['mart_suspicious_activity', 'fct_transactions']), 'table', count(*), true FROM features
+    UNION ALL SELECT 'dim_accounts', 'view', count(DISTINCT [origin_account]), true FROM features
+    UNION ALL SELECT 'dim_time', 'view', count(DISTINCT [step_hour]), false FROM staged
+    UNION ALL SELECT 'dim_transaction_types', 'view', count(DISTINCT [transaction_type]), false FROM staged)
+SELECT threshold, model, kind, row_count,
+       if(has_flags, (SELECT count(*) FROM scored WHERE risk_score >= threshold), NULL) AS flagged
+FROM models, range(2, 4) AS builds(threshold)"""
+
+
 def verify_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, store an inspection of each dimension, and join the fact back to the type dimension."""
     target = fresh_folder(spark, "star")

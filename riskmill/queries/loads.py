@@ -1,16 +1,22 @@
 """Bringing stored tables up to date with the feed and the reviews."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmill.operators.grids import small_report
 from riskmill.plans import incremental
+from riskmill.plans.build import Star, Warehouse
 from riskmill.plans.labels import LabelStore
 from riskmill.queries.inputs import DAY, WITH_LAYERS
 from riskmill.queries.models import ACCOUNT_COLUMNS, FACT_COLUMNS
+from riskmill.queries.quality import DEFECTIVE
 from riskmill.sinks.scratch import fresh_folder
 from riskmill.sources.dataset import label_reviews, raw_transactions, transaction_feed
 
 _BOTH = "(SELECT * FROM scored UNION ALL BY NAME SELECT * FROM feed_scored)"
+_STAR_COUNTS = ("quarantined", "staged_rows", "time_rows", "type_rows", "fact_rows", "account_rows", "joined_rows")
 
 
 def append_feed_to_fact(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
@@ -25,13 +31,56 @@ def append_feed_to_fact(spark: SparkSession, data_dir: str, loads: int = 2) -> D
 APPEND_FEED_TO_FACT_SQL = f"{WITH_LAYERS} SELECT {FACT_COLUMNS} FROM {_BOTH}"
 
 
+def load_feed_into_star(spark: SparkSession, data_dir: str, first_through_hour: int = 840) -> DataFrame:
+    """Build the star with a quarantine, add the feed to all its models in two tested loads, and count after each."""
+    raw, feed = raw_transactions(spark, data_dir), transaction_feed(spark, data_dir)
+    warehouse = Warehouse(spark, fresh_folder(spark, "star"))
+
+    def counts(load_number: int) -> tuple[int, ...]:
+        quarantined = warehouse.quarantine.read(warehouse.published().quarantine.newest_write())
+        return load_number, *_count_rows(quarantined, warehouse.open(raw))
+
+    warehouse.build_with_quarantine(raw)
+    found = [counts(0)]
+    last_hour = max([first_through_hour + 1, *incremental.load_boundaries(feed, "arrival_hour", loads=1)])
+    for through_hour in (first_through_hour, last_hour):
+        warehouse.load_feed(feed, through_hour)
+        found.append(counts(len(found)))
+    return small_report(spark, found, ", ".join(f"{name} long" for name in ("load_number", *_STAR_COUNTS)))
+
+
+def _count_rows(quarantined: DataFrame, star: Star) -> list[int]:
+    """The figures of ``_STAR_COUNTS``. The fact is counted by its keys before the joins, which tames a busy sender."""
+    joined = star.fct_transactions.groupBy(*star.dimensions()).agg(F.count("*").alias("n"))
+    for key in ("origin_account", "step_hour", "transaction_type"):
+        matched = joined.join(star.dimensions()[key].select(key), key).drop(key)
+        joined = matched.groupBy(*matched.columns[:-1]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    models = star.stg_transactions, star.dim_time, star.dim_transaction_types, star.fct_transactions, star.dim_accounts
+    totals = [*[rows.groupBy().count() for rows in (quarantined, *models)], joined]
+    numbered = reduce(DataFrame.union, [total.select(F.lit(place), "*") for place, total in enumerate(totals)])
+    return [count for _, count in sorted(numbered.collect())]
+
+
+LOAD_FEED_INTO_STAR_SQL = f"""{WITH_LAYERS},
+arrived AS (
+    SELECT *, {DEFECTIVE} AS defective, transaction_type IN ('TRANSFER', 'CASH_OUT') AS in_scope,
+           CASE WHEN message_id IS NULL THEN 0 WHEN arrival_hour <= 840 THEN 1 ELSE 2 END AS load
+    FROM (SELECT * FROM staged UNION ALL BY NAME SELECT * FROM feed_staged))
+SELECT load_number, (SELECT count(*) FROM arrived WHERE defective AND load = load_number) AS quarantined,
+       count(load) AS staged_rows, count(DISTINCT [step_hour]) FILTER (load IS NOT NULL) AS time_rows,
+       count(DISTINCT transaction_type) AS type_rows, count(*) FILTER (in_scope) AS fact_rows,
+       count(DISTINCT origin_account) FILTER (in_scope) AS account_rows,
+       count(step_hour) FILTER (in_scope) AS joined_rows
+FROM range(3) AS loads(load_number) LEFT JOIN arrived ON load <= load_number AND NOT defective GROUP BY load_number"""
+
+
 def upsert_dim_accounts(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Store the account dimension, then merge the feed into it in several loads by arrival hour.
 
-    Readers see each load at once, but only the last one pays for rewriting the table.
+    Readers see each load at once, but the table is rewritten only when the loads are large beside it.
     """
     raw, feed = raw_transactions(spark, data_dir), transaction_feed(spark, data_dir)
-    accounts = incremental.store_accounts(raw, fresh_folder(spark, "dim_accounts"), max_pending=loads - 1)
+    accounts = incremental.store_accounts(raw, fresh_folder(spark, "dim_accounts"))
     for through_hour in incremental.load_boundaries(feed, "arrival_hour", loads):
         incremental.upsert_accounts(accounts, feed, through_hour)
     return accounts.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.operators import behaviour, counterparties, reviews, triage
-from riskmill.plans.extracts import publish_triage_queues
+from riskmill.plans import extracts
 from riskmill.queries import inputs
 from riskmill.queries.inputs import DAY, EXACT_AMOUNT, MONEY, WITH_LAYERS
 from riskmill.sinks.scratch import fresh_folder
@@ -12,7 +12,7 @@ from riskmill.sources.dataset import label_reviews
 
 def alert_triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route alerts to automatic action or analyst review, and store each day's queues, largest amount first."""
-    return publish_triage_queues(inputs.scored(spark, data_dir), fresh_folder(spark, "triage"))
+    return extracts.publish_triage_queues(inputs.scored(spark, data_dir), fresh_folder(spark, "triage"))
 
 
 ALERT_TRIAGE_QUEUE_SQL = f"""{WITH_LAYERS}
@@ -22,6 +22,25 @@ SELECT if(risk_score = 3, 'auto_action', 'review') AS route, {DAY} AS day_number
 FROM scored WHERE is_suspicious"""
 
 
+def export_alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, for investigators, all that an alerted account sent or received from a day before to a day after."""
+    return extracts.export_alert_evidence(inputs.staged(spark, data_dir), fresh_folder(spark, "evidence")).read()
+
+
+EXPORT_ALERT_EVIDENCE_SQL = f"""{WITH_LAYERS},
+payments AS (SELECT * FROM scored UNION ALL BY NAME
+             SELECT * FROM staged WHERE (transaction_type IN ('TRANSFER', 'CASH_OUT')) IS NOT TRUE),
+entries AS MATERIALIZED (
+    SELECT row_number() OVER () AS entry, * FROM (
+        SELECT origin_account AS account, 'out' AS direction, step_hour, transaction_type, amount,
+               dest_account AS counterparty, is_suspicious IS TRUE AS is_alert FROM payments
+        UNION ALL SELECT dest_account, 'in', step_hour, transaction_type, amount, origin_account, false FROM payments)),
+alerts AS (SELECT DISTINCT account, step_hour AS alert_step FROM entries WHERE is_alert)
+SELECT account, direction, step_hour, transaction_type, amount, counterparty, alert_step, is_alert
+FROM entries JOIN alerts USING (account) WHERE abs(step_hour - alert_step) <= 24
+QUALIFY row_number() OVER (PARTITION BY entry ORDER BY abs(step_hour - alert_step), alert_step) = 1"""
+
+
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's alerts folded into cases that end after a quiet day, so that a run is investigated once."""
     return triage.alert_cases(inputs.scored(spark, data_dir))
@@ -153,18 +172,22 @@ def pass_through_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PASS_THROUGH_HOURS_SQL = f"""{WITH_LAYERS},
 used AS (SELECT * FROM features WHERE amount > 0 AND origin_account IS DISTINCT FROM dest_account),
-sent AS (SELECT origin_account AS account, step_hour, sum({EXACT_AMOUNT}) AS money FROM used GROUP BY ALL),
-received AS (SELECT dest_account AS account, step_hour, sum({EXACT_AMOUNT}) AS money FROM used
-             WHERE transaction_type = 'TRANSFER' GROUP BY ALL),
+moves AS (
+    SELECT account, step_hour, sum(got) AS got, sum(gave) AS gave FROM (
+        SELECT origin_account AS account, step_hour, 0 AS got, {EXACT_AMOUNT} AS gave FROM used
+        UNION ALL SELECT dest_account, step_hour, {EXACT_AMOUNT}, 0 FROM used WHERE transaction_type = 'TRANSFER')
+    GROUP BY ALL),
+ledger AS (
+    SELECT s.account, s.step_hour, m.gave,
+           sum(m.got) OVER so_far AS got_by_then, sum(m.gave) OVER so_far AS gave_by_then
+    FROM moves s JOIN moves m ON m.account = s.account AND s.step_hour - m.step_hour BETWEEN 0 AND 23
+    WHERE s.gave > 0 WINDOW so_far AS (PARTITION BY s.account, s.step_hour ORDER BY m.step_hour)),
 totals AS (
-    SELECT account, step_hour,
-           (SELECT sum(money) FROM received
-            WHERE account = s.account AND s.step_hour - step_hour BETWEEN 0 AND 23) AS money_in,
-           (SELECT sum(money) FROM sent
-            WHERE account = s.account AND s.step_hour - step_hour BETWEEN 0 AND 23) AS money_out
-    FROM sent s)
+    SELECT account, step_hour, max(got_by_then) AS money_in, sum(gave) FILTER (got_by_then > 0) AS money_since,
+           max(gave_by_then) - greatest(max(gave_by_then - got_by_then), 0) AS money_out
+    FROM ledger GROUP BY ALL)
 SELECT account, step_hour, money_in::DOUBLE AS amount_in, money_out::DOUBLE AS amount_out
-FROM totals WHERE money_in >= 10000 AND 10 * abs(money_out - money_in) <= money_in"""
+FROM totals WHERE money_in >= 10000 AND 10 * money_out >= 9 * money_in AND 10 * money_since <= 11 * money_in"""
 
 
 def fan_in_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

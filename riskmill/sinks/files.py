@@ -31,10 +31,13 @@ class Location:
         """The sorted names of the children that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name among the children that match, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._system.makeQualified(self._path).toString()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

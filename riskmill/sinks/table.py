@@ -3,11 +3,12 @@
 Spark writes every change into a new folder. Only then is a small version record added that lists
 the folders that now make up the table and the loads they contain::
 
-    <table>/write=3-5f2c.../part-*.parquet
+    <table>/_data/write=3-5f2c.../part-*.parquet
     <table>/_versions/0000000003.json
 
 A job that stops earlier leaves the previous version current, and a replayed load is recognised by
-the record. Nothing is ever deleted here: ``superseded`` names the folders that a retention policy
+the record. Spark does not look into ``_data``, so reading ``<table>`` as plain Parquet fails instead of
+mixing versions. Nothing is ever deleted here: ``superseded`` names the folders that a retention policy
 may expire. A table has one writer at a time; a second one is refused when it tries to publish.
 """
 
@@ -16,8 +17,9 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,13 @@ from pyspark.sql.types import StructType
 
 from riskmill.sinks.files import Location, write_parquet
 
+# Beyond this many folders, a table that takes loads rewrites its newest, small ones as one.
+MAX_FOLDERS = 32
+# A keyed table is rewritten once its waiting loads have this share of its size.
+FOLD_SHARE = 0.25
+
+_SIGNPOST = "This folder holds several versions of a table. Read it with riskmill.sinks.table.Table, or by its name.\n"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -36,14 +45,15 @@ class Load:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the table before its first write.
+    """One state of a table. Number 0 is the table before its first write.
 
-    ``pending`` counts the loads of a keyed table that have yet to be combined with its other rows.
+    ``folders`` are in the order of their writing, each with its size in bytes. ``pending`` counts those of
+    a keyed table that have yet to be combined with its other rows.
     """
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     pending: int = 0
@@ -52,6 +62,14 @@ class Version:
         """Whether this version already contains the load."""
         return load.source in self.loads and load.position <= self.loads[load.source]
 
+    def part(self, which: slice) -> Version:
+        """The same version with only some of its folders."""
+        return replace(self, folders=dict(list(self.folders.items())[which]))
+
+    def newest_write(self) -> Version:
+        """The same version with only the rows that were added last."""
+        return self.part(slice(-1, None))
+
 
 class Table:
     """A stored table at ``path``, with one folder per value of the ``partition_by`` columns.
@@ -62,14 +80,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.data_path = f"{self.path}/_data"
         self.partition_by = tuple(partition_by)
         self.schema = schema
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one by its number."""
         if number is None:
-            newest = Location(self.spark, f"{self.path}/_versions").last_name("*.json")
-            number = int(newest.removesuffix(".json")) if newest else 0
+            number = self._newest_number()
         return Version(**json.loads(self._record(number).read_text())) if number else Version()
 
     def published(self) -> Version:
@@ -81,14 +99,18 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self.version().number > 0
+        return self._record(1).exists()
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or (self.version() if self.schema else self.published())
         if not version.number:
             return self._scan(StructType.fromDDL(self.schema), [])
-        return self._with_pending_loads(version) if version.pending else self._stored_rows(version)
+        return self._with_pending_loads(version) if version.pending else self.stored_rows(version)
+
+    def stored_rows(self, version: Version) -> DataFrame:
+        """The rows as the files hold them. A keyed table may have several for one key."""
+        return self._scan(StructType.fromJson(version.schema), list(version.folders))
 
     def replace(
         self,
@@ -100,77 +122,95 @@ class Table:
 
         ``audit`` sees the written rows before any reader can. If it raises, nothing is published.
         """
-        base = self.version()
-        folders = self._write(rows, base)
-        stored = self._scan(rows.schema, folders)
+        draft = self.draft(rows, notes=notes)
+        stored = self.read(draft)
         if audit:
             audit(stored)
-        self._publish(Version(base.number + 1, rows.schema.jsonValue(), folders, notes=notes or {}))
+        self.publish(draft)
         return stored
 
     def append(self, rows: DataFrame, load: Load) -> bool:
-        """Add a load without touching earlier rows. Returns False if the table already holds it."""
+        """Add a load without touching the bulk of the table. Returns False if the table already holds it."""
         base = self.version()
         if base.holds(load):
             return False
-        self._amend(base, rows, base.folders + self._write(rows, base), load)
+        self.publish(self.draft(rows, base, load))
         return True
 
+    def draft(
+        self, rows: DataFrame, onto: Version = Version(), load: Load | None = None, notes: dict[str, Any] | None = None
+    ) -> Version:
+        """Write the rows, and return the next version: what ``onto`` has plus them. No reader sees it yet."""
+        if onto.number and rows.schema.simpleString() != StructType.fromJson(onto.schema).simpleString():
+            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.path}")
+        number = self._newest_number() + 1
+        folders = self._fewer_folders(onto, number) | self._write(rows, number)
+        loads = onto.loads | ({load.source: load.position} if load else {})
+        return Version(number, rows.schema.jsonValue(), folders, loads, onto.notes | (notes or {}))
+
+    def publish(self, draft: Version) -> None:
+        """Make a draft the current version. Raises if another was published since the draft was begun."""
+        signpost = Location(self.spark, f"{self.path}/README.txt")
+        if draft.number == 1 and not signpost.exists():
+            signpost.create_text(_SIGNPOST)
+        self._record(draft.number).create_text(json.dumps(asdict(draft)))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace or add the top-level partitions that occur in ``rows`` and leave the others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        base = self.version()
-        by_partition = {posixpath.basename(folder): folder for folder in base.folders + self._write(rows, base)}
-        self._amend(base, rows, list(by_partition.values()))
+        draft = self.draft(rows, self.version())
+        newest = {posixpath.basename(folder): folder for folder in draft.folders}
+        self.publish(replace(draft, folders={folder: draft.folders[folder] for folder in newest.values()}))
 
     def compact(self) -> None:
-        """Rewrite the many small loads of a long-running table as a few well-sized files."""
+        """Rewrite the whole table as a few well-sized files."""
         base = self.version()
-        rows = self.read(base).hint("rebalance", *self.partition_by)
-        self._amend(base, rows, self._write(rows, base))
+        self.publish(self.draft(self.read(base).hint("rebalance", *self.partition_by), replace(base, folders={})))
 
     def superseded(self) -> list[str]:
         """The folders of older or abandoned writes, which the current version does not use."""
         current = self.version()
         used = {folder.split("/")[0] for folder in current.folders}
         return [
-            f"{self.path}/{name}"
-            for name in Location(self.spark, self.path).names("write=*")
+            f"{self.data_path}/{name}"
+            for name in Location(self.spark, self.data_path).names("write=*")
             if name not in used and int(name.removeprefix("write=").split("-")[0]) <= current.number
         ]
 
-    def _stored_rows(self, version: Version) -> DataFrame:
-        return self._scan(StructType.fromJson(version.schema), version.folders)
-
     def _with_pending_loads(self, version: Version) -> DataFrame:
         raise ValueError(f"{self.path} has {version.pending} unmerged loads; read it through the job that keeps it")
 
-    def _write(self, rows: DataFrame, base: Version) -> list[str]:
-        folder = f"write={base.number + 1}-{uuid.uuid4().hex}"
-        write_parquet(rows, f"{self.path}/{folder}", self.partition_by)
+    def _fewer_folders(self, version: Version, number: int) -> dict[str, int]:
+        """A folder is rewritten together with newer ones that at least double it, so a row is rewritten rarely."""
+        sizes = list(version.folders.values())
+        if self.partition_by or len(sizes) < MAX_FOLDERS:
+            return version.folders
+        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        small = self.stored_rows(version.part(slice(kept, None)))
+        return version.part(slice(kept)).folders | self._write(small.hint("rebalance"), number)
+
+    def _write(self, rows: DataFrame, number: int) -> dict[str, int]:
+        name = f"write={number}-{uuid.uuid4().hex}"
+        written = Location(self.spark, f"{self.data_path}/{name}")
+        write_parquet(rows, written.path, self.partition_by)
         if not self.partition_by:
-            return [folder]
-        partitions = Location(self.spark, f"{self.path}/{folder}").names(f"{self.partition_by[0]}=*")
-        return [f"{folder}/{partition}" for partition in partitions]
+            return {name: written.size()}
+        partitions = [f"{name}/{partition}" for partition in written.names(f"{self.partition_by[0]}=*")]
+        return {folder: Location(self.spark, f"{self.data_path}/{folder}").size() for folder in partitions}
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet()
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(schema.names)
-
-    def _amend(
-        self, base: Version, rows: DataFrame, folders: list[str], load: Load | None = None, pending: int = 0
-    ) -> None:
-        if base.number and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
-            raise ValueError(f"{rows.schema.simpleString()} is not the schema of {self.path}")
-        loads = base.loads | ({load.source: load.position} if load else {})
-        self._publish(Version(base.number + 1, rows.schema.jsonValue(), folders, loads, base.notes, pending))
+        if any(posixpath.basename(folder).split("=")[0] in schema.names for folder in folders if "/" in folder):
+            reader = reader.option("basePath", self.data_path)
+        return reader.parquet(*[f"{self.data_path}/{folder}" for folder in folders]).select(schema.names)
 
-    def _publish(self, version: Version) -> None:
-        self._record(version.number).create_text(json.dumps(asdict(version)))
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._record(number).exists())
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
@@ -179,10 +219,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by merging changes into it.
 
-    ``combine`` reduces rows to one per key and keeps their schema. Up to ``max_pending`` loads are
-    only appended and get combined when the table is read, so that a frequent writer pays for the
-    size of its load instead of the size of the table. With 0, every merge rewrites the table and
-    readers pay nothing.
+    ``combine`` reduces rows to one per key and keeps their schema. Loads are only appended, and get
+    combined when the table is read, until they have ``fold_share`` of the table's size. So a writer pays
+    in proportion to its loads and not to the table. With 0, every merge rewrites it and readers pay nothing.
     """
 
     def __init__(
@@ -190,27 +229,31 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_pending: int = 0,
+        fold_share: float = FOLD_SHARE,
         schema: str | None = None,
     ):
         super().__init__(spark, path, schema=schema)
         self.combine = combine
-        self.max_pending = max_pending
+        self.fold_share = fold_share
 
     def merge(self, changes: DataFrame, load: Load) -> bool:
         """Merge a load that has one row per key. Returns False if the table already holds it."""
         base = self.version()
         if base.holds(load):
             return False
-        if len(base.folders) <= self.max_pending:
-            self._amend(base, changes, base.folders + self._write(changes, base), load, pending=len(base.folders))
-        else:
-            merged = self.combine(self._stored_rows(base).unionByName(changes))
-            self._amend(base, merged, self._write(merged, base), load)
+        if self.fold_share or not base.number:
+            draft = self.draft(changes, base, load)
+            first, (bulk, *waiting) = next(iter(draft.folders)), draft.folders.values()
+            if not waiting or (first in base.folders and sum(waiting) < self.fold_share * bulk):
+                self.publish(replace(draft, pending=len(waiting)))
+                return True
+            changes = self.stored_rows(draft.newest_write())
+        merged = self.combine(self.stored_rows(base).unionByName(changes))
+        self.publish(self.draft(merged, replace(base, folders={}), load))
         return True
 
     def _with_pending_loads(self, version: Version) -> DataFrame:
-        return self.combine(self._stored_rows(version))
+        return self.combine(self.stored_rows(version))
 
 
 def publish_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:

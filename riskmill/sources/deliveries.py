@@ -7,15 +7,23 @@ from riskmill.functions.paths import unescape
 from riskmill.sources.feed import watch
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in a folder. Large files are read in splits."""
-    return _with_file_name(spark.read.text(folder))
+def read_lines(spark: SparkSession, folder: str, in_folders: bool = False) -> DataFrame:
+    """``file_name`` and ``line_text`` of every line in a folder. Large files are read in splits.
 
+    With ``in_folders``, a delivery is a folder of part files at any depth, as a distributed export
+    leaves it, and has the name of that folder.
+    """
+    return _with_file_name(spark.read.text(folder, recursiveFileLookup=in_folders), in_folders)
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, in_folders: bool = False
+) -> DataFrame:
     """The same lines as a stream that picks up each file once, when it appears."""
-    return _with_file_name(watch(spark, files_per_batch).text(folder))
+    return _with_file_name(watch(spark, files_per_batch).text(folder), in_folders)
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(unescape("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+def _with_file_name(text: DataFrame, in_folders: bool) -> DataFrame:
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = unescape(folder if in_folders else "_metadata.file_name")
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))

@@ -5,7 +5,6 @@ included, and may come at any later time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskmill.operators.skew import merge_nearby_copies
@@ -14,9 +13,6 @@ from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
 # A stream that starts on a backlog works through it in batches of this size.
 BYTES_PER_BATCH = 8 * 2**30
 
-# The arrival hour as the timestamp that a watermark needs. Only a stream with a horizon has it.
-_ARRIVAL_TIME = "arrival_time"
-
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The feed's Parquet files as a table, redeliveries included."""
@@ -30,7 +26,7 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def envelope(messages: DataFrame) -> list[str]:
     """Those of the columns that come from the queue rather than from the payment."""
-    return [name for name in ("message_id", "arrival_hour", _ARRIVAL_TIME) if name in messages.columns]
+    return [name for name in ("message_id", "arrival_hour") if name in messages.columns]
 
 
 def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
@@ -38,35 +34,23 @@ def each_message_once(messages: DataFrame, *columns: str) -> DataFrame:
 
     Filter first and name the columns, because whatever is left gets shuffled.
     """
-    identity = [name for name in envelope(messages) if name != "arrival_hour"]
-    needed = messages.select(*identity, *columns) if columns else messages
+    needed = messages.select("message_id", *columns) if columns else messages
     if needed.isStreaming:
         needed = merge_nearby_copies(needed).drop("copies")
-    return needed.dropDuplicates(identity).drop(_ARRIVAL_TIME)
+    return needed.dropDuplicates(["message_id"])
 
 
 def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of a growing folder whose batches are bounded, by size or by number of files."""
+    """A reader of a growing folder and its subfolders whose batches are bounded, by size or by number of files."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
-def stream_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, horizon_hours: int | None = None
-) -> DataFrame:
-    """The feed's Parquet files as a stream.
 
-    By default a job remembers every id it has let through, so files may appear in any order. If first
-    deliveries appear in order of arrival to within ``horizon_hours``, anything older is a redelivery:
-    it is dropped unseen, and its id can be forgotten. A job must keep one choice for its whole life.
-    """
-    feed = watch(spark, files_per_batch).schema(TRANSACTION_FEED).parquet(folder)
-    if horizon_hours is None:
-        return feed
-    timed = feed.withColumn(_ARRIVAL_TIME, F.timestamp_seconds(F.col("arrival_hour") * 3600))
-    # Spark also drops what lies exactly on the watermark.
-    return timed.withWatermark(_ARRIVAL_TIME, f"{horizon_hours + 1} hours")
+def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed's Parquet files as a stream. A job remembers every id it has let through, so any order will do."""
+    return watch(spark, files_per_batch).schema(TRANSACTION_FEED).parquet(folder)
 
 
 def stream_reviews(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

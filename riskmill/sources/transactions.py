@@ -36,7 +36,7 @@ def fingerprint(spark: SparkSession, source: str, format: str = "parquet") -> st
     """
     if format == "landed":
         version = Table(spark, source).published()
-        return f"{version.number}:{version.folders[-1]}"
+        return f"{version.number}:{list(version.folders)[-1]}"
     if format == "table":
         evidence = scan_transactions(spark, source, format)
     else:

@@ -4,7 +4,7 @@ None of them drops data for being late, and each can be stopped and started agai
 doubling a row, so the stored result does not depend on how the input was cut into batches.
 """
 
-from riskmill.streaming.alerts import ReviewOutcomes, ScoreAlerts
+from riskmill.streaming.alerts import ReviewOutcomes, ScoreAlerts, store_sender_records
 from riskmill.streaming.landing import FileLanding
 from riskmill.streaming.monitors import HourlyActivity, QualityMonitor
 from riskmill.streaming.patterns import StructuringCases, TransferCashOuts, VelocityWindows
@@ -18,4 +18,5 @@ __all__ = [
     "StructuringCases",
     "TransferCashOuts",
     "VelocityWindows",
+    "store_sender_records",
 ]

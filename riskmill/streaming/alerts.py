@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from riskmill.domain import DEFAULT_SCREEN, Screen
 from riskmill.operators.scoring import score_payments
 from riskmill.operators.skew import lookup, merge_nearby_copies
+from riskmill.operators.star import dim_accounts
 from riskmill.operators.triage import route
+from riskmill.sinks.bucketed import BucketedTable
 from riskmill.sinks.table import KeyedTable, Load, Table
 from riskmill.sources.feed import each_message_once, envelope
-from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
-
-# The senders of a batch are broadcast only if they are measured to need less memory than this.
-BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 64
+from riskmill.streaming.job import StreamJob
 
 _ALERTS = """message_id long, step_hour long, origin_account string, amount double, risk_score long, route string,
              prior_transactions long, prior_flagged long"""
@@ -26,15 +24,19 @@ def _suspicious(feed: DataFrame, screen: Screen) -> DataFrame:
     return score_payments(feed, screen, keep=envelope(feed)).where("is_suspicious")
 
 
+def store_sender_records(scored: DataFrame, path: str) -> BucketedTable:
+    """Store what alerts quote from the account dimension of a mart or fact, laid out for lookups by sender."""
+    records = dim_accounts(scored).select("origin_account", "total_transactions", "flagged_transactions")
+    return BucketedTable.write(records, path, "origin_account")
+
+
 class ScoreAlerts(StreamJob):
     """Store one alert per suspicious message of the feed, with its sender's record in ``accounts``."""
 
-    def __init__(self, spark: SparkSession, target: str, accounts: DataFrame, screen: Screen = DEFAULT_SCREEN):
+    def __init__(self, spark: SparkSession, target: str, accounts: BucketedTable, screen: Screen = DEFAULT_SCREEN):
         super().__init__(spark, target)
         self.screen = screen
-        self.records = accounts.selectExpr(
-            "origin_account", "total_transactions AS prior_transactions", "flagged_transactions AS prior_flagged"
-        )
+        self.accounts = accounts
         self.table = Table(spark, f"{target}/alerts", schema=_ALERTS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -42,11 +44,10 @@ class ScoreAlerts(StreamJob):
         return each_message_once(_suspicious(feed, self.screen), *columns).withColumn("route", route())
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        """The dimension is far larger than a batch, so it is cut down to the batch's senders as it is scanned."""
-        senders = batch.select("origin_account")
-        size = senders.agg(F.sum(F.octet_length("origin_account") + _BYTES_PER_ENTRY)).first()[0] or 0
-        senders = F.broadcast(senders) if size <= BROADCAST_BYTES else senders.distinct()
-        records = self.records.join(senders, "origin_account", "left_semi")
+        """The dimension is far larger than a batch, so only the buckets of the batch's senders are read."""
+        records = self.accounts.rows_for(batch).selectExpr(
+            "origin_account", "total_transactions AS prior_transactions", "flagged_transactions AS prior_flagged"
+        )
         prior = [F.coalesce(name, F.lit(0)).alias(name) for name in ("prior_transactions", "prior_flagged")]
         self.table.append(lookup(batch, records, ["origin_account"], "left").select(*batch.columns, *prior), load)
 
@@ -62,7 +63,7 @@ class ReviewOutcomes(StreamJob):
         super().__init__(spark, target)
         self.screen = screen
         self.deadline_hours = deadline_hours
-        self.table = KeyedTable(spark, f"{target}/alert_status", _combine_status, MAX_PENDING_BATCHES, _STATUS)
+        self.table = KeyedTable(spark, f"{target}/alert_status", _combine_status, schema=_STATUS)
 
     def transform(self, feed: DataFrame, reviews: DataFrame) -> DataFrame:
         """A status for each timely review, and an empty one, harmless if repeated, for each delivery of an alert."""

@@ -23,8 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# How many batches of changes a large keyed table collects before it is rewritten.
-MAX_PENDING_BATCHES = 32
 # A small batch is written by few tasks, so that it does not leave a tiny file per state partition.
 _ROWS_PER_WRITER = 100_000
 

@@ -18,7 +18,8 @@ def _hourly_table(spark: SparkSession, path: str, hour: str, counts: Sequence[st
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]).coalesce(1)
 
-    return KeyedTable(spark, path, add_up, schema=", ".join(f"{name} long" for name in (hour, *counts)))
+    schema = ", ".join(f"{name} long" for name in (hour, *counts))
+    return KeyedTable(spark, path, add_up, fold_share=0, schema=schema)
 
 
 class HourlyActivity(StreamJob):

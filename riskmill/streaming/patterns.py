@@ -1,19 +1,19 @@
 """Patterns across several payments, found as the payments arrive.
 
-The running figures live in the state store and are combined before the shuffle, so a batch costs
-what it brings and a busy sender costs one update. Only the rows that changed are written.
+Running figures are combined before the shuffle, so a busy sender costs one update per batch.
+Only the rows that changed are written.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.domain import STRUCTURING_BAND
-from riskmill.functions import HOURS_PER_DAY, money_sum, window_starts
+from riskmill.functions import HOURS_PER_DAY, money_parts, money_sum, sum_of_parts, window_starts
 from riskmill.operators.behaviour import money_legs, sub_threshold_transfers
 from riskmill.operators.scoring import stg_transactions
 from riskmill.sinks.table import KeyedTable, Load, Table
 from riskmill.sources.feed import each_message_once, envelope
-from riskmill.streaming.job import MAX_PENDING_BATCHES, StreamJob
+from riskmill.streaming.job import StreamJob
 
 _CASES = "origin_account string, sub_threshold_transfers long, total_amount double, first_step long, last_step long"
 _WINDOWS = "origin_account string, window_start long, txns long, total_amount double, max_amount double"
@@ -27,7 +27,7 @@ def _latest_state_table(spark: SparkSession, path: str, schema: str, *keys: str)
         state = F.struct(*rows.columns[len(keys) :])
         return rows.groupBy(*keys).agg(F.max(state).alias("latest")).select(*keys, "latest.*")
 
-    return KeyedTable(spark, path, keep_latest, MAX_PENDING_BATCHES, schema)
+    return KeyedTable(spark, path, keep_latest, schema=schema)
 
 
 def _staged(feed: DataFrame) -> DataFrame:
@@ -69,31 +69,42 @@ class StructuringCases(StreamJob):
 
 
 class VelocityWindows(StreamJob):
-    """Keep each sender's count and volume in the sliding windows of payment time where it paid more than once."""
+    """Keep each sender's count and volume in the sliding windows of payment time where it paid more than once.
 
-    output_mode = "update"
+    Most senders pay once, so windows are not kept in the state, which has only the message ids. A message adds
+    to a single stored *pane*, one slide long, and a batch works out the windows that it touches from their panes.
+    """
 
     def __init__(self, spark: SparkSession, target: str, hours: int = HOURS_PER_DAY, slide: int = 6):
         super().__init__(spark, target)
         self.starts = window_starts("step_hour", hours, slide)
+        self.reach = hours - slide
+        self.panes = Table(spark, f"{target}/velocity_panes")
         keys = ("origin_account", "window_start")
         self.table = _latest_state_table(spark, f"{target}/velocity_windows", _WINDOWS, *keys)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            _new_payments(_staged(feed).dropna(subset=["step_hour"]))
-            .withColumn("window_start", F.explode(self.starts))
-            .groupBy("origin_account", "window_start")
-            .agg(
-                F.count("*").alias("txns"),
-                money_sum("amount").alias("total_amount"),
-                F.max("amount").alias("max_amount"),
-            )
-            .where("txns > 1")
-        )
+        return _new_payments(_staged(feed).dropna(subset=["step_hour"]))
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.table.merge(batch, load)
+        figures = F.count("*").alias("txns"), money_parts("amount").alias("money"), F.max("amount").alias("largest")
+        self.panes.append(batch.groupBy("origin_account", self.starts[0].alias("step_hour")).agg(*figures), load)
+
+        def in_windows(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("window_start", F.explode(self.starts))
+
+        first, last = batch.agg(F.min(self.starts[0]), F.max(self.starts[0])).first()
+        nearby = self.panes.read().where(F.col("step_hour").between(first - self.reach, last + self.reach))
+        own = nearby.join(batch.select("origin_account").distinct(), "origin_account", "left_semi")
+        marks = batch.select("origin_account", "step_hour")
+        windows = in_windows(own.unionByName(marks, allowMissingColumns=True)).groupBy("origin_account", "window_start")
+        totals = windows.agg(
+            F.sum("txns").alias("txns"),
+            sum_of_parts("money").alias("total_amount"),
+            F.max("largest").alias("max_amount"),
+            F.bool_or(F.isnull("txns")).alias("touched"),
+        )
+        self.table.merge(totals.where("touched AND txns > 1").drop("touched"), load)
 
 
 class TransferCashOuts(StreamJob):
@@ -101,28 +112,34 @@ class TransferCashOuts(StreamJob):
 
     The two may arrive in either order. They meet on account, amount and period of payment time, so
     an account that moves the same amount all month is neither one key nor compared with all its past.
+    The pairs of one such key are spread over a square of ``lanes`` by ``lanes`` state keys: a transfer is kept
+    along one row of it and a cash-out along one column, so they meet exactly once. Keep the number for life.
     """
 
-    def __init__(self, spark: SparkSession, target: str, hours: int = HOURS_PER_DAY):
+    def __init__(self, spark: SparkSession, target: str, hours: int = HOURS_PER_DAY, lanes: int = 3):
         super().__init__(spark, target)
         self.hours = hours
+        self.lanes = lanes
         self.table = Table(spark, f"{target}/transfer_cash_outs", schema=_PAIRS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         legs = money_legs(_staged(feed), keep=envelope(feed))
 
-        def side(condition: str, name: str) -> DataFrame:
+        def side(condition: str, name: str, other: str) -> DataFrame:
             rows = each_message_once(legs.where(condition), "step_hour", "via_account", "amount")
-            return rows.withColumnsRenamed({"message_id": f"{name}_id", "step_hour": f"{name}_step"})
+            own_lane = F.pmod(F.hash("message_id"), F.lit(self.lanes))
+            every_lane = F.explode(F.lit(list(range(self.lanes))))
+            placed = rows.select("*", own_lane.alias(f"{name}_lane"), every_lane.alias(f"{other}_lane"))
+            return placed.withColumnsRenamed({"message_id": f"{name}_id", "step_hour": f"{name}_step"})
 
         def period(step: str) -> Column:
             return F.floor(F.expr(step) / (self.hours + 1))
 
         reach = F.sequence(period("transfer_step"), period(f"transfer_step + {self.hours:d}"))
-        transfers = side("incoming", "transfer").withColumn("period", F.explode(reach))
-        cash_outs = side("NOT incoming", "cash_out").withColumn("period", period("cash_out_step"))
+        transfers = side("incoming", "transfer", "cash_out").withColumn("period", F.explode(reach))
+        cash_outs = side("NOT incoming", "cash_out", "transfer").withColumn("period", period("cash_out_step"))
         return (
-            transfers.join(cash_outs, ["via_account", "amount", "period"])
+            transfers.join(cash_outs, ["via_account", "amount", "period", "transfer_lane", "cash_out_lane"])
             .withColumn("hours_between", F.expr("cash_out_step - transfer_step"))
             .where(F.col("hours_between").between(0, self.hours))
             .select("transfer_id", "cash_out_id", "via_account", "amount", "hours_between")

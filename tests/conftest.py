@@ -26,16 +26,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def provided_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the provided data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return provided_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A provided data folder with enough fraud to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return provided_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,12 +2,15 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskmill.sinks.files import Location
 from riskmill.sources import schemas
 
 TABLES = {
@@ -126,3 +129,24 @@ def plan_of(result):
 def data_files(folder):
     """Every Parquet file under a folder, with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def scans_in(result):
+    """Run a DataFrame, and count the scans of files in the plan that ran."""
+    result.collect()
+    return plan_of(result).split("== Initial Plan ==")[0].count("Scan parquet")
+
+
+@contextmanager
+def stopping_before_publishing(table):
+    """Expect a job to stop after it has written its rows for this table and before it has recorded them."""
+    create = Location.create_text
+
+    def create_or_stop(location, text):
+        if location.path.startswith(table.path):
+            raise InterruptedError
+        create(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "create_text", create_or_stop)
+        yield

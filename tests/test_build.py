@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from riskmill import Screen
 from riskmill.operators import scoring, star
 from riskmill.operators.quality import DataQualityError
-from riskmill.plans import extracts, incremental
-from riskmill.plans.build import Warehouse, build_and_check, build_fact_and_dimensions
+from riskmill.plans import extracts
+from riskmill.plans.build import Star, Warehouse, build_and_check, build_fact_and_dimensions, control_totals
+from riskmill.plans.catalog import register_star
 from riskmill.sinks.table import Table
+from riskmill.sources.dataset import raw_path, raw_transactions
 from riskmill.sources.schemas import RAW_TRANSACTIONS
 from tests.support import (
     BOUNDARY_PAYMENTS,
@@ -19,6 +21,7 @@ from tests.support import (
     payment,
     raw_frame,
     rows,
+    stopping_before_publishing,
     write_parquet,
 )
 
@@ -62,7 +65,7 @@ def test_a_stopped_build_resumes_without_redoing_the_mart(spark, boundary, sourc
     def start():
         return build_and_check(spark, str(source), str(target), resume=True)
 
-    stop_while_writing_the_fact(start)
+    stop_while_writing_the_fact(lambda: build_and_check(spark, str(source), str(target)))
     assert not warehouse.fact.exists()
     mart_files = data_files(target / "mart_suspicious_activity")
 
@@ -108,7 +111,8 @@ def test_failed_staging_tests_leave_the_last_good_tables(spark, boundary, target
     good = data_files(target)
     refused = bag(warehouse.build_if_tests_pass(dirty), *outcome)
     assert refused == {("failed", 2, None): 1, ("skipped", 2, None): 4, ("skipped", 2, 8): 2}
-    assert data_files(target) == good
+    assert data_files(target) == good | data_files(target / "test_log")
+    assert warehouse.test_log.read().where("NOT passed").count() == 4
 
 
 def test_a_second_quarantine_build_replaces_the_quarantine(spark, warehouse):
@@ -128,7 +132,7 @@ def test_the_dashboard_follows_the_fact_and_refuses_tiles_that_disagree(
 ):
     dashboard = Table(spark, str(tmp_path / "dashboard"))
     extracts.refresh_dashboard(warehouse.build(boundary).fct_transactions, dashboard.path)
-    incremental.append_feed(warehouse.fact, feed_frame(spark, [message(1)]), 744)
+    warehouse.load_feed(feed_frame(spark, [message(1)]), 744)
     extracts.refresh_dashboard(warehouse.fact.read(), dashboard.path)
     assert len(dashboard.version().folders) == 5
 
@@ -149,3 +153,61 @@ def test_each_route_and_day_of_the_queues_is_a_folder(boundary, tmp_path):
     extracts.publish_triage_queues(scoring.score_payments(boundary), str(tmp_path))
     folders = {file.parts[-3:-1] for file in data_files(tmp_path)}
     assert folders == {("route=auto_action", "day_number=1"), ("route=review", "day_number=2")}
+
+
+def test_layers_agree_to_the_last_digit_on_huge_totals(spark):
+    payments = [payment(nameOrig=f"C{n % 3}", amount=(10**14 + n * 7919) / 100) for n in range(900)]
+    totals = set()
+    for partitions in (1, 7):
+        raw = raw_frame(spark, payments).repartition(partitions)
+        mart = scoring.score_payments(raw)
+        totals |= set(rows(control_totals(raw, Star.around(raw, mart, star.fct_transactions(mart))), "total_amount"))
+    assert totals == {(None,), (float(sum(10**14 + n * 7919 for n in range(900))) / 100,)}
+
+
+def test_the_star_stays_whole_after_a_load_even_if_that_was_stopped_once(spark, boundary, warehouse):
+    messages = [message(1, nameOrig="C77"), message(2, 745, type="PAYMENT"), message(3, 745, step=1)]
+    feed = feed_frame(spark, [*messages, message(1, nameOrig="C77"), message(4, 746)])
+    warehouse.build(boundary)
+    with stopping_before_publishing(warehouse.fact):
+        warehouse.load_feed(feed, 745)
+    assert [model.count() for model in warehouse.open(boundary).models().values()] == [12, 8, 8, 8, 7, 5, 5]
+
+    assert [warehouse.load_feed(feed, 745) for _ in range(2)] == [True, False]
+    everything = raw_frame(spark, [*BOUNDARY_PAYMENTS, *messages])
+    mart = scoring.score_payments(everything)
+    loaded, rebuilt = warehouse.open(boundary), Star.around(everything, mart, star.fct_transactions(mart))
+    assert list(map(bag, loaded.models().values())) == list(map(bag, rebuilt.models().values()))
+    assert rows(spark.sql("SELECT count(*) FROM fct_transactions JOIN dim_time USING (step_hour)")) == [(10,)]
+    loaded.require_tests()
+
+
+def test_a_fact_row_with_an_unknown_sender_stops_a_gated_build_and_its_loads(spark, boundary, warehouse, monkeypatch):
+    warehouse.build_if_tests_pass(boundary)
+    assert rows(warehouse.test_log.read(), "passed") == [(True,)] * 8
+    good, fact = warehouse.published(), star.fct_transactions
+    monkeypatch.setattr(star, "fct_transactions", lambda mart: fact(mart).replace("C1", "stranger"))
+
+    assert dict(rows(warehouse.build_if_tests_pass(boundary), "model", "status"))["fct_transactions"] == "failed"
+    with pytest.raises(DataQualityError, match="origin_account"):
+        warehouse.load_feed(feed_frame(spark, [message(1)]), 744)
+    assert warehouse.published() == good
+    failed = rows(warehouse.test_log.read().where("NOT passed"), "load", "column_name", "failures")
+    assert sorted(failed) == [("build", "origin_account", 2), ("feed through hour 744", "origin_account", 1)]
+
+
+@pytest.mark.parametrize("build", [Warehouse.build, Warehouse.build_with_quarantine])
+def test_another_session_reads_the_last_finished_star_by_name(spark, awkward_dir, tmp_path, build):
+    warehouse, raw = Warehouse(spark, str(tmp_path / "the team's star")), raw_transactions(spark, awkward_dir)
+    database = f"star_of_{build.__name__}"
+    build(warehouse, raw)
+    register_star(warehouse, raw_path(awkward_dir), database)
+    warehouse.load_feed(feed_frame(spark, [message(1), message(2, amount=None)]), 744)
+    with stopping_before_publishing(warehouse.fact):
+        warehouse.build(raw, Screen(threshold=0))
+    register_star(warehouse, raw_path(awkward_dir), database)
+
+    reader = spark.newSession()
+    for name, model in warehouse.open(raw).models().items():
+        by_name = reader.table(f"{database}.{name}")
+        assert (by_name.dtypes, bag(by_name)) == (model.dtypes, bag(model))

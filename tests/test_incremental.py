@@ -1,6 +1,5 @@
 """Loads from the feed and the reviews: replayed, stopped, and in any order."""
 
-from contextlib import contextmanager
 from itertools import permutations
 
 import pytest
@@ -8,25 +7,21 @@ import pytest
 from riskmill import Screen
 from riskmill.plans import incremental
 from riskmill.plans.labels import LabelStore
-from riskmill.sinks.files import Location
 from riskmill.sinks.table import Table
 from riskmill.sources.schemas import LABEL_REVIEWS
-from tests.support import SUSPICIOUS, bag, data_files, feed_frame, frame, message, payment, raw_frame, review, rows
-
-
-@contextmanager
-def stopping_before_publishing(table):
-    """Expect a job to stop after it has written its rows for this table and before it has recorded them."""
-    create = Location.create_text
-
-    def create_or_stop(location, text):
-        if location.path.startswith(table.path):
-            raise InterruptedError
-        create(location, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "create_text", create_or_stop)
-        yield
+from tests.support import (
+    SUSPICIOUS,
+    bag,
+    data_files,
+    feed_frame,
+    frame,
+    message,
+    payment,
+    raw_frame,
+    review,
+    rows,
+    stopping_before_publishing,
+)
 
 
 def test_the_fact_takes_each_message_once_and_keeps_its_old_files(spark, tmp_path):
@@ -128,3 +123,22 @@ def test_new_messages_join_the_reviewed_ones_without_disturbing_them(spark, tmp_
     store.merge_reviews(frame(spark, [review(7, 1, 750, 1)], LABEL_REVIEWS), "monday")
     store.add_messages(feed_frame(spark, [message(1), message(2, 800), message(3, 801)]), 800)
     assert sorted(rows(store.read(), "message_id", "is_fraud", "reviews")) == [(1, 1, 1), (2, 0, 0)]
+
+
+def test_a_small_load_leaves_the_files_of_the_accounts_alone(spark, tmp_path):
+    raw = raw_frame(spark, [payment(nameOrig=f"C{n}", amount=n) for n in range(5000)])
+    accounts = incremental.store_accounts(raw, str(tmp_path))
+    initial = set(accounts.read().inputFiles())
+    incremental.upsert_accounts(accounts, feed_frame(spark, [message(1)]), 744)
+    assert initial < set(accounts.read().inputFiles())
+    assert rows(accounts.read().where("total_transactions > 1"), "origin_account", "total_amount_sent") == [("C1", 101)]
+
+
+def test_a_few_reviews_leave_the_files_of_the_messages_alone(spark, tmp_path):
+    store = LabelStore(spark, str(tmp_path))
+    store.store_messages(feed_frame(spark, [message(n) for n in range(20_000)]))
+    initial = set(store.read().inputFiles())
+    for name, verdict in (("monday", review(7, 1, 750, 0)), ("tuesday", review(8, 1, 760, 1))):
+        store.merge_reviews(frame(spark, [verdict], LABEL_REVIEWS), name)
+    assert initial < set(store.read().inputFiles())
+    assert rows(store.read().where("reviews > 0"), "message_id", "is_fraud", "reviews") == [(1, 1, 2)]

@@ -1,5 +1,7 @@
 """Cases, counterparty patterns, review workload and completeness, on examples worked out by hand."""
 
+import pytest
+
 from riskmill.operators import completeness, counterparties, profiling, reviews, triage
 from riskmill.operators.scoring import score_payments, stg_transactions
 from riskmill.plans.incremental import score_feed
@@ -84,3 +86,43 @@ def test_versions_of_a_keyless_table_differ_by_their_copies(spark):
     before = raw_frame(spark, [same, repeated, gone])
     changes = profiling.changed_rows(before, raw_frame(spark, [same, *[repeated] * 2]))
     assert sorted(rows(changes, "amount", "copies_before", "copies_after")) == [(1.0, 1, 2), (2.0, 1, 0)]
+
+
+@pytest.mark.parametrize("lost_days", [[2], [1, 2]])
+def test_days_that_are_lost_whole_are_reported(spark, lost_days):
+    steps = [day * 24 + hour for day in range(5) if day not in lost_days for hour in (10, 11)]
+    staged = stg_transactions(raw_frame(spark, [payment(step=step) for step in steps] * 100))
+    lost = [(day * 24 + hour, hour - 1, 0, 100.0) for day in lost_days for hour in (10, 11)]
+    assert sorted(rows(completeness.unusual_hours(staged))) == lost
+
+
+def test_money_that_left_before_the_transfer_came_was_not_sent_on(spark):
+    def moves(name, *amounts_by_step):
+        ends = {True: {"nameOrig": None, "nameDest": name}, False: {"nameOrig": name, "nameDest": None}}
+        return [payment(step=step, amount=abs(amount), **ends[amount > 0]) for step, amount in amounts_by_step]
+
+    payments = [
+        *moves("sent first", (1, -10_000), (20, 10_000), (21, -0.01)),
+        *moves("sent early", (1, 100), (2, -9000), (20, 9900), (21, -1000)),
+        *moves("sent twice", (1, -10_000), (20, 10_000), (21, -9500)),
+        *moves("own funds", (20, 10_000), (21, -50_000)),
+    ]
+    assert rows(counterparties.pass_through_hours(scored(spark, payments))) == [("sent twice", 21, 10000.0, 9500.0)]
+
+
+def test_evidence_lists_each_entry_once_with_its_nearest_alert(spark):
+    alerts = [payment(step=step, nameOrig="A", nameDest=None, **SUSPICIOUS) for step in (100, 110, 110)]
+    others = [payment(step=step, nameOrig="B", nameDest="A", type="DEBIT") for step in (75, 76, 105, 106, 134, 135)]
+    own = payment(step=101, nameOrig="A", nameDest="A", type="PAYMENT", **SUSPICIOUS)
+    evidence = triage.alert_evidence(stg_transactions(raw_frame(spark, [*alerts, *others, own])))
+    assert sorted(rows(evidence, "step_hour", "direction", "alert_step", "is_alert")) == [
+        (76, "in", 100, False),
+        (100, "out", 100, True),
+        (101, "in", 100, False),
+        (101, "out", 100, False),
+        (105, "in", 100, False),
+        (106, "in", 110, False),
+        (110, "out", 110, True),
+        (110, "out", 110, True),
+        (134, "in", 110, False),
+    ]

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from riskmill.operators import profiling, skew, star
+from riskmill.operators import profiling, star
+from riskmill.plans import extracts
+from riskmill.plans.build import build_fact_and_dimensions
 from riskmill.plans.landing import store_sample
-from riskmill.queries import dashboard, estimates, evaluation, exploration, inputs, quality, web
+from riskmill.queries import builds, dashboard, estimates, evaluation, exploration, inputs, monitoring, quality, web
 from riskmill.sinks.clustered import read_cluster, write_clustered
-from tests.support import data_files, plan_of
+from tests.support import data_files, payment, plan_of, raw_frame, scans_in
 
 
 def read_schemas(result):
@@ -80,17 +82,30 @@ def test_sketches_bound_their_tasks_and_still_read_only_their_columns(spark, sma
     assert read_schemas(heavy) == ["struct<nameOrig:string,nameDest:string>"]
 
 
-def test_a_selective_write_does_not_leave_a_file_per_split(boundary, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SCAN_TASKS", 2)
-    assert store_sample(boundary.repartition(6), str(tmp_path), fraction=1).count() == 12
-    assert len(data_files(tmp_path)) == 2
+def test_a_selective_write_does_not_leave_a_file_per_split(spark, tmp_path):
+    tasks = 2 * max(8, spark.sparkContext.defaultParallelism)
+    payments = raw_frame(spark, [payment(amount=n) for n in range(10 * tasks)])
+    assert store_sample(payments.repartition(3 * tasks), str(tmp_path), fraction=1).count() == 10 * tasks
+    assert len(data_files(tmp_path)) == tasks
 
 
 @pytest.mark.parametrize(
     "query", [evaluation.amount_cutoff_curve, evaluation.signal_ranking, evaluation.balance_error_by_label]
 )
 def test_rank_statistics_reuse_their_one_scan(spark, small_dir, query):
-    result = query(spark, small_dir)
-    result.collect()
-    final_plan = plan_of(result).split("== Initial Plan ==")[0]
-    assert final_plan.count("Scan parquet") == 1
+    assert scans_in(query(spark, small_dir)) == 1
+
+
+def test_the_five_tiles_take_two_scans_of_the_fact(boundary, tmp_path):
+    built = build_fact_and_dimensions(boundary, str(tmp_path))
+    assert scans_in(extracts.dashboard_tiles(built.fct_transactions)) == 2
+
+
+def test_the_inspection_joins_to_the_types_that_it_stored(spark, small_dir):
+    assert not any("raw_transactions" in file for file in builds.verify_star(spark, small_dir).inputFiles())
+
+
+@pytest.mark.parametrize("query", [exploration.running_txn_count, monitoring.balance_continuity_gaps])
+def test_ordered_results_scan_once_for_ordinary_senders_and_once_for_busy_ones(spark, small_dir, busy_from, query):
+    busy_from(20)
+    assert scans_in(query(spark, small_dir)) == 2

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmill.domain import TRANSACTION_TYPES
+from riskmill.sinks import bucketed
 from riskmill.sinks.clustered import read_cluster, write_clustered
 from riskmill.sinks.scratch import Scratch, shared_folder
 from riskmill.sinks.table import KeyedTable, Load, Table, publish_table, publish_view
 from riskmill.sources.dataset import raw_transactions
-from tests.support import bag, data_files, rows
+from tests.support import bag, data_files, plan_of, rows
 
 
 @pytest.fixture
@@ -50,6 +51,42 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
+@pytest.mark.parametrize("schema", [None, "id long"])
+def test_a_plain_read_fails_rather_than_mix_versions(spark, table, schema):
+    table.replace(spark.range(2))
+    table.replace(spark.range(2))
+    table.draft(spark.range(2))
+    reader = spark.read.schema(schema) if schema else spark.read
+    with pytest.raises(Exception, match="README.txt"):
+        reader.option("recursiveFileLookup", True).parquet(table.path).collect()
+
+
+def test_a_long_run_of_loads_keeps_few_folders_and_leaves_the_bulk_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("riskmill.sinks.table.MAX_FOLDERS", 4)
+    bulk = set(table.replace(spark.range(-50_000, 0)).inputFiles())
+    for position in range(9):
+        table.append(spark.range(position, position + 1, numPartitions=1), Load("queue", position))
+        assert table.version().number == position + 2
+        assert len(table.version().folders) <= 4
+    assert bulk < set(table.read().inputFiles())
+    assert ids(table.read()) == list(range(-50_000, 9))
+
+
+@pytest.mark.parametrize(("filter_keys", "broadcast_bytes"), [(10, 0), (0, 1000), (0, 0)])
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, filter_keys, broadcast_bytes):
+    monkeypatch.setattr(bucketed, "FILTER_KEYS", filter_keys)
+    monkeypatch.setattr(bucketed, "BROADCAST_BYTES", broadcast_bytes)
+    names = spark.range(100).selectExpr("id", "string(nullif(id, 0)) AS name")
+    table = bucketed.BucketedTable.write(names, str(tmp_path), "name", buckets=5)
+    assert bag(table.read()) == bag(names)
+    for file in data_files(tmp_path):
+        if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
+            file.write_text("reading this would fail")
+    found = table.rows_for(names.where("id IN (0, 7)"))
+    assert rows(found) == [(7, "7")]
+    assert ("EqualTo(name,7)" in plan_of(found)) == bool(filter_keys)
+
+
 def test_a_failed_audit_publishes_nothing(spark, table):
     def refuse(stored):
         raise ValueError(ids(stored))
@@ -95,18 +132,18 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     assert set(rows(table.read())) == {(None, "old"), (1, "old"), (2, "new"), (3, "new")}
 
 
-@pytest.mark.parametrize("max_pending", [0, 2])
-def test_merges_give_the_same_rows_whenever_they_are_folded_in(spark, tmp_path, max_pending):
-    table = KeyedTable(spark, str(tmp_path), lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n")), max_pending)
+@pytest.mark.parametrize(("fold_share", "most_folders"), [(0, 1), (100, 4)])
+def test_merges_give_the_same_rows_whenever_they_are_folded_in(spark, tmp_path, fold_share, most_folders):
+    table = KeyedTable(spark, str(tmp_path), lambda parts: parts.groupBy("id").agg(F.sum("n").alias("n")), fold_share)
     for position in (1, 2, 2, 3, 4, 1):
         table.merge(spark.range(position).selectExpr("id", "1L AS n"), Load("queue", position))
         merged = table.version().loads["queue"]
         assert sorted(rows(table.read())) == [(key, merged - key) for key in range(merged)]
-        assert len(table.version().folders) <= max_pending + 1
+        assert len(table.version().folders) == min(merged, most_folders)
 
 
 def test_pending_loads_are_never_read_unmerged(spark, table):
-    keyed = KeyedTable(spark, table.path, lambda parts: parts.distinct(), max_pending=5)
+    keyed = KeyedTable(spark, table.path, lambda parts: parts.distinct(), fold_share=100)
     for position in (1, 2):
         keyed.merge(spark.range(position), Load("queue", position))
     with pytest.raises(ValueError, match="unmerged"):

@@ -11,6 +11,7 @@ from riskmill.operators.sampling import sample_keep_positives
 from riskmill.operators.sessions import sessions_per_shard
 from riskmill.plans import landing
 from riskmill.queries.exploration import sample_keeping_all_fraud
+from riskmill.sinks import table
 from riskmill.sinks.table import publish_table
 from riskmill.sources import schemas
 from riskmill.sources.dataset import raw_transactions, web_sessions
@@ -70,13 +71,23 @@ def test_every_line_is_skipped_quarantined_or_stored(spark, tmp_path):
 def test_a_load_replaces_the_last_one_only_if_it_verifies(spark, tmp_path, monkeypatch):
     target = str(tmp_path / "out")
     huge_label = GOOD_LINE.replace(",1,0", f",{2**63 - 1},0")
-    landing.land_files(spark, deliver(tmp_path / "first", {"a.csv": [huge_label] * 3}), target)
-    landing.land_files(spark, deliver(tmp_path / "second", {"a.csv": [GOOD_LINE]}), target)
-    parse = parsing.parse_payments
-    monkeypatch.setattr(parsing, "parse_payments", lambda lines: parse(lines).limit(2))
+    landing.land_files(spark, deliver(tmp_path / "first", {"a.csv": [*[huge_label] * 3, "first"]}), target)
+    landing.land_files(spark, deliver(tmp_path / "second", {"a.csv": [GOOD_LINE, "second"]}), target)
+    write = table.write_parquet
+    monkeypatch.setattr(table, "write_parquet", lambda lines, *where: write(lines.replace(2**63 - 1, 0), *where))
     with pytest.raises(DataQualityError):
         landing.land_files(spark, str(tmp_path / "first"), target)
-    assert rows(landing.LandingZone(spark, target).raw.read()) == [GOOD_ROW]
+    zone = landing.LandingZone(spark, target)
+    assert (rows(zone.raw.read()), rows(zone.quarantine.read())) == ([GOOD_ROW], [("a.csv", "second")])
+
+
+def test_a_delivery_may_be_a_folder_of_parts_and_need_not_hold_a_payment(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    deliver(tmp_path / "in" / "monday", {"part-0": ["x"], "part-1": ["y", parsing.HEADER]})
+    assert rows(landing.land_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), in_folders=True)) == []
+    zone = landing.LandingZone(spark, str(tmp_path / "out"))
+    assert sorted(rows(zone.quarantine.read())) == [("monday", "x"), ("monday", "y")]
+    assert fingerprint(spark, zone.raw.path, "landed")
 
 
 def test_the_sample_keeps_all_fraud_and_a_fair_share_of_every_group(spark, medium_dir):

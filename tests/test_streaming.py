@@ -1,15 +1,18 @@
 """The streaming jobs, stopped and restarted between deliveries."""
 
+from collections import Counter
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
 from riskmill import streaming
-from riskmill.operators import parsing, scoring, star
+from riskmill.operators import parsing, scoring
 from riskmill.sources.deliveries import stream_lines
 from riskmill.sources.feed import stream_feed, stream_reviews
 from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
-from riskmill.streaming import alerts
 from riskmill.streaming.job import STATE_SETTINGS
-from tests.support import SUSPICIOUS, bag, message, review, rows, write_parquet
+from tests.support import SUSPICIOUS, bag, feed_frame, message, review, rows, write_parquet
 
 
 class Queue:
@@ -20,7 +23,6 @@ class Queue:
         self.inbox = folder / "feed"
         self.inbox.mkdir()
         self.target = str(folder / "target")
-        self.horizon_hours = None
 
     def deliver(self, *messages):
         write_parquet(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", messages, TRANSACTION_FEED)
@@ -30,7 +32,7 @@ class Queue:
         if messages:
             self.deliver(*messages)
         declared = job.read().dtypes
-        feed = stream_feed(self.spark, str(self.inbox), files_per_batch=1, horizon_hours=self.horizon_hours)
+        feed = stream_feed(self.spark, str(self.inbox), files_per_batch=1)
         self.last_run = job.start(feed)
         self.last_run.awaitTermination()
         assert job.read().dtypes == declared
@@ -46,10 +48,9 @@ def queue(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [alerts.BROADCAST_BYTES, 0], ids=["small batch", "large batch"])
-def test_each_suspicious_message_raises_one_alert(spark, queue, boundary, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(alerts, "BROADCAST_BYTES", broadcast_bytes)
-    job = streaming.ScoreAlerts(spark, queue.target, star.dim_accounts(scoring.score_payments(boundary)))
+def test_each_suspicious_message_raises_one_alert(spark, queue, boundary):
+    senders = streaming.store_sender_records(scoring.score_payments(boundary), f"{queue.target}/senders")
+    job = streaming.ScoreAlerts(spark, queue.target, senders)
     first = message(1, **SUSPICIOUS)
     queue.catch_up(job, first, first, message(2))
     assert queue.catch_up(job, first, message(3, 900, step=None, nameOrig=None, amount=2e5, **SUSPICIOUS)) == [
@@ -80,13 +81,11 @@ def test_a_batch_that_failed_midway_is_repeated_without_doubling(spark, queue, a
     assert sorted(rows(job.late.read(), "message_id")) == [(2,), (5,)]
 
 
-def test_ids_behind_the_horizon_are_forgotten_and_their_redeliveries_still_dropped(spark, queue):
-    queue.horizon_hours = 10
+def test_a_first_delivery_counts_however_far_behind_the_newest_it_is(spark, queue):
     job = streaming.HourlyActivity(spark, queue.target)
     queue.catch_up(job, message(1, 744), message(2, 800))
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in queue.last_run.recentProgress) == 1
-    hours = queue.catch_up(job, message(1, 744), message(2, 800), message(3, 790), message(4, 800, step=5))
-    assert hours == [(5, 0, 0, 0, 1), (744, 1, 0, 0, 0), (790, 1, 0, 0, 0), (800, 1, 0, 0, 0)]
+    hours = queue.catch_up(job, message(1, 744), message(2, 800), message(3, 745), message(4, 800, step=5))
+    assert hours == [(5, 0, 0, 0, 1), (744, 1, 0, 0, 0), (745, 1, 0, 0, 0), (800, 1, 0, 0, 0)]
 
 
 def test_a_session_keeps_its_own_state_store_and_gets_a_partition_per_core(spark, tmp_path):
@@ -102,9 +101,7 @@ def test_a_session_keeps_its_own_state_store_and_gets_a_partition_per_core(spark
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
-@pytest.mark.parametrize("horizon_hours", [None, 0])
-def test_a_case_opens_with_the_second_transfer_and_stays_current(spark, queue, horizon_hours):
-    queue.horizon_hours = horizon_hours
+def test_a_case_opens_with_the_second_transfer_and_stays_current(spark, queue):
     job = streaming.StructuringCases(spark, queue.target)
     first = message(1, amount=9000, step=None)
     assert queue.catch_up(job, first, first, message(2, amount=10000.01)) == []
@@ -119,14 +116,26 @@ def test_a_very_late_payment_still_joins_its_windows(spark, queue):
         ("C1", -11, 2, 100.0, 100.0),
         ("C1", -5, 2, 100.0, 100.0),
     ]
+    assert sorted(rows(job.panes.read(), "step_hour", "txns")) == [(-5, 1), (7, 1), (949, 1)]
+    assert [state.operatorName for state in queue.last_run.recentProgress[0].stateOperators] == ["dedupe"]
+
+
+def test_the_pairs_of_one_account_and_amount_are_formed_in_several_tasks(spark, tmp_path):
+    transfers = [message(n) for n in range(60)]
+    cash_outs = [message(n, type="CASH_OUT", nameOrig="C2") for n in range(60, 120)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pairs = streaming.TransferCashOuts(session, str(tmp_path)).transform(feed_frame(session, transfers + cash_outs))
+    found = rows(pairs, "transfer_id", "cash_out_id", F.spark_partition_id())
+    assert sorted(pair[:2] for pair in found) == list(product(range(60), range(60, 120)))
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 2
 
 
-@pytest.mark.parametrize("horizon_hours", [None, 0])
-def test_transfer_and_cash_out_meet_in_either_order(spark, queue, horizon_hours):
+def test_transfer_and_cash_out_meet_in_either_order(spark, queue):
     def cash_out(message_id, step, **changes):
         return message(message_id, step=step, type="CASH_OUT", nameOrig="C2", **changes)
 
-    queue.horizon_hours = horizon_hours
     job = streaming.TransferCashOuts(spark, queue.target)
     assert queue.catch_up(job, cash_out(1, 124), cash_out(2, 125), cash_out(3, 99), cash_out(4, 100, amount=99)) == []
     queue.deliver(message(10, step=100))
@@ -134,24 +143,21 @@ def test_transfer_and_cash_out_meet_in_either_order(spark, queue, horizon_hours)
     assert pairs == [(10, 1, "C2", 100.0, 24), (10, 5, "C2", 100.0, 0)]
 
 
-@pytest.mark.parametrize("horizon_hours", [None, 0])
-def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue, horizon_hours):
-    queue.horizon_hours = horizon_hours
+def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue):
     job = streaming.QualityMonitor(spark, queue.target)
     broken = message(1, amount=None, type="REFUND")
     queue.catch_up(job, broken, message(2, 745, type=None, nameOrig=None, isFraud=2), message(3, 745, isFraud=None))
     assert queue.catch_up(job, broken, broken) == [(744, 3, 1, 1, 0, 0, 1, 0, 1), (745, 2, 2, 0, 1, 1, 0, 1, 1)]
 
 
-@pytest.mark.parametrize("horizon_hours", [None, 0])
-def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path, horizon_hours):
+def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path):
     job = streaming.ReviewOutcomes(spark, queue.target)
 
     def catch_up(name, messages, reviews):
         queue.deliver(*messages)
         write_parquet(tmp_path / "reviews" / name, reviews, LABEL_REVIEWS)
         verdicts = stream_reviews(spark, str(tmp_path / "reviews"))
-        job.start(stream_feed(spark, str(queue.inbox), horizon_hours=horizon_hours), verdicts).awaitTermination()
+        job.start(stream_feed(spark, str(queue.inbox)), verdicts).awaitTermination()
         return sorted(rows(job.read()))
 
     one, two, three = (message(message_id, **SUSPICIOUS) for message_id in (1, 2, 3))
