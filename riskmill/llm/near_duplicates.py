@@ -59,18 +59,19 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "near-duplicates")
     keyed = documents.select(F.col("doc_id").cast("long"), document_key(), "text")
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
-    sketches = scratch.save(_sketch(keyed, similarity)).rows
+    sketches = scratch.save(_sketch(keyed, similarity))
     merged = F.min(itself).alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
-    distinct = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(*merged)
+    distinct = sketches.rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles").agg(*merged)
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     nodes = scratch.save(numbered, copies=F.coalesce(F.max("copies"), F.lit(0)))
-    labels = _label_nodes(nodes, keyed, hubs(sketches, "key", nodes.totals["copies"]), similarity, scratch)
+    labels = _label_nodes(nodes, keyed, hubs(sketches.rows, "key", nodes.totals["copies"]), similarity, scratch)
+    scratch.keep_only(sketches, nodes, labels)
 
     linked = labels.rows.join(nodes.rows.select("node", "first"), "node")
     firsts = linked.groupBy("label").agg(F.min("first").alias("keeper"))
     by_node = lookup(labels.rows, firsts, ["label"], busy=hubs(labels.rows, "label", labels.count))
     by_set = nodes.rows.join(by_node, "node", "left").selectExpr("fingerprint", "coalesce(keeper, first) AS keeper")
-    return lookup(sketches, by_set, ["fingerprint"], "left").withColumn("keeper", F.coalesce("keeper", itself))
+    return lookup(sketches.rows, by_set, ["fingerprint"], "left").withColumn("keeper", F.coalesce("keeper", itself))
 
 
 def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,7 +96,7 @@ def _label_nodes(nodes: Saved, keyed: DataFrame, repeated: BusyKeys, similarity:
     found = lookup(keyed.select("key", "text"), wanted, ["key"], busy=repeated)
     texts = scratch.save(found.dropDuplicates(["key"]).select("node", "text")).rows
     labels = group_links(_verify(circles, texts, similarity, scratch, exhaustive=False), scratch)
-    if circles.totals["blocks"] <= 1:
+    if circles.totals["blocks"] <= 2:
         return labels
 
     unsettled = scratch.save(_shingles(_in_split_circles(circles, labels).join(texts, "node"), similarity))
@@ -131,7 +132,8 @@ def _circles(members: DataFrame, node_count: int, scratch: Scratch) -> Saved:
     )
     sized = lookup(circles.rows, counts, ["pivot"], busy=hubs(circles.rows, "pivot", circles.count))
     block = F.expr("if(settled, -1 - pmod(xxhash64(pivot, node), inner), pmod(xxhash64(pivot, node), outer))")
-    return scratch.save(sized.withColumn("block", block), blocks=F.coalesce(F.max("outer"), F.lit(0)))
+    most_blocks = F.expr("coalesce(max(inner + outer), 0)")
+    return scratch.save(sized.withColumn("block", block), blocks=most_blocks)
 
 
 def _verify(circles: Saved, texts: DataFrame, similarity: Similarity, scratch: Scratch, exhaustive: bool) -> DataFrame:
@@ -151,7 +153,7 @@ def _verify(circles: Saved, texts: DataFrame, similarity: Similarity, scratch: S
 
     tiles = lookup(seats.rows, texts, ["node"], busy=hubs(seats.rows, "node", circles.totals["blocks"]))
     spread = tiles.select("tile", "label", "text").repartition(shuffle_partitions(tiles), "tile")
-    return spread.groupBy("tile").applyInArrow(compare, "left long, right long")
+    return scratch.save(spread.groupBy("tile").applyInArrow(compare, "left long, right long")).rows
 
 
 def _near_pairs(sets: Sequence[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:

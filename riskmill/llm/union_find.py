@@ -21,7 +21,10 @@ _LINKS_IN_MEMORY = 1_000_000
 
 
 def group_links(links: DataFrame, scratch: Scratch) -> Saved:
-    """A (node, label) row for each end of the two-column links. Nodes share a label if a chain of links joins them."""
+    """A (node, label) row for each end of the two-column links. Nodes share a label if a chain of links joins them.
+
+    The links must be read from storage, so that a task that is run again meets them in the same order.
+    """
     passes = []
     while True:
         heard = _roots_by_task(links, seed=len(passes))
