@@ -20,6 +20,8 @@ MAX_HEURISTICS = 12
 
 # Every heuristic starts as if it had been right and wrong this often on each class.
 _PRIOR_RIGHT, _PRIOR_WRONG = 1.5, 0.5
+# No heuristic is trusted beyond this. On a large corpus, one that is rarely contradicted would become a veto.
+_MAX_ACCURACY = 0.99
 # The first guess at a document's probability of being good is this to the power of the votes against it.
 _FIRST_DOUBT = 0.3
 _TOLERANCE = 1e-10
@@ -109,7 +111,7 @@ class LabelModel:
         def accuracy(voter: int, documents: Sequence[float], truth: int) -> float:
             right = _PRIOR_RIGHT + sum(n for (votes, _), n in zip(tally, documents) if votes[voter] == truth)
             wrong = _PRIOR_WRONG + sum(n for (votes, _), n in zip(tally, documents) if votes[voter] == -truth)
-            return right / (right + wrong)
+            return min(right / (right + wrong), _MAX_ACCURACY)
 
         return cls(
             (sum(good) + 1) / (sum(good) + sum(bad) + 2),

@@ -69,6 +69,13 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert model.probability_of((GOOD, ABSTAIN, BAD, BAD, ABSTAIN)) > 0.5
 
 
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_no_rule_becomes_a_veto_however_large_the_corpus(scale):
+    counts = {(GOOD,) * 6: 900, (BAD,) * 3 + (GOOD,) * 3: 50, (GOOD,) * 3 + (BAD,) * 3: 50}
+    model = LabelModel.from_counts({votes: count * scale for votes, count in counts.items()}, 6)
+    assert model.probability_of((BAD,) + (GOOD,) * 5) > 0.5 > model.probability_of((BAD,) * 2 + (GOOD,) * 4)
+
+
 def test_the_number_of_rules_is_bounded():
     with pytest.raises(ValueError, match="heuristics"):
         ballot(RULES * 2)
