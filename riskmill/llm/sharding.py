@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskmill.sinks.scratch import Saved, Scratch
@@ -46,13 +47,16 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
     starts = sizes.select("bucket", (F.sum("rows").over(Window.orderBy("bucket")) - F.col("rows")).alias("start"))
     scattered = _with_copy_numbers(records, census).select(bucket, "high", "low", "copy", "row")
 
+    schema = StructType([records.schema["row"]]).add("shard", "integer").add("slot", "long")
+    # Spark hands timestamps over in the session's time zone, and wants them back in UTC.
+    arrow_schema = to_arrow_schema(schema)
+
     def shuffle(members: pa.Table, place: pa.Table) -> pa.Table:
         order = pc.sort_indices(members, [(name, "ascending") for name in ("high", "low", "copy")]).to_numpy()
         random = np.random.default_rng([seed % 2**64, place["bucket"][0].as_py()])
         shard, slot = _cut(place["start"][0].as_py() + np.arange(len(order)), total, shards)
-        return pa.table({"row": members["row"].take(fisher_yates(order, random)), "shard": shard, "slot": slot})
+        return pa.table([members["row"].take(fisher_yates(order, random)), shard, slot], schema=arrow_schema)
 
-    schema = StructType([records.schema["row"]]).add("shard", "integer").add("slot", "long")
     placed = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle, schema)
     return placed.select("row.*", "shard", "slot")
 

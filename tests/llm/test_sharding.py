@@ -49,6 +49,14 @@ def test_written_shards_hold_odd_rows_and_scatter_a_flood_of_copies(spark, tmp_p
         assert slots == sorted(slots)
 
 
+def test_columns_of_any_type_come_through_in_any_time_zone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    extras = "timestamp'2020-01-01' AS at", "map('a', array(timestamp'2021-01-01', NULL)) AS seen", "1.50 AS price"
+    documents = table(session, [(1, "a"), (2, None)]).selectExpr("*", *extras)
+    assert sorted(rows(shuffle_into_shards(documents, 2), *documents.columns)) == rows(documents)
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_there_may_be_fewer_rows_than_shards(spark, tmp_path, count):
     stored = write_shards(table(spark, [(n, "text") for n in range(count)]), str(tmp_path / "shards"), 5)
