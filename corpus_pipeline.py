@@ -7,6 +7,8 @@ Null and empty texts go in the first stage, and repeated rows in the second. A s
 treats them, null ids and further columns as its operator's documentation says. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from riskmill.llm.near_duplicates import drop_near_duplicates
 from riskmill.llm.quality_rules import drop_low_quality
 from riskmill.llm.queries import read_table
 from riskmill.llm.secret_scan import redact_secrets
+from riskmill.session import create_session
 from riskmill.sinks.scratch import Scratch
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         saved = scratch.advance(saved, stage(spark, docs, sf_dir))
         docs = saved.rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a path that is still free, for the encoded documents")
+    args = parser.parse_args()
+    run(create_session(), args.data_dir).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
