@@ -34,9 +34,15 @@ FURNITURE_WORDS = frozenset(
     pager pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe
     """.split()
 )
+# The last word of a class or id that names a header, or the element around an article.
+_HEADER_WORDS = frozenset("header topbar".split())
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class with one of these words describes the content or the layout, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# A menu has at least this many links, which make up more than this share of its text.
+_MENU_LINKS, _MENU_LINK_SHARE = 2, 0.7
+
 # The open elements that the start of another one ends.
 _ENDED_BY = {
     "li": {"p", "li"},
@@ -55,6 +61,8 @@ _MARKUP = re.compile(
     r"|[!?][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to convert a very long number. Eight digits are already beyond Unicode.
+_NUMBERED_CHARACTER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -64,14 +72,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Block:
     """An element with text. ``parts`` are its inner blocks and the trimmed runs of text between them.
 
-    The counts of characters, the hash and the two ``holds`` flags cover the whole subtree. Attributes are not hashed.
+    ``chars``, the hash and the ``holds`` flags cover the whole subtree; attributes are not hashed. The counts
+    of links and of characters in and outside them leave out furniture, so a menu does not make its parent one.
     """
 
     tag: str
     is_furniture: bool = False
+    is_header: bool = False
+    is_named_content: bool = False
     parts: list[Block | str] = field(default_factory=list)
     chars: int = 0
+    links: int = 0
     link_chars: int = 0
+    plain_chars: int = 0
     holds_title: bool = False
     holds_main: bool = False
     digest: int = 0
@@ -92,7 +105,7 @@ class Block:
 
 def parse_blocks(html: str) -> Block:
     """The tree of a page. Any text is accepted: stray end tags are ignored, and missing ones are implied."""
-    pieces = _MARKUP.split(html)
+    pieces = _MARKUP.split(_NUMBERED_CHARACTER.sub(r"&#\1", html))
     tree = _OpenTree()
     tree.add_text(pieces[0].lstrip("\ufeff"))
     for closes, name, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
@@ -102,7 +115,7 @@ def parse_blocks(html: str) -> Block:
         elif tag in BLOCK_TAGS and not (tag == "svg" and attributes.endswith("/")):
             tree.begin(_open(tag, attributes))
         elif tag == "a":
-            tree.in_link = not closes and "href" in attributes.lower()
+            tree.set_in_link(not closes and "href" in attributes.lower())
         elif tag in ("br", "hr"):
             tree.add_text(" ")
         if text:
@@ -114,15 +127,22 @@ class _OpenTree:
     """The blocks that have begun but not ended, and the run of text that is still growing in the innermost."""
 
     def __init__(self):
-        self.in_link = False
+        self._in_link = False
         self._blocks = [Block("")]
         self._tags: Counter[str] = Counter()
         self._run: list[str] = []
 
+    def set_in_link(self, in_link: bool) -> None:
+        self._in_link = in_link
+        self._blocks[-1].links += in_link
+
     def add_text(self, source: str) -> None:
         self._run.append(unescape(source))
-        if self.in_link:
-            self._blocks[-1].link_chars += len(self._run[-1].strip())
+        chars = len(self._run[-1].strip())
+        if self._in_link:
+            self._blocks[-1].link_chars += chars
+        else:
+            self._blocks[-1].plain_chars += chars
 
     def begin(self, block: Block) -> None:
         self._end_run()
@@ -133,7 +153,7 @@ class _OpenTree:
 
     def end(self, tag: str) -> None:
         self._end_run()
-        self.in_link = False
+        self._in_link = False
         remaining = max(self._tags[tag] - 1, 0)
         while self._tags[tag] > remaining:
             self._close()
@@ -158,25 +178,28 @@ class _OpenTree:
 
 
 def _open(tag: str, attribute_text: str) -> Block:
-    block = Block(tag, tag in FURNITURE_TAGS, holds_title=tag == "h1", holds_main=tag == "main")
+    block = Block(tag, tag in FURNITURE_TAGS, tag == "header", holds_title=tag == "h1", holds_main=tag == "main")
     if attribute_text:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+        names = [] if tag in HEADINGS else _names(f"{attributes.get('class', '')} {attributes.get('id', '')}")
         role = attributes.get("role", "").lower()
         block.holds_main |= role == "main"
+        block.is_header |= any(words[-1] in _HEADER_WORDS for words in names)
+        block.is_named_content = any(words[-1] in _CONTENT_WORDS for words in names)
         block.is_furniture |= (
             role in FURNITURE_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_INVISIBLE.search(attributes.get("style", "")))
-            or (tag not in HEADINGS and any(map(_names_furniture, names)))
+            or not all(map(FURNITURE_WORDS.isdisjoint, names))
         )
     return block
 
 
-def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _NAME_PART.findall(name)]
-    return not FURNITURE_WORDS.isdisjoint(words) and _QUALIFIERS.isdisjoint(words)
+def _names(classes: str) -> list[list[str]]:
+    """The words of each class or id that says what its element is."""
+    names = ([word.lower() for word in _NAME_PART.findall(name)] for name in classes.split())
+    return [words for words in names if words and _QUALIFIERS.isdisjoint(words)]
 
 
 def _attach(block: Block, parent: Block) -> None:
@@ -184,6 +207,11 @@ def _attach(block: Block, parent: Block) -> None:
     block.digest = xxhash.xxh3_64_intdigest(f"{block.tag}\n{content}".encode()) >> 1
     parent.parts.append(block)
     parent.chars += block.chars
-    parent.link_chars += block.link_chars
+    mostly_links = block.link_chars > _MENU_LINK_SHARE * (block.link_chars + block.plain_chars)
+    block.is_furniture |= mostly_links and block.links >= _MENU_LINKS and not block.holds_title
+    if not block.is_furniture:
+        parent.links += block.links
+        parent.link_chars += block.link_chars
+        parent.plain_chars += block.plain_chars
     parent.holds_title |= block.holds_title
     parent.holds_main |= block.holds_main

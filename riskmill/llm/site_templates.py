@@ -18,9 +18,6 @@ from riskmill.llm.html_blocks import HEADINGS, Block, parse_blocks
 from riskmill.operators.skew import BusyKeys, lookup
 from riskmill.sinks.scratch import Scratch
 
-# Blocks that an author writes. They may be all link and still belong to the article.
-_PROSE_TAGS = HEADINGS | {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote"}
-_MAX_LINK_SHARE = 0.7
 # An article with less than this share of the text of the page's largest is taken for a teaser.
 _MIN_ARTICLE_SHARE = 0.25
 
@@ -104,32 +101,24 @@ def host_of(url: Column) -> Column:
 def main_text(page: Block, around: Set[int] = frozenset(), inside: Set[int] = frozenset()) -> str:
     """The text of one page's article, given the hashes of its site's template."""
 
-    def is_furniture(block: Block) -> bool:
+    def is_content(block: Block) -> bool:
         wraps_article = block.holds_main or (block.holds_title and 2 * block.chars > page.chars)
-        return block.is_furniture and not wraps_article
-
-    def in_bare_page(block: Block) -> bool:
-        all_links = block.link_chars > _MAX_LINK_SHARE * block.chars
-        is_menu = all_links and block.tag not in _PROSE_TAGS and not block.holds_title
-        return not (is_furniture(block) or block.digest in around or block.tag == "header" or is_menu)
+        return wraps_article or not block.is_furniture
 
-    def in_article(block: Block) -> bool:
-        return not is_furniture(block) and block.digest not in inside
-
-    def is_content(block: Block) -> bool:
-        return not is_furniture(block)
+    def without(template: Set[int]) -> Keep:
+        return lambda block: is_content(block) and block.digest not in template
 
     if articles := _marked_articles(page, is_content, around):
-        text = _text(articles, in_article)
+        text = _text(articles, without(inside))
     else:
-        text = _text([_around_title(page, in_bare_page)], in_bare_page)
+        text = _text_around_title(page, without(around))
     # If the template takes a marked article whole, that is a copy under many addresses.
     return text or _text(_marked_articles(page, is_content, frozenset()), is_content)
 
 
 def _marked_articles(page: Block, is_content: Keep, template: Set[int]) -> list[Block]:
     """The page's own article elements, or else its main element."""
-    reached = page.blocks(lambda block: is_content(block) and block.tag not in ("article", "header"))
+    reached = page.blocks(lambda block: is_content(block) and block.tag != "article" and not block.is_header)
     visible = list(filter(is_content, reached))
     articles = [block for block in visible if block.tag == "article"]
     if titled := [article for article in articles if article.holds_title]:
@@ -142,23 +131,33 @@ def _marked_articles(page: Block, is_content: Keep, template: Set[int]) -> list[
     return [article for article in articles if article.chars >= _MIN_ARTICLE_SHARE * largest] or innermost_main
 
 
-def _around_title(page: Block, keep: Keep) -> Block:
-    """The innermost block that holds the title, other text, and most of what is left of the page."""
-    remaining = [page, *filter(keep, page.blocks(keep))]
+def _text_around_title(page: Block, keep: Keep) -> str:
+    """Where nothing marks the article, it is the innermost block with the title and most of the remaining text.
+
+    A block whose class or id names it as content may have less of the text. Failing both, it is the page.
+    """
+
+    def in_body(block: Block) -> bool:
+        return keep(block) and not block.is_header
+
+    remaining = list(filter(in_body, page.blocks(in_body)))
     chars: dict[Block, int] = {}
-    for block in reversed(remaining):
+    for block in [*reversed(remaining), page]:
         chars[block] = sum(len(part) if isinstance(part, str) else chars.get(part, 0) for part in block.parts)
     titled = [block for block in remaining if block.holds_title and block.tag != "h1" and len(block.parts) > 1]
-    return [page, *[block for block in titled if 2 * chars[block] > chars[page]]][-1]
+    named = [block for block in titled if block.is_named_content]
+    fitting = [block for block in titled if 2 * chars[block] > chars[page]]
+    fitting += [block for block in named if chars[block] >= _MIN_ARTICLE_SHARE * chars[page]]
+    return _text([min(reversed(fitting), key=chars.get)], keep) if fitting else _text([page], in_body)
 
 
 def _text(roots: list[Block], keep: Keep) -> str:
     """The text that is kept. Of an article's own header, that is the headings but not the byline."""
     runs = []
-    for part in (part for root in roots for part in root.walk(lambda block: keep(block) and block.tag != "header")):
+    for part in (part for root in roots for part in root.walk(lambda block: keep(block) and not block.is_header)):
         if isinstance(part, str):
             runs.append(part)
-        elif part.tag == "header" and keep(part):
+        elif part.is_header and keep(part):
             inner = part.blocks(lambda block: keep(block) and block.tag not in HEADINGS)
             headings = [block for block in inner if block.tag in HEADINGS and keep(block)]
             runs += [run for heading in headings for run in heading.walk(keep) if isinstance(run, str)]

@@ -14,6 +14,7 @@ from tests.llm.support import table, with_clashing_columns
 from tests.support import rows
 
 PAGES = "page_id long, url string, html string"
+SENTENCE = "This sentence is long enough to count as prose."
 SCRAPS = "< > </ <!-- --> = \" ' & &# x \n <p> </p> <a href <main> <h1> <article> <header> <li>".split(" ")
 
 
@@ -31,7 +32,12 @@ SCRAPS = "< > </ <!-- --> = \" ' & &# x \n <p> </p> <a href <main> <h1> <article
         ("<article><h1>Title</h1>yes</article><article>a teaser with more text</article>", "Title yes"),
         ('<form class="page sidebar-left"><h1>Title</h1><p>yes</p><nav>n</nav></form>', "Title yes"),
         ("<div>tip</div><div><h1>Title</h1><p>the body of it</p></div><div>reply</div>", "Title the body of it"),
+        ('<div id="site-header">name</div><td><a href=/>Home</a> | <a href=/>About</a><td><a href=/>yes</a>', "yes"),
+        ("<article>yes<ul><li><a href=/>Older</a><li><a href=/>Newer</a></ul></article>", "yes"),
+        (f"<div><p>{SENTENCE}</p><div>{'<a href=/>a link</a>' * 99}</div></div>", SENTENCE),
+        (f'<div class="post"><header><h1>T</h1></header>{SENTENCE}</div><p>{SENTENCE * 2}', f"T {SENTENCE}"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><svg/>d<script>never closed", "a b c d"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless numbers"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep nesting"),
     ],
 )
