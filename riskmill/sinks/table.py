@@ -134,7 +134,7 @@ class Table:
         base = self.version()
         if base.holds(load):
             return False
-        self.publish(self.draft(rows, base, load))
+        self._succeed(base, self.draft(rows, base, load))
         return True
 
     def draft(
@@ -159,14 +159,16 @@ class Table:
         """Replace or add the top-level partitions that occur in ``rows`` and leave the others alone."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        draft = self.draft(rows, self.version())
+        base = self.version()
+        draft = self.draft(rows, base)
         newest = {posixpath.basename(folder): folder for folder in draft.folders}
-        self.publish(replace(draft, folders={folder: draft.folders[folder] for folder in newest.values()}))
+        self._succeed(base, replace(draft, folders={folder: draft.folders[folder] for folder in newest.values()}))
 
     def compact(self) -> None:
         """Rewrite the whole table as a few well-sized files."""
         base = self.version()
-        self.publish(self.draft(self.read(base).hint("rebalance", *self.partition_by), replace(base, folders={})))
+        rows = self.read(base).hint("rebalance", *self.partition_by)
+        self._succeed(base, self.draft(rows, replace(base, folders={})))
 
     def superseded(self) -> list[str]:
         """The folders of older or abandoned writes, which the current version does not use."""
@@ -178,6 +180,10 @@ class Table:
             if name not in used and int(name.removeprefix("write=").split("-")[0]) <= current.number
         ]
 
+    def _succeed(self, base: Version, draft: Version) -> None:
+        """Publish a draft only as the direct successor of the version that it was made from."""
+        self.publish(replace(draft, number=base.number + 1))
+
     def _with_pending_loads(self, version: Version) -> DataFrame:
         raise ValueError(f"{self.path} has {version.pending} unmerged loads; read it through the job that keeps it")
 
@@ -245,11 +251,11 @@ class KeyedTable(Table):
             draft = self.draft(changes, base, load)
             first, (bulk, *waiting) = next(iter(draft.folders)), draft.folders.values()
             if not waiting or (first in base.folders and sum(waiting) < self.fold_share * bulk):
-                self.publish(replace(draft, pending=len(waiting)))
+                self._succeed(base, replace(draft, pending=len(waiting)))
                 return True
             changes = self.stored_rows(draft.newest_write())
         merged = self.combine(self.stored_rows(base).unionByName(changes))
-        self.publish(self.draft(merged, replace(base, folders={}), load))
+        self._succeed(base, self.draft(merged, replace(base, folders={}), load))
         return True
 
     def _with_pending_loads(self, version: Version) -> DataFrame:
