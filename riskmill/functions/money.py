@@ -46,6 +46,11 @@ def money_parts(amount: str) -> Column:
     return F.struct(*[F.sum(F.expr(part)).alias(name) for name, part in _parts(amount).items()])
 
 
+def merge_parts(parts: str) -> Column:
+    """Aggregate: subtotals from ``money_parts`` as one such subtotal."""
+    return F.struct(*[F.sum(f"{parts}.{name}").alias(name) for name in ("high", "low", "fraction")])
+
+
 def sum_of_parts(parts: str) -> Column:
     """Aggregate: the total of subtotals from ``money_parts``. It equals ``money_sum`` over their rows."""
     return F.expr(_total(f"{parts}.high", f"{parts}.low", f"{parts}.fraction"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.domain import STRUCTURING_BAND
-from riskmill.functions import HOURS_PER_DAY, from_cents, to_cents
+from riskmill.functions import HOURS_PER_DAY, from_cents, money_sum, to_cents
 from riskmill.functions.money import HALF_CENT
 from riskmill.operators.ordering import Trailing, with_previous, with_trailing
 
@@ -157,7 +157,7 @@ def receiver_profiles(scored: DataFrame) -> DataFrame:
 
     Both sides are reduced to one row per account before they meet, so the join has no busy key.
     """
-    cents = F.sum(to_cents("amount"))
+    money = money_sum("amount")
     received = (
         scored.dropna(subset=["dest_account"])
         .groupBy("dest_account")
@@ -166,8 +166,8 @@ def receiver_profiles(scored: DataFrame) -> DataFrame:
             F.count_if("is_suspicious").alias("flagged"),
             F.expr("count_if(is_fraud = 1) AS frauds"),
             F.count_distinct("origin_account").alias("senders"),
-            from_cents(cents).alias("amount_received"),
+            money.alias("amount_received"),
         )
     )
-    sent = scored.groupBy(F.col("origin_account").alias("dest_account")).agg(from_cents(cents).alias("amount_sent"))
+    sent = scored.groupBy(F.col("origin_account").alias("dest_account")).agg(money.alias("amount_sent"))
     return received.join(sent, "dest_account", "left").fillna(0.0, ["amount_received", "amount_sent"])

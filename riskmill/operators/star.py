@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmill.functions import account_type, day_number, from_cents, money_sum, relative_time, rounded_ratio, to_cents
+from riskmill.functions.money import merge_parts, money_parts, sum_of_parts
 from riskmill.operators.scoring import BALANCE_ERRORS, FLAGS
 
 DIMENSION_KEYS = ("step_hour", "origin_account", "transaction_type")
@@ -107,7 +108,7 @@ def star_cube(fact: DataFrame) -> DataFrame:
             F.count("*").alias("txns"),
             F.count_if("is_suspicious").alias("flagged"),
             F.sum("is_fraud").alias("frauds"),
-            F.sum(to_cents("amount")).alias("cents"),
+            money_parts("amount").alias("money"),
         )
     )
 
@@ -122,7 +123,8 @@ def star_cube(fact: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("per_cell"),
             *[F.count_if(name).alias(name) for name in firsts],
-            *[F.sum(name).alias(name) for name in ("txns", "flagged", "frauds", "cents")],
+            *[F.sum(name).alias(name) for name in ("txns", "flagged", "frauds")],
+            merge_parts("money").alias("money"),
         )
     )
     all_days, all_types = F.grouping("day_number") == 1, F.grouping("transaction_type") == 1
@@ -137,7 +139,7 @@ def star_cube(fact: DataFrame) -> DataFrame:
         F.sum("flagged").alias("flagged"),
         senders.alias("senders"),
         F.sum("frauds").alias("frauds"),
-        from_cents(F.sum("cents")).alias("total_amount"),
+        sum_of_parts("money").alias("total_amount"),
     )
 
 
