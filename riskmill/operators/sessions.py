@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmill.operators.skew import LANE, shuffle_partitions
+
 
 def explode_hits(sessions: DataFrame, array: str = "hits") -> DataFrame:
     """One row per element of the array, in ``hit``. A session without hits has no row."""
@@ -38,10 +40,11 @@ def daily_page_traffic(sessions: DataFrame) -> DataFrame:
     """Views, distinct sessions and distinct visitors of every page on every day, and its share of the day.
 
     The distinct counts are shuffled by session and by visitor, which spreads a popular page. The day
-    totals are joined on, because a window would put all pages of a day into one task.
+    totals are joined on in lanes, because a window or a plain join would put all pages of a day into one task.
     """
     views = page_views(sessions, "shard_day AS day", "session_id", "visitor_id")
     day_totals = views.groupBy("day").agg(F.count("*").alias("day_hits"))
+    lanes = shuffle_partitions(sessions)
     return (
         views.groupBy("day", "page")
         .agg(
@@ -49,7 +52,8 @@ def daily_page_traffic(sessions: DataFrame) -> DataFrame:
             F.count_distinct("session_id").alias("sessions"),
             F.count_distinct("visitor_id").alias("visitors"),
         )
-        .join(day_totals, "day")
+        .withColumn(LANE, F.pmod(F.hash("page"), F.lit(lanes)))
+        .join(day_totals.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["day", LANE])
         .selectExpr("day", "page", "hits", "sessions", "visitors", "hits / day_hits AS day_share")
     )
 
