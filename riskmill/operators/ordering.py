@@ -2,8 +2,8 @@
 
 A window sorts each group in a single task. Here a group is cut into consecutive slices of its
 order, each slice is sorted on its own, and one summary row per slice carries the result across the
-cuts. The cuts follow from the values alone, so they need no sampling, come out the same after a
-retry, and their number does not grow with the number of rows.
+cuts. The cuts follow from the values, so they come out the same after a retry, and their number does
+not grow with the number of rows. The sample that finds the busy keys also finds slices to cut finer.
 
 No cut can separate identical rows. Where there may be a flood of them, they are counted into one
 weighted row first; that is what the ``cells`` in this module are.
