@@ -125,10 +125,10 @@ def _circles(members: DataFrame, node_count: int, scratch: Scratch) -> Saved:
     seats = around.selectExpr("best.node AS pivot", "node", "label", "n_shingles", "label = best.label AS settled")
     circles = scratch.save(seats.distinct())
 
-    load = f"least(1, greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_NODES}))"
+    load = f"least(greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_NODES}), {BLOCK_SHINGLES})"
     counts = circles.rows.groupBy("pivot").agg(
-        F.expr(f"ceil(sum({load}) FILTER (WHERE settled)) AS inner"),
-        F.expr(f"ceil(sum({load}) FILTER (WHERE NOT settled)) AS outer"),
+        F.expr(f"ceil(sum({load}) FILTER (WHERE settled) / {BLOCK_SHINGLES}) AS inner"),
+        F.expr(f"ceil(sum({load}) FILTER (WHERE NOT settled) / {BLOCK_SHINGLES}) AS outer"),
     )
     sized = lookup(circles.rows, counts, ["pivot"], busy=hubs(circles.rows, "pivot", circles.count))
     block = F.expr("if(settled, -1 - pmod(xxhash64(pivot, node), inner), pmod(xxhash64(pivot, node), outer))")
