@@ -26,9 +26,14 @@ def test_files_are_landed_built_kept_current_and_reported(spark, tmp_path):
     assert run("stream {0}/feed {0}/live --job alerts --star {0}/star") == 0
     assert run("load-feed {0}/feed {0}/star --through-hour 744") == 0
     assert run("dashboard {0}/star {0}/dashboard") == 0
+    assert run("publish {0}/landed/raw_transactions {0}/star from_the_shell --format landed") == 0
+    assert run("evidence {0}/landed/raw_transactions {0}/star {0}/evidence --format landed") == 0
 
     assert rows(Table(spark, f"{tmp_path}/sample").read(), "isFraud") == [(1,)]
     assert rows(Table(spark, f"{tmp_path}/live/alerts").read(), "message_id", "prior_flagged") == [(1, 1)]
+    by_name = "SELECT step_hour FROM from_the_shell.fct_transactions JOIN from_the_shell.dim_time USING (step_hour)"
+    assert sorted(rows(spark.newSession().sql(by_name))) == [(1,), (744,)]
+    assert sorted(rows(Table(spark, f"{tmp_path}/evidence").read(), "account", "step_hour")) == [("C1", 1), ("C1", 744)]
     scorecards = Table(spark, f"{tmp_path}/dashboard").read().where("tile = 'scorecards'")
     assert rows(scorecards, "txns", "frauds", "flagged") == [(2, 1, 2)]
 
