@@ -68,7 +68,7 @@ def _with_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
     scratch.keep_only(sketches, nodes, labels)
 
     linked = labels.rows.join(nodes.rows.select("node", "first"), "node")
-    firsts = linked.groupBy("label").agg(F.min("first").alias("keeper"))
+    firsts = scratch.save(linked.groupBy("label").agg(F.min("first").alias("keeper"))).rows
     by_node = lookup(labels.rows, firsts, ["label"], busy=hubs(labels.rows, "label", labels.count))
     by_set = nodes.rows.join(by_node, "node", "left").selectExpr("fingerprint", "coalesce(keeper, first) AS keeper")
     return lookup(sketches.rows, by_set, ["fingerprint"], "left").withColumn("keeper", F.coalesce("keeper", itself))
@@ -120,8 +120,9 @@ def _circles(members: DataFrame, node_count: int, scratch: Scratch) -> Saved:
     centrality = F.sum("size").over(Window.partitionBy("node"))
     shared = scratch.save(lookup(members, buckets, ["bucket"], busy=busy).withColumn("centrality", centrality)).rows
 
-    pivots = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "label")).alias("best"))
-    around = lookup(shared, pivots, ["bucket"], busy=busy)
+    # A summary is stored before it is joined back. Spark cannot split a crowded join that is fused with its aggregate.
+    pivots = scratch.save(shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "label")).alias("best")))
+    around = lookup(shared, pivots.rows, ["bucket"], busy=busy)
     seats = around.selectExpr("best.node AS pivot", "node", "label", "n_shingles", "label = best.label AS settled")
     circles = scratch.save(seats.distinct())
 
@@ -130,7 +131,7 @@ def _circles(members: DataFrame, node_count: int, scratch: Scratch) -> Saved:
         F.expr(f"ceil(sum({load}) FILTER (WHERE settled) / {BLOCK_SHINGLES}) AS inner"),
         F.expr(f"ceil(sum({load}) FILTER (WHERE NOT settled) / {BLOCK_SHINGLES}) AS outer"),
     )
-    sized = lookup(circles.rows, counts, ["pivot"], busy=hubs(circles.rows, "pivot", circles.count))
+    sized = lookup(circles.rows, scratch.save(counts).rows, ["pivot"], busy=hubs(circles.rows, "pivot", circles.count))
     block = F.expr("if(settled, -1 - pmod(xxhash64(pivot, node), inner), pmod(xxhash64(pivot, node), outer))")
     most_blocks = F.expr("coalesce(max(inner + outer), 0)")
     return scratch.save(sized.withColumn("block", block), blocks=most_blocks)
