@@ -16,7 +16,7 @@ from riskmill.llm.language_model import score_documents
 from riskmill.llm.near_duplicates import group_near_duplicates
 from riskmill.llm.quality_classifier import QualityClassifier
 from riskmill.llm.quality_rules import judge_quality
-from riskmill.llm.reply_trees import format_reply_trees, turns_as_messages
+from riskmill.llm.reply_trees import format_turns
 from riskmill.llm.secret_scan import KNOWN_SHAPES, scan_secrets
 from riskmill.llm.sharding import write_shards
 from riskmill.llm.site_templates import extract_main_text
@@ -100,7 +100,7 @@ FROM texts LEFT JOIN covered USING (n)
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format rows of turns as conversations, then read the turns and the trained text back and digest them."""
-    formatted = format_reply_trees(turns_as_messages(turns)).select(
+    formatted = format_turns(turns).select(
         "conv_id",
         "text",
         parse_turns(F.col("text")).alias("turns"),

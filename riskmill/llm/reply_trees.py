@@ -3,6 +3,9 @@
 Self-joins double the distance that each message looks up its tree, so a thread of depth d takes log d
 passes. They carry ids and scores, not texts or lists. Once every leaf knows the score of its path, the
 branches are ranked, and the same jumps, longest first, enumerate the messages of the chosen ones.
+
+Until then a hash stands for each text. The texts then meet their paths in one shuffle by conversation.
+Only those of a very large tree take two, so that its branches are formatted by many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ from riskmill.graph.links import hubs
 from riskmill.llm.chat_template import TURN_END, escape, turn_opening
 from riskmill.llm.documents import text_or_empty
 from riskmill.operators.skew import BusyKeys, lookup
-from riskmill.sinks.scratch import Scratch
+from riskmill.sinks.scratch import Saved, Scratch
 
 # The rows (node, above) of the messages that have an ancestor at one distance, and the ancestors that many share.
 Jump = tuple[DataFrame, BusyKeys]
@@ -37,38 +40,60 @@ def format_reply_trees(
     root and are in no path. An empty table gives no rows.
     """
     scratch = Scratch(messages.sparkSession, "reply-trees")
-    versions = messages.select(
-        _node("message_id").alias("node"),
-        (-F.coalesce(F.col("score").cast("double"), F.lit(0.0))).alias("demerit"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
-    )
+    versions = messages.select("conv_id", "message_id", "parent_id", "score", *_role_and_text())
+    demerit = (-F.coalesce(F.col("score").cast("double"), F.lit(0.0))).alias("demerit")
+    first = F.min(F.struct(demerit, "parent_id", "role", "text", "content")).alias("first")
+    merged = _outline(versions, ["conv_id", "message_id"], scratch).groupBy("conv_id", "message_id").agg(first)
+    replies = merged.selectExpr("conv_id", "message_id", "first.parent_id", "-first.demerit AS score", "first.content")
+    return _format(_best_paths(replies, branches, scratch), messages, trained_roles)
+
+
+def format_turns(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``: each replies to the one before.
+
+    Every row is a message, repeated ones too. Ties are ordered by role and text, and null turns come last.
+    """
+    scratch = Scratch(turns.sparkSession, "reply-trees")
+    outline = _outline(turns.select("conv_id", "turn", "role", "text"), ["conv_id", "turn", "role"], scratch)
+    in_order = Window.partitionBy("conv_id").orderBy(*[F.asc_nulls_last(name) for name in ("turn", "role", "text")])
+    numbered = outline.withColumn("message_id", F.row_number().over(in_order))
+    replies = numbered.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)})
+    return _format(_best_paths(replies, 1, scratch), turns, trained_roles)
+
+
+def _role_and_text() -> list[Column]:
+    return [F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text")]
+
+
+def _content() -> Column:
+    """What tells the roles and texts of one conversation apart."""
+    return F.xxhash64(*_role_and_text())
+
 
-    def first_version(*columns: str) -> DataFrame:
-        first = F.min(F.struct("demerit", "above", *columns)).alias("first")
-        return versions.groupBy("node").agg(first).select("node", "first.*")
+def _outline(rows: DataFrame, place: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add each row's ``content`` hash, and keep its text only where it must break a tie in the ``place`` columns."""
+    hashed = rows.withColumns({"place": F.xxhash64(*place), "content": _content()})
+    ties = scratch.save(hashed.groupBy("place").agg(F.expr("min(content) != max(content) AS tied")).where("tied"))
+    marked = lookup(hashed, ties.rows, ["place"], "left") if ties.count else hashed.withColumn("tied", F.lit(False))
+    return marked.withColumn("text", F.when(F.col("tied"), F.col("text"))).drop("place", "tied")
 
-    links = first_version().selectExpr("node", "above", "-demerit AS total", "1L AS length")
+
+def _best_paths(replies: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
+    """A row for each message of each chosen path, with its ``content`` and its ``height`` above the leaf."""
+    above = F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above")
+    nodes = replies.select(_node("message_id").alias("node"), above, "score", "content")
+    links = scratch.save(nodes, climbing=F.count("above"))
     paths, jumps = _climb(links, scratch)
     leaves = paths.join(jumps[0][0].select("above").distinct().toDF("node"), "node", "left_anti") if jumps else paths
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("length"), "node.id")
     ranked = leaves.withColumn("score", F.expr("total / length")).withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
-    steps = scratch.save(_descend(chosen.selectExpr("node", "node AS leaf", "branch", "score"), jumps))
-    contents = first_version("role", "text").select("node", "role", "text")
-    return _render(lookup(steps.rows, contents, ["node"], busy=hubs(steps.rows, "node", steps.count)), trained_roles)
-
-
-def turns_as_messages(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row replies to the one before it.
-
-    Every row is a message, repeated ones too. Ties are ordered by role and text, and null turns come last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(*[F.asc_nulls_last(name) for name in ("turn", "role", "text")])
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
-    return numbered.withColumns({"parent_id": F.expr("nullif(message_id - 1, 0)"), "score": F.lit(0.0)})
+    steps, shared = _descend(chosen.selectExpr("node", "node.id AS leaf_id", "branch", "score"), jumps)
+    filled = lookup(steps, links.rows.select("node", "content"), ["node"], busy=shared)
+    saved = scratch.save(filled.select("node.conv_id", "branch", "leaf_id", "score", "height", "content"))
+    scratch.keep_only(saved)
+    return saved.rows
 
 
 def _node(id_column: str) -> Column:
@@ -76,14 +101,13 @@ def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("id"))
 
 
-def _climb(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[Jump]]:
+def _climb(links: Saved, scratch: Scratch) -> tuple[DataFrame, list[Jump]]:
     """The ``total`` score and ``length`` of the path down to each ``node``, and the jumps of 1, 2, 4 ... steps."""
-    climbing = F.count("above")
-    state = scratch.save(links, climbing=climbing)
-    arrived, jumps = [state.rows.where("above IS NULL")], []
-    while state.totals["climbing"]:
-        climbers = state.rows.where("above IS NOT NULL")
-        busy = hubs(climbers, "above", state.totals["climbing"])
+    state, climbing = links.rows.selectExpr("node", "above", "score AS total", "1L AS length"), links.totals["climbing"]
+    arrived, jumps = [state.where("above IS NULL")], []
+    while climbing:
+        climbers = state.where("above IS NOT NULL")
+        busy = hubs(climbers, "above", climbing)
         jumps.append((climbers.select("node", "above"), busy))
         known = reduce(DataFrame.union, arrived, climbers).toDF("above", "further", "more_total", "more_length")
         doubled = lookup(climbers, known, ["above"], "left", busy).selectExpr(
@@ -92,36 +116,61 @@ def _climb(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[Jump]]:
             "total + coalesce(more_total, 0) AS total",
             "length + coalesce(more_length, 0) AS length",
         )
-        state = scratch.save(doubled, climbing=climbing)
-        arrived.append(state.rows.where("above IS NULL"))
+        saved = scratch.save(doubled, climbing=F.count("above"))
+        state, climbing = saved.rows, saved.totals["climbing"]
+        arrived.append(state.where("above IS NULL"))
         # Some message of a tree arrives in every pass, so if none did, only cycles are left.
-        if state.totals["climbing"] == state.count:
+        if climbing == saved.count:
             break
     return reduce(DataFrame.union, arrived), jumps
 
 
-def _descend(leaves: DataFrame, jumps: Sequence[Jump]) -> DataFrame:
-    """Every ``node`` on the path to each leaf, with its ``height`` above the leaf. Each jump doubles the rows."""
+def _descend(leaves: DataFrame, jumps: Sequence[Jump]) -> tuple[DataFrame, BusyKeys]:
+    """Every ``node`` on the path to each leaf, with its ``height`` above it, and the nodes that many paths share."""
     steps, busy = leaves.withColumn("height", F.lit(0).cast("long")), BusyKeys()
     for level, (ancestors, shared) in reversed(list(enumerate(jumps))):
         both = f"stack(2, node, height, above, height + {2**level}) AS (node, height)"
         reached = lookup(steps, ancestors, ["node"], "left", busy)
-        steps = reached.selectExpr("leaf", "branch", "score", both).where("node IS NOT NULL")
+        steps = reached.selectExpr("leaf_id", "branch", "score", both).where("node IS NOT NULL")
         busy = BusyKeys(shared.lanes | busy.lanes)
-    return steps
+    return steps, busy
+
+
+def _format(steps: DataFrame, messages: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    texts = messages.select("conv_id", _content().alias("content"), *_role_and_text())
+    both = texts.unionByName(steps, allowMissingColumns=True)
+    large_trees = BusyKeys.find(both, ["conv_id"])
+    is_large = large_trees.contain(["conv_id"])
+    formatted = _render(_fill_in_place(both.where(~is_large)), trained_roles)
+    if not large_trees:
+        return formatted
+    return formatted.union(_render(_fill_by_join(steps.where(is_large), texts.where(is_large)), trained_roles))
+
+
+def _fill_in_place(texts_and_steps: DataFrame) -> DataFrame:
+    """Sort each text just before the steps that need it. Unlike a join, this leaves a conversation in one task."""
+    text_first = Window.partitionBy("conv_id", "content").orderBy(F.asc_nulls_first("branch"))
+    so_far = text_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handed_on = {name: F.first(name).over(so_far) for name in ("role", "text")}
+    return texts_and_steps.repartition("conv_id").withColumns(handed_on).where("branch IS NOT NULL")
+
+
+def _fill_by_join(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    key = F.struct("conv_id", "content")
+    distinct = texts.select(key.alias("key"), "role", "text").dropDuplicates(["key"])
+    return lookup(steps.withColumn("key", key), distinct, ["key"])
 
 
 def _render(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     escaped = turns.withColumn("text", escape(F.col("text")))
     written = escaped.withColumn("turn", F.concat(turn_opening(F.col("role")), "text", F.lit(TURN_END)))
-    so_far = Window.partitionBy("leaf").orderBy(F.desc("height"))
+    so_far = Window.partitionBy("conv_id", "branch").orderBy(F.desc("height"))
     placed = written.withColumn("end", (F.sum(F.length("turn")).over(so_far) - len(TURN_END)).cast("int"))
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
-    conversations = placed.groupBy("leaf", "branch").agg(
+    return placed.groupBy("conv_id", "branch").agg(
+        F.first("leaf_id").alias("leaf_id"),
         F.first("score").alias("score"),
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span))).alias("loss_spans"),
     )
-    identity = "leaf.conv_id", "branch", "leaf.id AS leaf_id"
-    return conversations.selectExpr(*identity, "score", "n_turns", "text", "loss_spans")

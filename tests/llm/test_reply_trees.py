@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskmill.llm.chat_template import parse_turns, texts_under
 from riskmill.llm.queries import conversation_digests
-from riskmill.llm.reply_trees import format_reply_trees
+from riskmill.llm.reply_trees import format_reply_trees, format_turns
 from tests.llm.support import table, with_clashing_columns
 from tests.support import plan_of, rows
 
@@ -79,5 +79,22 @@ def test_every_row_of_a_conversation_is_read_back_exactly(spark):
     assert sorted(rows(digests.drop("formatted_chars"))) == expected
 
 
+def test_tied_turns_are_ordered_by_text_and_all_texts_are_shuffled_once(spark):
+    tied = [(None, 1, "assistant", text) for text in ("d", "b", None, "a", "c", "b")]
+    formatted = format_turns(table(spark, [*tied, (None, 0, "user", "b"), (None, 2, "assistant", "a")], TURNS))
+    assert plan_of(formatted).count("hashpartitioning(") == 1
+    answers = ["a", "b", "b", "c", "d", "", "a"]
+    assert read_back(formatted) == [(["b", *answers], answers)]
+
+
+def test_a_wide_tree_is_formatted_beside_small_ones(spark, busy_from):
+    busy_from(8)
+    wide = [(1, 0, None, "user", "ask", 0), *[(1, n, 0, "assistant", f"reply {n % 3}", -n) for n in range(1, 31)]]
+    versions = [(2, 0, None, "user", text, 0) for text in "cab"]
+    formatted = format_reply_trees(table(spark, wide + versions, MESSAGES), None)
+    expected = [(1, n, ["ask", f"reply {n % 3}"], [f"reply {n % 3}"]) for n in range(1, 31)]
+    assert sorted(read_back(formatted, "conv_id", "branch")) == [*expected, (2, 1, ["a"], [])]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows(conversation_digests(table(spark, [], TURNS))) == []
