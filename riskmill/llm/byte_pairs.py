@@ -28,6 +28,17 @@ from riskmill.llm.batches import bounds_of, cuts, text_cuts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The letters and digits that were added after Unicode 16. The regex package knows them, but tiktoken does not.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_RANGES) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # A row is a token at bytes start to stop, with the token that follows it. When a pair contracts, its left
 # row goes, its right row becomes the merged token, and the row before the pair learns of its new neighbour.
 CONTRACT_PAIRS_SQL = """
@@ -163,9 +174,8 @@ class Codec:
 
     def encode(self, texts: pa.Array, pattern: str) -> Iterator[pa.ListArray]:
         """The ids of each text, in order, for a few megabytes of text at a time."""
-        split = regex.compile(pattern).findall
         for rows in text_cuts(texts, _TEXT_BYTES):
-            words = [pa.array(split(text or ""), pa.binary()) for text in texts[rows].to_pylist()]
+            words = [pa.array(own, pa.binary()) for own in _split(texts[rows], pattern)]
             distinct = pa.concat_arrays(words).dictionary_encode()
             tokens = self._encode_words(distinct.dictionary).take(distinct.indices)
             yield pa.ListArray.from_arrays(tokens.offsets.take(bounds_of([len(own) for own in words])), tokens.values)
@@ -206,6 +216,17 @@ class Codec:
         return pa.table(self._database.sql(sql))
 
 
+def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """The matches of the pattern in each text. As in tiktoken, it takes newer characters for unassigned ones."""
+    word = regex.compile(pattern)
+    for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist()):
+        if has_newer:
+            as_known = regex.sub(_NEWER_CHARACTER, _NEVER_ASSIGNED, text)
+            yield [text[match.start() : match.end()] for match in word.finditer(as_known)]
+        else:
+            yield word.findall(text or "")
+
+
 def _contract_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The contractions of the query in the same order, but in n log n time, for a word of any length."""
     stop_of = list(range(1, len(word) + 1))

@@ -3,12 +3,15 @@
 import random
 import string
 import struct
+import sys
+import unicodedata
 from collections import Counter
 from contextlib import closing
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,6 +52,12 @@ def test_ties_go_to_the_leftmost_pair_in_words_of_any_length(codec, expected_ids
     assert_exact(codec, expected_ids, [*runs, letters, "<|endoftext|>", "I'll  we've\r\n\r\n x"])
 
 
+def test_characters_of_recent_unicode_versions_are_split_as_by_tiktoken(codec, expected_ids):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [letter for letter in letters if unicodedata.category(letter) == "Cn"]
+    assert_exact(codec, expected_ids, ["a\u0558b 1\uffff\u0558's", *(f"{letter}'s" for letter in recent)])
+
+
 def test_texts_that_take_several_queries_stay_in_order(codec, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_pairs, "_TEXT_BYTES", 2000)
     monkeypatch.setattr(byte_pairs, "_ROWS_PER_QUERY", 500)
