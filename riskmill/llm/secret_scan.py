@@ -78,11 +78,15 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The allow-list suppresses findings by entropy, never those of a known shape."""
+    """What to look for. The allow-list suppresses findings by entropy, never those of a known shape.
+
+    With ``whole_matches``, the span of a known shape also covers what leads up to its secret, such as ``token = ``.
+    """
 
     shapes: Sequence[KnownShape] = KNOWN_SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 def scan_secrets(documents: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -104,7 +108,7 @@ def redact_secrets(documents: DataFrame, rules: SecretRules = SecretRules(), mas
 
 def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     """The spans of ``scan_secrets`` for a non-null text."""
-    found = [_shape_spans(text, shape, precedence) for precedence, shape in enumerate(rules.shapes)]
+    found = [_shape_spans(text, shape, rules.whole_matches, order) for order, shape in enumerate(rules.shapes)]
     for characters in rules.classes:
         found.append(_entropy_spans(text, characters, rules.allow_list, len(found)))
 
@@ -150,10 +154,10 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - F.aggregate(let(codes, steps), empty, slide)["lowest"] / window
 
 
-def _shape_spans(text: Column, shape: KnownShape, precedence: int) -> Column:
+def _shape_spans(text: Column, shape: KnownShape, whole_matches: bool, precedence: int) -> Column:
     values = F.regexp_extract_all(text, F.lit(shape.pattern), shape.group)
     lengths = F.transform(values, lambda value: F.when(F.length(value) >= shape.min_length, F.length(value)))
-    return _locate(text, shape.pattern, lengths, shape.kind, precedence)
+    return _locate(text, shape.pattern, lengths, shape.kind, precedence, whole_matches)
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str], precedence: int) -> Column:
@@ -168,8 +172,10 @@ def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequenc
     return _locate(text, characters.pattern, lengths, characters.kind, precedence)
 
 
-def _locate(text: Column, pattern: str, secret_lengths: Column, kind: str, precedence: int) -> Column:
-    """Turn the length of the secret at the end of each match, null if it has none, into spans.
+def _locate(
+    text: Column, pattern: str, secret_lengths: Column, kind: str, precedence: int, whole_matches: bool = False
+) -> Column:
+    """Turn the length of the secret at the end of each match, null if it has none, into a span of it or of the match.
 
     Spark does not tell where matches lie, so the lengths of the matches and of the gaps between them are added up.
     """
@@ -177,11 +183,15 @@ def _locate(text: Column, pattern: str, secret_lengths: Column, kind: str, prece
     def span(end: Column, length: Column) -> Column:
         return F.when(length.isNotNull(), F.struct(end - length, F.lit(precedence), end, F.lit(kind)))
 
+    def match_length(match: Column, length: Column) -> Column:
+        return F.when(length.isNotNull(), F.length(match))
+
     def spans(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(lengths))
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        located = F.filter(F.zip_with(ends, lengths, span), F.isnotnull).cast(_SPANS)
+        widths = F.zip_with(matches, lengths, match_length) if whole_matches else lengths
+        located = F.filter(F.zip_with(ends, widths, span), F.isnotnull).cast(_SPANS)
         return F.when(F.exists(lengths, F.isnotnull), located).otherwise(F.array().cast(_SPANS))
 
     return let(secret_lengths, spans)

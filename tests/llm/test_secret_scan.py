@@ -31,7 +31,7 @@ def made_up(alphabet, length, seed=0):
 
 def known_shapes(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,18 @@ def test_known_shapes_are_found_at_their_exact_places(spark, tmp_path):
     assert not re.search("Python|Exchange", plan_of(found))
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    listings = {
+        "😀 Token = 'abcdef'": "assign:2:17",
+        "password = 'abcde'": "",
+        "api_key:" + "a" * 24: "assign:0:32,hex:8:32",
+    }
+    table(spark, list(enumerate(listings))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path))
+    expected = [(doc_id, spans, sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(listings.values())]
+    assert sorted(rows(found, "doc_id", "spans", "base_sha256")) == expected
+
+
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
     def entropy(window):
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
