@@ -16,7 +16,8 @@ from riskmill.streaming.job import StreamJob
 
 def _hourly_table(spark: SparkSession, path: str, hour: str, counts: Sequence[str]) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]).coalesce(1)
+        # Only the totals go to the one writer. Coalescing would make it build a hash table per shuffle partition.
+        return rows.groupBy(hour).agg(*[F.sum(name).alias(name) for name in counts]).repartition(1)
 
     schema = ", ".join(f"{name} long" for name in (hour, *counts))
     return KeyedTable(spark, path, add_up, fold_share=0, schema=schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskmill import streaming
 from riskmill.operators import parsing, scoring
+from riskmill.sinks.table import Load
 from riskmill.sources.deliveries import stream_lines
 from riskmill.sources.feed import stream_feed, stream_reviews
 from riskmill.sources.schemas import LABEL_REVIEWS, TRANSACTION_FEED
@@ -48,6 +49,30 @@ def queue(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+@pytest.fixture
+def wide_session(spark):
+    """Thirteen shuffle partitions that Spark will not merge, as in the batches of a stream with state."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    return session
+
+
+def tasks_to_store(job, messages, position):
+    """Store the messages as one batch of three partitions, and return the number of tasks in each stage."""
+    batch = job.transform(feed_frame(job.spark, messages)).repartition(3).localCheckpoint()
+    context, group = job.spark.sparkContext, f"{job.target}/{position}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job.store(batch, Load("stream", position))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds]
+    return [tracker.getStageInfo(stage).numTasks for stage in sorted(stages)]
+
+
 def test_each_suspicious_message_raises_one_alert(spark, queue, boundary):
     senders = streaming.store_sender_records(scoring.score_payments(boundary), f"{queue.target}/senders")
     job = streaming.ScoreAlerts(spark, queue.target, senders)
@@ -88,6 +113,15 @@ def test_a_first_delivery_counts_however_far_behind_the_newest_it_is(spark, queu
     assert hours == [(5, 0, 0, 0, 1), (744, 1, 0, 0, 0), (745, 1, 0, 0, 0), (800, 1, 0, 0, 0)]
 
 
+def test_hourly_totals_are_added_up_by_many_tasks_and_written_by_one(wide_session, tmp_path):
+    job = streaming.HourlyActivity(wide_session, str(tmp_path))
+    for position in range(2):
+        messages = [message(120 * position + n, 744 + n % 40) for n in range(120)]
+        assert tasks_to_store(job, messages, position)[-2:] == [13, 1]
+    assert sorted(rows(job.read())) == [(hour, 6, 0, 0, 0) for hour in range(744, 784)]
+    assert len(job.read().inputFiles()) == 1
+
+
 def test_a_session_keeps_its_own_state_store_and_gets_a_partition_per_core(spark, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
