@@ -184,6 +184,15 @@ def test_redeliveries_count_as_deliveries_but_not_as_defects(spark, queue):
     assert queue.catch_up(job, broken, broken) == [(744, 3, 1, 1, 0, 0, 1, 0, 1), (745, 2, 2, 0, 1, 1, 0, 1, 1)]
 
 
+def test_defects_are_added_up_by_many_tasks_and_written_by_one(wide_session, tmp_path):
+    job = streaming.QualityMonitor(wide_session, str(tmp_path))
+    for position in range(2):
+        messages = [message(40 * position + n, 744 + n, amount=None) for n in range(40)]
+        assert tasks_to_store(job, messages * 3, position)[-2:] == [13, 1]
+    assert sorted(rows(job.read())) == [(hour, 6, 2, 2, 0, 0, 0, 0, 2) for hour in range(744, 784)]
+    assert len(job.read().inputFiles()) == 1
+
+
 def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path):
     job = streaming.ReviewOutcomes(spark, queue.target)
 
