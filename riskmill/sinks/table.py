@@ -247,14 +247,17 @@ class KeyedTable(Table):
         base = self.version()
         if base.holds(load):
             return False
-        if self.fold_share or not base.number:
+        if self.fold_share or not (base.number or self.schema):
             draft = self.draft(changes, base, load)
             first, (bulk, *waiting) = next(iter(draft.folders)), draft.folders.values()
             if not waiting or (first in base.folders and sum(waiting) < self.fold_share * bulk):
                 self._succeed(base, replace(draft, pending=len(waiting)))
                 return True
             changes = self.stored_rows(draft.newest_write())
-        merged = self.combine(self.stored_rows(base).unionByName(changes))
+        # Starting from the stored rows, even if there are none yet, runs the merge in the table's session. A stream
+        # with state has adaptive execution off in its own, and would take a hash table per shuffle partition.
+        stored = self.stored_rows(base) if base.number else self.read(base)
+        merged = self.combine(stored.unionByName(changes))
         self._succeed(base, self.draft(merged, replace(base, folders={}), load))
         return True
 

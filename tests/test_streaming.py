@@ -193,6 +193,29 @@ def test_defects_are_added_up_by_many_tasks_and_written_by_one(wide_session, tmp
     assert len(job.read().inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    "monitor, counts",
+    [(streaming.QualityMonitor, (3, 3, 0, 0, 0, 0, 0, 0)), (streaming.HourlyActivity, (3, 0, 0, 0))],
+    ids=["quality", "activity"],
+)
+def test_the_first_totals_of_a_stream_take_no_task_per_shuffle_partition(spark, tmp_path, monkeypatch, monitor, counts):
+    # A batch that a single writer takes is added up without any shuffle.
+    monkeypatch.setattr("riskmill.streaming.job._ROWS_PER_WRITER", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "13")
+    queue = Queue(session, tmp_path)
+    hours = queue.catch_up(monitor(session, queue.target), *[message(n, 744 + n % 40) for n in range(120)])
+    assert hours == [(hour, *counts) for hour in range(744, 784)]
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(queue.last_run.runId))
+    stages = {stage for run in runs for stage in run.stageIds}
+    *others, with_state = sorted(tracker.getStageInfo(stage).numCompletedTasks for stage in stages)
+    assert with_state >= 13
+    assert max(others) <= 3
+
+
 def test_reviews_find_their_alerts_whichever_comes_first(spark, queue, tmp_path):
     job = streaming.ReviewOutcomes(spark, queue.target)
 
