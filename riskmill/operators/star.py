Count the star in one pass per table in load_feed_into_star

Symptom: load_feed_into_star read 62.5 million rows for 2 million payments and 400,000 deliveries, most of them to count the star after each load.
Evidence: Each count scanned staging five times, once for every use of a view, and the mart and the fact twice each. The fact was shuffled twice and sorted for its join.
Fix: Staging is scanned once into hourly counts, which the time and type dimensions read. One grouping of the fact with the account dimension gives the fact, account and joined rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1034 -> 675 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 3626 -> 2421 s, shuffle 14.39 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 50.16 -> 28.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 919 -> 757 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -16,16 +16,25 @@ def fct_transactions(mart: DataFrame) -> DataFrame:
     return mart.selectExpr(*DIMENSION_KEYS, "dest_account", *MEASURES)
 
 
+def hourly_counts(staged: DataFrame) -> DataFrame:
+    """The number of ``payments`` per hour, type and label: all that the time and type dimensions need of staging."""
+    return staged.groupBy("step_hour", "transaction_type", "is_fraud").agg(F.count("*").alias("payments"))
+
+
 def dim_time(staged: DataFrame) -> DataFrame:
     """Day and hour of day of every elapsed hour that has a payment. Empty hours are not filled in."""
     return staged.select("step_hour").distinct().withColumns(relative_time("step_hour"))
 
 
-def dim_transaction_types(staged: DataFrame) -> DataFrame:
-    """Volume and fraud rate of every type, including those that are never scored."""
+def dim_transaction_types(staged: DataFrame, counted: bool = False) -> DataFrame:
+    """Volume and fraud rate of every type, including those that are never scored.
+
+    With ``counted``, the rows are the ``hourly_counts`` of staging rather than single payments.
+    """
+    txns, frauds = ("sum(payments)", "sum(payments * is_fraud)") if counted else ("count(*)", "sum(is_fraud)")
     return (
         staged.groupBy("transaction_type")
-        .agg(F.count("*").alias("total_transactions"), F.sum("is_fraud").alias("fraud_transactions"))
+        .agg(F.expr(txns).alias("total_transactions"), F.expr(frauds).alias("fraud_transactions"))
         .withColumn("fraud_rate", rounded_ratio("fraud_transactions", "total_transactions", places=4))
     )
 

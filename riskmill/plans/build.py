@@ -10,7 +10,7 @@ it. So whenever a job stops, readers get the whole of the last finished build or
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field, fields
+from dataclasses import asdict, dataclass, field, fields, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,6 +53,11 @@ class Star:
         dimensions = star.dim_time(staged), star.dim_accounts(mart), star.dim_transaction_types(staged)
         return cls(staged, features, mart, fact, *dimensions)
 
+    def with_counts(self, hourly: DataFrame) -> Star:
+        """The same star, with time and type dimensions that read staging's ``hourly_counts`` instead of its rows."""
+        types = star.dim_transaction_types(hourly, counted=True)
+        return replace(self, dim_time=star.dim_time(hourly), dim_transaction_types=types)
+
     def models(self) -> dict[str, DataFrame]:
         """The models by name."""
         return {model.name: getattr(self, model.name) for model in fields(self)}

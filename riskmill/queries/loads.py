@@ -1,18 +1,19 @@
 """Bringing stored tables up to date with the feed and the reviews."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmill.operators.grids import small_report
+from riskmill.operators.star import hourly_counts
 from riskmill.plans import incremental
 from riskmill.plans.build import Star, Warehouse
 from riskmill.plans.labels import LabelStore
 from riskmill.queries.inputs import DAY, WITH_LAYERS
 from riskmill.queries.models import ACCOUNT_COLUMNS, FACT_COLUMNS
 from riskmill.queries.quality import DEFECTIVE
-from riskmill.sinks.scratch import fresh_folder
+from riskmill.sinks.scratch import Scratch, fresh_folder
 from riskmill.sources.dataset import label_reviews, raw_transactions, transaction_feed
 
 _BOTH = "(SELECT * FROM scored UNION ALL BY NAME SELECT * FROM feed_scored)"
@@ -35,10 +36,13 @@ def load_feed_into_star(spark: SparkSession, data_dir: str, first_through_hour:
     """Build the star with a quarantine, add the feed to all its models in two tested loads, and count after each."""
     raw, feed = raw_transactions(spark, data_dir), transaction_feed(spark, data_dir)
     warehouse = Warehouse(spark, fresh_folder(spark, "star"))
+    scratch = Scratch(spark, "hourly_counts")
 
     def counts(load_number: int) -> tuple[int, ...]:
         quarantined = warehouse.quarantine.read(warehouse.published().quarantine.newest_write())
-        return load_number, *_count_rows(quarantined, warehouse.open(raw))
+        star = warehouse.open(raw)
+        hourly = scratch.save(hourly_counts(star.stg_transactions))
+        return load_number, *_count_rows(quarantined, star.with_counts(hourly.rows).publish())
 
     warehouse.build_with_quarantine(raw)
     found = [counts(0)]
@@ -50,15 +54,44 @@ def load_feed_into_star(spark: SparkSession, data_dir: str, first_through_hour:
 
 
 def _count_rows(quarantined: DataFrame, star: Star) -> list[int]:
-    """The figures of ``_STAR_COUNTS``. The fact is counted by its keys before the joins, which tames a busy sender."""
-    joined = star.fct_transactions.groupBy(*star.dimensions()).agg(F.count("*").alias("n"))
-    for key in ("origin_account", "step_hour", "transaction_type"):
-        matched = joined.join(star.dimensions()[key].select(key), key).drop(key)
-        joined = matched.groupBy(*matched.columns[:-1]).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-    models = star.stg_transactions, star.dim_time, star.dim_transaction_types, star.fct_transactions, star.dim_accounts
-    totals = [*[rows.groupBy().count() for rows in (quarantined, *models)], joined]
-    numbered = reduce(DataFrame.union, [total.select(F.lit(place), "*") for place, total in enumerate(totals)])
-    return [count for _, count in sorted(numbered.collect())]
+    """The figures of ``_STAR_COUNTS``. The type dimension has already counted every staged payment."""
+    totals = [
+        quarantined.selectExpr("count(*) AS quarantined"),
+        star.dim_time.selectExpr("count(*) AS time_rows"),
+        star.dim_transaction_types.selectExpr("count(*) AS type_rows", "sum(total_transactions) AS staged_rows"),
+        _count_fact_and_accounts(star),
+    ]
+    found = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals).collect()
+    return [sum(row[name] or 0 for row in found) for name in _STAR_COUNTS]
+
+
+def _count_fact_and_accounts(star: Star) -> DataFrame:
+    """The rows of the fact, of the account dimension and of the fact joined to all dimensions, in one pass.
+
+    Payments meet their sender's row in a grouping rather than a join, which needs no sort and tames a busy sender.
+    """
+    hours = star.dim_time.selectExpr("step_hour", "true AS has_hour")
+    types = star.dim_transaction_types.selectExpr("transaction_type", "true AS has_type")
+    payments = (
+        star.fct_transactions.join(hours, "step_hour", "left")
+        .join(F.broadcast(types), "transaction_type", "left")  # at most the five accepted types
+        .selectExpr("origin_account", "true AS in_fact", "has_hour AND has_type AND isnotnull(origin_account) AS joins")
+    )
+    accounts = star.dim_accounts.selectExpr("origin_account", "false AS in_fact", "false AS joins")
+    return (
+        payments.unionByName(accounts)
+        .groupBy("origin_account")
+        .agg(
+            F.count_if("in_fact").alias("payments"),
+            F.count_if(~F.col("in_fact")).alias("accounts"),
+            F.count_if("joins").alias("joining"),
+        )
+        .agg(
+            F.sum("payments").alias("fact_rows"),
+            F.sum("accounts").alias("account_rows"),
+            F.sum(F.col("joining") * F.col("accounts")).alias("joined_rows"),
+        )
+    )
 
 
 LOAD_FEED_INTO_STAR_SQL = f"""{WITH_LAYERS},

@@ -137,6 +137,18 @@ def scans_in(result):
     return plan_of(result).split("== Initial Plan ==")[0].count("Scan parquet")
 
 
+def counting_reads(source):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    read = source.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return source.mapInArrow(count, source.schema), read
+
+
 @contextmanager
 def stopping_before_publishing(table):
     """Expect a job to stop after it has written its rows for this table and before it has recorded them."""
