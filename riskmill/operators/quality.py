Share one staging scan among the tests and counts of a build

Symptom: build_with_quarantine read 25.7 million rows to build a star from 2 million payments.
Evidence: The raw table was scanned nine times: for the quarantine, for the mart, three times for the tests and four times for the row counts, because each use of a view starts again from the files.
Fix: One scan reduces staging to hourly counts with their defects. The staging tests, the time and type dimensions and the row counts read those. Feed loads test their rows in the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 397 -> 373 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1074 -> 954 s, shuffle 1.47 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 14.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 378 -> 363 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -101,11 +101,15 @@ def split_by_staging_tests(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged.where(~defective).toDF(*STAGED_NAMES), rejected.toDF(*STAGED_NAMES, "failed_tests")
 
 
-def staging_report(staged: DataFrame) -> DataFrame:
-    """One report row per staging test, all from a single scan."""
+def staging_report(staged: DataFrame, counted: bool = False) -> DataFrame:
+    """One report row per staging test, all from a single scan.
+
+    With ``counted``, the rows are groups of staged payments, each with its ``defect_counts``.
+    """
+    counts = [F.coalesce(F.sum(defect), F.lit(0)) for defect in STAGING_TESTS] if counted else defect_counts()
     results = [
         F.struct(F.lit(test.column).alias("column_name"), F.lit(test.name).alias("test"), count.alias("failures"))
-        for test, count in zip(STAGING_TESTS.values(), defect_counts())
+        for test, count in zip(STAGING_TESTS.values(), counts)
     ]
     return _report("stg_transactions", staged.agg(F.inline(F.array(*results))))
 

@@ -16,9 +16,12 @@ def fct_transactions(mart: DataFrame) -> DataFrame:
     return mart.selectExpr(*DIMENSION_KEYS, "dest_account", *MEASURES)
 
 
-def hourly_counts(staged: DataFrame) -> DataFrame:
-    """The number of ``payments`` per hour, type and label: all that the time and type dimensions need of staging."""
-    return staged.groupBy("step_hour", "transaction_type", "is_fraud").agg(F.count("*").alias("payments"))
+def hourly_counts(staged: DataFrame, *more: Column) -> DataFrame:
+    """The number of ``payments`` per hour, type and label: all that the time and type dimensions need of staging.
+
+    ``more`` are further aggregates to take in the same scan.
+    """
+    return staged.groupBy("step_hour", "transaction_type", "is_fraud").agg(F.count("*").alias("payments"), *more)
 
 
 def dim_time(staged: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskmill.domain import DEFAULT_SCREEN, Screen
-from riskmill.functions import money_parts, money_sum, sum_of_parts
+from riskmill.domain import DEFAULT_SCREEN, FRAUD_TYPES, Screen
+from riskmill.functions import money_parts, money_sum, sum_of_parts, total_where
 from riskmill.operators import quality, scoring, star
 from riskmill.operators.grids import small_report
 from riskmill.operators.skew import in_bounded_tasks
@@ -74,10 +74,16 @@ class Star:
         """Make every model available to SQL under its name."""
         return Star(**{name: publish_view(model, name) for name, model in self.models().items()})
 
-    def test_report(self) -> DataFrame:
-        """The outcome of the five staging tests and of the fact's three relationship tests."""
-        relationships = quality.relationship_report(self.fct_transactions, self.dimensions())
-        return quality.staging_report(self.stg_transactions).unionByName(relationships)
+    def test_report(self, hourly: DataFrame | None = None) -> DataFrame:
+        """The outcome of the five staging tests and of the fact's three relationship tests.
+
+        Given staging's ``hourly_counts`` with their ``defect_counts``, no test scans staging again.
+        """
+        if hourly is None:
+            staging, dimensions = quality.staging_report(self.stg_transactions), self.dimensions()
+        else:
+            staging, dimensions = quality.staging_report(hourly, counted=True), self.with_counts(hourly).dimensions()
+        return staging.unionByName(quality.relationship_report(self.fct_transactions, dimensions))
 
     def require_tests(self) -> None:
         """Raise unless all eight tests pass."""
@@ -99,6 +105,7 @@ class Warehouse:
 
     ``arrivals`` has the payments that loads have added to the raw table. ``test_report`` has the outcome of the
     last plain build, and ``test_log`` that of every gated build and every load, passed or failed.
+    ``hourly_counts`` is a working table: a quarantine build or a load replaces it and reads only what it wrote.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -110,6 +117,7 @@ class Warehouse:
         self.quarantine = Table(spark, f"{target}/quarantine")
         self.test_report = Table(spark, f"{target}/test_report")
         self.test_log = Table(spark, f"{target}/test_log")
+        self.hourly_counts = Table(spark, f"{target}/hourly_counts")
 
     def store_mart(
         self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN, source_state: str | None = None, resume: bool = False
@@ -190,12 +198,8 @@ class Warehouse:
 
     def build_with_quarantine(self, raw: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
         """Set defective rows aside and build a star that passes every test. Returns each dataset's row count."""
-        self._add(raw, _fresh(screen, QUARANTINE))
-        counts = [
-            rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-            for name, rows in {"quarantine": self.quarantine.read(), **self.open(raw).models()}.items()
-        ]
-        return reduce(DataFrame.unionByName, counts)
+        hourly = self._add(raw, _fresh(screen, QUARANTINE))
+        return _row_counts(self.quarantine.read(), self.open(raw).with_counts(hourly))
 
     def load_feed(self, feed: DataFrame, through_hour: int) -> bool:
         """Add the messages that have arrived by an hour to all models. Returns False if the star holds them.
@@ -212,8 +216,11 @@ class Warehouse:
         self._add(messages.select(RAW_TRANSACTIONS.names), onto, load)
         return True
 
-    def _add(self, payments: DataFrame, onto: StarVersions, load: Load | None = None) -> None:
-        """Write, test and then publish the payments of a load, or without one, those of the raw table."""
+    def _add(self, payments: DataFrame, onto: StarVersions, load: Load | None = None) -> DataFrame:
+        """Write, test and then publish the payments of a load, or without one, those of the raw table.
+
+        Returns the ``hourly_counts`` of the payments that were accepted.
+        """
         on_defects, name = onto.mart.notes["on_defects"], f"feed through hour {load.position}" if load else _BUILD
         drafts, notes = {}, {}
         if on_defects == QUARANTINE:
@@ -226,10 +233,12 @@ class Warehouse:
             notes["arrivals_version"] = drafts[self.arrivals].number
             payments = self.arrivals.read(drafts[self.arrivals].newest_write())
         models, added = self._draft_models(payments, onto, load, notes)
-        failures = self._log_tests(added.test_report(), name)
+        hourly = self.hourly_counts.replace(star.hourly_counts(added.stg_transactions, *quality.defect_counts()))
+        failures = self._log_tests(added.test_report(hourly), name)
         if on_defects != REPORT:
             _require_passed(failures)
         _publish(drafts | models)
+        return hourly
 
     def _draft_models(
         self, payments: DataFrame, onto: StarVersions, load: Load | None = None, notes: dict[str, int] | None = None
@@ -265,6 +274,25 @@ def _require_passed(report: DataFrame) -> None:
         raise quality.DataQualityError(f"failed tests: {', '.join(problems)}")
 
 
+def _row_counts(quarantine: DataFrame, built: Star) -> DataFrame:
+    """The rows of each dataset, in dependency order. The type dimension has already counted staging and features."""
+    datasets = {"quarantine": quarantine, **built.models()}
+    in_scope = F.col("transaction_type").isin(*FRAUD_TYPES)
+    by_type = built.dim_transaction_types.agg(
+        F.expr("coalesce(sum(total_transactions), 0) AS stg_transactions"),
+        total_where(in_scope, "total_transactions").alias("int_transactions_features"),
+        F.count("*").alias("dim_transaction_types"),
+    )
+    others = [
+        rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
+        for name, rows in datasets.items()
+        if name not in by_type.columns
+    ]
+    counts = reduce(DataFrame.unionByName, others, by_type.unpivot([], by_type.columns, "dataset", "row_count"))
+    place = F.array_position(F.lit(list(datasets)), F.col("dataset"))
+    return counts.coalesce(1).sortWithinPartitions(place)  # always eight rows
+
+
 def build_fact_and_dimensions(raw: DataFrame, target: str, screen: Screen = DEFAULT_SCREEN) -> Star:
     """A lighter build for reporting, in which the mart stays a view and only the fact is written."""
     mart = scoring.score_payments(raw, screen)

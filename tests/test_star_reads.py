@@ -4,10 +4,10 @@ from dataclasses import replace
 
 import pytest
 
-from riskmill.operators import scoring, star
+from riskmill.operators import quality, scoring, star
 from riskmill.plans.build import Star, Warehouse
 from riskmill.queries import loads
-from tests.support import BOUNDARY_PAYMENTS, bag, counting_reads, payment, raw_frame, rows
+from tests.support import BOUNDARY_PAYMENTS, bag, counting_reads, feed_frame, message, payment, raw_frame, rows
 
 ODD_PAYMENTS = 2 * [
     *BOUNDARY_PAYMENTS,
@@ -54,3 +54,30 @@ def test_null_keys_and_orphans_are_counted_in_the_fact_but_not_in_its_join(spark
     models = holed.stg_transactions, holed.dim_time, holed.dim_transaction_types, holed.fct_transactions
     expected = [model.count() for model in (*models, holed.dim_accounts, joined)]
     assert loads._count_rows(spark.range(3), holed) == [3, *expected]
+
+
+@pytest.mark.parametrize(("payments", "defective"), [(ODD_PAYMENTS, 10), ([], 0)], ids=["odd", "empty"])
+def test_a_quarantine_build_scans_for_the_quarantine_the_mart_and_once_more(spark, tmp_path, payments, defective):
+    raw, read = counting_reads(raw_frame(spark, payments))
+    warehouse = Warehouse(spark, str(tmp_path))
+    counts = rows(warehouse.build_with_quarantine(raw))
+    assert read.value == 3 * len(payments)
+    published = warehouse.open(raw_frame(spark, payments)).models()
+    assert counts == [("quarantine", defective), *[(name, model.count()) for name, model in published.items()]]
+
+
+@pytest.mark.parametrize("payments", [ODD_PAYMENTS, []], ids=["odd", "empty"])
+def test_hourly_counts_give_the_same_test_report_as_single_payments(spark, payments):
+    built = star_of(raw_frame(spark, payments))
+    strays = star_of(raw_frame(spark, [payment(step=500, nameOrig="stranger")])).fct_transactions
+    built = replace(built, fct_transactions=built.fct_transactions.union(strays.replace("TRANSFER", "REFUND")))
+    report = bag(built.test_report(star.hourly_counts(built.stg_transactions, *quality.defect_counts())))
+    assert report == bag(built.test_report())
+    assert sum(not passed for *_, passed in report) == (8 if payments else 3)
+
+
+def test_a_load_reports_labels_that_are_too_large_to_add_up(spark, boundary, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.build(boundary)
+    assert warehouse.load_feed(feed_frame(spark, [message(n, isFraud=2**62) for n in range(3)]), 744)
+    assert rows(warehouse.test_log.read().where("NOT passed"), "column_name", "failures") == [("is_fraud", 3)]
