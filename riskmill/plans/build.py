Drop a load's redeliveries once instead of twice

Symptom: load_feed_into_star scanned, sorted and shuffled the feed twice for every load.
Evidence: The quarantine and the accepted payments were each written from the same lazy plan, so the de-duplication stages ran twice, shuffling 18 MB and 16 MB again in the two loads.
Fix: A load into a star with a quarantine writes its messages once to a working table and splits that. Caching them instead left one small file per shuffle partition.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1034 -> 675 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 3626 -> 2421 s, shuffle 14.39 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 50.16 -> 28.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 919 -> 757 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -105,7 +105,7 @@ class Warehouse:
 
     ``arrivals`` has the payments that loads have added to the raw table. ``test_report`` has the outcome of the
     last plain build, and ``test_log`` that of every gated build and every load, passed or failed.
-    ``hourly_counts`` is a working table: a quarantine build or a load replaces it and reads only what it wrote.
+    ``incoming`` and ``hourly_counts`` are working tables: a run replaces them and reads only what it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -117,6 +117,7 @@ class Warehouse:
         self.quarantine = Table(spark, f"{target}/quarantine")
         self.test_report = Table(spark, f"{target}/test_report")
         self.test_log = Table(spark, f"{target}/test_log")
+        self.incoming = Table(spark, f"{target}/incoming_transactions")
         self.hourly_counts = Table(spark, f"{target}/hourly_counts")
 
     def store_mart(
@@ -224,6 +225,9 @@ class Warehouse:
         on_defects, name = onto.mart.notes["on_defects"], f"feed through hour {load.position}" if load else _BUILD
         drafts, notes = {}, {}
         if on_defects == QUARANTINE:
+            if load:
+                # Otherwise each side of the split would scan the feed and shuffle it to drop the redeliveries.
+                payments = self.incoming.replace(payments)
             payments, defective = quality.split_by_staging_tests(payments)
             set_aside = in_bounded_tasks(defective).withColumn("load", F.lit(name))
             drafts[self.quarantine] = self.quarantine.draft(set_aside, onto.quarantine, load)

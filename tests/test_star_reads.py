@@ -7,7 +7,17 @@ import pytest
 from riskmill.operators import quality, scoring, star
 from riskmill.plans.build import Star, Warehouse
 from riskmill.queries import loads
-from tests.support import BOUNDARY_PAYMENTS, bag, counting_reads, feed_frame, message, payment, raw_frame, rows
+from tests.support import (
+    BOUNDARY_PAYMENTS,
+    bag,
+    counting_reads,
+    data_files,
+    feed_frame,
+    message,
+    payment,
+    raw_frame,
+    rows,
+)
 
 ODD_PAYMENTS = 2 * [
     *BOUNDARY_PAYMENTS,
@@ -81,3 +91,18 @@ def test_a_load_reports_labels_that_are_too_large_to_add_up(spark, boundary, tmp
     warehouse.build(boundary)
     assert warehouse.load_feed(feed_frame(spark, [message(n, isFraud=2**62) for n in range(3)]), 744)
     assert rows(warehouse.test_log.read().where("NOT passed"), "column_name", "failures") == [("is_fraud", 3)]
+
+
+def test_a_load_reads_the_feed_once_and_keeps_each_message_once(spark, boundary, tmp_path):
+    messages = 2 * [message(1), message(2), message(3, step=None), message(4, nameOrig=None), message(5, type="")]
+    feed, read = counting_reads(feed_frame(spark, messages))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.build_with_quarantine(boundary)
+    assert warehouse.load_feed(feed, 744)
+    loaded = data_files(tmp_path)
+    assert not warehouse.load_feed(feed, 744)
+    assert (read.value, data_files(tmp_path)) == (len(messages), loaded)
+
+    assert warehouse.load_feed(feed, 745)
+    assert bag(warehouse.arrivals.read(), "step") == {(744,): 2, (None,): 1}
+    assert bag(warehouse.quarantine.read(), "nameOrig", "type") == {(None, "TRANSFER"): 1, ("C1", ""): 1}
