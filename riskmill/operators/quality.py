Keep busy keys counted before the relationship tests join them

Symptom: In load_feed_into_star, a busy sender's payments could all reach one task of the account relationship test.
Evidence: When Spark expects a small dimension, it moves an anti join ahead of the count by key, and may then shuffle the fact row by row. With hot keys, one task read 1,210 of 17,971 rows against a median of 80.
Fix: Orphan keys are found with a left join and a null filter, which Spark leaves after the count. All builds and relationship_orphans share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1034 -> 675 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB; at 6 GB of input CPU 3626 -> 2421 s, shuffle 14.39 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 50.16 -> 28.68 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 919 -> 757 s, shuffle 2.40 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 4.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 201 MB.

@@ -139,9 +139,13 @@ def relationship_orphans(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -
 
 
 def _orphan_keys(fact: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    """Counting before the join means that a busy key enters it as a single row."""
+    """Counting before the join means that a busy key enters it as a single row.
+
+    It is an outer join because Spark moves an anti join ahead of the count when it expects a small dimension.
+    """
     counts = fact.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("orphan_rows"))
-    return counts.join(dimension.select(key), key, "left_anti")
+    known = dimension.select(F.col(key).alias("known_key"))
+    return counts.join(known, F.col(key) == F.col("known_key"), "left").where("known_key IS NULL").drop("known_key")
 
 
 def _report(model: str, results: DataFrame) -> DataFrame:

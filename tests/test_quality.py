@@ -1,5 +1,7 @@
 """Each data test fails on the defect it is meant for, and on nothing else."""
 
+import re
+
 import pytest
 
 from riskmill.operators import quality, scoring
@@ -43,6 +45,15 @@ def test_a_missing_dimension_row_leaves_orphans(boundary, busy_from, key, remove
     assert bag(quality.check_relationships(mart, key, dimensions[key], key)) == bag(mart.where(mart[key] == removed))
 
 
+def test_a_key_is_counted_before_it_meets_even_a_small_dimension(spark):
+    fact = raw_frame(spark, [payment(nameOrig=name) for name in ("C1", "C1", "C7", "C7", "", None)])
+    dimension = raw_frame(spark, [payment(nameOrig=name) for name in ("C1", "C1", None)])
+    orphans = quality.relationship_orphans(fact, {"nameOrig": dimension})
+    assert sorted(rows(orphans, "missing_value", "orphan_rows")) == [("", 1), ("C7", 2)]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall("Join|Aggregate", plan) == ["Join", "Aggregate"]
+
+
 def test_null_is_no_orphan_and_hides_none(spark):
     child = raw_frame(spark, [payment(nameOrig=None), payment(nameOrig="C7")])
     parent = raw_frame(spark, [payment(nameDest=None)])
